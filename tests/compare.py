@@ -2,14 +2,19 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickloom.schemas import RECORDINGS
 
+_RELATIVE, _ABSOLUTE = 1e-9, 1e-13
+
 
 def records(frame: DataFrame) -> list[dict]:
     """A result as dictionaries, with timestamps in UTC."""
@@ -26,7 +31,8 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         for name in RECORDINGS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 
@@ -36,25 +42,46 @@ def _sort_key(row: Sequence) -> tuple:
 
 
 def _plain(row: Sequence) -> tuple:
-    return tuple(value.isoformat() if hasattr(value, "isoformat") else value for value in row)
+    return tuple(value.isoformat() if isinstance(value, datetime) else value for value in row)
 
 
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-13)
+        return both_nan or math.isclose(left, right, rel_tol=_RELATIVE, abs_tol=_ABSOLUTE)
     return left == right
 
 
 def assert_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{actual[:20]} != {expected[:20]}"
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None:
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+def _differing(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """The positions at which two columns disagree."""
+    if pa.types.is_floating(left.type):
+        alike = np.isclose(left.to_numpy(), right.to_numpy(), _RELATIVE, _ABSOLUTE, equal_nan=True)
+    else:
+        alike = pc.equal(left, right).fill_null(True).to_numpy()
+    return np.flatnonzero(~alike | (left.is_null().to_numpy() != right.is_null().to_numpy()))
+
+
+def assert_tables(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_rows(*([row.values() for row in table.to_pylist()] for table in (actual, expected)))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+    exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.schema.names:
+        wrong = _differing(actual[name], expected[name])
+        assert not wrong.size, (
+            f"{name} differs in {wrong.size} rows: "
+            f"{actual.take(wrong[:1]).to_pylist()} != {expected.take(wrong[:1]).to_pylist()}"
+        )
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None:
+    assert_tables(frame.toArrow(), run_sql(sql, data_dir))
