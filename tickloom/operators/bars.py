@@ -1,18 +1,25 @@
 """Time bars, and the averages and RSI computed from their closes."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import fall, is_finite, is_positive, relative_strength, rise
+from tickloom.functions.columns import ColumnLike
+from tickloom.functions.numbers import fall, relative_strength, rise
 from tickloom.functions.times import MINUTE, floor_time
 from tickloom.operators.frames import Frame, with_frames
-from tickloom.operators.keyed import top_per_key
-from tickloom.operators.series import previous, running_count, scan
+from tickloom.operators.series import (
+    Running,
+    previous,
+    running_count,
+    running_sum,
+    scan,
+    series_sum,
+)
 from tickloom.operators.smoothing import Decaying, ema_gap, with_decaying_sums
-from tickloom.schemas import EVENT_ORDER
+from tickloom.operators.ticks import trade
 from tickloom.sources.scratch import materialise
 
 
@@ -23,6 +30,10 @@ class Spans:
     averages: tuple[int, ...] = (5, 10, 30)
     rsi: int = 14
 
+    def __post_init__(self) -> None:
+        if min(self.averages, default=0) < 2 or self.rsi < 1:
+            raise ValueError(f"averages must cover at least two bars, and the RSI one: {self}")
+
     @property
     def longest(self) -> int:
         return max(*self.averages, self.rsi)
@@ -31,57 +42,47 @@ class Spans:
 DEFAULT_SPANS = Spans()
 
 
-def identified(rows: DataFrame) -> DataFrame:
-    """The ticks or snapshots that have a symbol and an event time."""
-    return rows.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
-
-
-def priced(rows: DataFrame) -> DataFrame:
-    """The identified rows with a finite price, zero and negative ones included."""
-    return identified(rows).where(is_finite("last"))
-
-
-def tradable(rows: DataFrame) -> DataFrame:
-    """The identified rows with a finite positive price, from which returns can be taken."""
-    return identified(rows).where(is_positive("last"))
-
-
-def trade() -> Column:
-    """A tick's place in event time with its price: the least opens a bar, the greatest closes it."""
-    return F.struct(*EVENT_ORDER, "last")
-
+def closing_ticks(
+    ticks: DataFrame,
+    width: int = MINUTE,
+    apart: Sequence[ColumnLike] = (),
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """Reduce each symbol's ticks in every bar to the one that closes it, with their `tick_count`.
 
-def bar_parts(ticks: DataFrame, width: int = MINUTE) -> DataFrame:
-    """Each tick as a bar of its own, ready for `combine_bars`."""
-    return ticks.select(
-        "symbol",
-        floor_time("timestamp", width).alias("timestamp"),
-        trade().alias("closing"),
-        F.lit(1).cast("long").alias("tick_count"),
+    A row that already has a `tick_count` stands for that many ticks, so the result can be reduced
+    again together with more. Ticks that differ in a column of `apart` are reduced separately.
+    """
+    count = F.sum("tick_count") if "tick_count" in ticks.columns else F.count("*")
+    return (
+        ticks.groupBy(floor_time("timestamp", width).alias("_start"), "symbol", *apart)
+        .agg(F.max(trade()).alias("_closing"), count.alias("tick_count"), *aggregates)
+        .select("*", "_closing.*")
+        .drop("_start", "_closing")
     )
 
 
-def combine_bars(parts: DataFrame, *aggregates: Column) -> DataFrame:
-    """Merge partial bars of the same symbol and start, with any further aggregates."""
-    return parts.groupBy("timestamp", "symbol").agg(
-        F.max("closing").alias("closing"), F.sum("tick_count").alias("tick_count"), *aggregates
+def as_bars(closing: DataFrame, width: int = MINUTE) -> DataFrame:
+    """Closing ticks as bars: `timestamp` becomes the bar's start and `closed_at` the tick's time."""
+    return closing.withColumns(
+        {"timestamp": floor_time("timestamp", width), "closed_at": F.col("timestamp")}
     )
 
 
 def close_bars(ticks: DataFrame, width: int = MINUTE) -> DataFrame:
-    """The closing price `last` of every symbol and occupied bar, which starts at `timestamp`.
+    """One row per symbol and occupied bar, with its `tick_count` and its closing tick's fields."""
+    return as_bars(closing_ticks(ticks, width), width)
 
-    The result is materialised: it is far smaller than the ticks and is read several times.
-    """
-    bars = combine_bars(bar_parts(ticks, width))
-    return materialise(bars.select("symbol", "timestamp", "closing.last"))
+
+def close_series(ticks: DataFrame, width: int = MINUTE) -> DataFrame:
+    """The start and closing price of every bar, materialised for the passes that follow."""
+    return materialise(close_bars(ticks, width).select("symbol", "timestamp", "last"))
 
 
-def number_bars(bars: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+def number_bars(bars: DataFrame, **measures: Running) -> DataFrame:
     """Add `updates`, the bar's number from 1, the `previous` close and the `change` from it."""
-    bars = scan(
-        bars, ["symbol"], ["timestamp"], opening, updates=running_count(), previous=previous("last")
-    )
+    measures = {"updates": running_count(), "previous": previous("last"), **measures}
+    bars = scan(bars, ["symbol"], ["timestamp"], **measures)
     return bars.withColumn("change", F.col("last") - F.col("previous"))
 
 
@@ -96,26 +97,45 @@ def with_bar_indicators(bars: DataFrame, spans: Spans = DEFAULT_SPANS, ahead: in
 
     With `ahead`, it also adds `later`: the `timestamp` and `last` of the bar that many bars on.
     """
-    gaps = {f"ema{span}_gap": ema_gap(F.col("change"), span) for span in spans.averages}
-    return _with_averages(number_bars(bars), spans, gaps, ahead)
+    return _with_averages(number_bars(bars), spans, _gaps(spans), ahead)
 
 
-def extend_bar_indicators(history: DataFrame, bars: DataFrame, spans: Spans) -> DataFrame:
-    """The indicators of bars that follow `history`, the latest rows computed for their symbols.
+def continue_bar_indicators(
+    earlier: DataFrame | None, bars: DataFrame, spans: Spans, repeat: int = 0
+) -> DataFrame:
+    """The indicators of bars that follow `earlier`, the result of the call before, if any.
 
-    The history needs `spans.longest` rows of each symbol, or all if it has had fewer.
+    Each bar is `final` or not. A symbol's open bars come after its final ones, and are passed
+    again in the next call. The result marks the given bars as `new`. Ahead of them stand the
+    symbol's latest `repeat` final bars, and some more whose own indicators are incomplete.
     """
-    history = top_per_key(history, ["symbol"], [F.desc("updates")], spans.longest, "_recency")
-    opening = history.where("_recency = 1").withColumn("previous", F.col("last"))
-    rows = number_bars(bars, opening).unionByName(history, allowMissingColumns=True)
-
-    # The newest earlier bar brings in its whole gap, which already sums up the bars before it.
-    recency, gaps = F.col("_recency"), {}
-    for span in spans.averages:
-        name, gap = f"ema{span}_gap", ema_gap(F.col("change"), span)
-        impulse = F.when(recency.isNull(), gap.impulse).when(recency == 1, F.col(name))
-        gaps[name] = Decaying(impulse.otherwise(0.0), gap.decay)
-    return _with_averages(rows, spans, gaps).where(recency.isNull()).drop("_recency")
+    gaps = _gaps(spans)
+    # These sum up all that came before a bar, so a series can be taken up again from any bar.
+    resumed = {"updates": "long", **dict.fromkeys(gaps, "double")}
+    rows = bars.withColumns(
+        {"new": F.lit(True), **{name: F.lit(None).cast(kind) for name, kind in resumed.items()}}
+    )
+    if earlier is not None:
+        age, depth = F.col("final_bars") - F.col("updates"), repeat + spans.longest
+        context = earlier.where(age.between(0, depth)).select(
+            "symbol",
+            "timestamp",
+            "last",
+            "final",
+            F.lit(False).alias("new"),
+            *(F.when(age == depth, F.col(name)).alias(name) for name in resumed),
+        )
+        rows = rows.unionByName(context, allowMissingColumns=True)
+
+    step = F.coalesce("updates", F.lit(1))
+    final_bars = series_sum(F.when(F.col("final"), step).otherwise(0))
+    rows = number_bars(rows, updates=running_sum(step), final_bars=final_bars)
+    gaps = {name: Decaying(F.coalesce(name, gap.impulse), gap.decay) for name, gap in gaps.items()}
+    return _with_averages(rows, spans, gaps)
+
+
+def _gaps(spans: Spans) -> dict[str, Decaying]:
+    return {f"ema{span}_gap": ema_gap(F.col("change"), span) for span in spans.averages}
 
 
 def _with_averages(

@@ -1,6 +1,7 @@
-"""The dashboard's chart: a short history per symbol, drawn as four lines on one scale.
+"""The dashboard's chart: a short history, drawn as four lines on one scale.
 
-Windows here are partitioned by symbol alone, because a history has a fixed greatest length.
+There is one chart for each value of `key`. Windows here are partitioned by that alone, because a
+history has a fixed greatest length.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,12 +15,12 @@ _POINTS_FOR_A_LINE = 2
 
 
 def trailing_history(
-    snapshots: DataFrame, length: int = HISTORY_LENGTH, order: str = "seq"
+    snapshots: DataFrame, length: int = HISTORY_LENGTH, order: str = "seq", key: str = "symbol"
 ) -> DataFrame:
-    """Each symbol's newest `length` snapshots, with `position` from 0 and their number, `kept`."""
-    recent = top_per_key(snapshots, ["symbol"], [F.desc(order)], length, "_recency")
+    """Each chart's newest `length` snapshots, with `position` from 0 and their number, `kept`."""
+    recent = top_per_key(snapshots, [key], [F.desc(order)], length, "_recency")
     return (
-        recent.withColumn("kept", F.max("_recency").over(Window.partitionBy("symbol")))
+        recent.withColumn("kept", F.max("_recency").over(Window.partitionBy(key)))
         .withColumn("position", F.col("kept") - F.col("_recency"))
         .drop("_recency")
     )
@@ -49,14 +50,14 @@ def _extent() -> dict[str, Column]:
     }
 
 
-def axes(history: DataFrame) -> DataFrame:
-    """Per symbol and line: its `points`, whether it is `drawn`, and the shared value range."""
-    extents = history.groupBy("symbol").agg(
+def axes(history: DataFrame, key: str = "symbol") -> DataFrame:
+    """Per chart and line: its `points`, whether it is `drawn`, and the shared value range."""
+    extents = history.groupBy(key).agg(
         *(aggregate.alias(name) for name, aggregate in _extent().items())
     )
     has_range = sum(F.col(f"{series}_points") for series in CHART_SERIES) >= _POINTS_FOR_A_LINE
     return extents.select("*", _per_series(points="{}_points")).select(
-        "symbol",
+        key,
         "series",
         "points",
         (F.col("points") >= _POINTS_FOR_A_LINE).alias("drawn"),
@@ -65,16 +66,16 @@ def axes(history: DataFrame) -> DataFrame:
     )
 
 
-def normalised_points(history: DataFrame) -> DataFrame:
+def normalised_points(history: DataFrame, key: str = "symbol") -> DataFrame:
     """The points of every drawn line, with `x` and `y` in 0..1. A missing value leaves a gap."""
-    chart = Window.partitionBy("symbol")
+    chart = Window.partitionBy(key)
     height = F.try_divide(F.col("value") - F.col("lowest"), F.col("highest") - F.col("lowest"))
     return (
         history.withColumns({name: aggregate.over(chart) for name, aggregate in _extent().items()})
         .select("*", _per_series(value="{}", points="{}_points"))
         .where(F.col("value").isNotNull() & (F.col("points") >= _POINTS_FOR_A_LINE))
         .select(
-            "symbol",
+            key,
             "series",
             "position",
             "value",

@@ -1,9 +1,13 @@
-"""From raw exchange frames to the ticks that a connection asked for."""
+"""From raw exchange frames to the ticks that were asked for."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.operators.parsing import open_frames, with_tick_fields
+from tickloom.operators.parsing import with_payload_members, with_payload_text
+from tickloom.schemas import TICK
 
 TICKER_CHANNEL = "ticker"
 SUBSCRIBE_METHOD = "subscribe"
@@ -11,31 +15,39 @@ SUBSCRIBE_METHOD = "subscribe"
 
 def ticker_lines(frames: DataFrame) -> DataFrame:
     """The ticker frames that carry a payload, with the first one as `line` in place of `value`."""
-    kept = [name for name in frames.columns if name != "value"]
     return (
-        open_frames(frames)
+        with_payload_text(frames)
         .where((F.col("channel") == TICKER_CHANNEL) & F.col("line").isNotNull())
-        .select(*kept, "line")
+        .select(*frames.drop("value").columns, "line")
+    )
+
+
+def frame_ticks(frames: DataFrame, fields: StructType = TICK) -> DataFrame:
+    """The ticker frames that carry a payload, with the first one's fields in place of `value`."""
+    return (
+        with_payload_members(frames, fields)
+        .where((F.col("channel") == TICKER_CHANNEL) & F.col("has_payload"))
+        .select(*frames.drop("value").columns, *fields.names)
     )
 
 
-def frame_ticks(frames: DataFrame, *only: str) -> DataFrame:
-    """The tick of each ticker frame, as all 13 typed fields or `only` the named ones."""
-    return with_tick_fields(ticker_lines(frames), "line", *only).drop("line")
+def only_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
+    """The rows of a fixed list of symbols; all rows if there is no list."""
+    return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
 
 def requested_symbols(subscriptions: DataFrame) -> DataFrame:
-    """Each `connection_id` and `symbol` for which a ticker was ever requested, once."""
+    """A row of `connection_id` and `symbol` for every time that a ticker was requested."""
     return (
         subscriptions.where(F.col("method") == SUBSCRIBE_METHOD)
         .where(F.col("params.channel") == TICKER_CHANNEL)
         .select("connection_id", F.explode("params.symbol").alias("symbol"))
         .where(F.col("symbol").isNotNull())
-        .distinct()
     )
 
 
 def subscribed(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The ticks whose own connection requested their symbol."""
+    # Repeated requests stay in: Spark cannot split a hot key if a side was just grouped by it.
     wanted = ticks.join(requested_symbols(subscriptions), ["connection_id", "symbol"], "left_semi")
     return wanted.select(*ticks.columns)

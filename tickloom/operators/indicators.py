@@ -10,11 +10,12 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import fall, finite, relative_strength, rise
+from tickloom.functions.numbers import fall, relative_strength, rise
 from tickloom.operators.frames import Frame, with_frames
 from tickloom.operators.keyed import greatest_per_key, join_on
 from tickloom.operators.series import Running, previous, scan
-from tickloom.schemas import EVENT_ORDER, INDICATOR_FIELDS
+from tickloom.operators.ticks import dated
+from tickloom.schemas import EVENT_ORDER, INDICATOR_FIELDS, TRADE_FIELDS
 
 SECOND = "timestamp_seconds"
 
@@ -40,16 +41,9 @@ class FrameLengths:
 DEFAULT_FRAMES = FrameLengths()
 
 
-def dated(ticks: DataFrame) -> DataFrame:
-    """The ticks that have an event time, with any non-finite price turned into null."""
-    return ticks.where(F.col("timestamp").isNotNull()).withColumn("last", finite("last"))
-
-
-def with_predecessors(ticks: DataFrame, recent: Column) -> DataFrame:
-    """The `recent` ticks, and the time and price of each symbol's newest tick before them."""
-    earlier = ticks.where(~recent).select("symbol", *EVENT_ORDER, "last")
-    predecessors = greatest_per_key(earlier, ["symbol"], EVENT_ORDER)
-    return ticks.where(recent).unionByName(predecessors, allowMissingColumns=True)
+def predecessors(ticks: DataFrame) -> DataFrame:
+    """The time and price of each symbol's newest tick: all that later frames need of old ticks."""
+    return greatest_per_key(ticks.select(*TRADE_FIELDS), ["symbol"], EVENT_ORDER)
 
 
 def with_moves(ticks: DataFrame, **measures: Running) -> DataFrame:
@@ -89,7 +83,7 @@ def indicator_columns(frame: Frame, lengths: FrameLengths) -> dict[str, Column]:
 
 def second_indicators(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES) -> DataFrame:
     """The indicators of every symbol and second that holds one of the `dated` ticks."""
-    totals = second_totals(with_moves(ticks.select("symbol", *EVENT_ORDER, "last")), *move_totals())
+    totals = second_totals(with_moves(ticks.select(*TRADE_FIELDS)), *move_totals())
     return with_frames(
         totals, ["symbol"], SECOND, lambda frame: indicator_columns(frame, lengths), lengths.longest
     ).select("symbol", SECOND, *INDICATOR_FIELDS)
@@ -105,3 +99,29 @@ def with_indicators(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES) ->
     """Every dated tick with its three moving averages and its RSI."""
     ticks = dated(ticks)
     return join_seconds(ticks, second_indicators(ticks, lengths)).drop(SECOND)
+
+
+def newest_with_indicators(
+    ticks: DataFrame, newest: str, lengths: FrameLengths, *aggregates: Column
+) -> DataFrame:
+    """Only the newest of each symbol's `dated` ticks, with its indicators and any aggregates.
+
+    The column `newest` holds that tick's time on all of a symbol's rows. With a single frame per
+    symbol, plain aggregates do the work of the windows.
+    """
+    age = F.unix_seconds(newest) - F.unix_seconds("timestamp")
+
+    def mean(seconds: int) -> Column:
+        return F.avg(F.when(age <= seconds, F.col("last")))
+
+    move = F.when(age <= lengths.rsi1m, F.col("delta_last"))
+    return greatest_per_key(
+        with_moves(ticks),
+        ["symbol"],
+        EVENT_ORDER,
+        mean(lengths.ma30s).alias("ma30s"),
+        mean(lengths.ma1m).alias("ma1m"),
+        mean(lengths.ma3m).alias("ma3m"),
+        relative_strength(F.sum(rise(move)), F.sum(fall(move))).alias("rsi1m"),
+        *aggregates,
+    ).drop("delta_last")

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import ColumnLike
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join that matches null with null and keeps the left side's key columns.
 
     It carries no hint: Spark broadcasts a side only after measuring it, and splits hot keys.
@@ -30,7 +34,7 @@ def greatest_per_key(
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], count: int, rank: str
 ) -> DataFrame:
     """Each key's first `count` rows by `order`, numbered from 1 in the column `rank`.
 

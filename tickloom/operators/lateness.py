@@ -1,24 +1,34 @@
 """Lateness, measured against the newest event time that the same symbol has delivered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROS_PER_SECOND, micros_between
-from tickloom.operators.series import running_max, scan
+from tickloom.operators.series import Running, running_max, scan
+from tickloom.operators.ticks import identified
 from tickloom.schemas import ARRIVAL_ORDER
 
 LATENESS_SECONDS = 120
 
 
-def with_lag(ticks: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+def with_lag(
+    ticks: DataFrame, arrival: Sequence[str] = ARRIVAL_ORDER, **measures: Running
+) -> DataFrame:
     """Add `lag_us` to dated ticks: how far each trails its symbol's newest arrival so far.
 
-    `seen` holds each `symbol` with the `newest` event time among ticks that came before these.
+    Any further measures are accumulated in the same pass.
     """
-    ticks = scan(ticks, ["symbol"], ARRIVAL_ORDER, seen, newest=running_max("timestamp"))
-    return ticks.withColumn("lag_us", micros_between("timestamp", "newest")).drop("newest")
+    ticks = scan(ticks, ["symbol"], arrival, _seen=running_max("timestamp"), **measures)
+    return ticks.withColumn("lag_us", micros_between("timestamp", "_seen")).drop("_seen")
 
 
 def is_late(limit_seconds: int = LATENESS_SECONDS) -> Column:
     """Whether a tick's `lag_us` is over the limit. A tick exactly on it is in time."""
     return F.col("lag_us") > limit_seconds * MICROS_PER_SECOND
+
+
+def flag_late(ticks: DataFrame, limit_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """The identified ticks, each with `late`: whether a live stream would have turned it away."""
+    return with_lag(identified(ticks)).withColumn("late", is_late(limit_seconds)).drop("lag_us")

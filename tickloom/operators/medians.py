@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import running_sum, scan, series_size
+from tickloom.operators.series import running_sum, scan, series_sum
 
 
 def exact_medians(
@@ -16,7 +16,7 @@ def exact_medians(
     A row of `tallies` stands for `copies` equal values, and any further columns of `order` tell
     such rows apart. An even group gives the mean of its two middle values. `size` counts a group.
     """
-    ranked = scan(tallies, keys, order, through=running_sum("copies"), size=series_size("copies"))
+    ranked = scan(tallies, keys, order, through=running_sum("copies"), size=series_sum("copies"))
     through, size = F.col("through"), F.col("size")
     middle = ranked.where((2 * through >= size) & (2 * (through - F.col("copies")) <= size))
     median = F.min(order[0]) / 2 + F.max(order[0]) / 2

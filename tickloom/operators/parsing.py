@@ -1,4 +1,4 @@
-"""Strict reading of JSON text: feed frames, tick lines and other bodies.
+"""Strict reading of JSON text: tick lines, feed frames and other bodies.
 
 A text counts only if it is one complete JSON object; bare NaN and Infinity are numbers. Within
 such an object, a member of the wrong type is null and leaves the others intact. Nothing here
@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.functions.times import time_from_iso
-from tickloom.schemas import FRAME, TICK, struct_of
+from tickloom.schemas import TICK, frame_of, struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -43,6 +43,37 @@ def _rewrite_if(text: Column, rewritten: Column, *clues: str) -> Column:
     return F.when(reduce(or_, (text.contains(clue) for clue in clues)), rewritten).otherwise(text)
 
 
+def _numbers(members: StructType) -> list[str]:
+    return [field.name for field in members if isinstance(field.dataType, NumericType)]
+
+
+def _as_parsed(members: StructType) -> StructType:
+    """The members with all but numbers as variants, which remember whether they were strings."""
+    numbers = _numbers(members)
+    return struct_of(**{f.name: f.dataType if f.name in numbers else VariantType() for f in members})
+
+
+def _refusing_quoted_numbers(text: str, members: StructType) -> Column:
+    """Spark refuses quoted numbers except for NaN and the infinities; this blanks those out."""
+    numbers = _numbers(members)
+    if not numbers:
+        return F.col(text)
+    quoted = rf'("(?:{"|".join(numbers)})"\s*:\s*)"[+-]?(?:NaN|Infinity|INF)"'
+    blanked = F.regexp_replace(text, quoted, "$1null")
+    return _rewrite_if(F.col(text), blanked, 'NaN"', 'Infinity"', 'INF"')
+
+
+def _as_declared(parsed: Column, members: StructType) -> dict[str, Column]:
+    """The members of a struct read `_as_parsed`, each in its declared type."""
+    columns, numbers = {}, _numbers(members)
+    for field in members:
+        value = parsed[field.name]
+        if field.name not in numbers:
+            value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        columns[field.name] = time_from_iso(value) if field.dataType == TimestampType() else value
+    return columns
+
+
 def is_json(text: ColumnLike) -> Column:
     """Whether a text is exactly one JSON value of any type."""
     return F.array_size(_as_items(as_column(text), StringType())).eqNullSafe(2)
@@ -61,42 +92,25 @@ def with_members(rows: DataFrame, text: str, members: StructType) -> DataFrame:
 
     `is_object` tells whether the text was a complete object; if not, all members are null.
     """
-    numbers = [field.name for field in members if isinstance(field.dataType, NumericType)]
-    source = F.col(text)
-    if numbers:
-        # Spark refuses quoted numbers, except for these.
-        quoted = rf'("(?:{"|".join(numbers)})"\s*:\s*)"[+-]?(?:NaN|Infinity|INF)"'
-        unquoted = F.regexp_replace(source, quoted, "$1null")
-        source = _rewrite_if(source, unquoted, 'NaN"', 'Infinity"', 'INF"')
-
-    def member(name: str, kind: DataType) -> Column:
-        value = F.col("_object")[name]
-        if name in numbers:
-            return value
-        string = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-        return time_from_iso(string) if kind == TimestampType() else string
-
-    raw = {f.name: f.dataType if f.name in numbers else VariantType() for f in members}
-    columns = {field.name: member(field.name, field.dataType) for field in members}
+    source, parsed = _refusing_quoted_numbers(text, members), F.col("_object")
     return (
-        with_document(rows, source, struct_of(**raw), "_object")
-        .withColumns({**columns, "is_object": F.col("_object").isNotNull()})
+        with_document(rows, source, _as_parsed(members), "_object")
+        .withColumns({**_as_declared(parsed, members), "is_object": parsed.isNotNull()})
         .drop("_object")
     )
 
 
-def with_tick_fields(lines: DataFrame, text: str, *only: str) -> DataFrame:
-    """Add the 13 tick fields of each line, or `only` the named ones."""
-    members = StructType([TICK[name] for name in only]) if only else TICK
-    return with_members(lines, text, members).drop("is_object")
+def with_tick_fields(lines: DataFrame, text: str, fields: StructType = TICK) -> DataFrame:
+    """Add the tick fields of each line, all 13 unless fewer are asked for."""
+    return with_members(lines, text, fields).drop("is_object")
 
 
-def open_frames(frames: DataFrame) -> DataFrame:
+def with_payload_text(frames: DataFrame, text: ColumnLike = "value") -> DataFrame:
     """Look inside raw frames, adding `is_object`, `channel`, `payload_count` and `line`.
 
     `line` is the first element of the frame's data as one line of JSON, if it is an object.
     """
-    value = F.col("value")
+    value = as_column(text)
     marked = F.regexp_replace(value, '"' + _MISTAKABLE, '"~$1')
     marked = _rewrite_if(value, marked, 'NaN"', 'Infinity"', '"{', '"~')
 
@@ -105,7 +119,7 @@ def open_frames(frames: DataFrame) -> DataFrame:
     restored = F.regexp_replace(restored, '"~' + _MISTAKABLE, '"$1')
     restored = _rewrite_if(first, restored, 'NaN"', 'Infinity"', '"~')
     return (
-        with_document(frames, marked, FRAME, "_frame")
+        with_document(frames, marked, frame_of(StringType()), "_frame")
         .withColumns(
             {
                 "is_object": F.col("_frame").isNotNull(),
@@ -118,6 +132,33 @@ def open_frames(frames: DataFrame) -> DataFrame:
     )
 
 
+def with_payload_members(frames: DataFrame, members: StructType) -> DataFrame:
+    """Add each raw frame's `channel`, and the declared members of the first element of its data.
+
+    `has_payload` tells whether that element is an object. One pass reads nearly every frame. Only
+    where the data also holds something other than objects is the element cut out and read apart.
+    """
+    kind, data = _as_parsed(members), F.col("_typed.data")
+    frames = with_document(
+        frames, _refusing_quoted_numbers("value", members), frame_of(kind), "_typed"
+    )
+    frames = frames.withColumn("_unread", F.when(data.isNull(), F.col("value")))
+    frames = with_payload_text(frames, "_unread")
+    frames = with_document(frames, _refusing_quoted_numbers("line", members), kind, "_cut_out")
+    payload = F.col("_payload")
+    return (
+        frames.withColumn("_payload", F.explode(F.array(F.coalesce(F.get(data, 0), "_cut_out"))))
+        .withColumns(
+            {
+                "channel": F.coalesce("channel", "_typed.channel"),
+                "has_payload": payload.isNotNull(),
+                **_as_declared(payload, members),
+            }
+        )
+        .drop("_typed", "_unread", "_cut_out", "_payload", "is_object", "payload_count", "line")
+    )
+
+
 def member_types(rows: DataFrame, text: str) -> DataFrame:
     """One row per top-level member of each complete object, with its `field` and `json_type`.
 

@@ -24,11 +24,6 @@ def times_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns(texts)
 
 
-def with_epoch(rows: DataFrame, epoch_id: int) -> DataFrame:
-    """Tag every row with the number of its micro-batch."""
-    return rows.withColumn("epoch_id", F.lit(epoch_id).cast("long"))
-
-
 def as_records(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Make the fields fit for publishing, and add `body`, a JSON object of exactly those fields.
 

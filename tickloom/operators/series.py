@@ -6,8 +6,8 @@ in one row, the summaries are accumulated, and the result is placed ahead of the
 seed row, where an ordinary window picks it up.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,17 +25,20 @@ class Running:
     value: Column
     # Reduces (value, place in the ordering) over the rows of one slice.
     summarise: Callable[[Column, Column], Column]
-    # Accumulates the value over an ordered window, up to the row at a given offset.
+    # Accumulates the value over an ordered window, with (0) or without (-1) the current row.
     accumulate: Callable[[Column, WindowSpec, int], Column]
-    # 0 includes the current row and -1 stops just before it.
     offset: int = 0
 
 
-def _folded(value: ColumnLike, fold: Callable[[Column], Column], offset: int = 0) -> Running:
+def _folded(value: ColumnLike, fold: Callable[[Column], Column]) -> Running:
     def accumulate(column: Column, window: WindowSpec, end: int) -> Column:
         return fold(column).over(window.rowsBetween(Window.unboundedPreceding, end))
 
-    return Running(as_column(value), lambda column, _: fold(column), accumulate, offset)
+    return Running(as_column(value), lambda column, _: fold(column), accumulate)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def running_sum(value: ColumnLike) -> Running:
@@ -56,24 +59,34 @@ def running_count(condition: Column | None = None) -> Running:
     return running_sum(ones.cast("long"))
 
 
-def series_size(copies: ColumnLike | None = None) -> Running:
-    """How many rows the whole series has, each standing for `copies` rows if that is given."""
+def series_sum(value: ColumnLike) -> Running:
+    """The sum of a non-null whole number over the entire series, later rows included."""
 
     def accumulate(column: Column, window: WindowSpec, offset: int) -> Column:
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return F.sum(column).over(whole) + offset * column
+        return F.sum(column).over(_whole(window)) + offset * column
+
+    return replace(running_sum(value), accumulate=accumulate)
+
+
+def series_size() -> Running:
+    """How many rows the entire series has."""
+    return series_sum(F.lit(1).cast("long"))
+
+
+def series_max(value: ColumnLike) -> Running:
+    """The greatest value of the entire series, later rows included."""
+
+    def accumulate(column: Column, window: WindowSpec, _: int) -> Column:
+        return F.max(column).over(_whole(window))
 
-    value = F.lit(1).cast("long") if copies is None else as_column(copies)
-    return Running(value, lambda column, _: F.sum(column), accumulate)
+    return replace(running_max(value), accumulate=accumulate)
 
 
 def latest(value: ColumnLike) -> Running:
     """The most recent non-null value, the current row's included."""
-    filled = _folded(value, lambda column: F.last(column, ignorenulls=True))
-    return Running(
-        filled.value,
-        lambda column, place: F.max_by(column, F.when(column.isNotNull(), place)),
-        filled.accumulate,
+    return replace(
+        _folded(value, lambda column: F.last(column, ignorenulls=True)),
+        summarise=lambda column, place: F.max_by(column, F.when(column.isNotNull(), place)),
     )
 
 
@@ -86,60 +99,53 @@ def previous(value: ColumnLike) -> Running:
 
 def before(running: Running) -> Running:
     """A running value as it stood just before the current row; null on the first."""
-    return Running(running.value, running.summarise, running.accumulate, offset=-1)
+    return replace(running, offset=-1)
 
 
 def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    opening: DataFrame | None = None,
-    **measures: Running,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
 ) -> DataFrame:
     """Add one column per measure, accumulated along each key's rows in ascending `order`.
 
-    `order` names non-null number or timestamp columns that tell a key's rows apart. `opening`
-    resumes an earlier scan: it holds at most one row per key, with the value of each measure
-    after that key's final earlier row.
+    `order` names non-null number, boolean or timestamp columns that tell a key's rows apart.
 
-    The input is sampled at once, and read twice more if it needs slicing. Materialise an input
-    that is costly to compute.
+    The input is sampled at once and read again by the result, twice if it needs slicing. So
+    materialise an input that is costly to compute.
     """
     cuts = choose_cuts(rows, keys, order)
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    seeds, groups = opening, list(keys)
-    if cuts:
-        rows = with_slice(rows, order, cuts)
-        seeds, groups = _seeds(rows, keys, order, opening, measures), [SLICE, *keys]
-
-    rows = rows.withColumn(_IS_ROW, F.lit(True))
-    if seeds is not None:
-        rows = rows.unionByName(seeds.select(*groups, *measures), allowMissingColumns=True)
+    if not cuts:
+        return _accumulate(rows, keys, order, measures)
+
+    rows = with_slice(rows, order, cuts)
     # A seed's ordering columns are null, which sorts it ahead of its slice.
+    seeded = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(
+        _seeds(rows, keys, order, measures), allowMissingColumns=True
+    )
+    return _accumulate(seeded, [SLICE, *keys], order, measures).where(_IS_ROW).drop(_IS_ROW, SLICE)
+
+
+def _accumulate(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
+) -> DataFrame:
     window = Window.partitionBy(*groups).orderBy(*order)
-    results = {
-        name: measure.accumulate(F.col(name), window, measure.offset)
-        for name, measure in measures.items()
-    }
-    return rows.withColumns(results).where(_IS_ROW).drop(_IS_ROW, SLICE)
+    return rows.withColumns(
+        {
+            name: measure.accumulate(F.col(name), window, measure.offset)
+            for name, measure in measures.items()
+        }
+    )
 
 
 def _seeds(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    opening: DataFrame | None,
-    measures: dict[str, Running],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
 ) -> DataFrame:
-    """For each slice of each series, the measures accumulated over everything before it."""
-    place = F.struct(*order)
+    """For each slice of each series, the measures accumulated over the other slices."""
+    # Spark has to sort in order to aggregate by a struct, so a lone column is left bare.
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = rows.groupBy(SLICE, *keys).agg(
         *(measure.summarise(F.col(name), place).alias(name) for name, measure in measures.items())
     )
-    if opening is not None:
-        summaries = summaries.unionByName(opening.select(F.lit(-1).alias(SLICE), *keys, *measures))
     # A series has at most one summary per slice, so this window is bounded too.
-    window = Window.partitionBy(*keys).orderBy(SLICE)
-    return summaries.withColumns(
-        {name: measure.accumulate(F.col(name), window, -1) for name, measure in measures.items()}
-    )
+    earlier = {name: before(measure) for name, measure in measures.items()}
+    return _accumulate(summaries, keys, [SLICE], earlier)

@@ -3,29 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import priced
 from tickloom.operators.charts import HISTORY_LENGTH, axes, normalised_points, trailing_history
 from tickloom.operators.panels import valid_snapshots
 from tickloom.operators.series import running_count, scan, series_size
-from tickloom.schemas import EVENT_ORDER
+from tickloom.operators.ticks import priced
+from tickloom.schemas import EVENT_ORDER, TRADE_FIELDS
 from tickloom.sources.recordings import read_recording
 
 
-def chart_points(spark: SparkSession, data_dir: str, length: int = HISTORY_LENGTH) -> DataFrame:
+def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the four chart lines over each symbol's latest 120 snapshots, in 0..1."""
     snapshots = valid_snapshots(read_recording(spark, data_dir, "snapshots"))
-    return normalised_points(trailing_history(snapshots, length))
+    return normalised_points(trailing_history(snapshots))
 
 
-def chart_axes(spark: SparkSession, data_dir: str, length: int = HISTORY_LENGTH) -> DataFrame:
+def chart_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's shared value range, and which chart lines have enough points to be drawn."""
     snapshots = valid_snapshots(read_recording(spark, data_dir, "snapshots"))
-    return axes(trailing_history(snapshots, length))
+    return axes(trailing_history(snapshots))
 
 
-def chart_downsample(spark: SparkSession, data_dir: str, points: int = HISTORY_LENGTH) -> DataFrame:
-    """Each symbol's whole history as 120 equal runs of ticks, each with its extremes and close."""
-    ticks = priced(read_recording(spark, data_dir, "ticks")).select("symbol", *EVENT_ORDER, "last")
+def downsample(ticks: DataFrame, points: int = HISTORY_LENGTH) -> DataFrame:
+    """Divide each symbol's priced ticks into at most `points` equal runs in time order.
+
+    Every run keeps its least and greatest price, so no peak is lost however long the history is.
+    """
+    ticks = priced(ticks).select(*TRADE_FIELDS)
     ticks = scan(ticks, ["symbol"], EVENT_ORDER, number=running_count(), size=series_size())
     point = F.expr(f"(number - 1) * least(size, {points:d}) DIV size").cast("int")
     return ticks.groupBy("symbol", point.alias("point")).agg(
@@ -36,3 +39,8 @@ def chart_downsample(spark: SparkSession, data_dir: str, points: int = HISTORY_L
         F.max("last").alias("max_last"),
         F.max_by("last", "number").alias("close"),
     )
+
+
+def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's whole history as 120 equal runs of ticks, each with its extremes and close."""
+    return downsample(read_recording(spark, data_dir, "ticks"))

@@ -1,4 +1,4 @@
-"""What open dashboards went through, rebuilt from their recorded poll responses."""
+"""What open dashboards went through, rebuilt from their polls. A poll logged twice counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.labels import FAILED, INVALID, LIVE
 from tickloom.functions.numbers import moved_up, percent_of
 from tickloom.functions.times import HOUR, floor_time, seconds_between
+from tickloom.operators.charts import CHART_SERIES, normalised_points, trailing_history
 from tickloom.operators.parsing import is_json
 from tickloom.operators.polls import succeeded, with_snapshot_fields
 from tickloom.operators.series import before, latest, previous, running_count, scan
@@ -14,20 +15,43 @@ from tickloom.sources.recordings import read_recording
 from tickloom.sources.scratch import materialise
 
 
-def parse_poll_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed snapshot of every poll whose response held a usable price."""
-    fields = ("timestamp", *SNAPSHOT_NUMBERS)
+def live_snapshots(polls: DataFrame, *fields: str) -> DataFrame:
+    """The polls whose response held a usable `last`, with the named members of that response."""
     return (
-        with_snapshot_fields(read_recording(spark, data_dir, "polls"), *fields)
-        .where(F.col("last").isNotNull())
+        with_snapshot_fields(polls, *fields)
+        .where(F.isnotnull("last"))
         .select("seq", "session_id", "symbol", *fields)
         .dropDuplicates(["seq"])
     )
 
 
-def dashboard_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dashboard after each of its polls: health, update count, shown price and price change."""
-    status, live = F.col("http_status"), F.col("last").isNotNull()
+def parse_poll_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed snapshot of every poll whose response held a usable price."""
+    return live_snapshots(read_recording(spark, data_dir, "polls"), "timestamp", *SNAPSHOT_NUMBERS)
+
+
+def redraw_charts(polls: DataFrame) -> DataFrame:
+    """The chart that each session ended on, as its user saw it.
+
+    A dashboard adds a point for every good poll, even one that repeats the snapshot before, so its
+    chart covers less time than the symbol's own history and shows flat steps.
+    """
+    history = trailing_history(live_snapshots(polls, *CHART_SERIES), key="session_id")
+    return normalised_points(history, key="session_id")
+
+
+def session_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the four chart lines over each dashboard session's latest 120 good polls."""
+    return redraw_charts(read_recording(spark, data_dir, "polls"))
+
+
+def replay_sessions(polls: DataFrame) -> DataFrame:
+    """The state of its dashboard after every poll, to answer what a user saw and when.
+
+    Only a `LIVE` poll moves the update count and the shown price. Any other leaves them as they
+    were, and its `health` tells why: no response or no JSON, an HTTP status, or no usable price.
+    """
+    status, live = F.col("http_status"), F.isnotnull("last")
     health = (
         F.when(live, LIVE)
         .when(status.isNull(), FAILED)
@@ -36,7 +60,7 @@ def dashboard_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(FAILED)
     )
     polls = materialise(
-        with_snapshot_fields(read_recording(spark, data_dir, "polls"), "last")
+        with_snapshot_fields(polls, "last")
         .select("seq", "session_id", health.alias("health"), "last")
         .distinct()
     )
@@ -60,15 +84,18 @@ def dashboard_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spell in which a dashboard got no successful response, and when it recovered."""
-    polls = read_recording(spark, data_dir, "polls").drop("symbol", "body").distinct()
+def dashboard_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dashboard after each of its polls: health, update count, shown price and price change."""
+    return replay_sessions(read_recording(spark, data_dir, "polls"))
+
+
+def find_outages(polls: DataFrame) -> DataFrame:
+    """Each session's runs of polls without a 2xx status. One that never ends has no recovery."""
+    polls = materialise(polls.select("seq", "session_id", "polled_at", "http_status").distinct())
     # A spell and the success that ends it have the same number of successes before them.
-    polls = scan(
-        materialise(polls), ["session_id"], ARRIVAL_ORDER, spell=before(running_count(succeeded()))
-    )
+    polls = scan(polls, ["session_id"], ARRIVAL_ORDER, spell=before(running_count(succeeded())))
     return (
-        polls.groupBy("session_id", F.coalesce("spell", F.lit(0)).alias("spell"))
+        polls.groupBy("session_id", F.zeroifnull("spell").alias("spell"))
         .agg(
             F.min("seq").alias("first_seq"),
             F.min_by("polled_at", "seq").alias("started_at"),
@@ -81,12 +108,21 @@ def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By symbol and hour: how old the data on dashboards is, and how often a poll repeats it."""
+def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell in which a dashboard got no successful response, and when it recovered."""
+    return find_outages(read_recording(spark, data_dir, "polls"))
+
+
+def measure_freshness(polls: DataFrame) -> DataFrame:
+    """By symbol and hour, the age of the snapshots that successful polls were served.
+
+    A poll that got the same time as its session's poll before is a repeat. Many repeats mean that
+    dashboards poll faster than the service updates.
+    """
     polls = materialise(
-        with_snapshot_fields(read_recording(spark, data_dir, "polls"), "timestamp")
-        .where(F.col("timestamp").isNotNull())
-        .drop("http_status", "body")
+        with_snapshot_fields(polls, "timestamp")
+        .where(F.isnotnull("timestamp"))
+        .select("seq", "session_id", "symbol", "polled_at", "timestamp")
         .distinct()
     )
     polls = scan(polls, ["session_id"], ARRIVAL_ORDER, shown=previous("timestamp"))
@@ -98,3 +134,8 @@ def poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(age).alias("mean_age_seconds"),
         F.max(age).alias("max_age_seconds"),
     )
+
+
+def poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By symbol and hour: how old the data on dashboards is, and how often a poll repeats it."""
+    return measure_freshness(read_recording(spark, data_dir, "polls"))

@@ -22,13 +22,6 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_snapshots(read_recording(spark, data_dir, "snapshots"))
 
 
-def _with_change(snapshots: DataFrame) -> DataFrame:
-    snapshots = scan(
-        snapshots, ["symbol"], ARRIVAL_ORDER, updates=running_count(), previous=previous("last")
-    )
-    return snapshots.withColumn("change", F.col("last") - F.col("previous"))
-
-
 def snapshot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid snapshot's RSI state, trend alignment and trading signal."""
     labelled = with_labels(_valid(spark, data_dir)).withColumn("trend_up", trend_up("trend"))
@@ -41,9 +34,21 @@ def snapshot_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select("seq", "symbol", "trend", "trend_reason", "signal", "signal_reason")
 
 
+def with_changes(snapshots: DataFrame) -> DataFrame:
+    """Add `updates`, the `previous` price and the `change` from it to valid snapshots.
+
+    A dashboard shows snapshots as they come, so these follow arrival, whatever the timestamps.
+    """
+    snapshots = scan(
+        snapshots, ["symbol"], ARRIVAL_ORDER, updates=running_count(), previous=previous("last")
+    )
+    return snapshots.withColumn("change", F.col("last") - F.col("previous"))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid snapshot's move from the one that arrived before, and its gap to every EMA."""
-    return _with_change(_valid(spark, data_dir)).select(
+    gaps = {span: gap_to_ema(span) for span in PANEL_SPANS}
+    return with_changes(_valid(spark, data_dir)).select(
         "seq",
         "symbol",
         "last",
@@ -51,26 +56,27 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "change",
         percent_of("change", "previous").alias("change_pct"),
         moved_up("change").alias("up"),
-        *(gap_to_ema(span).alias(f"ema{span}_gap") for span in PANEL_SPANS),
-        *((gap_to_ema(span) >= 0).alias(f"ema{span}_up") for span in PANEL_SPANS),
+        *(gap.alias(f"ema{span}_gap") for span, gap in gaps.items()),
+        *((gap >= 0).alias(f"ema{span}_up") for span, gap in gaps.items()),
     )
 
 
 def snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid snapshot as the dashboard prints it: prices, change, gaps, RSI and date."""
-    return _with_change(_valid(spark, data_dir)).select("seq", *panel_texts())
+    return with_changes(_valid(spark, data_dir)).select("seq", *panel_texts())
 
 
-def update_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's status bar: accepted and rejected snapshots, newest update and health."""
+def status_bars(snapshots: DataFrame) -> DataFrame:
+    """Each symbol's accepted and rejected snapshots. Its `health` is that of the last to arrive."""
     valid = finite("last").isNotNull()
-    return (
-        read_recording(spark, data_dir, "snapshots")
-        .groupBy("symbol")
-        .agg(
-            F.count_if(valid).alias("updates"),
-            F.count_if(~valid).alias("rejected"),
-            F.max(F.when(valid, F.col("timestamp"))).alias("last_update"),
-            health(F.max_by(valid, "seq")).alias("health"),
-        )
+    return snapshots.groupBy("symbol").agg(
+        F.count_if(valid).alias("updates"),
+        F.count_if(~valid).alias("rejected"),
+        F.max(F.when(valid, F.col("timestamp"))).alias("last_update"),
+        health(F.max_by(valid, "seq")).alias("health"),
     )
+
+
+def update_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's status bar: accepted and rejected snapshots, newest update and health."""
+    return status_bars(read_recording(spark, data_dir, "snapshots"))

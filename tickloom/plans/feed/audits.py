@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import MINUTE
 from tickloom.operators.feed import TICKER_CHANNEL, frame_ticks, requested_symbols
-from tickloom.operators.parsing import is_json, member_types, open_frames
-from tickloom.schemas import TICK_FIELDS
+from tickloom.operators.parsing import is_json, member_types, with_payload_text
+from tickloom.operators.silences import silences
+from tickloom.schemas import TICK, TICK_FIELDS, pick
 from tickloom.sources.recordings import read_recording
 
 
-def frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each connection's frames by what becomes of them, and how many extra payloads are lost."""
+def classify_frames(frames: DataFrame) -> DataFrame:
+    """Count each connection's frames as `relayed` or by the reason that they are dropped for.
+
+    Only the first payload of a frame is relayed; `discarded_payloads` counts the rest.
+    """
     channel = F.col("channel")
-    relayed = (channel == TICKER_CHANNEL) & F.col("line").isNotNull()
+    relayed = (channel == TICKER_CHANNEL) & F.isnotnull("line")
     kind = (
         F.when(relayed, "relayed")
         .when(~(F.col("is_object") & is_json("value")), "malformed")
@@ -22,7 +27,7 @@ def frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     discarded = F.when(relayed, F.col("payload_count") - 1).otherwise(0)
     return (
-        open_frames(read_recording(spark, data_dir, "feed_frames"))
+        with_payload_text(frames)
         .select("seq", "connection_id", "received_at", kind.alias("kind"), discarded.alias("lost"))
         .distinct()
         .groupBy("connection_id", "kind")
@@ -35,30 +40,68 @@ def frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each connection's symbols: served as requested, silent, or delivered unrequested."""
-    delivered = frame_ticks(read_recording(spark, data_dir, "feed_frames"), "symbol")
-    delivered = delivered.where(F.col("symbol").isNotNull()).distinct()
-    requested = requested_symbols(read_recording(spark, data_dir, "subscriptions"))
-    frames = F.count("seq")
+def frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connection's frames by what becomes of them, and how many extra payloads are lost."""
+    return classify_frames(read_recording(spark, data_dir, "feed_frames"))
+
+
+def compare_with_requests(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Every symbol that a connection requested or delivered, and which of the two it did.
+
+    A `silent` symbol points to a misspelt or delisted pair, an `unrequested` one to a lost request.
+    """
+    delivered = frame_ticks(frames, pick(TICK, "symbol")).where(F.isnotnull("symbol")).distinct()
+    count = F.count("seq")
     status = (
-        F.when(frames == 0, "silent").when(frames == F.count("*"), "unrequested").otherwise("served")
+        F.when(count == 0, "silent").when(count == F.count("*"), "unrequested").otherwise("served")
     )
     return (
-        delivered.unionByName(requested, allowMissingColumns=True)
+        delivered.unionByName(requested_symbols(subscriptions), allowMissingColumns=True)
         .groupBy("connection_id", "symbol")
         .agg(
             status.alias("status"),
-            frames.alias("frames"),
+            count.alias("frames"),
             F.max("received_at").alias("last_received"),
         )
     )
 
 
-def tick_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member name and JSON type in the raw lines, and whether the tick schema has it."""
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connection's symbols: served as requested, silent, or delivered unrequested."""
+    return compare_with_requests(
+        read_recording(spark, data_dir, "feed_frames"),
+        read_recording(spark, data_dir, "subscriptions"),
+    )
+
+
+def find_stalls(frames: DataFrame, seconds: int = MINUTE) -> DataFrame:
+    """The spells of over `seconds` between two frames of a connection, heartbeats included.
+
+    Unlike a gap in one symbol's ticks, a stall means that the connection itself was stuck.
+    """
+    arrivals = frames.select("connection_id", F.col("received_at").alias("timestamp"), "seq")
+    return silences(arrivals, "connection_id", seconds).select(
+        "connection_id",
+        F.col("before.timestamp").alias("stalled_at"),
+        F.col("after.timestamp").alias("resumed_at"),
+        F.col("seconds").alias("stall_seconds"),
+        F.col("after.seq").alias("resumed_seq"),
+    )
+
+
+def connection_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell of over a minute in which a connection delivered nothing at all."""
+    return find_stalls(read_recording(spark, data_dir, "feed_frames"))
+
+
+def profile_members(lines: DataFrame) -> DataFrame:
+    """Count the lines with each top-level member name and JSON type.
+
+    Parsing ignores a member that is not `declared`, and nulls one of the wrong type, without a
+    word. `first_seq` shows when the exchange began to send it.
+    """
     return (
-        member_types(read_recording(spark, data_dir, "tick_lines"), "value")
+        member_types(lines, "value")
         .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("line_count"),
@@ -67,3 +110,8 @@ def tick_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("declared", F.col("field").isin(*TICK_FIELDS))
     )
+
+
+def tick_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member name and JSON type in the raw lines, and whether the tick schema has it."""
+    return profile_members(read_recording(spark, data_dir, "tick_lines"))

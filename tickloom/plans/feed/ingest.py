@@ -6,25 +6,26 @@ from tickloom.operators.feed import frame_ticks, subscribed
 from tickloom.schemas import FEED_FRAMES, SUBSCRIPTIONS, TICK_FIELDS
 from tickloom.sources.recordings import recording_path
 from tickloom.sources.scratch import scratch_path
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, read_table
 
 
 def ingest_frames(spark: SparkSession, frames: str, subscriptions: str, output: str) -> DataFrame:
     """Replace a tick table with the subscribed ticks of the frames at a location.
 
-    Frames that are malformed, or are no ticker frames, are passed over.
+    Frames that are malformed, or are no ticker frames, are passed over, and a frame logged twice
+    counts once. Ticks are typed but not cleaned: an unreadable field is null, and the tick stays.
     """
-    ticks = frame_ticks(spark.read.schema(FEED_FRAMES).parquet(frames))
-    ticks = subscribed(ticks, spark.read.schema(SUBSCRIPTIONS).parquet(subscriptions))
-    ticks = ticks.select("seq", "connection_id", *TICK_FIELDS).dropDuplicates(["seq"])
-    return Table(spark, output).replace(ticks).read()
+    ticks = frame_ticks(read_table(spark, frames, FEED_FRAMES))
+    ticks = subscribed(ticks, read_table(spark, subscriptions, SUBSCRIPTIONS))
+    return Table(spark, output).replace(ticks.dropDuplicates(["seq"]))
 
 
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed tick of every ticker frame whose connection subscribed to its symbol."""
-    return ingest_frames(
+    stored = ingest_frames(
         spark,
         recording_path(data_dir, "feed_frames"),
         recording_path(data_dir, "subscriptions"),
         scratch_path(spark, "ticks"),
     )
+    return stored.select("seq", "connection_id", *TICK_FIELDS)

@@ -1,4 +1,4 @@
-"""Audits of the two registers that other services write to."""
+"""Audits of the two registers that other services write to. A post logged twice counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,15 @@ from tickloom.sources.recordings import read_recording
 from tickloom.sources.scratch import materialise
 
 
-def batch_restart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streaming query's runs of batch numbers, with the numbers replayed and skipped.
+def split_runs(posts: DataFrame) -> DataFrame:
+    """Cut each streaming query's posted batch numbers into runs, one for every start of the query.
 
-    A new run starts whenever a query posts a smaller number than it did just before.
+    A new run starts whenever a query posts a smaller number than it did just before. Within a run,
+    a `replayed` number is a batch that ran again, and a `skipped` one was never reported.
     """
     number, earlier = F.col("batch_number"), F.col("earlier")
-    posts = read_recording(spark, data_dir, "batch_posts").where(number.isNotNull()).distinct()
-    posts = scan(materialise(posts), ["query_name"], ARRIVAL_ORDER, earlier=previous(number))
+    posts = materialise(posts.where(number.isNotNull()).distinct())
+    posts = scan(posts, ["query_name"], ARRIVAL_ORDER, earlier=previous(number))
     starts_run = earlier.isNull() | (number < earlier)
     posts = scan(posts, ["query_name"], ARRIVAL_ORDER, run_number=running_count(starts_run))
     return posts.groupBy("query_name", "run_number").agg(
@@ -33,11 +34,19 @@ def batch_restart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts that set the latest-value store back in time, since the last arrival wins."""
+def batch_restart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streaming query's runs of batch numbers, with the numbers replayed and skipped."""
+    return split_runs(read_recording(spark, data_dir, "batch_posts"))
+
+
+def find_stale_posts(posts: DataFrame) -> DataFrame:
+    """The posted records that are older than the record of their symbol which they replace.
+
+    The latest-value store lets the last arrival win, so after each of these it showed the past.
+    """
     members = struct_of(symbol=StringType(), timestamp=StringType())
     posts = materialise(
-        with_members(read_recording(spark, data_dir, "record_posts"), "body", members)
+        with_members(posts, "body", members)
         .where("is_object")
         .select("seq", "symbol", time_from_clock("timestamp").alias("record_time"))
         .distinct()
@@ -51,3 +60,8 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     seconds_back = F.unix_seconds("replaced_time") - F.unix_seconds("record_time")
     return posts.withColumn("seconds_back", seconds_back).where(F.col("seconds_back") > 0)
+
+
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that set the latest-value store back in time, and by how many seconds."""
+    return find_stale_posts(read_recording(spark, data_dir, "record_posts"))

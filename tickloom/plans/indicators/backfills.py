@@ -9,24 +9,26 @@ from tickloom.functions.times import utc_date
 from tickloom.operators.indicators import (
     DEFAULT_FRAMES,
     FrameLengths,
-    dated,
+    predecessors,
     with_indicators,
-    with_predecessors,
 )
 from tickloom.operators.parsing import with_tick_fields
-from tickloom.schemas import INDICATOR_FIELDS, TICK_FIELDS, TICK_LINES, TICKS
+from tickloom.schemas import INDICATOR_FIELDS, NUMBERED_TICK, TICK_LINES
 from tickloom.sources.recordings import read_recording, recording_path
 from tickloom.sources.scratch import materialise, scratch_path
-from tickloom.sources.tables import PartitionedTable, Table
+from tickloom.sources.tables import PartitionedTable, Table, read_table
 
 
 def backfill_lines(
     spark: SparkSession, lines: str, output: str, lengths: FrameLengths = DEFAULT_FRAMES
 ) -> DataFrame:
-    """Replace an indicator table with the indicators of the recorded JSON lines at a location."""
-    parsed = with_tick_fields(spark.read.schema(TICK_LINES).parquet(lines), "value")
-    ticks = materialise(dated(parsed.select("seq", *TICK_FIELDS)))
-    return Table(spark, output).replace(with_indicators(ticks, lengths)).read()
+    """Replace an indicator table with the indicators of the recorded JSON lines at a location.
+
+    Lines that are malformed or have no readable time are passed over.
+    """
+    parsed = with_tick_fields(read_table(spark, lines, TICK_LINES), "value")
+    ticks = materialise(parsed.select(*NUMBERED_TICK.names))
+    return Table(spark, output).replace(with_indicators(ticks, lengths))
 
 
 def line_indicator_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +46,13 @@ def backfill_day(
     Of earlier dates it needs only the final frame before midnight and the tick preceding that.
     """
     midnight = datetime.combine(day, time(), UTC)
-    timestamp = F.col("timestamp")
-    history = spark.read.schema(TICKS).parquet(ticks).select("seq", *TICK_FIELDS)
-    needed = with_predecessors(
-        history.where(timestamp < midnight + timedelta(days=1)),
-        timestamp >= midnight - timedelta(seconds=lengths.longest),
-    )
+    start, timestamp = midnight - timedelta(seconds=lengths.longest), F.col("timestamp")
+    history = read_table(spark, ticks, NUMBERED_TICK)
+    recent = history.where((timestamp >= start) & (timestamp < midnight + timedelta(days=1)))
+    earlier = materialise(predecessors(history.where(timestamp < start)))
+    rows = with_indicators(recent.unionByName(earlier, allowMissingColumns=True), lengths)
     table = PartitionedTable(spark, output, "tick_date")
-    table.replace(day, with_indicators(materialise(needed), lengths).where(timestamp >= midnight))
-    return table.read([day])
+    return table.replace(day, rows.where(timestamp >= midnight))
 
 
 def backfill_indicator_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Bars, and indicators computed from their closes."""
+"""Bars, and indicators computed from their closes. A period without ticks makes no bar."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,44 +12,45 @@ from tickloom.functions.times import DAY, HOUR, MINUTE, floor_time
 from tickloom.operators.bars import (
     DEFAULT_SPANS,
     Spans,
-    close_bars,
+    close_series,
     number_bars,
-    priced,
     simple_rsi,
-    trade,
     with_bar_indicators,
 )
 from tickloom.operators.frames import with_frames
 from tickloom.operators.panels import with_labels
 from tickloom.operators.smoothing import Decaying, with_decaying_sums
-from tickloom.schemas import SNAPSHOT_NUMBERS, TICKS
+from tickloom.operators.ticks import priced, trade
+from tickloom.schemas import SNAPSHOT_NUMBERS, TRADE
 from tickloom.sources.recordings import read_recording, recording_path
 from tickloom.sources.scratch import scratch_path
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, read_table
 
 BAR_WIDTHS = (MINUTE, 5 * MINUTE, HOUR, DAY)
 
 
-def ohlc_bars(
-    spark: SparkSession, data_dir: str, widths: tuple[int, ...] = BAR_WIDTHS
-) -> DataFrame:
-    """Open, high, low and close of every symbol by minute, five minutes, hour and day."""
-    ticks = priced(read_recording(spark, data_dir, "ticks"))
-    # The ticks are read once; every width is rolled up from the narrowest common bar.
-    narrow = ticks.groupBy(floor_time("timestamp", math.gcd(*widths)).alias("start"), "symbol").agg(
-        F.min(trade()).alias("opening"),
-        F.max(trade()).alias("closing"),
-        F.max("last").alias("high"),
-        F.min("last").alias("low"),
-        F.count("*").alias("tick_count"),
-    )
+def roll_up_candles(ticks: DataFrame, widths: Sequence[int] = BAR_WIDTHS) -> DataFrame:
+    """The open, high, low and close of the priced ticks in epoch-aligned bars of several widths.
+
+    The ticks are read once; every width is rolled up from the narrowest common bar.
+    """
+    start = floor_time("timestamp", math.gcd(*widths)).alias("start")
     enclosing = (
         F.struct(F.lit(width).alias("width_seconds"), floor_time("start", width).alias("timestamp"))
         for width in widths
     )
     return (
-        narrow.select("*", F.inline(F.array(*enclosing)))
-        .groupBy("symbol", "width_seconds", "timestamp")
+        priced(ticks)
+        .groupBy(start, "symbol")
+        .agg(
+            F.min(trade()).alias("opening"),
+            F.max(trade()).alias("closing"),
+            F.max("last").alias("high"),
+            F.min("last").alias("low"),
+            F.count("*").alias("tick_count"),
+        )
+        .select("*", F.inline(F.array(*enclosing)))
+        .groupBy("timestamp", "width_seconds", "symbol")
         .agg(
             F.min("opening")["last"].alias("open"),
             F.max("high").alias("high"),
@@ -56,9 +58,27 @@ def ohlc_bars(
             F.max("closing")["last"].alias("close"),
             F.sum("tick_count").alias("tick_count"),
         )
+        .select("symbol", "width_seconds", "timestamp", "open", "high", "low", "close", "tick_count")
     )
 
 
+def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close of every symbol by minute, five minutes, hour and day."""
+    return roll_up_candles(read_recording(spark, data_dir, "ticks"))
+
+
+def bar_snapshots(
+    ticks: DataFrame,
+    width: int = MINUTE,
+    spans: Spans = DEFAULT_SPANS,
+    limits: Thresholds = TOLERANT,
+) -> DataFrame:
+    """Every symbol's bars with their averages, gaps to the EMAs, RSI, change and labels."""
+    bars = with_bar_indicators(close_series(priced(ticks), width), spans)
+    moves = {"change_pct": percent_of("change", "previous"), "up": moved_up("change")}
+    return with_labels(bars, limits, spans.averages).withColumns(moves).drop("previous")
+
+
 def build_snapshot_table(
     spark: SparkSession,
     ticks: str,
@@ -68,11 +88,8 @@ def build_snapshot_table(
     limits: Thresholds = TOLERANT,
 ) -> DataFrame:
     """Store everything the dashboard shows for each symbol and bar of the ticks at a location."""
-    bars = close_bars(priced(spark.read.schema(TICKS).parquet(ticks)), width)
-    snapshots = with_labels(with_bar_indicators(bars, spans), limits, spans.averages).withColumns(
-        {"change_pct": percent_of("change", "previous"), "up": moved_up("change")}
-    )
-    return Table(spark, output).replace(snapshots.drop("previous")).read()
+    snapshots = bar_snapshots(read_table(spark, ticks, TRADE), width, spans, limits)
+    return Table(spark, output).replace(snapshots)
 
 
 def signal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +102,12 @@ def signal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def smoothed_bar_rsi(
-    spark: SparkSession, data_dir: str, length: int = DEFAULT_SPANS.rsi
-) -> DataFrame:
-    """Wilder's recursively smoothed RSI of minute closes, beside the simple one."""
-    bars = number_bars(close_bars(priced(read_recording(spark, data_dir, "ticks"))))
+def compare_rsi_kinds(ticks: DataFrame, length: int = DEFAULT_SPANS.rsi) -> DataFrame:
+    """Each minute close with the simple RSI used here, and Wilder's, which most charts show.
+
+    Wilder's starts from the plain means of the first `length` moves, and is null before that.
+    """
+    bars = number_bars(close_series(priced(ticks)))
     decay = (length - 1) / length
     warm_up_left = F.greatest(length + 1 - F.col("updates"), F.lit(0))
 
@@ -104,3 +122,8 @@ def smoothed_bar_rsi(
     )
     rsi = F.when(F.col("updates") > length, relative_strength("gains", "losses"))
     return bars.select("symbol", "timestamp", "last", "simple_rsi", rsi.alias("smoothed_rsi"))
+
+
+def smoothed_bar_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wilder's recursively smoothed RSI of minute closes, beside the simple one."""
+    return compare_rsi_kinds(read_recording(spark, data_dir, "ticks"))

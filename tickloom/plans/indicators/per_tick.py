@@ -1,17 +1,18 @@
-"""Indicators at tick resolution."""
+"""Indicators at tick resolution. A symbol's ticks follow event time, and `seq` within a tie."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import ROUNDING_TOLERANCE, exceeds, fall, rise
 from tickloom.functions.times import DAY
-from tickloom.operators.bars import DEFAULT_SPANS, priced
+from tickloom.operators.bars import DEFAULT_SPANS
 from tickloom.operators.frames import Frame, with_frames, with_long_frame
 from tickloom.operators.indicators import (
     DEFAULT_FRAMES,
     SECOND,
     FrameLengths,
-    dated,
     join_seconds,
     mean_price,
     move_totals,
@@ -21,7 +22,8 @@ from tickloom.operators.indicators import (
 )
 from tickloom.operators.series import previous, running_count, scan
 from tickloom.operators.smoothing import ema_gap, with_decaying_sums
-from tickloom.schemas import EVENT_ORDER, TICK_FIELDS
+from tickloom.operators.ticks import dated, priced
+from tickloom.schemas import TICK_FIELDS, TRADE_FIELDS
 from tickloom.sources.recordings import read_recording
 from tickloom.sources.scratch import materialise
 
@@ -34,12 +36,13 @@ def tick_indicators(
     return with_indicators(ticks, lengths)
 
 
-def price_moves(
-    spark: SparkSession, data_dir: str, seconds: int = DEFAULT_FRAMES.rsi1m
-) -> DataFrame:
-    """The workings of the RSI: each tick's change, gain and loss, and their one-minute means."""
-    ticks = dated(read_recording(spark, data_dir, "ticks")).select("symbol", *EVENT_ORDER, "last")
-    moves = with_moves(ticks, position=running_count())
+def explain_moves(ticks: DataFrame, seconds: int = DEFAULT_FRAMES.rsi1m) -> DataFrame:
+    """The steps from price to RSI for every dated tick, for tracing a value that looks wrong.
+
+    A change next to a missing price is null, and counts as neither gain nor loss. The means run
+    over all ticks of the frame, those that didn't move included.
+    """
+    moves = with_moves(dated(ticks.select(*TRADE_FIELDS)), position=running_count())
 
     def means(frame: Frame) -> dict[str, Column]:
         window = frame(-seconds, 0)
@@ -63,44 +66,59 @@ def price_moves(
     )
 
 
-def ma_crossovers(
-    spark: SparkSession, data_dir: str, lengths: FrameLengths = DEFAULT_FRAMES
-) -> DataFrame:
-    """The seconds in which a symbol's fastest moving average passes its slowest, up or down."""
+def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workings of the RSI: each tick's change, gain and loss, and their one-minute means."""
+    return explain_moves(read_recording(spark, data_dir, "ticks"))
+
+
+def find_crossovers(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES) -> DataFrame:
+    """The seconds in which the fast average changes sides of the slow one, a sign of a turn.
+
+    Seconds in which the two are equal but for rounding are on neither side, so directions alternate.
+    """
 
     def means(frame: Frame) -> dict[str, Column]:
         return {"ma30s": mean_price(frame, lengths.ma30s), "ma3m": mean_price(frame, lengths.ma3m)}
 
-    totals = second_totals(priced(read_recording(spark, data_dir, "ticks")))
     fast, slow = F.col("ma30s"), F.col("ma3m")
     direction = F.when(exceeds(fast, slow, ROUNDING_TOLERANCE), "up").when(
         exceeds(slow, fast, ROUNDING_TOLERANCE), "down"
     )
     sides = materialise(
-        with_frames(totals, ["symbol"], SECOND, means, lengths.longest)
+        with_frames(second_totals(priced(ticks)), ["symbol"], SECOND, means, lengths.longest)
         .withColumns({"timestamp": F.timestamp_seconds(SECOND), "direction": direction})
         .select("symbol", "timestamp", "direction", "ma30s", "ma3m")
-        .where(F.col("direction").isNotNull())
+        .where(F.isnotnull("direction"))
     )
     turns = scan(sides, ["symbol"], ["timestamp"], earlier=previous("direction"))
     return turns.where(F.col("direction") != F.col("earlier")).drop("earlier")
 
 
-def tick_ema(
-    spark: SparkSession, data_dir: str, spans: tuple[int, ...] = DEFAULT_SPANS.averages
-) -> DataFrame:
-    """Exponential averages over 5, 10 and 30 ticks, carried through a symbol's whole history."""
-    ticks = priced(read_recording(spark, data_dir, "ticks")).select("symbol", *EVENT_ORDER, "last")
-    moves = with_moves(ticks, position=running_count())
+def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds in which a symbol's 30-second average passes its 120-second one, up or down."""
+    return find_crossovers(read_recording(spark, data_dir, "ticks"))
+
+
+def smooth_ticks(ticks: DataFrame, spans: Sequence[int] = DEFAULT_SPANS.averages) -> DataFrame:
+    """Each priced tick's `emaN`, where a span counts ticks. No silence restarts an average."""
+    moves = with_moves(priced(ticks).select(*TRADE_FIELDS), position=running_count())
     gaps = {f"ema{span}": ema_gap(F.col("delta_last"), span) for span in spans}
     return with_decaying_sums(moves, ["symbol"], "position", gaps).select(
         "seq", "symbol", *((F.col("last") - F.col(name)).alias(name) for name in gaps)
     )
 
 
-def rolling_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tick's low, high, mean and count of its symbol's prices over the trailing 24 hours."""
-    ticks = priced(read_recording(spark, data_dir, "ticks"))
+def tick_ema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential averages over 5, 10 and 30 ticks, carried through a symbol's whole history."""
+    return smooth_ticks(read_recording(spark, data_dir, "ticks"))
+
+
+def trailing_day_figures(ticks: DataFrame) -> DataFrame:
+    """Each priced tick's 24-hour figures as the recorded prices give them, not the exchange.
+
+    Like the other frames, this one is made of whole seconds and closed at both ends.
+    """
+    ticks = priced(ticks)
     totals = second_totals(ticks, F.min("last").alias("low_24h"), F.max("last").alias("high_24h"))
     days = with_long_frame(
         totals,
@@ -119,3 +137,8 @@ def rolling_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("price_sum") / F.col("price_count")).alias("mean_24h"),
         F.col("price_count").alias("ticks_24h"),
     )
+
+
+def rolling_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tick's low, high, mean and count of its symbol's prices over the trailing 24 hours."""
+    return trailing_day_figures(read_recording(spark, data_dir, "ticks"))

@@ -1,87 +1,97 @@
-"""Jobs that work ticks which came too late for the live streams into the stored tables."""
+"""Ticks that came too late for the live streams: what they change, and working them in."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import is_finite
-from tickloom.operators.bars import bar_parts, combine_bars, identified
+from tickloom.functions.labels import TOLERANT, rsi_state
+from tickloom.functions.numbers import ROUNDING_TOLERANCE, exceeds, is_finite
+from tickloom.operators.bars import as_bars, closing_ticks
 from tickloom.operators.frames import Frame, with_frames
 from tickloom.operators.indicators import (
     DEFAULT_FRAMES,
     SECOND,
     FrameLengths,
-    dated,
     indicator_columns,
     join_seconds,
     move_totals,
+    second_indicators,
     second_totals,
     with_indicators,
     with_moves,
 )
-from tickloom.operators.lateness import LATENESS_SECONDS, is_late, with_lag
+from tickloom.operators.lateness import LATENESS_SECONDS, flag_late
 from tickloom.operators.series import previous
-from tickloom.schemas import EVENT_ORDER, INDICATOR_FIELDS, TICK_FIELDS
-from tickloom.sources.recordings import read_recording
+from tickloom.operators.ticks import dated
+from tickloom.schemas import INDICATOR_FIELDS, TRADE, TRADE_FIELDS
+from tickloom.sources.recordings import read_recording, recording_path
 from tickloom.sources.scratch import materialise, scratch_path
-from tickloom.sources.tables import KeyedTable
+from tickloom.sources.tables import KeyedTable, read_table
 
-BAR_KEY = ["timestamp", "symbol"]
+BAR_KEY = ("timestamp", "symbol")
 
 
-def flag_late(ticks: DataFrame, limit_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """The identified ticks, each with `late`: whether a live stream would have turned it away."""
-    flagged = with_lag(identified(ticks)).withColumn("late", is_late(limit_seconds))
-    return materialise(flagged.drop("lag_us"))
-
-
-def store_bars(table: KeyedTable, ticks: DataFrame) -> None:
-    """Fill a table keyed by `BAR_KEY` with the minute bars of the ticks that came in time."""
-    bars = combine_bars(bar_parts(ticks.where(is_finite("last"))))
+def store_bars(table: KeyedTable, bars: DataFrame) -> None:
+    """Fill a table keyed by `BAR_KEY` with minute bars, such as those that a live stream closed."""
     untouched = {"merged_through": F.lit(None).cast("long"), "action": F.lit("unchanged")}
     table.replace(bars.withColumns(untouched))
 
 
 def merge_into_bars(table: KeyedTable, late_ticks: DataFrame) -> DataFrame:
-    """Upsert late ticks into their bars, and return the bars that changed.
+    """Upsert priced late ticks into their bars, and return the bars that changed.
 
-    A bar remembers the greatest `seq` merged into it, so a tick offered again is not counted
-    again. Late ticks must therefore be merged in their order of arrival.
+    The table remembers the greatest `seq` merged into it, so a tick offered again is not counted
+    again. Successive merges must therefore follow the order of arrival.
     """
-    stored = table.read().select(
-        *BAR_KEY, F.struct("closing", "tick_count", "merged_through").alias("stored")
-    )
-    merged_before = F.coalesce(F.col("closing.seq") <= F.col("stored.merged_through"), F.lit(False))
-    offered = bar_parts(late_ticks.where(is_finite("last"))).join(stored, BAR_KEY, "left")
-    additions = combine_bars(
-        offered.where(~merged_before),
-        F.max("closing.seq").alias("merged_through"),
-        F.any_value("stored").alias("stored"),
-    )
+    closing = F.struct("closed_at", "seq", "last")
+    stored = table.read()
+    merged_through = stored.agg(F.max("merged_through")).first()[0]
+    if merged_through is not None:
+        late_ticks = late_ticks.where(F.col("seq") > merged_through)
+
+    additions = closing_ticks(late_ticks, aggregates=[F.max("seq").alias("merged_through")])
+    before = stored.select(*BAR_KEY, closing.alias("was"), F.col("tick_count").alias("counted"))
     action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("closing") > F.col("stored.closing"), "replaced")
+        F.when(F.isnull("was"), "inserted")
+        .when(closing > F.col("was"), "replaced")
         .otherwise("recounted")
     )
-    merged = additions.select(
-        *BAR_KEY,
-        F.greatest("closing", "stored.closing").alias("closing"),
-        (F.col("tick_count") + F.coalesce("stored.tick_count", F.lit(0))).alias("tick_count"),
-        "merged_through",
-        action.alias("action"),
+    return table.upsert(
+        as_bars(additions)
+        .join(before, list(BAR_KEY), "left")
+        .withColumns(
+            {
+                "closing": F.greatest(closing, "was"),
+                "tick_count": F.col("tick_count") + F.zeroifnull("counted"),
+                "action": action,
+            }
+        )
+        .select(*BAR_KEY, "closing.*", "tick_count", "merged_through", "action")
     )
-    return table.upsert(merged)
+
+
+def repair_bars(
+    spark: SparkSession, ticks: str, output: str, lateness: int = LATENESS_SECONDS
+) -> DataFrame:
+    """Merge the late ones of the ticks at a location into a table of minute bars.
+
+    A table that doesn't exist yet is first built from the ticks that came in time.
+    """
+    flagged = flag_late(read_table(spark, ticks, TRADE), lateness).where(is_finite("last"))
+    # Ticks in time are reduced to bars straight away. Late ones stay single, to be told apart.
+    late_seq = F.when(F.col("late"), F.col("seq")).alias("late_seq")
+    reduced = materialise(closing_ticks(flagged, apart=[late_seq]))
+
+    table = KeyedTable(spark, output, BAR_KEY)
+    if not table.exists():
+        store_bars(table, as_bars(reduced.where(F.isnull("late_seq")).drop("late_seq")))
+    merge_into_bars(table, reduced.where(F.isnotnull("late_seq")))
+    return table.read()
 
 
 def merge_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars after the late ticks are merged in, with what the merge did to each."""
-    ticks = read_recording(spark, data_dir, "ticks").select("symbol", *EVENT_ORDER, "last")
-    ticks = flag_late(ticks)
-    table = KeyedTable(spark, scratch_path(spark, "bars"), BAR_KEY)
-    store_bars(table, ticks.where(~F.col("late")))
-    merge_into_bars(table, ticks.where("late"))
-    return table.read().select(
-        "symbol", "timestamp", "closing.last", "closing.seq", "tick_count", "action"
-    )
+    bars = repair_bars(spark, recording_path(data_dir, "ticks"), scratch_path(spark, "bars"))
+    return bars.select("symbol", "timestamp", "last", "seq", "tick_count", "action")
 
 
 def refresh_indicators(
@@ -93,9 +103,7 @@ def refresh_indicators(
     follows it, however much later, and so disturbs the frames that hold that one.
     """
     ticks = dated(ticks)
-    moves = with_moves(
-        ticks.select("symbol", *EVENT_ORDER, "last", "late"), follows_late=previous("late")
-    )
+    moves = with_moves(ticks.select(*TRADE_FIELDS, "late"), follows_late=previous("late"))
     disturbed = F.bool_or(F.col("late") | F.col("follows_late")).alias("disturbed")
 
     def measures(frame: Frame) -> dict[str, Column]:
@@ -107,9 +115,59 @@ def refresh_indicators(
     return table.upsert(join_seconds(ticks, seconds).select(*ticks.columns, *INDICATOR_FIELDS))
 
 
+def repair_indicators(
+    spark: SparkSession,
+    ticks: str,
+    output: str,
+    lateness: int = LATENESS_SECONDS,
+    lengths: FrameLengths = DEFAULT_FRAMES,
+) -> DataFrame:
+    """Work the late ones of the ticks at a location into an indicator table keyed by `seq`.
+
+    A table that doesn't exist yet is first built from the ticks that came in time. Only the
+    rewritten rows are returned.
+    """
+    flagged = materialise(flag_late(read_table(spark, ticks, TRADE), lateness))
+    table = KeyedTable(spark, output, ["seq"])
+    if not table.exists():
+        table.replace(with_indicators(flagged.where("NOT late"), lengths))
+    return refresh_indicators(table, flagged, lengths)
+
+
 def refresh_late_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows rewritten when late ticks are worked into an indicator table built without them."""
-    ticks = flag_late(read_recording(spark, data_dir, "ticks").select("seq", *TICK_FIELDS))
-    table = KeyedTable(spark, scratch_path(spark, "indicators"), ["seq"])
-    table.replace(with_indicators(ticks.where(~F.col("late"))))
-    return refresh_indicators(table, ticks).select("seq", "symbol", "late", *INDICATOR_FIELDS)
+    rewritten = repair_indicators(
+        spark, recording_path(data_dir, "ticks"), scratch_path(spark, "indicators")
+    )
+    return rewritten.select("seq", "symbol", "late", *INDICATOR_FIELDS)
+
+
+def measure_late_impact(
+    ticks: DataFrame, lateness: int = LATENESS_SECONDS, lengths: FrameLengths = DEFAULT_FRAMES
+) -> DataFrame:
+    """By symbol, how far the indicators of a live stream lie from those of the complete record.
+
+    Counting dropped ticks doesn't say whether they mattered. This compares every second for which
+    the stream gave indicators, and counts those in which it showed the wrong RSI zone.
+    """
+    ticks = materialise(dated(flag_late(ticks.select(*TRADE_FIELDS), lateness)))
+    live = second_indicators(ticks.where("NOT late"), lengths)
+    live = live.withColumnsRenamed({name: f"live_{name}" for name in INDICATOR_FIELDS})
+    wrong_zone = rsi_state("live_rsi1m", TOLERANT) != rsi_state("rsi1m", TOLERANT)
+    high, low = F.greatest("live_rsi1m", "rsi1m"), F.least("live_rsi1m", "rsi1m")
+    rsi_error = F.when(exceeds(high, low, ROUNDING_TOLERANCE), high - low).otherwise(0.0)
+    return (
+        live.join(second_indicators(ticks, lengths), [SECOND, "symbol"])
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("seconds"),
+            F.count_if(wrong_zone).alias("wrong_zone_seconds"),
+            F.avg(rsi_error).alias("mean_rsi_error"),
+            F.max(rsi_error).alias("max_rsi_error"),
+        )
+    )
+
+
+def late_tick_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each symbol's live RSI is off for want of the ticks that came too late."""
+    return measure_late_impact(read_recording(spark, data_dir, "ticks"))

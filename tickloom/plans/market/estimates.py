@@ -1,12 +1,14 @@
 """Percentiles and distinct counts from mergeable sketches, whose size doesn't follow the data's."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.labels import EXACT, Thresholds
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import DAY, HOUR, floor_time, micros_between
-from tickloom.operators.bars import priced
+from tickloom.operators.ticks import priced
 from tickloom.sources.recordings import read_recording
 
 # A percentile's rank is off by at most the group's size divided by these.
@@ -16,53 +18,65 @@ _RSI_ACCURACY = 1_000
 _LOG_REGISTERS = 14
 
 
-def _percentiles(value: Column, percents: tuple[int, ...], accuracy: int, name: str) -> list[Column]:
+def _percentiles(value: str, percents: Sequence[int], accuracy: int, name: str) -> list[Column]:
     """One aggregate column per percentile, all read from the same sketch."""
     sketch = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
     return [sketch[index].alias(name.format(percent)) for index, percent in enumerate(percents)]
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the delay from event to arrival, by hour of arrival and over all hours."""
+def estimate_delays(ticks: DataFrame) -> DataFrame:
+    """How many microseconds dated ticks took to arrive, which shows when the feed fell behind.
+
+    There is a row for each hour of arrival, and one over all of them with a null `hour_start`.
+    """
     delay = micros_between("timestamp", "received_at")
     return (
-        read_recording(spark, data_dir, "ticks")
-        .where(F.col("timestamp").isNotNull())
+        ticks.where(F.isnotnull("timestamp"))
         .select(floor_time("received_at", HOUR).alias("hour_start"), delay.alias("delay"))
         .rollup("hour_start")
         .agg(
             F.count("*").alias("tick_count"),
             F.max("delay").alias("max_us"),
-            *_percentiles(F.col("delay"), (50, 95, 99), _DELAY_ACCURACY, "p{}_us"),
+            *_percentiles("delay", (50, 95, 99), _DELAY_ACCURACY, "p{}_us"),
         )
     )
 
 
-def approx_rsi_bands(spark: SparkSession, data_dir: str, limits: Thresholds = EXACT) -> DataFrame:
-    """Each symbol's own RSI percentiles, beside how often it reaches the fixed thresholds."""
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of the delay from event to arrival, by hour of arrival and over all hours."""
+    return estimate_delays(read_recording(spark, data_dir, "ticks"))
+
+
+def estimate_rsi_bands(snapshots: DataFrame, limits: Thresholds = EXACT) -> DataFrame:
+    """Where each symbol's RSI usually lies. If that is outside the thresholds, they don't suit it."""
     rsi = F.col("rsi")
     return (
-        read_recording(spark, data_dir, "snapshots")
-        .where(F.col("symbol").isNotNull() & is_finite("last") & is_finite(rsi))
+        snapshots.where(F.isnotnull("symbol") & is_finite("last") & is_finite(rsi))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("snapshot_count"),
             F.count_if(rsi <= limits.oversold).alias("oversold"),
             F.count_if(rsi >= limits.overbought).alias("overbought"),
-            *_percentiles(rsi, (10, 50, 90), _RSI_ACCURACY, "rsi_p{}"),
+            *_percentiles("rsi", (10, 50, 90), _RSI_ACCURACY, "rsi_p{}"),
         )
     )
 
 
-def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many symbols and price levels were active in each hour, each day and overall."""
-    ticks = priced(read_recording(spark, data_dir, "ticks"))
+def approx_rsi_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's own RSI percentiles, beside how often it reaches the fixed thresholds."""
+    return estimate_rsi_bands(read_recording(spark, data_dir, "snapshots"))
+
+
+def estimate_activity(ticks: DataFrame) -> DataFrame:
+    """The distinct symbols, and pairs of symbol and price, at the `grain` of hour, day and all.
+
+    The ticks are sketched once, by hour. The longer periods are unions of those sketches.
+    """
     # Hashes are sketched, since a sketch ignores empty text. Adding zero turns -0.0 into 0.0.
-    items = {"symbols": F.xxhash64("symbol"), "price_levels": F.xxhash64("symbol", ticks.last + 0.0)}
-    hours = ticks.groupBy(floor_time("timestamp", HOUR).alias("hour")).agg(
-        F.count("*").alias("tick_count"),
-        *(F.hll_sketch_agg(item, _LOG_REGISTERS).alias(name) for name, item in items.items()),
-    )
+    items = {
+        "symbols": F.xxhash64("symbol"),
+        "price_levels": F.xxhash64("symbol", F.col("last") + 0.0),
+    }
     starts = {
         "hour": F.col("hour"),
         "day": floor_time("hour", DAY),
@@ -73,10 +87,21 @@ def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         for grain, start in starts.items()
     )
     return (
-        hours.select("*", F.inline(F.array(*periods)))
+        priced(ticks)
+        .groupBy(floor_time("timestamp", HOUR).alias("hour"))
+        .agg(
+            F.count("*").alias("tick_count"),
+            *(F.hll_sketch_agg(item, _LOG_REGISTERS).alias(name) for name, item in items.items()),
+        )
+        .select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
         .agg(
             F.sum("tick_count").alias("tick_count"),
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in items),
         )
     )
+
+
+def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many symbols and price levels were active in each hour, each day and overall."""
+    return estimate_activity(read_recording(spark, data_dir, "ticks"))

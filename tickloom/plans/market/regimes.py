@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import fall, rise
 from tickloom.functions.times import HOUR, MINUTE, floor_time
-from tickloom.operators.bars import bar_parts, combine_bars, tradable
+from tickloom.operators.bars import close_bars
+from tickloom.operators.ticks import tradable
 from tickloom.sources.recordings import read_recording
 from tickloom.sources.scratch import materialise
 
@@ -20,14 +21,13 @@ _SWING_SCALE = 25
 
 def hourly_traits(ticks: DataFrame) -> DataFrame:
     """Each symbol-hour's share of rises, price range and share of traded minutes, all in 0..1."""
-    bars = combine_bars(bar_parts(tradable(ticks))).select(
-        "symbol", "timestamp", "closing.last", floor_time("timestamp", HOUR).alias("hour_start")
-    )
     # This window holds at most 60 bars.
-    hour = Window.partitionBy("symbol", "hour_start").orderBy("timestamp")
+    hour = Window.partitionBy("hour_start", "symbol").orderBy("timestamp")
     gains, losses = F.sum(rise("change")), F.sum(fall("change"))
     return (
-        bars.withColumn("change", F.col("last") - F.lag("last").over(hour))
+        close_bars(tradable(ticks))
+        .withColumn("hour_start", floor_time("timestamp", HOUR))
+        .withColumn("change", F.col("last") - F.lag("last").over(hour))
         .groupBy("symbol", "hour_start")
         .agg(
             F.count("*").alias("closes"),
@@ -40,9 +40,12 @@ def hourly_traits(ticks: DataFrame) -> DataFrame:
     )
 
 
-def market_regimes(spark: SparkSession, data_dir: str, regimes: int = 4, seed: int = 7) -> DataFrame:
-    """Every symbol-hour with five or more closes, assigned to one of four regimes by k-means."""
-    hours = materialise(hourly_traits(read_recording(spark, data_dir, "ticks")))
+def assign_regimes(hours: DataFrame, regimes: int = 4, seed: int = 7) -> DataFrame:
+    """Add `regime` by k-means, so that a signal can be judged apart in calm and in wild hours.
+
+    The traits already share one range, so they are not rescaled. The numbering has no meaning.
+    """
+    hours = materialise(hours)
     if hours.isEmpty():
         return hours.withColumn("regime", F.lit(0))
     points = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform(hours)
@@ -50,3 +53,8 @@ def market_regimes(spark: SparkSession, data_dir: str, regimes: int = 4, seed: i
         k=regimes, seed=seed, initSteps=regimes, maxIter=100, tol=1e-3, predictionCol="regime"
     )
     return clustering.fit(points).transform(points).drop("features")
+
+
+def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol-hour with five or more closes, assigned to one of four regimes."""
+    return assign_regimes(hourly_traits(read_recording(spark, data_dir, "ticks")))

@@ -1,4 +1,4 @@
-"""Exact summaries of the market by minute, hour and day."""
+"""Exact summaries of the market by UTC minute, hour and day."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +13,27 @@ from tickloom.functions.times import (
     micros_between,
     utc_date,
 )
-from tickloom.operators.bars import bar_parts, combine_bars, identified, tradable, trade
+from tickloom.operators.bars import close_bars
 from tickloom.operators.frames import Frame, with_frames
 from tickloom.operators.keyed import greatest_per_key, top_per_key
 from tickloom.operators.panels import valid_snapshots, with_labels
 from tickloom.operators.series import previous, running_count, running_max, scan
-from tickloom.schemas import EVENT_ORDER
+from tickloom.operators.ticks import identified, tradable, trade
+from tickloom.schemas import EVENT_ORDER, TRADE_FIELDS
 from tickloom.sources.recordings import read_recording
 from tickloom.sources.scratch import materialise
 
 _BASIS_POINTS = 10_000
 
 
-def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each minute, how many symbols ended it bullish, bearish, overbought and oversold."""
-    snapshots = valid_snapshots(identified(read_recording(spark, data_dir, "snapshots")))
+def count_breadth(snapshots: DataFrame) -> DataFrame:
+    """How many symbols carry each label by minute, which tells a broad move from a lone one.
+
+    A symbol counts once, by its newest valid snapshot of that minute; nothing is carried forward.
+    """
     minute = floor_time("timestamp", MINUTE).alias("minute_start")
-    labelled = with_labels(snapshots).select(minute, "symbol", *EVENT_ORDER, "trend", "rsi_state")
+    labelled = with_labels(valid_snapshots(identified(snapshots)))
+    labelled = labelled.select(minute, "symbol", *EVENT_ORDER, "trend", "rsi_state")
     trend, state = F.col("trend"), F.col("rsi_state")
     return (
         greatest_per_key(labelled, ["minute_start", "symbol"], EVENT_ORDER)
@@ -46,37 +50,47 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_movers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Each hour's ten biggest gainers and ten biggest losers, from open to close."""
-    ticks = tradable(read_recording(spark, data_dir, "ticks"))
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each minute, how many symbols ended it bullish, bearish, overbought and oversold."""
+    return count_breadth(read_recording(spark, data_dir, "snapshots"))
+
+
+def rank_movers(ticks: DataFrame, places: int = 10) -> DataFrame:
+    """The leaders of each hour by the `ratio` of close to open. Ties go to the lesser symbol."""
     ratio = F.col("close") / F.col("open")
     movers = (
-        ticks.groupBy(floor_time("timestamp", HOUR).alias("hour_start"), "symbol")
+        tradable(ticks)
+        .groupBy(floor_time("timestamp", HOUR).alias("hour_start"), "symbol")
         .agg(F.min(trade())["last"].alias("open"), F.max(trade())["last"].alias("close"))
         .withColumns({"ratio": ratio, "side": F.when(ratio > 1, "gainer").when(ratio < 1, "loser")})
-        .where(F.col("side").isNotNull())
+        .where(F.isnotnull("side"))
     )
-    order = [F.when(F.col("side") == "gainer", -ratio).otherwise(ratio), F.col("symbol")]
+    order = [F.when(F.col("side") == "gainer", -ratio).otherwise(ratio), "symbol"]
     return top_per_key(movers, ["hour_start", "side"], order, places, "place").select(
         "hour_start", "side", "place", "symbol", "open", "close", "ratio"
     )
 
 
-def quote_spread_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's hourly bid-ask spread, per quote and weighted by time, and its depth balance.
+def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's ten biggest gainers and ten biggest losers, from open to close."""
+    return rank_movers(read_recording(spark, data_dir, "ticks"))
+
 
-    A quote stands until the symbol's next one, or until the end of its hour.
+def summarise_quotes(ticks: DataFrame) -> DataFrame:
+    """By symbol and hour, what it cost to trade: the spread, in basis points of the mid price.
+
+    A burst of quotes dominates the plain mean, so the timed mean weighs each quote by how long it
+    stood: until the symbol's next one, or the end of its hour. Crossed quotes are ignored.
     """
     bid, ask, bid_qty, ask_qty = map(F.col, ("bid", "ask", "bid_qty", "ask_qty"))
-    hour_start = floor_time("timestamp", HOUR)
     quotes = (
-        identified(read_recording(spark, data_dir, "ticks"))
+        identified(ticks)
         .where(is_positive(bid) & is_positive(ask) & (bid <= ask))
         .where(is_positive(bid_qty) & is_positive(ask_qty))
         .select(
             "symbol",
             *EVENT_ORDER,
-            hour_start.alias("hour_start"),
+            floor_time("timestamp", HOUR).alias("hour_start"),
             (_BASIS_POINTS * (ask - bid) / ((bid + ask) / 2)).alias("spread"),
             (bid_qty / (bid_qty + ask_qty)).alias("bid_share"),
         )
@@ -91,7 +105,7 @@ def quote_spread_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         since=previous(offset),
     )
     hour = HOUR * MICROS_PER_SECOND
-    replaced = F.coalesce(F.sum(F.col("standing") * (offset - F.col("since"))), F.lit(0.0))
+    replaced = F.zeroifnull(F.sum(F.col("standing") * (offset - F.col("since"))))
     final = F.max_by("spread", "number") * (hour - F.max(offset))
     return quotes.groupBy("symbol", "hour_start").agg(
         F.count("*").alias("quotes"),
@@ -102,13 +116,19 @@ def quote_spread_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_volatility_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily realised volatility, tick to tick, and its deepest fall from a peak."""
-    ticks = tradable(read_recording(spark, data_dir, "ticks")).select(
-        "symbol", utc_date("timestamp").alias("tick_date"), *EVENT_ORDER, "last"
-    )
+def quote_spread_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's hourly bid-ask spread, per quote and weighted by time, and its depth balance."""
+    return summarise_quotes(read_recording(spark, data_dir, "ticks"))
+
+
+def measure_daily_risk(ticks: DataFrame) -> DataFrame:
+    """By symbol and day, how rough the ride was. Nothing carries over from the day before.
+
+    `volatility` is the root of the summed squared log returns, not annualised. `max_drawdown` is
+    the largest share of the day's peak so far that the price had lost.
+    """
     ticks = scan(
-        ticks,
+        tradable(ticks).select(*TRADE_FIELDS, utc_date("timestamp").alias("tick_date")),
         ["tick_date", "symbol"],
         EVENT_ORDER,
         number=running_count(),
@@ -126,25 +146,32 @@ def daily_volatility_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_volatility_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily realised volatility, tick to tick, and its deepest fall from a peak."""
+    return measure_daily_risk(read_recording(spark, data_dir, "ticks"))
+
+
 def _minute_returns(bars: DataFrame) -> DataFrame:
     """The `log_return` of each bar whose symbol also has a bar in the minute just before."""
 
     def measure(frame: Frame) -> dict[str, Column]:
         return {"log_return": F.log(F.col("last") / F.max("last").over(frame(-1, -1)))}
 
-    returns = with_frames(bars, ["symbol"], "minute", measure, behind=1)
-    return returns.where(F.col("log_return").isNotNull())
+    return with_frames(bars, ["symbol"], "minute", measure, 1).where(F.isnotnull("log_return"))
 
 
-def leader_correlation(spark: SparkSession, data_dir: str, min_minutes: int = 10) -> DataFrame:
-    """How closely each symbol's minute returns follow those of the symbol with the most ticks."""
-    bars = combine_bars(bar_parts(tradable(read_recording(spark, data_dir, "ticks"))))
+def correlate_with_leader(ticks: DataFrame, min_minutes: int = 10) -> DataFrame:
+    """Each symbol's correlation and beta against the symbol with the most ticks, by the minute.
+
+    A signal on a close follower is mostly a bet on the leader. Both figures are null if either
+    return never varies in the minutes that the two share.
+    """
     minute = F.floor(F.unix_seconds("timestamp") / MINUTE).alias("minute")
-    bars = materialise(bars.select("symbol", minute, "closing.last", "tick_count"))
+    bars = materialise(close_bars(tradable(ticks)).select("symbol", minute, "last", "tick_count"))
 
     volumes = bars.groupBy("symbol").agg(F.sum("tick_count").alias("ticks"))
-    busiest = volumes.orderBy(F.desc("ticks"), "symbol").limit(1)
-    leading = _minute_returns(bars.join(busiest, "symbol", "left_semi")).select(
+    leader = volumes.orderBy(F.desc("ticks"), "symbol").limit(1).select("symbol").scalar()
+    leading = _minute_returns(bars.where(F.col("symbol") == leader)).select(
         "minute", F.col("symbol").alias("leader"), F.col("log_return").alias("leader_return")
     )
 
@@ -162,3 +189,8 @@ def leader_correlation(spark: SparkSession, data_dir: str, min_minutes: int = 10
         )
         .where(F.col("shared_minutes") >= min_minutes)
     )
+
+
+def leader_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each symbol's minute returns follow those of the symbol with the most ticks."""
+    return correlate_with_leader(read_recording(spark, data_dir, "ticks"))

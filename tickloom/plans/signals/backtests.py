@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.labels import TOLERANT, price_side, rsi_side
 from tickloom.functions.times import HOUR, MICROS_PER_SECOND, MINUTE
 from tickloom.operators.asof import with_current_tick
-from tickloom.operators.bars import (
-    DEFAULT_SPANS,
-    Spans,
-    close_bars,
-    priced,
-    tradable,
-    with_bar_indicators,
-)
+from tickloom.operators.bars import DEFAULT_SPANS, Spans, close_series, with_bar_indicators
 from tickloom.operators.frames import Frame, with_frames
 from tickloom.operators.keyed import top_per_key
 from tickloom.operators.panels import signalled
+from tickloom.operators.ticks import priced, tradable
 from tickloom.sources.recordings import read_recording
 
 HORIZON_MINUTES = (5, 10, 30)
@@ -28,21 +22,24 @@ THRESHOLDS = (30, 35, 40, 48)
 HOLDING_BARS = 5
 
 
-def signal_forward_returns(
-    spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZON_MINUTES
+def judge_signals(
+    snapshots: DataFrame, ticks: DataFrame, horizons: Sequence[int] = HORIZON_MINUTES
 ) -> DataFrame:
-    """By symbol and signal, what the price did within 5, 10 and 30 minutes of a snapshot."""
+    """By symbol, signal and horizon in minutes, how the recorded price then stood to the snapshot's.
+
+    The outcome is the newest tick within the horizon; a snapshot that no tick follows in that time
+    is left out. The rows for `HOLD` are the yardstick for the other two signals.
+    """
     horizon_us = F.col("horizon_minutes").cast("long") * MINUTE * MICROS_PER_SECOND
     probes = (
-        signalled(tradable(read_recording(spark, data_dir, "snapshots")))
+        signalled(tradable(snapshots))
         .select("seq", "symbol", "timestamp", "last", "signal")
         .withColumn("horizon_minutes", F.explode(F.lit(list(horizons))))
         .withColumn("deadline", F.timestamp_micros(F.unix_micros("timestamp") + horizon_us))
     )
-    ticks = tradable(read_recording(spark, data_dir, "ticks"))
     start, outcome = F.col("last"), F.col("tick.last")
     return (
-        with_current_tick(probes, ticks, "deadline")
+        with_current_tick(probes, tradable(ticks), "deadline")
         .where(F.col("tick.timestamp") > F.col("timestamp"))
         .groupBy("symbol", "signal", "horizon_minutes")
         .agg(
@@ -54,6 +51,13 @@ def signal_forward_returns(
     )
 
 
+def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By symbol and signal, what the price did within 5, 10 and 30 minutes of a snapshot."""
+    return judge_signals(
+        read_recording(spark, data_dir, "snapshots"), read_recording(spark, data_dir, "ticks")
+    )
+
+
 def _trials(bars: DataFrame, spans: Spans, thresholds: Sequence[int], holding: int) -> DataFrame:
     """Every bar under every `span` and `threshold`.
 
@@ -80,19 +84,21 @@ def _trials(bars: DataFrame, spans: Spans, thresholds: Sequence[int], holding: i
     )
 
 
-def signal_threshold_sweep(
-    spark: SparkSession,
-    data_dir: str,
+def sweep_settings(
+    ticks: DataFrame,
     spans: Spans = DEFAULT_SPANS,
     thresholds: Sequence[int] = THRESHOLDS,
     holding: int = HOLDING_BARS,
 ) -> DataFrame:
-    """For each span and RSI threshold, how often the signal fires and is right five bars later."""
-    bars = close_bars(priced(read_recording(spark, data_dir, "ticks")))
+    """For each span, threshold and side, the minute bars that fire a signal and those proved right.
+
+    The indicators are computed once, and every setting is tried on them in the same pass.
+    """
+    bars = close_series(priced(ticks))
     fired = _trials(bars, spans, thresholds, holding).where(F.col("side") != 0)
     # One blank row per setting keeps those that never fire in the report.
     settings = (
-        spark.range(1, numPartitions=1)
+        ticks.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(list(spans.averages))).alias("span"))
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .withColumn("side", F.explode(F.lit([1, -1])))
@@ -105,9 +111,13 @@ def signal_threshold_sweep(
     )
 
 
-def walk_forward_signal_tuning(
-    spark: SparkSession,
-    data_dir: str,
+def signal_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each span and RSI threshold, how often the signal fires and is right five bars later."""
+    return sweep_settings(read_recording(spark, data_dir, "ticks"))
+
+
+def tune_walking_forward(
+    ticks: DataFrame,
     spans: Spans = DEFAULT_SPANS,
     thresholds: Sequence[int] = THRESHOLDS,
     holding: int = HOLDING_BARS,
@@ -115,13 +125,14 @@ def walk_forward_signal_tuning(
     training_periods: int = 24,
     min_signals: int = 3,
 ) -> DataFrame:
-    """For each symbol and hour, the setting that did best the day before and how it then did.
+    """For each symbol and period, the setting that did best in those before, and how it then did.
 
+    Unlike a sweep over the whole history, this shows what tuning would have achieved in practice.
     A setting needs `min_signals` training signals, and is ranked by its hit rate with one hit and
     one miss added, so that a short lucky streak doesn't win. A signal counts for training only
     from the period in which its outcome became known, so no choice sees the future.
     """
-    bars = close_bars(tradable(read_recording(spark, data_dir, "ticks")))
+    bars = close_series(tradable(ticks))
     setting = ["symbol", "span", "threshold"]
     periods = _period_scores(_trials(bars, spans, thresholds, holding), setting, period_seconds)
 
@@ -135,7 +146,7 @@ def walk_forward_signal_tuning(
     trained = with_frames(periods, setting, "period", training, training_periods)
     trained = trained.where(F.col("train_signals") >= min_signals)
     score = (F.col("train_hits") + 1) / (F.col("train_signals") + 2)
-    ranking = [score.desc(), F.desc("train_signals"), F.col("span"), F.col("threshold")]
+    ranking = [score.desc(), F.desc("train_signals"), "span", "threshold"]
     return top_per_key(trained, ["symbol", "period"], ranking, 1, "place").select(
         "symbol",
         F.timestamp_seconds(F.col("period") * period_seconds).alias("period_start"),
@@ -177,3 +188,8 @@ def _period_scores(trials: DataFrame, setting: list[str], period_seconds: int) -
             *(total(name, "settled").alias(f"settled_{name}") for name in ("signals", "hits")),
         )
     )
+
+
+def walk_forward_signal_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each symbol and hour, the setting that did best the day before and how it then did."""
+    return tune_walking_forward(read_recording(spark, data_dir, "ticks"))

@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import labels
 from tickloom.functions.numbers import is_finite
-from tickloom.operators.bars import priced, tradable, trade
 from tickloom.operators.panels import signalled
 from tickloom.operators.series import running_count, running_product, scan, series_size
-from tickloom.schemas import EVENT_ORDER
+from tickloom.operators.ticks import priced, tradable, trade
+from tickloom.schemas import EVENT_ORDER, TRADE_FIELDS
 from tickloom.sources.recordings import read_recording
 from tickloom.sources.scratch import materialise
 
 
-def rsi_zone_episodes(
-    spark: SparkSession, data_dir: str, limits: labels.Thresholds = labels.EXACT
-) -> DataFrame:
-    """Every spell that a symbol spent overbought or oversold, with its prices and extreme RSI."""
-    snapshots = priced(read_recording(spark, data_dir, "snapshots")).where(is_finite("rsi"))
-    snapshots = snapshots.select(
-        "symbol", *EVENT_ORDER, "last", "rsi", labels.rsi_state("rsi", limits).alias("rsi_state")
-    )
+def find_zone_spells(snapshots: DataFrame, limits: labels.Thresholds = labels.EXACT) -> DataFrame:
+    """Each symbol's runs of snapshots in one RSI zone, which show how long a warning can last.
+
+    Only a snapshot in another zone ends a run. A pause, or a snapshot without an RSI, does not.
+    """
+    zone = labels.rsi_state("rsi", limits).alias("rsi_state")
+    snapshots = priced(snapshots).where(is_finite("rsi")).select(*TRADE_FIELDS, "rsi", zone)
     state = F.col("rsi_state")
     overbought = state == labels.OVERBOUGHT
     snapshots = scan(
@@ -59,14 +58,19 @@ def rsi_zone_episodes(
     )
 
 
-def signal_round_trips(
-    spark: SparkSession, data_dir: str, limits: labels.Thresholds = labels.EXACT
-) -> DataFrame:
-    """What following the signal would have earned: each buy paired with the next sell."""
-    signals = signalled(tradable(read_recording(spark, data_dir, "snapshots")), limits)
-    sells = F.col("signal") == labels.SELL
-    signals = signals.where(F.col("signal") != labels.HOLD)
-    signals = signals.select("symbol", *EVENT_ORDER, "last", "signal")
+def rsi_zone_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell that a symbol spent overbought or oversold, with its prices and extreme RSI."""
+    return find_zone_spells(read_recording(spark, data_dir, "snapshots"))
+
+
+def pair_trips(snapshots: DataFrame, limits: labels.Thresholds = labels.EXACT) -> DataFrame:
+    """The trades of someone who buys on a buy signal unless already in, and sells on a sell signal.
+
+    `growth` is the exit price over the entry price, without costs, and `total_growth` compounds a
+    symbol's trips so far. A trip still open has neither.
+    """
+    signals = signalled(tradable(snapshots), limits).select(*TRADE_FIELDS, "signal")
+    signals, sells = signals.where(F.col("signal") != labels.HOLD), F.col("signal") == labels.SELL
 
     # Every sell ends a leg. A leg with a buy in it is a trip, entered at its first buy.
     legs = (
@@ -94,3 +98,8 @@ def signal_round_trips(
         growth.alias("growth"),
         F.when(growth.isNotNull(), F.col("compounded")).alias("total_growth"),
     )
+
+
+def signal_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the signal would have earned: each buy paired with the next sell."""
+    return pair_trips(read_recording(spark, data_dir, "snapshots"))

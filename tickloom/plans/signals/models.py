@@ -3,36 +3,41 @@
 from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, seconds_between
-from tickloom.operators.bars import DEFAULT_SPANS, Spans, close_bars, tradable, with_bar_indicators
+from tickloom.operators.bars import DEFAULT_SPANS, Spans, close_series, with_bar_indicators
+from tickloom.operators.ticks import tradable
+from tickloom.schemas import TRADE
 from tickloom.sources.recordings import read_recording
 from tickloom.sources.scratch import materialise, scratch_path
+from tickloom.sources.tables import Table, read_table
 
 TRAINING_SHARE = Fraction(4, 5)
 
 _FLAT_RANGE = 1e-9
-# Log ratios are squashed around this size, so that a bad print weighs no more than a large move.
-_TYPICAL_MOVE = 0.002
+# Log ratios are compressed beyond this size, so that a bad print cannot dominate the fit.
+_TYPICAL_MOVE = 0.001
+_BASES = ("previous", *(f"{kind}{n}" for kind in ("ma", "ema") for n in DEFAULT_SPANS.averages))
+_FEATURES = ("rsi_lean", *(f"over_{base}" for base in _BASES))
 
 
 def _has_next_minute() -> Column:
     return seconds_between("timestamp", "later.timestamp") == MINUTE
 
 
-def ema_gap_regression(
-    spark: SparkSession, data_dir: str, span: int = 5, min_samples: int = 10
-) -> DataFrame:
-    """Each symbol's least-squares line from the price's gap to its EMA to the next return."""
-    bars = close_bars(tradable(read_recording(spark, data_dir, "ticks")))
+def fit_gap_lines(ticks: DataFrame, span: int = 5, min_samples: int = 10) -> DataFrame:
+    """Per symbol, the least-squares line from the log gap to the EMA to the next log return.
+
+    A positive slope means that the price tends to run on, a negative one that it comes back. A
+    symbol whose gap never varies has no line.
+    """
     last = F.col("last")
     samples = (
-        with_bar_indicators(bars, Spans(averages=(span,)), ahead=1)
+        with_bar_indicators(close_series(tradable(ticks)), Spans(averages=(span,)), ahead=1)
         .where(_has_next_minute())
         .select(
             "symbol",
@@ -54,61 +59,77 @@ def ema_gap_regression(
     )
 
 
-def _features() -> dict[str, Column]:
-    """Inputs of the model. None depends on the price level, so one model serves all symbols."""
-    bases = [f"{kind}{span}" for kind in ("ma", "ema") for span in DEFAULT_SPANS.averages]
+def ema_gap_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each symbol's next minute return depends on the price's gap to its five-bar EMA."""
+    return fit_gap_lines(read_recording(spark, data_dir, "ticks"))
 
-    def lead_over(base: str) -> Column:
-        ratio = F.coalesce(F.log(F.try_divide("last", base)), F.lit(0.0))
-        return F.tanh(ratio / _TYPICAL_MOVE)
 
-    leads = {f"over_{base}": lead_over(base) for base in [*bases, "previous"]}
-    return {**leads, "rsi_lean": F.col("rsi") / 50 - 1}
+def bar_features(ticks: DataFrame) -> DataFrame:
+    """Every minute bar's features, and `rose`, which is null unless the next minute has a bar.
 
+    No feature depends on the price level, so one model serves all symbols.
+    """
 
-def bar_features(ticks: DataFrame) -> DataFrame:
-    """Every minute bar's features, and `rose`, which is null unless the next minute has a bar."""
-    bars = with_bar_indicators(close_bars(tradable(ticks)), ahead=1)
-    return bars.select(
+    def lead_over(base: str) -> Column:
+        ratio = F.coalesce(F.log("last") - F.log(base), F.lit(0.0))
+        return F.asinh(ratio / _TYPICAL_MOVE).alias(f"over_{base}")
+
+    return with_bar_indicators(close_series(tradable(ticks)), ahead=1).select(
         "symbol",
         "timestamp",
         F.when(_has_next_minute(), F.col("later.last") > F.col("last")).alias("rose"),
-        *(feature.alias(name) for name, feature in _features().items()),
+        (F.col("rsi") / 50 - 1).alias("rsi_lean"),
+        *map(lead_over, _BASES),
     )
 
 
-def train_move_model(examples: DataFrame, model_path: str) -> PipelineModel:
-    """Fit a logistic regression on `bar_features` with known outcomes, and save it at a new path."""
+def train_move_model(examples: DataFrame, path: str) -> PipelineModel:
+    """Fit a logistic regression on `bar_features` with known outcomes, and save it at a new path.
+
+    With so few features, reweighted least squares gets there in a handful of passes over the data.
+    """
     stages = [
-        VectorAssembler(inputCols=list(_features()), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.01, maxIter=50, tol=1e-5),
+        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
+        GeneralizedLinearRegression(
+            family="binomial", regParam=0.01, tol=1e-3, predictionCol="p_rise"
+        ),
     ]
     model = Pipeline(stages=stages).fit(examples.withColumn("label", F.col("rose").cast("double")))
-    model.save(model_path)
+    model.save(path)
     return model
 
 
-def score_moves(features: DataFrame, model: PipelineModel | str) -> DataFrame:
-    """The probability `p_rise` of a higher close, by a model or the path that it was saved at."""
-    model = PipelineModel.load(model) if isinstance(model, str) else model
-    p_rise = vector_to_array(F.col("probability"))[1].alias("p_rise")
-    return model.transform(features).select("symbol", "timestamp", "rose", p_rise)
-
+def forecast_held_out(ticks: DataFrame, model_path: str) -> DataFrame:
+    """Train on the earliest four fifths of the minutes, and give the rest their chance `p_rise`.
 
-def next_move_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """The chance that the next minute closes higher, on the final fifth of the minutes.
-
-    The model sees only the earlier minutes. Where there are none to learn from, the chance is even.
+    The split is by time, as neighbouring minutes would otherwise give each other away. Where there
+    is no minute to learn from, the chance is even and no model is saved.
     """
-    features = bar_features(read_recording(spark, data_dir, "ticks"))
-    examples = materialise(features.where(F.col("rose").isNotNull()))
+    examples = materialise(bar_features(ticks).where(F.isnotnull("rose")))
     second = F.unix_seconds("timestamp")
     minutes = examples.select(second.alias("start")).distinct()
     training_minutes = int(minutes.count() * TRAINING_SHARE)
-    if not training_minutes:
-        return examples.select("symbol", "timestamp", "rose", F.lit(0.5).alias("p_rise"))
+    if training_minutes:
+        # The calendar bounds this sort: a year has about half a million minutes.
+        cut = minutes.orderBy("start").limit(training_minutes).agg(F.max("start")).first()[0]
+        model = train_move_model(examples.where(second <= cut), model_path)
+        scored = model.transform(examples.where(second > cut))
+    else:
+        scored = examples.withColumn("p_rise", F.lit(0.5))
+    return scored.select("symbol", "timestamp", "rose", "p_rise")
+
+
+def train_and_test(spark: SparkSession, ticks: str, model: str, output: str) -> DataFrame:
+    """Save a next-move model of the ticks at a location, and store its held-out forecasts."""
+    return Table(spark, output).replace(forecast_held_out(read_table(spark, ticks, TRADE), model))
+
+
+def score_bars(spark: SparkSession, ticks: str, model: str, output: str) -> DataFrame:
+    """Store a saved model's chance of a higher close for every bar of the ticks at a location."""
+    scored = PipelineModel.load(model).transform(bar_features(read_table(spark, ticks, TRADE)))
+    return Table(spark, output).replace(scored.select("symbol", "timestamp", "p_rise"))
+
 
-    cut = minutes.orderBy("start").limit(training_minutes).agg(F.max("start")).first()[0]
-    model_path = model_path or scratch_path(spark, "model")
-    model = train_move_model(examples.where(second <= cut), model_path)
-    return score_moves(examples.where(second > cut), model)
+def next_move_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that the next minute closes higher, on minutes that the model has not seen."""
+    return forecast_held_out(read_recording(spark, data_dir, "ticks"), scratch_path(spark, "model"))

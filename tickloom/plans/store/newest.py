@@ -1,4 +1,7 @@
-"""The newest stored tick, by symbol and by publishing interval."""
+"""The newest stored tick, by symbol and by publishing interval.
+
+Newest means greatest by event time and then `seq`. An undated tick ranks below every dated one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +13,24 @@ from tickloom.schemas import EVENT_ORDER, TICK_FIELDS
 from tickloom.sources.recordings import read_recording
 
 
-def latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's newest whole tick. An undated tick wins only if there is no dated one."""
-    ticks = read_recording(spark, data_dir, "ticks").select("seq", *TICK_FIELDS)
+def newest_ticks(ticks: DataFrame) -> DataFrame:
+    """Each symbol's newest row, whole: a null in it is not filled from an older one."""
     return greatest_per_key(ticks, ["symbol"], EVENT_ORDER).select(*ticks.columns)
 
 
-def batch_last_row(spark: SparkSession, data_dir: str, seconds: int = PUBLISH_SECONDS) -> DataFrame:
-    """The single newest tick, across all symbols, of every five seconds of arrivals."""
+def latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's newest tick, from which a lost latest-value table can be rebuilt."""
+    return newest_ticks(read_recording(spark, data_dir, "ticks").select("seq", *TICK_FIELDS))
+
+
+def newest_per_interval(ticks: DataFrame, seconds: int = PUBLISH_SECONDS) -> DataFrame:
+    """What a publisher of one row per batch would send, and in `batch_rows` what it stands for."""
     shown = ("seq", "symbol", "last", "timestamp")
-    ticks = read_recording(spark, data_dir, "ticks").select(
-        floor_time("received_at", seconds).alias("batch_start"), *shown
-    )
+    ticks = ticks.select(floor_time("received_at", seconds).alias("batch_start"), *shown)
     finals = greatest_per_key(ticks, ["batch_start"], EVENT_ORDER, F.count("*").alias("batch_rows"))
     return finals.select("batch_start", "batch_rows", *shown)
+
+
+def batch_last_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single newest tick, across all symbols, of every five seconds of arrivals."""
+    return newest_per_interval(read_recording(spark, data_dir, "ticks"))

@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import finite, is_positive
 from tickloom.functions.times import HOUR, MICROS_PER_SECOND, floor_time, seconds_between
 from tickloom.operators.asof import with_current_tick
-from tickloom.operators.bars import identified, priced, trade
 from tickloom.operators.indicators import DEFAULT_FRAMES
 from tickloom.operators.lateness import is_late, with_lag
 from tickloom.operators.medians import exact_medians
-from tickloom.operators.series import previous, scan
-from tickloom.schemas import EVENT_ORDER, TICK_NUMBERS, TICKS
+from tickloom.operators.silences import silences
+from tickloom.operators.ticks import identified, priced
+from tickloom.schemas import EVENT_ORDER, TICK_NUMBERS, TICKS, TRADE_FIELDS
 from tickloom.sources.recordings import read_recording, recording_path
 from tickloom.sources.scratch import materialise, scratch_path
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, read_table
 
 OK = "ok"
 LATENESS_CHOICES = (0, 5, 30, 120, 600)
 
 
 def verdict() -> Column:
-    """The first thing wrong with a tick, or `ok`."""
-    symbol, undated, last = F.col("symbol"), F.col("timestamp").isNull(), F.col("last")
+    """The first thing wrong with a tick, judged on its own, or `ok`."""
+    symbol, undated, last = F.col("symbol"), F.isnull("timestamp"), F.col("last")
     return (
         F.when(symbol.isNull() & undated & F.coalesce(*TICK_NUMBERS).isNull(), "unparsed")
         .when(symbol.isNull() | (symbol == ""), "no_symbol")
@@ -37,12 +37,16 @@ def verdict() -> Column:
 
 
 def quarantine_ticks(spark: SparkSession, ticks: str, clean: str, quarantine: str) -> DataFrame:
-    """Split the ticks at a location into a clean and a quarantine table, and return both as one."""
-    judged = spark.read.schema(TICKS).parquet(ticks).withColumn("verdict", verdict())
+    """Split the ticks at a location into a clean and a quarantine table.
+
+    Quarantined ticks are kept whole, with their verdict, so that they can be mended and brought
+    back. Both tables are returned as one.
+    """
+    judged = read_table(spark, ticks, TICKS).withColumn("verdict", verdict())
     passed = F.col("verdict") == OK
     kept = Table(spark, clean).replace(judged.where(passed).drop("verdict"))
     held = Table(spark, quarantine).replace(judged.where(~passed))
-    return kept.read().withColumn("verdict", F.lit(OK)).unionByName(held.read())
+    return kept.withColumn("verdict", F.lit(OK)).unionByName(held)
 
 
 def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +60,16 @@ def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("seq", "symbol", "verdict")
 
 
-def price_spike_outliers(
-    spark: SparkSession,
-    data_dir: str,
-    deviations: float = 10,
-    share_of_price: float = 0.05,
-    min_ticks: int = 5,
+def find_spikes(
+    ticks: DataFrame, deviations: float = 10, share_of_price: float = 0.05, min_ticks: int = 5
 ) -> DataFrame:
-    """Bad prints: prices over ten median deviations, and over 5%, from their hour's median."""
+    """The ticks far from their symbol's median price of the hour, which would distort an average.
+
+    Far means by more than `deviations` times `mad`, the hour's median distance, and also by more
+    than `share_of_price`, so that a flat hour doesn't flag every move. Both medians are exact.
+    """
     hour = ["hour_start", "symbol"]
-    ticks = priced(read_recording(spark, data_dir, "ticks"))
-    ticks = ticks.withColumn("hour_start", floor_time("timestamp", HOUR))
+    ticks = priced(ticks).withColumn("hour_start", floor_time("timestamp", HOUR))
     prices = materialise(ticks.groupBy(*hour, "last").agg(F.count("*").alias("copies")))
 
     medians = exact_medians(prices, hour, ["last"], "median_last")
@@ -82,17 +85,22 @@ def price_spike_outliers(
     )
 
 
-def late_tick_audit(
-    spark: SparkSession, data_dir: str, limits: Sequence[int] = LATENESS_CHOICES
-) -> DataFrame:
-    """How many of each symbol's ticks every candidate lateness limit would drop."""
-    ticks = identified(read_recording(spark, data_dir, "ticks")).select("symbol", *EVENT_ORDER)
+def price_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad prints: prices over ten median deviations, and over 5%, from their hour's median."""
+    return find_spikes(read_recording(spark, data_dir, "ticks"))
+
+
+def audit_lateness(ticks: DataFrame, limits: Sequence[int] = LATENESS_CHOICES) -> DataFrame:
+    """Per symbol and limit in seconds, how many ticks a live stream would turn away.
+
+    A longer limit drops fewer ticks but delays every result by as much; this shows the trade.
+    """
     outcomes = (
         F.struct(F.lit(limit).alias("limit_seconds"), F.count_if(is_late(limit)).alias("dropped"))
         for limit in limits
     )
     return (
-        with_lag(ticks)
+        with_lag(identified(ticks).select("symbol", *EVENT_ORDER))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("tick_count"),
@@ -104,39 +112,39 @@ def late_tick_audit(
     )
 
 
-def feed_gaps(
-    spark: SparkSession, data_dir: str, seconds: int = DEFAULT_FRAMES.longest
-) -> DataFrame:
-    """Each symbol's silences that outlast the longest indicator frame, with the prices around."""
-    ticks = priced(read_recording(spark, data_dir, "ticks"))
-    # No such silence fits inside a slot of that length, so only the ends of each slot matter.
-    slots = ticks.groupBy(floor_time("timestamp", seconds).alias("slot"), "symbol").agg(
-        F.min(trade()).alias("after"), F.max(trade()).alias("closing")
-    )
-    return (
-        scan(materialise(slots), ["symbol"], ["slot"], before=previous("closing"))
-        .select(
-            "symbol",
-            F.col("before.timestamp").alias("gap_start"),
-            F.col("after.timestamp").alias("gap_end"),
-            seconds_between("before.timestamp", "after.timestamp").alias("gap_seconds"),
-            F.col("before.last").alias("last_before"),
-            F.col("after.last").alias("last_after"),
-        )
-        .where(F.col("gap_seconds") > seconds)
+def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each symbol's ticks every candidate lateness limit would drop."""
+    return audit_lateness(read_recording(spark, data_dir, "ticks"))
+
+
+def find_gaps(ticks: DataFrame, seconds: int = DEFAULT_FRAMES.longest) -> DataFrame:
+    """The neighbouring priced ticks of a symbol that lie more than `seconds` apart.
+
+    After such a silence the averages rest on a single price.
+    """
+    return silences(priced(ticks).select(*TRADE_FIELDS), "symbol", seconds).select(
+        "symbol",
+        F.col("before.timestamp").alias("gap_start"),
+        F.col("after.timestamp").alias("gap_end"),
+        F.col("seconds").alias("gap_seconds"),
+        F.col("before.last").alias("last_before"),
+        F.col("after.last").alias("last_after"),
     )
 
 
-def snapshot_price_check(
-    spark: SparkSession, data_dir: str, max_age_seconds: int = DEFAULT_FRAMES.longest
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's silences that outlast the longest indicator frame, with the prices around."""
+    return find_gaps(read_recording(spark, data_dir, "ticks"))
+
+
+def check_prices(
+    snapshots: DataFrame, ticks: DataFrame, max_age_seconds: int = DEFAULT_FRAMES.longest
 ) -> DataFrame:
-    """Each snapshot's price against the tick current at its time, if that is recent enough."""
-    snapshots = priced(read_recording(spark, data_dir, "snapshots"))
-    checked = with_current_tick(
-        snapshots.select("symbol", *EVENT_ORDER, "last"),
-        priced(read_recording(spark, data_dir, "ticks")),
-        "timestamp",
-    )
+    """Each priced snapshot beside the tick current at its time, to expose a service that drifts.
+
+    The tick's columns are null if the newest one by then is older than `max_age_seconds`.
+    """
+    checked = with_current_tick(priced(snapshots).select(*TRADE_FIELDS), priced(ticks), "timestamp")
     age = seconds_between("tick.timestamp", "timestamp")
     return checked.withColumn("tick", F.when(age <= max_age_seconds, F.col("tick"))).select(
         "seq",
@@ -146,3 +154,10 @@ def snapshot_price_check(
         age.alias("age_seconds"),
         (F.col("last") - F.col("tick.last")).alias("difference"),
     )
+
+
+def snapshot_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's price against the tick current at its time, if that is recent enough."""
+    return check_prices(
+        read_recording(spark, data_dir, "snapshots"), read_recording(spark, data_dir, "ticks")
+    )

@@ -2,30 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from tickloom.functions.times import time_from_iso, utc_date
-from tickloom.operators.bars import priced
 from tickloom.operators.parsing import with_members, with_tick_fields
-from tickloom.schemas import EVENT_ORDER, NUMBERED_TICK, TICK_FIELDS, TICK_LINES, TICKS
+from tickloom.operators.ticks import priced
+from tickloom.schemas import EVENT_ORDER, NUMBERED_TICK, TICK_LINES, TICK_NUMBERS, TICKS, pick
 from tickloom.sources.lines import tick_line
 from tickloom.sources.recordings import recording_path
 from tickloom.sources.scratch import scratch_path
-from tickloom.sources.tables import EPOCH, EpochLog, Table
+from tickloom.sources.tables import EPOCH, EpochLog, Table, read_table
 
 _TICK_IDENTITY = ["timestamp", "symbol", "last"]
 
 
 def export_ticks(spark: SparkSession, ticks: str, output: str) -> DataFrame:
-    """Replace an export with the ticks at a location as JSON lines, and read those lines back."""
-    lines = spark.read.schema(TICKS).parquet(ticks).select(tick_line().alias("value"))
-    export = Table(spark, output).replace(lines, file_format="text")
+    """Replace an export with the ticks at a location as JSON lines, which lose nothing.
 
-    as_spelled = StructType(NUMBERED_TICK.fields[:-1]).add("timestamp", StringType())
+    The line parser can replay the export. What is returned has been read back from its files.
+    """
+    lines = read_table(spark, ticks, NUMBERED_TICK).select(tick_line().alias("value"))
+    export = Table(spark, output, file_format="text").replace(lines)
+
+    as_spelled = pick(NUMBERED_TICK, "seq", "symbol", *TICK_NUMBERS).add("timestamp", StringType())
     return (
-        with_members(spark.read.text(export.current_path()), "value", as_spelled)
-        .withColumns({"timestamp_text": F.col("timestamp"), "timestamp": time_from_iso("timestamp")})
-        .select("seq", *TICK_FIELDS, "timestamp_text")
+        with_members(export, "value", as_spelled)
+        .withColumnRenamed("timestamp", "timestamp_text")
+        .withColumn("timestamp", time_from_iso("timestamp_text"))
+        .select(*NUMBERED_TICK.names, "timestamp_text")
     )
 
 
@@ -37,21 +41,18 @@ def export_tick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_lines(spark: SparkSession, ticks: str, lines: str, output: str) -> DataFrame:
     """Add to a merged table the recorded lines whose symbol, time and price it doesn't hold yet.
 
-    The first merge starts the table from the stored ticks. Later ones append only what they add.
+    This fills the holes that an outage left in the stored ticks. The first merge starts the table
+    from those. Later ones append only what they add, and each becomes visible all at once.
     """
     table = EpochLog(spark, output)
     merges = table.epochs()
-    stored = spark.read.schema(TICKS).parquet(ticks)
-    stored = stored.select(F.lit("stored").alias("origin"), "seq", *TICK_FIELDS)
+    stored = read_table(spark, ticks, NUMBERED_TICK).select(F.lit("stored").alias("origin"), "*")
+    known = priced(table.read() if merges else stored).select(*_TICK_IDENTITY).distinct()
     missing = (
-        priced(with_tick_fields(spark.read.schema(TICK_LINES).parquet(lines), "value"))
+        priced(with_tick_fields(read_table(spark, lines, TICK_LINES), "value"))
         .groupBy(*_TICK_IDENTITY)
-        .agg(F.min_by(F.struct("seq", *TICK_FIELDS), "seq").alias("tick"))
-        .join(
-            priced(table.read() if merges else stored).select(*_TICK_IDENTITY).distinct(),
-            _TICK_IDENTITY,
-            "left_anti",
-        )
+        .agg(F.min_by(F.struct(*NUMBERED_TICK.names), "seq").alias("tick"))
+        .join(known, _TICK_IDENTITY, "left_anti")
         .select(F.lit("line").alias("origin"), "tick.*")
     )
     if merges:
@@ -75,17 +76,17 @@ def merge_tick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_ticks(spark: SparkSession, ticks: str, output: str) -> DataFrame:
     """Replace a tick store with the ticks at a location, divided by date and sorted by symbol.
 
-    Files cover equal ranges of the sort order, so a busy date or symbol spreads over many of them.
+    A read of one day or symbol can then skip most files. Files cover equal ranges of the sort
+    order, so a busy date or symbol spreads over many of them. Undated ticks get a null date.
     """
     layout = ["tick_date", "symbol", *EVENT_ORDER]
-    rows = spark.read.schema(TICKS).parquet(ticks).withColumn("tick_date", utc_date("timestamp"))
+    rows = read_table(spark, ticks, TICKS).withColumn("tick_date", utc_date("timestamp"))
     rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    return Table(spark, output).replace(rows, partition_by=["tick_date"]).read()
+    return Table(spark, output).replace(rows, partition_by=["tick_date"])
 
 
-def compact_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of the compacted tick store: what it holds for each date and symbol."""
-    store = compact_ticks(spark, recording_path(data_dir, "ticks"), scratch_path(spark, "store"))
+def manifest(store: DataFrame) -> DataFrame:
+    """What a compacted tick store holds for each date and symbol."""
     return store.groupBy("tick_date", "symbol").agg(
         F.count("*").alias("tick_count"),
         F.min("timestamp").alias("first_time"),
@@ -93,3 +94,10 @@ def compact_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("seq").alias("min_seq"),
         F.max("seq").alias("max_seq"),
     )
+
+
+def compact_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of the compacted tick store, taken from the files as written."""
+    return manifest(
+        compact_ticks(spark, recording_path(data_dir, "ticks"), scratch_path(spark, "store"))
+    )

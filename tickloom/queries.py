@@ -6,6 +6,7 @@ from tickloom.plans.dashboard.sessions import (
     parse_poll_snapshots,
     poll_freshness,
     poll_outages,
+    session_chart_points,
 )
 from tickloom.plans.dashboard.snapshots import (
     snapshot_changes,
@@ -14,7 +15,12 @@ from tickloom.plans.dashboard.snapshots import (
     snapshot_report,
     update_count,
 )
-from tickloom.plans.feed.audits import frame_census, subscription_coverage, tick_schema_drift
+from tickloom.plans.feed.audits import (
+    connection_stalls,
+    frame_census,
+    subscription_coverage,
+    tick_schema_drift,
+)
 from tickloom.plans.feed.ingest import ingest_ticks
 from tickloom.plans.feed.services import batch_restart_audit, stale_overwrites
 from tickloom.plans.indicators.backfills import backfill_indicator_day, line_indicator_backfill
@@ -26,7 +32,11 @@ from tickloom.plans.indicators.per_tick import (
     tick_ema,
     tick_indicators,
 )
-from tickloom.plans.indicators.repairs import merge_late_bars, refresh_late_indicators
+from tickloom.plans.indicators.repairs import (
+    late_tick_impact,
+    merge_late_bars,
+    refresh_late_indicators,
+)
 from tickloom.plans.market.estimates import (
     approx_delay_quantiles,
     approx_distinct_activity,
@@ -58,6 +68,7 @@ from tickloom.plans.store.quality import (
 from tickloom.plans.store.upkeep import compact_tick_store, export_tick_lines, merge_tick_lines
 from tickloom.streaming.archive import stamped_stream, stream_epoch_archive
 from tickloom.streaming.bars import stream_close_bars, stream_signal_snapshots
+from tickloom.streaming.candles import stream_candles
 from tickloom.streaming.dashboard import feed_to_dashboard
 from tickloom.streaming.indicators import live_indicator_board, stream_indicators
 from tickloom.streaming.monitoring import approx_hot_symbols, stream_feed_metrics
@@ -85,6 +96,7 @@ __all__ = [
     "chart_downsample",
     "chart_points",
     "compact_tick_store",
+    "connection_stalls",
     "daily_volatility_drawdown",
     "dashboard_poll_replay",
     "ema_gap_regression",
@@ -94,6 +106,7 @@ __all__ = [
     "frame_census",
     "ingest_ticks",
     "late_tick_audit",
+    "late_tick_impact",
     "latest_per_symbol",
     "leader_correlation",
     "line_indicator_backfill",
@@ -117,6 +130,7 @@ __all__ = [
     "relay_ticker_lines",
     "rolling_day_range",
     "rsi_zone_episodes",
+    "session_chart_points",
     "signal_forward_returns",
     "signal_round_trips",
     "signal_snapshots",
@@ -129,6 +143,7 @@ __all__ = [
     "snapshot_report",
     "stale_overwrites",
     "stamped_stream",
+    "stream_candles",
     "stream_close_bars",
     "stream_dashboard_state",
     "stream_dedup_ticks",

@@ -20,6 +20,16 @@ def struct_of(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def pick(schema: StructType, *names: str) -> StructType:
+    """The named fields of a schema, in the order given."""
+    return StructType([schema[name] for name in names])
+
+
+def frame_of(payload: DataType) -> StructType:
+    """The schema of a feed frame whose payloads are read as the given type."""
+    return struct_of(channel=_TEXT, data=ArrayType(payload))
+
+
 def _doubles(names: tuple[str, ...]) -> dict[str, DataType]:
     return dict.fromkeys(names, DoubleType())
 
@@ -45,16 +55,18 @@ SNAPSHOT_NUMBERS = ("last", "ma5", "ma10", "ma30", "ema5", "ema10", "ema30", "rs
 # `seq` is a table's arrival number. It also breaks ties between equal event times.
 ARRIVAL_ORDER = ("seq",)
 EVENT_ORDER = ("timestamp", "seq")
+# All that prices, bars and indicators need of a tick.
+TRADE_FIELDS = ("symbol", *EVENT_ORDER, "last")
 
 _TICK = {"symbol": _TEXT, **_doubles(TICK_NUMBERS), "timestamp": _TIME}
 
 TICK = struct_of(**_TICK)
 NUMBERED_TICK = struct_of(seq=_LONG, **_TICK)
-FRAME = struct_of(channel=_TEXT, data=ArrayType(_TEXT))
+TRADE = pick(NUMBERED_TICK, *TRADE_FIELDS)
 INDICATOR_RECORD = struct_of(
     seq=_LONG, **(_TICK | {"timestamp": _TEXT}), **_doubles(INDICATOR_FIELDS), body=_TEXT
 )
-STAMPED_ROW = struct_of(timestamp=_TEXT, value=_LONG, batch=_LONG)
+STAMPED_ROW = struct_of(timestamp=_TEXT, value=_LONG, epoch_id=_LONG)
 
 TICKS = struct_of(seq=_LONG, **_TICK, received_at=_TIME)
 FEED_FRAMES = struct_of(seq=_LONG, connection_id=_LONG, received_at=_TIME, value=_TEXT)

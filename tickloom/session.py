@@ -24,9 +24,9 @@ class Setting:
 # About how many rows of one series a single task orders and scans.
 SLICE_ROWS = Setting("spark.tickloom.sliceRows", 250_000)
 # The fewest micro-batches that a replayed recording is cut into.
-REPLAY_MIN_BATCHES = Setting("spark.tickloom.replay.minBatches", 2)
-# About how many rows a replayed micro-batch holds for each core of the cluster.
-REPLAY_ROWS_PER_CORE = Setting("spark.tickloom.replay.rowsPerCore", 1_000_000)
+REPLAY_MIN_BATCHES = Setting("spark.tickloom.replay.minBatches", 1)
+# About how many bytes of a recording a replayed micro-batch takes for each core of the cluster.
+REPLAY_BYTES_PER_CORE = Setting("spark.tickloom.replay.bytesPerCore", 256 * 2**20)
 
 
 def build_session(

@@ -1,19 +1,27 @@
-"""The few folder operations that Spark's readers and writers lack, on any file system they reach."""
+"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A location, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._to_path(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._root)
+
+    def size(self) -> int:
+        """The bytes stored at the location."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def find(self, pattern: str) -> list[list[str]]:
         """The entries that match a relative glob, each as its list of path segments."""
         matches = self._files.globStatus(self._child(pattern)) or []

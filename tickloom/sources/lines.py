@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnLike, as_column
+from tickloom.functions.numbers import is_finite
 from tickloom.schemas import TICK_FIELDS, TICK_NUMBERS
 
-_LEADING_SEQ = r'^\{"seq":(-?\d+),?'
+_LEADING_SEQ = r'^\{"seq":(-?\d+)(?:,|(?=\}))'
+_QUOTED_NON_FINITE = rf'("(?:{"|".join(TICK_NUMBERS)})":)"(NaN|-?Infinity)"'
 _LOSSLESS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -20,7 +22,8 @@ _LOSSLESS = {
 def tick_line() -> Column:
     """A tick as a line that loses nothing: nulls are written out, NaN and Infinity are bare."""
     line = F.to_json(F.struct("seq", *TICK_FIELDS), _LOSSLESS)
-    return F.regexp_replace(line, rf'("(?:{"|".join(TICK_NUMBERS)})":)"(NaN|-?Infinity)"', "$1$2")
+    all_finite = is_finite(F.least(*TICK_NUMBERS)) & is_finite(F.greatest(*TICK_NUMBERS))
+    return F.when(all_finite, line).otherwise(F.regexp_replace(line, _QUOTED_NON_FINITE, "$1$2"))
 
 
 def numbered_line(seq: ColumnLike, payload: ColumnLike) -> Column:
@@ -36,6 +39,10 @@ def payload_of(line: ColumnLike) -> Column:
 
 
 def with_seq(lines: DataFrame) -> DataFrame:
-    """Add `seq` to text lines. A line that doesn't lead with one gets a repeatable hash instead."""
+    """Add `seq` to text lines. A line that doesn't lead with one gets a hash of its text.
+
+    The hash breaks ties between equal event times repeatably, but says nothing about arrival, so
+    lateness can only be measured on numbered lines.
+    """
     leading = F.regexp_extract("value", _LEADING_SEQ, 1).try_cast("long")
     return lines.select(F.coalesce(leading, F.xxhash64("value")).alias("seq"), "value")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import RECORDINGS
+from tickloom.sources.tables import read_table
 
 
 def recording_path(data_dir: str, name: str) -> str:
@@ -11,4 +12,4 @@ def recording_path(data_dir: str, name: str) -> str:
 
 def read_recording(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of `schemas.RECORDINGS`, read against its declared schema."""
-    return spark.read.schema(RECORDINGS[name]).parquet(recording_path(data_dir, name))
+    return read_table(spark, recording_path(data_dir, name), RECORDINGS[name])

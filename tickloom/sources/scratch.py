@@ -5,23 +5,32 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.folders import Folder
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
+# Everything that this process writes to the shared folder goes under one new name.
+_OWN_FOLDER = f"tickloom-{uuid.uuid4().hex}"
+
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
-    if not folder:
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    if not _shared_folder(spark):
+        context = spark.sparkContext
         if context.master.split("[")[0] != "local":
             raise ValueError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    return f"{_shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def release_scratch(spark: SparkSession) -> None:
+    """Remove this process's working storage. Results that rest on it can no longer be read."""
+    shared = _shared_folder(spark)
+    if shared:
+        Folder(spark, shared).remove(_OWN_FOLDER)
 
 
 def materialise(rows: DataFrame) -> DataFrame:

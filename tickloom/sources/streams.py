@@ -3,15 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.schemas import RECORDINGS
+from tickloom.sources.folders import Folder
 from tickloom.sources.lines import with_seq
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
 
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of a Parquet file, or of such files as they land in a folder.
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of Parquet files as they land in a folder."""
-    return spark.readStream.schema(schema).parquet(folder)
+    A batch takes all new files, or the oldest ones up to about `batch_bytes`.
+    """
+    reader = spark.readStream.schema(schema)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if Folder(spark, path).is_file():
+        # A file stream refuses a single file unless its name is written as a glob.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path).select(*schema.names)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,11 +32,3 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_counter(spark: SparkSession, rows_per_second: int = 10) -> DataFrame:
     """A live counter of `timestamp` and `value`, for trying a deployment without a feed."""
     return spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-
-
-def stream_recording(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A recorded table, streamed in place and in no particular order."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(RECORDINGS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # Written as a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

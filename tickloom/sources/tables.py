@@ -2,11 +2,11 @@
 
 Nothing is overwritten in place. Each write goes to a new `version=N` folder, and readers take the
 newest one that Spark has marked complete. So a reader never sees half a write, a failed job leaves
-the table as it was, and a job may read the table that it replaces. A table has one writer at a time.
+the table as it was, and a job may read the table that it replaces. A table has a single writer.
 """
 
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,30 @@ _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def current_paths(spark: SparkSession, path: str) -> list[str]:
+    """Where the rows at a location lie: in a table's newest versions, or else just there."""
+    folder = Folder(spark, path)
+    partitions = folder.find("*=*")
+    if partitions:
+        (first,) = partitions[0]
+        column = first.partition("=")[0]
+        if column == _VERSION:
+            newest = Table(spark, path).current_path()
+            return [newest] if newest else []
+        if folder.find(f"{first}/{_VERSION}=*"):
+            return list(PartitionedTable(spark, path, column).current_paths().values())
+    return [folder.path]
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read plain Parquet, a `Table` or a `PartitionedTable`, so that jobs can feed one another."""
+    paths = current_paths(spark, path)
+    if not paths:
+        raise FileNotFoundError(f"no write to {path} has completed")
+    rows = _reader(spark, schema).parquet(*paths)
+    return rows if schema is None else rows.select(*schema.names)
+
+
 def _value(segment: str) -> str:
     return segment.partition("=")[2]
 
@@ -39,36 +63,40 @@ def _nothing_stored(spark: SparkSession, path: str, schema: StructType | None) -
 class Table:
     """A table that is replaced as a whole. With a `schema`, it reads as empty until written."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        file_format: str = "parquet",
+    ) -> None:
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schema, self._format = schema, file_format
 
     def _newest(self, pattern: str) -> int:
         return max((int(_value(found[0])) for found in self._folder.find(pattern)), default=0)
 
+    def _load(self, path: str) -> DataFrame:
+        return _reader(self._spark, self._schema).format(self._format).load(path)
+
     def current_path(self) -> str | None:
         """The folder that holds the table's files now, for any reader of their format."""
         version = self._newest(f"{_VERSION}=*/{_COMPLETE}")
         return f"{self._folder.path}/{_VERSION}={version}" if version else None
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ) -> "Table":
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make the rows the table's content, and return the stored copy."""
         target = f"{self._folder.path}/{_VERSION}={self._newest(f'{_VERSION}=*') + 1}"
-        writer = rows.write.format(file_format).options(**_MARK_COMPLETE, **(options or {}))
+        writer = rows.write.format(self._format).options(**_MARK_COMPLETE)
         writer.partitionBy(*partition_by).save(target)
         self._schema = rows.schema
-        return self
+        return self._load(target)
 
     def read(self) -> DataFrame:
-        """The current rows of a Parquet table."""
         path = self.current_path()
         if path is None:
             return _nothing_stored(self._spark, self._folder.path, self._schema)
-        return _reader(self._spark, self._schema).parquet(path)
+        return self._load(path)
 
 
 class PartitionedTable:
@@ -77,30 +105,32 @@ class PartitionedTable:
     def __init__(
         self, spark: SparkSession, path: str, column: str, schema: StructType | None = None
     ) -> None:
-        self._spark, self._folder, self._column = spark, Folder(spark, path), column
-        self.schema = schema
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._column, self._schema = column, schema
 
-    def _partition(self, value: object) -> Table:
-        return Table(self._spark, f"{self._folder.path}/{self._column}={value}", self.schema)
+    def partition(self, value: object) -> Table:
+        """One partition as a table of its own, without the partition column."""
+        return Table(self._spark, f"{self._folder.path}/{self._column}={value}", self._schema)
 
-    def _current_paths(self) -> dict[str, str]:
+    def current_paths(self) -> dict[str, str]:
+        """The newest complete version of every partition, by the partition's value."""
         found = self._folder.find(f"{self._column}=*/{_VERSION}=*/{_COMPLETE}")
         found.sort(key=lambda segments: int(_value(segments[1])))
         return {_value(part): f"{self._folder.path}/{part}/{version}" for part, version, _ in found}
 
-    def replace(self, value: object, rows: DataFrame) -> None:
-        rows = rows.drop(self._column)
-        self._partition(value).replace(rows)
-        self.schema = rows.schema
+    def replace(self, value: object, rows: DataFrame) -> DataFrame:
+        """Make the rows one partition's content, and return the stored copy."""
+        self._schema = rows.schema
+        return self.partition(value).replace(rows)
 
     def read(self, values: Sequence[object] | None = None) -> DataFrame:
         """The rows of all partitions, or of the given ones, with the partition column last."""
-        paths = self._current_paths()
+        paths = self.current_paths()
         chosen = list(paths.values()) if values is None else [paths[str(v)] for v in values]
         if not chosen:
-            empty = _nothing_stored(self._spark, self._folder.path, self.schema)
+            empty = _nothing_stored(self._spark, self._folder.path, self._schema)
             return empty.withColumn(self._column, F.lit(None))
-        reader = _reader(self._spark, self.schema).option("basePath", self._folder.path)
+        reader = _reader(self._spark, self._schema).option("basePath", self._folder.path)
         return reader.parquet(*chosen).drop(_VERSION)
 
 
@@ -112,12 +142,12 @@ class EpochLog(PartitionedTable):
         self._made_here: deque[int] = deque()
 
     def epochs(self) -> list[int]:
-        return sorted(map(int, self._current_paths()))
+        return sorted(map(int, self.current_paths()))
 
-    def replace(self, value: int, rows: DataFrame) -> None:
+    def replace(self, value: int, rows: DataFrame) -> DataFrame:
         if not self._folder.find(f"{EPOCH}={value}"):
             self._made_here.append(value)
-        super().replace(value, rows)
+        return super().replace(value, rows)
 
     def read(self, values: Sequence[int] | None = None) -> DataFrame:
         return super().read(values).withColumn(EPOCH, F.col(EPOCH).cast("long"))
@@ -140,24 +170,25 @@ class RollingTable:
         self._log = EpochLog(spark, path, schema)
         self._saved: deque[int] = deque(maxlen=self._KEPT_EPOCHS)
 
-    def newest_epoch(self) -> int | None:
-        return max(self._log.epochs(), default=None)
+    def newest_epoch(self) -> int:
+        """The number of the last batch that saved rows, or -1 if none has."""
+        return max(self._log.epochs(), default=-1)
 
     def before(self, epoch_id: int) -> DataFrame | None:
         """The rows as they stood before that batch; None if no earlier batch saved any."""
         earlier = [epoch for epoch in self._log.epochs() if epoch < epoch_id]
-        return self._log.read(earlier[-1:]).drop(EPOCH) if earlier else None
+        return self._log.partition(earlier[-1]).read() if earlier else None
 
     def save(self, epoch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows as that batch leaves them, and return the stored copy."""
-        self._log.replace(epoch_id, rows)
+        stored = self._log.replace(epoch_id, rows)
         if epoch_id not in self._saved:
             self._saved.append(epoch_id)
         self._log.expire(before=min(self._saved))
-        return self._log.read([epoch_id]).drop(EPOCH)
+        return stored
 
     def read(self) -> DataFrame:
-        return self._log.read(self._log.epochs()[-1:]).drop(EPOCH)
+        return self._log.partition(self.newest_epoch()).read()
 
 
 class KeyedTable:
@@ -179,16 +210,19 @@ class KeyedTable:
         self._changes = EpochLog(spark, f"{path}/changes", schema)
 
     def _layers(self) -> tuple[int, list[int]]:
-        """The epoch of the base, -1 if there is none, and the epochs of the changes made since."""
+        """The epoch of the base, and the epochs of the changes made since."""
         base = self._base.newest_epoch()
-        base = -1 if base is None else base
         return base, [epoch for epoch in self._changes.epochs() if epoch > base]
 
     def _next_epoch(self) -> int:
         base, changes = self._layers()
         return max([base, *changes]) + 1
 
+    def exists(self) -> bool:
+        return self._next_epoch() > 0
+
     def replace(self, rows: DataFrame) -> None:
+        """Make rows with distinct keys the table's whole content."""
         self._base.save(self._next_epoch(), rows)
 
     def upsert(self, rows: DataFrame, epoch_id: int | None = None) -> DataFrame:
@@ -197,13 +231,13 @@ class KeyedTable:
         A stream passes its batch number, which makes a repeated batch replace its first attempt.
         """
         epoch_id = self._next_epoch() if epoch_id is None else epoch_id
-        self._changes.replace(epoch_id, rows)
+        stored = self._changes.replace(epoch_id, rows)
         base, epochs = self._layers()
         settled = [epoch for epoch in epochs if epoch < epoch_id]
         if len(settled) >= self._fold_every:
             self._base.save(settled[-1], self._overlay(base, settled))
             self._changes.expire(before=base + 1)
-        return self._changes.read([epoch_id]).drop(EPOCH)
+        return stored
 
     def read(self) -> DataFrame:
         return self._overlay(*self._layers())

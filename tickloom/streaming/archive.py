@@ -3,32 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.records import times_as_text, with_epoch
+from tickloom.operators.records import times_as_text
 from tickloom.schemas import RATE_ROWS, STAMPED_ROW, TICKS
-from tickloom.sources.recordings import read_recording
+from tickloom.sources.recordings import recording_path
 from tickloom.sources.tables import EPOCH, EpochLog, RollingTable
 from tickloom.streaming.job import BatchwiseJob
 from tickloom.streaming.replay import in_scratch, replay
 
+# Batch numbers are what these jobs record, so even a small recording is replayed in several.
+_SEVERAL_BATCHES = 3
+
 
 class EpochArchive(BatchwiseJob):
-    """Store every batch of any stream once, whole, under its number."""
+    """Store every batch of any stream once, whole, under its number, with all times as text.
+
+    The archive shows afterwards exactly what each batch held.
+    """
 
     input_schema = TICKS
 
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
+        super().__init__(spark, output, checkpoint)
+        self.log = EpochLog(spark, output)
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        EpochLog(self.spark, self.output).replace(epoch_id, times_as_text(batch))
+        self.log.replace(epoch_id, times_as_text(batch))
 
     def result(self) -> DataFrame:
-        return EpochLog(self.spark, self.output).read()
+        return self.log.read()
 
 
 def stream_epoch_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick as archived: its times as text, and the number of the batch that brought it."""
-    archive = replay(in_scratch(EpochArchive, spark), read_recording(spark, data_dir, "ticks"))
+    job = in_scratch(EpochArchive, spark)
+    archive = replay(job, recording_path(data_dir, "ticks"), _SEVERAL_BATCHES)
     return archive.select("seq", "symbol", "last", "timestamp", "received_at", EPOCH)
 
 
+def stamp(batch: DataFrame, epoch_id: int) -> DataFrame:
+    """Give every row the processing time as its `timestamp`, and its batch's number."""
+    stamps = {"timestamp": F.current_timestamp(), EPOCH: F.lit(epoch_id).cast("long")}
+    return times_as_text(batch.withColumns(stamps))
+
+
 class NewestRowSlot(BatchwiseJob):
     """Stamp a counter stream with processing time and batch number, and keep its newest row.
 
@@ -36,23 +53,21 @@ class NewestRowSlot(BatchwiseJob):
     """
 
     input_schema = RATE_ROWS
+    order = "value"
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(spark, output, checkpoint)
         self.slot = RollingTable(spark, output, STAMPED_ROW)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        stamped = with_epoch(batch.withColumn("timestamp", F.current_timestamp()), epoch_id)
-        newest = times_as_text(stamped).orderBy(F.desc("value")).limit(1)
-        self.slot.save(epoch_id, newest.withColumnRenamed(EPOCH, "batch"))
+        if not batch.isEmpty():
+            self.slot.save(epoch_id, stamp(batch, epoch_id).orderBy(F.desc("value")).limit(1))
 
     def result(self) -> DataFrame:
-        return self.slot.read().select("timestamp", "value", F.col("batch").alias(EPOCH))
+        return self.slot.read()
 
 
 def stamped_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest row of the recorded counter, stamped with when and in which batch it was seen."""
-    counter = read_recording(spark, data_dir, "rate_rows")
-    return replay(in_scratch(NewestRowSlot, spark), counter, "value")
+    job = in_scratch(NewestRowSlot, spark)
+    return replay(job, recording_path(data_dir, "rate_rows"), _SEVERAL_BATCHES)

@@ -1,38 +1,32 @@
 """Minute bars on live ticks, and the dashboard snapshots that follow from them."""
 
-from abc import abstractmethod
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.labels import TOLERANT, Thresholds
-from tickloom.functions.numbers import is_finite
-from tickloom.functions.times import MINUTE
+from tickloom.functions.times import MINUTE, floor_time
 from tickloom.operators.bars import (
     DEFAULT_SPANS,
     Spans,
-    bar_parts,
-    combine_bars,
-    extend_bar_indicators,
-    identified,
-    with_bar_indicators,
+    as_bars,
+    closing_ticks,
+    continue_bar_indicators,
 )
-from tickloom.operators.keyed import top_per_key
 from tickloom.operators.lateness import LATENESS_SECONDS
 from tickloom.operators.panels import with_labels
-from tickloom.schemas import EVENT_ORDER, SNAPSHOT_NUMBERS, TICKS
-from tickloom.sources.recordings import read_recording
-from tickloom.sources.tables import EPOCH, EpochLog, RollingTable
-from tickloom.streaming.gate import GatedJob, Horizon
+from tickloom.operators.ticks import dated, identified
+from tickloom.schemas import SNAPSHOT_NUMBERS, TRADE, TRADE_FIELDS
+from tickloom.sources.recordings import recording_path
+from tickloom.sources.tables import EPOCH, EpochLog
+from tickloom.streaming.gate import NEWEST, GatedJob
+from tickloom.streaming.job import FRESH
 from tickloom.streaming.replay import in_scratch, replay
 
-_TRADE_FIELDS = ("symbol", *EVENT_ORDER, "last")
-
 
 class BarJob(GatedJob):
-    """A job that folds ticks into open bars, and acts on each bar when it can no longer change."""
+    """A job that holds each open bar as the tick that closes it so far, with a count."""
 
-    input_schema = TICKS
+    input_schema = TRADE
 
     def __init__(
         self,
@@ -45,65 +39,70 @@ class BarJob(GatedJob):
         super().__init__(spark, output, checkpoint, lateness)
         self.width = width
 
-    @abstractmethod
-    def emit_bars(self, bars: DataFrame, epoch_id: int) -> None:
-        """Write the output for bars that have just closed."""
-
-    def _final_second(self) -> Column:
-        return F.unix_seconds("timestamp") + self.width - 1
+    def _in_open_bar(self) -> Column:
+        return self.is_open(F.unix_seconds(floor_time("timestamp", self.width)) + self.width - 1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A tick without a price joins no bar, but it does move its symbol's clock.
-        return identified(stream).select(*_TRADE_FIELDS)
+        return dated(identified(stream.select(*TRADE_FIELDS)))
 
-    def hold(self, arrived: DataFrame, held: DataFrame | None, horizon: Horizon) -> DataFrame:
-        parts = bar_parts(arrived.where(is_finite("last")), self.width)
-        if held is not None:
-            parts = parts.unionByName(horizon.still_open(held, self._final_second()))
-        return combine_bars(parts)
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        super().process(batch.withColumn("tick_count", F.lit(1).cast("long")), epoch_id)
 
-    def emit(self, held: DataFrame, horizon: Horizon, epoch_id: int) -> None:
-        closed = horizon.just_closed(held, self._final_second())
-        bars = closed.select("symbol", "timestamp", "closing.last", "closing.seq", "tick_count")
-        self.emit_bars(bars, epoch_id)
+    def carry(self, held: DataFrame) -> DataFrame:
+        return held.where(self._in_open_bar())
 
-    def finish(self) -> DataFrame:
-        self.flush()
-        return self.result()
+    def reduce(self, ticks: DataFrame) -> DataFrame:
+        # Ticks without a price join no bar, but are held apart, as they move their symbol's clock.
+        apart = [NEWEST, F.isnull("last").alias("unpriced")]
+        closing = closing_ticks(ticks, self.width, apart, [F.bool_or(FRESH).alias(FRESH)])
+        return closing.drop("unpriced")
+
+    def bars(self, held: DataFrame) -> DataFrame:
+        """The held bars. Those that are `final` became so with this batch."""
+        closing = held.where(F.isnotnull("last")).withColumn("final", ~self._in_open_bar())
+        return as_bars(closing.drop(NEWEST), self.width)
 
 
 class CloseBarStream(BarJob):
-    """Append each symbol's one-minute closing price once the minute is final."""
+    """Append each symbol's one-minute closing price once the minute can no longer change."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        lateness: int = LATENESS_SECONDS,
+        width: int = MINUTE,
+    ) -> None:
+        super().__init__(spark, output, checkpoint, lateness, width)
+        self.table = EpochLog(spark, output)
 
-    def emit_bars(self, bars: DataFrame, epoch_id: int) -> None:
-        EpochLog(self.spark, self.output).replace(epoch_id, bars)
+    def _append(self, bars: DataFrame, epoch_id: int) -> None:
+        self.table.replace(epoch_id, bars.drop(FRESH, "final"))
+
+    def emit(self, held: DataFrame, epoch_id: int) -> None:
+        self._append(self.bars(held).where("final"), epoch_id)
+
+    def finish(self) -> DataFrame:
+        self._append(self.bars(self.held.read()).where("NOT final"), self.held.newest_epoch() + 1)
+        return self.result()
 
     def result(self) -> DataFrame:
-        return EpochLog(self.spark, self.output).read().drop(EPOCH)
+        return self.table.read().drop(EPOCH)
 
 
 def stream_close_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute bars that a live stream builds from ticks arriving at most two minutes late."""
-    ticks = read_recording(spark, data_dir, "ticks").select(*_TRADE_FIELDS)
-    return replay(in_scratch(CloseBarStream, spark), ticks)
-
-
-def advance_snapshots(
-    history: RollingTable, bars: DataFrame, spans: Spans, length: int, epoch_id: int
-) -> DataFrame:
-    """Save and return the snapshots of new bars, marked `fresh`, and `length` earlier ones each."""
-    bars, earlier = bars.select("symbol", "timestamp", "last"), history.before(epoch_id)
-    if earlier is None:
-        snapshots = with_bar_indicators(bars, spans).withColumn("fresh", F.lit(True))
-        return history.save(epoch_id, snapshots)
-    earlier = top_per_key(earlier, ["symbol"], [F.desc("updates")], length, "_age")
-    earlier = earlier.drop("_age").withColumn("fresh", F.lit(False))
-    snapshots = extend_bar_indicators(earlier, bars, spans).withColumn("fresh", F.lit(True))
-    return history.save(epoch_id, earlier.unionByName(snapshots))
+    stored = replay(in_scratch(CloseBarStream, spark), recording_path(data_dir, "ticks"))
+    return stored.select("symbol", "timestamp", "last", "seq", "tick_count")
 
 
 class SnapshotStream(BarJob):
-    """Append each final minute with its averages, RSI, update count and labels."""
+    """Append each final minute with its averages, RSI, update count and labels.
+
+    Open minutes are computed along with the final ones, but stay in the checkpoint until they too
+    are final or the input ends.
+    """
 
     def __init__(
         self,
@@ -119,17 +118,24 @@ class SnapshotStream(BarJob):
         self.spans, self.limits = spans, limits
         self.table, self._history = EpochLog(spark, output), self.state("history")
 
-    def emit_bars(self, bars: DataFrame, epoch_id: int) -> None:
-        history = advance_snapshots(self._history, bars, self.spans, self.spans.longest, epoch_id)
-        snapshots = history.where("fresh").drop("fresh")
+    def _append(self, snapshots: DataFrame, epoch_id: int) -> None:
+        snapshots = snapshots.drop("new", "final", "final_bars")
         self.table.replace(epoch_id, with_labels(snapshots, self.limits, self.spans.averages))
 
+    def emit(self, held: DataFrame, epoch_id: int) -> None:
+        bars = self.bars(held).select("symbol", "timestamp", "last", "final")
+        history = continue_bar_indicators(self._history.before(epoch_id), bars, self.spans)
+        self._append(self._history.save(epoch_id, history).where("new AND final"), epoch_id)
+
+    def finish(self) -> DataFrame:
+        self._append(self._history.read().where("NOT final"), self._history.newest_epoch() + 1)
+        return self.result()
+
     def result(self) -> DataFrame:
         return self.table.read().drop(EPOCH)
 
 
 def stream_signal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot and trading signal that a live stream gives each symbol's every minute."""
-    ticks = read_recording(spark, data_dir, "ticks").select(*_TRADE_FIELDS)
-    stored = replay(in_scratch(SnapshotStream, spark), ticks)
+    stored = replay(in_scratch(SnapshotStream, spark), recording_path(data_dir, "ticks"))
     return stored.select("symbol", "timestamp", "updates", *SNAPSHOT_NUMBERS, "signal")

@@ -1,32 +1,34 @@
 """The whole product as one stream: from raw frames to a ready-to-draw dashboard per symbol."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.labels import TOLERANT, Thresholds
 from tickloom.functions.numbers import moved_up
 from tickloom.functions.times import MINUTE
-from tickloom.operators.bars import DEFAULT_SPANS, identified
+from tickloom.operators.bars import DEFAULT_SPANS, continue_bar_indicators
 from tickloom.operators.charts import HISTORY_LENGTH, normalised_points, trailing_history
 from tickloom.operators.feed import frame_ticks, subscribed
 from tickloom.operators.lateness import LATENESS_SECONDS
 from tickloom.operators.panels import panel_texts, with_labels, with_reasons
-from tickloom.schemas import FEED_FRAMES, SNAPSHOT_NUMBERS, SUBSCRIPTIONS
-from tickloom.sources.recordings import read_recording, recording_path
-from tickloom.sources.tables import KeyedTable
-from tickloom.streaming.bars import BarJob, advance_snapshots
-from tickloom.streaming.job import cached
+from tickloom.operators.ticks import dated, identified
+from tickloom.schemas import FEED_FRAMES, SNAPSHOT_NUMBERS, SUBSCRIPTIONS, TICK, pick
+from tickloom.sources.recordings import recording_path
+from tickloom.sources.tables import KeyedTable, read_table
+from tickloom.streaming.bars import BarJob
+from tickloom.streaming.job import FRESH, cached
 from tickloom.streaming.replay import in_scratch, replay
 
 
 class DashboardFeed(BarJob):
-    """Keep one row per subscribed symbol with the numbers, labels, text and chart of its dashboard.
+    """Keep a row per subscribed symbol with the numbers, labels, text and chart of its dashboard.
 
-    A row is replaced whenever one of the symbol's minutes closes. The subscriptions are read anew
-    for every batch, so a new request takes effect without a restart.
+    A row is replaced whenever its symbol trades. It ends on the minute still forming, so it never
+    waits for the lateness limit. The subscriptions are read anew for every batch, so a new request
+    takes effect without a restart.
     """
 
-    input_schema = FEED_FRAMES
+    input_schema = pick(FEED_FRAMES, "seq", "connection_id", "value")
 
     def __init__(
         self,
@@ -43,23 +45,23 @@ class DashboardFeed(BarJob):
         self.table, self._history = KeyedTable(spark, output, ["symbol"]), self.state("history")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A frame logged twice needs no filter here, because it cannot change a closing price.
-        frames = stream.select("seq", "connection_id", "value")
-        return identified(frame_ticks(frames, "symbol", "timestamp", "last"))
+        frames = stream.select(*self.input_schema.names)
+        return dated(identified(frame_ticks(frames, pick(TICK, "symbol", "timestamp", "last"))))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        requests = self.spark.read.schema(SUBSCRIPTIONS).parquet(self.subscriptions)
-        with cached(subscribed(batch, requests).drop("connection_id")) as ticks:
+        wanted = subscribed(batch, read_table(self.spark, self.subscriptions, SUBSCRIPTIONS))
+        with cached(wanted.drop("connection_id").dropDuplicates(["seq"])) as ticks:
             super().process(ticks, epoch_id)
 
-    def emit_bars(self, bars: DataFrame, epoch_id: int) -> None:
-        history = advance_snapshots(self._history, bars, DEFAULT_SPANS, HISTORY_LENGTH, epoch_id)
-        history = (
-            trailing_history(history, order="updates")
-            .withColumn("touched", F.bool_or("fresh").over(Window.partitionBy("symbol")))
-            .where("touched")
+    def emit(self, held: DataFrame, epoch_id: int) -> None:
+        bars = self.bars(held).select("symbol", "timestamp", "last", "final", FRESH)
+        earlier = self._history.before(epoch_id)
+        history = self._history.save(
+            epoch_id, continue_bar_indicators(earlier, bars, DEFAULT_SPANS, HISTORY_LENGTH)
         )
-        self.table.upsert(self._panels(history).join(_charts(history), "symbol", "left"), epoch_id)
+        traded = bars.where(FRESH).select("symbol").distinct()
+        shown = trailing_history(history, order="updates").join(traded, "symbol", "left_semi")
+        self.table.upsert(self._panels(shown).join(_charts(shown), "symbol", "left"), epoch_id)
 
     def _panels(self, history: DataFrame) -> DataFrame:
         newest = history.where(F.col("position") == F.col("kept") - 1)
@@ -99,5 +101,5 @@ def _charts(history: DataFrame) -> DataFrame:
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscribed symbol's dashboard after the whole recorded feed, with its chart as JSON."""
     job = in_scratch(DashboardFeed, spark, subscriptions=recording_path(data_dir, "subscriptions"))
-    frames = read_recording(spark, data_dir, "feed_frames").drop("received_at")
-    return replay(job, frames).withColumn("chart", F.coalesce(F.to_json("chart"), F.lit("[]")))
+    stored = replay(job, recording_path(data_dir, "feed_frames"))
+    return stored.withColumn("chart", F.coalesce(F.to_json("chart"), F.lit("[]")))

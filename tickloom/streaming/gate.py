@@ -1,9 +1,9 @@
-"""Event-time progress per symbol, for jobs that must wait until a stretch of time is final.
+"""Event-time progress per symbol, for jobs that must know when a stretch of time is final.
 
 Spark's watermark is shared by all keys and moves only between batches, so what it drops depends on
 other symbols and on where batches are cut. Its per-key state operators also take a whole symbol
 through one task. These jobs instead measure lateness per symbol and tick by tick, hold pending
-rows in tables, and work on them with the same distributed operators as the batch plans.
+rows in a table, and work on them with the same distributed operators as the batch plans.
 """
 
 from abc import abstractmethod
@@ -11,88 +11,48 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.keyed import join_on
 from tickloom.operators.lateness import LATENESS_SECONDS, is_late, with_lag
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.operators.series import series_max
+from tickloom.streaming.job import CARRIED_FIRST, FRESH, BatchwiseJob, following
 
-# Epoch seconds beyond any timestamp.
-_ENDLESS = 2**62
-
-
-class Horizon:
-    """For each symbol, the first second in which a tick could and can still be accepted."""
-
-    def __init__(self, marks: DataFrame, lateness: int, input_ended: bool = False) -> None:
-        def open_from(mark: str) -> Column:
-            return F.coalesce(F.unix_seconds(mark) - lateness, F.lit(-_ENDLESS))
-
-        before, now = open_from("newest_before"), open_from("newest")
-        if input_ended:
-            before, now = now, F.lit(_ENDLESS)
-        self._seconds = marks.select("symbol", before.alias("_was_open"), now.alias("_is_open"))
-
-    def with_open(self, rows: DataFrame, second: Column) -> DataFrame:
-        """Add `open`: whether that epoch second could still change when this batch began."""
-        rows_with_marks = join_on(rows, self._seconds, ["symbol"])
-        return rows_with_marks.select(*rows.columns, (second >= F.col("_was_open")).alias("open"))
-
-    def still_open(self, rows: DataFrame, second: Column) -> DataFrame:
-        """The rows whose epoch second could still change when this batch began."""
-        return self.with_open(rows, second).where("open").drop("open")
-
-    def just_closed(self, rows: DataFrame, second: Column) -> DataFrame:
-        """The rows whose epoch second became final with this batch."""
-        closed = (second >= F.col("_was_open")) & (second < F.col("_is_open"))
-        return join_on(rows, self._seconds, ["symbol"]).where(closed).select(*rows.columns)
+# On every held tick: the newest event time that its symbol has delivered, this batch included.
+NEWEST = "newest"
 
 
 class GatedJob(BatchwiseJob):
-    """A job over dated ticks that turns away those too far behind their symbol's newest."""
+    """A job over dated ticks that turns away those too far behind their symbol's newest.
+
+    In every batch, the ticks that are in time join the ones carried over. Together they are
+    reduced, saved as the held rows, and turned into output.
+    """
 
     def __init__(
         self, spark: SparkSession, output: str, checkpoint: str, lateness: int = LATENESS_SECONDS
     ) -> None:
+        if lateness < 0:
+            raise ValueError(f"the allowed lateness cannot be negative: {lateness}")
         super().__init__(spark, output, checkpoint)
-        self.lateness = lateness
-        self._marks, self._held = self.state("marks"), self.state("held")
+        self.lateness, self.held = lateness, self.state("held")
 
-    @abstractmethod
-    def hold(self, arrived: DataFrame, held: DataFrame | None, horizon: Horizon) -> DataFrame:
-        """Combine the ticks that arrived in time with what is still needed of the rows held."""
+    def carry(self, held: DataFrame) -> DataFrame:
+        """The held ticks that the next batch needs. Each symbol's newest must be among them."""
+        return held
+
+    def reduce(self, ticks: DataFrame) -> DataFrame:
+        """What to hold of the ticks that were carried over or have just arrived in time."""
+        return ticks
 
     @abstractmethod
-    def emit(self, held: DataFrame, horizon: Horizon, epoch_id: int) -> None:
+    def emit(self, held: DataFrame, epoch_id: int) -> None:
         """Write this batch's output."""
 
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        seen = self._marks.before(epoch_id)
-        horizon = Horizon(self._marks.save(epoch_id, _advance(seen, batch)), self.lateness)
-        arrived = with_lag(batch, seen).where(~is_late(self.lateness)).drop("lag_us")
-        held = self._held.save(epoch_id, self.hold(arrived, self._held.before(epoch_id), horizon))
-        self.emit(held, horizon, epoch_id)
-
-    def flush(self) -> None:
-        """Emit what is pending as if no more ticks will come.
+    def is_open(self, second: Column) -> Column:
+        """Whether a held tick's symbol could still accept a tick dated in that epoch second."""
+        return second >= F.unix_seconds(NEWEST) - self.lateness
 
-        The rows go under the next batch's number. Should the input go on after all, that batch
-        takes their place, and they are emitted again when they really are final.
-        """
-        epoch_id = self._held.newest_epoch()
-        if epoch_id is not None:
-            marks = self._marks.before(epoch_id + 1)
-            horizon = Horizon(marks, self.lateness, input_ended=True)
-            self.emit(self._held.read(), horizon, epoch_id + 1)
-
-
-def _advance(seen: DataFrame | None, ticks: DataFrame) -> DataFrame:
-    """Each symbol's newest event time before and after these ticks."""
-    times = ticks.select(
-        "symbol",
-        F.lit(None).cast("timestamp").alias("newest_before"),
-        F.col("timestamp").alias("newest"),
-    )
-    if seen is not None:
-        times = times.unionByName(seen.withColumn("newest_before", F.col("newest")))
-    return times.groupBy("symbol").agg(
-        F.max("newest_before").alias("newest_before"), F.max("newest").alias("newest")
-    )
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        held = self.held.before(epoch_id)
+        ticks = following(None if held is None else self.carry(held), batch)
+        ticks = with_lag(ticks, CARRIED_FIRST, **{NEWEST: series_max("timestamp")})
+        in_time = ticks.where(~(F.col(FRESH) & is_late(self.lateness))).drop("lag_us")
+        self.emit(self.held.save(epoch_id, self.reduce(in_time)), epoch_id)

@@ -1,49 +1,51 @@
 """Moving averages and RSI on live ticks, equal to the batch result over the ticks in time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import identified
-from tickloom.operators.feed import frame_ticks
+from tickloom.operators.feed import frame_ticks, only_symbols
 from tickloom.operators.indicators import (
     DEFAULT_FRAMES,
     FrameLengths,
-    dated,
     join_seconds,
+    newest_with_indicators,
+    predecessors,
     second_indicators,
-    with_predecessors,
 )
 from tickloom.operators.keyed import greatest_per_key
 from tickloom.operators.lateness import LATENESS_SECONDS
 from tickloom.operators.records import as_records
+from tickloom.operators.ticks import dated, identified
 from tickloom.schemas import (
     EVENT_ORDER,
     FEED_FRAMES,
     INDICATOR_FIELDS,
     INDICATOR_RECORD,
+    NUMBERED_TICK,
     TICK_FIELDS,
-    TICKS,
+    pick,
 )
-from tickloom.sources.recordings import read_recording
+from tickloom.sources.recordings import recording_path
 from tickloom.sources.tables import EPOCH, EpochLog, KeyedTable
-from tickloom.streaming.gate import GatedJob, Horizon
-from tickloom.streaming.job import cached
+from tickloom.streaming.gate import NEWEST, GatedJob
+from tickloom.streaming.job import FRESH, cached
 from tickloom.streaming.publishing import Outbox, Sender
 from tickloom.streaming.replay import in_scratch, replay
 
 _RECORD_FIELDS = (*TICK_FIELDS, *INDICATOR_FIELDS)
 
 
-def _still_needed(held: DataFrame, horizon: Horizon, lengths: FrameLengths) -> DataFrame:
-    """The held ticks within the frame of an open second, and the price that precedes them."""
-    ticks = horizon.with_open(held, F.unix_seconds("timestamp") + lengths.longest)
-    return with_predecessors(ticks, F.col("open")).drop("open")
-
-
 class IndicatorStream(GatedJob):
-    """Append every tick that came in time, with its indicators, once its second is final."""
+    """Append every tick that came in time, with its indicators, once its second is final.
 
-    input_schema = TICKS
+    A second is final when its symbol has delivered a tick more than `lateness` seconds newer.
+    Between batches the job keeps the ticks within the frame of an open second and the price before
+    them, which it never forgets, however long the symbol stays silent.
+    """
+
+    input_schema = NUMBERED_TICK
 
     def __init__(
         self,
@@ -57,20 +59,24 @@ class IndicatorStream(GatedJob):
         self.lengths, self.table = lengths, EpochLog(spark, output)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return dated(stream.select("seq", *TICK_FIELDS))
+        return dated(stream.select("seq", *TICK_FIELDS, F.lit(True).alias("pending")))
+
+    def carry(self, held: DataFrame) -> DataFrame:
+        second = F.unix_seconds("timestamp")
+        framed = self.is_open(second + self.lengths.longest)
+        recent = held.where(framed).withColumn("pending", self.is_open(second))
+        return recent.unionByName(predecessors(held.where(~framed)), allowMissingColumns=True)
 
-    def hold(self, arrived: DataFrame, held: DataFrame | None, horizon: Horizon) -> DataFrame:
-        if held is None:
-            return arrived
-        return arrived.unionByName(_still_needed(held, horizon, self.lengths))
+    def emit(self, held: DataFrame, epoch_id: int) -> None:
+        self._append(held.where(~self.is_open(F.unix_seconds("timestamp"))), held, epoch_id)
 
-    def emit(self, held: DataFrame, horizon: Horizon, epoch_id: int) -> None:
-        final = horizon.just_closed(held, F.unix_seconds("timestamp"))
-        rows = join_seconds(final, second_indicators(held, self.lengths))
+    def _append(self, ticks: DataFrame, context: DataFrame, epoch_id: int) -> None:
+        rows = join_seconds(ticks.where("pending"), second_indicators(context, self.lengths))
         self.table.replace(epoch_id, rows.select("seq", *_RECORD_FIELDS))
 
     def finish(self) -> DataFrame:
-        self.flush()
+        with cached(self.carry(self.held.read())) as rest:
+            self._append(rest, rest, self.held.newest_epoch() + 1)
         return self.result()
 
     def result(self) -> DataFrame:
@@ -79,8 +85,7 @@ class IndicatorStream(GatedJob):
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that a live stream gives every tick arriving at most two minutes late."""
-    ticks = read_recording(spark, data_dir, "ticks").drop("received_at")
-    stored = replay(in_scratch(IndicatorStream, spark), ticks)
+    stored = replay(in_scratch(IndicatorStream, spark), recording_path(data_dir, "ticks"))
     return stored.select("seq", "symbol", "timestamp", "last", *INDICATOR_FIELDS)
 
 
@@ -89,10 +94,10 @@ class IndicatorBoard(GatedJob):
 
     A batch publishes a JSON record for every symbol that it brought a tick for, and upserts the
     same records into the board. Nothing waits for the lateness limit: a straggler that changes a
-    record's indicators makes it go out again.
+    record's indicators makes it go out again. `symbols` limits the service to a fixed list.
     """
 
-    input_schema = FEED_FRAMES
+    input_schema = pick(FEED_FRAMES, "seq", "value")
 
     def __init__(
         self,
@@ -101,34 +106,35 @@ class IndicatorBoard(GatedJob):
         checkpoint: str,
         lateness: int = LATENESS_SECONDS,
         lengths: FrameLengths = DEFAULT_FRAMES,
+        symbols: Sequence[str] | None = None,
         sender: Sender | None = None,
     ) -> None:
         super().__init__(spark, output, checkpoint, lateness)
-        self.lengths = lengths
+        self.lengths, self.symbols = lengths, symbols
         self.outbox = Outbox(spark, f"{output}/published", sender)
         self.board = KeyedTable(spark, f"{output}/board", ["symbol"], INDICATOR_RECORD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return dated(identified(frame_ticks(stream))).select("seq", *TICK_FIELDS)
+        ticks = frame_ticks(stream.select(*self.input_schema.names))
+        return dated(identified(only_symbols(ticks, self.symbols)))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        with cached(batch):
-            if not batch.isEmpty():
-                super().process(batch, epoch_id)
-
-    def hold(self, arrived: DataFrame, held: DataFrame | None, horizon: Horizon) -> DataFrame:
-        fresh = arrived.dropDuplicates(["seq"]).withColumn("fresh", F.lit(True))
-        if held is None:
-            return fresh
-        # A frame logged again is either still held, or by now too late to be let in.
-        held = _still_needed(held, horizon, self.lengths).withColumn("fresh", F.lit(False))
-        return fresh.join(held, "seq", "left_anti").unionByName(held)
-
-    def emit(self, held: DataFrame, horizon: Horizon, epoch_id: int) -> None:
-        touched = F.bool_or("fresh").alias("touched")
-        newest = greatest_per_key(held, ["symbol"], EVENT_ORDER, touched).where("touched")
-        rows = join_seconds(newest, second_indicators(held, self.lengths))
-        records = as_records(rows, _RECORD_FIELDS).select(*INDICATOR_RECORD.names)
+        with cached(batch.dropDuplicates(["seq"])) as ticks:
+            if not ticks.isEmpty():
+                super().process(ticks, epoch_id)
+
+    def reduce(self, ticks: DataFrame) -> DataFrame:
+        # Ticks in the newest frame are kept once each, even if logged again in a later batch.
+        # All older ones share a group, of which the price before the frame remains.
+        age = F.unix_seconds(NEWEST) - F.unix_seconds("timestamp")
+        ticks = ticks.withColumn("group", F.when(age <= self.lengths.longest, F.col("seq")))
+        return greatest_per_key(ticks, ["symbol", "group"], [*EVENT_ORDER, FRESH]).drop("group")
+
+    def emit(self, held: DataFrame, epoch_id: int) -> None:
+        touched = F.bool_or(FRESH).alias("touched")
+        newest = newest_with_indicators(held, NEWEST, self.lengths, touched).where("touched")
+        tag = F.concat_ws("-", F.lit(epoch_id), "seq").alias("delivery_id")
+        records = as_records(newest, _RECORD_FIELDS).select(*INDICATOR_RECORD.names, tag)
         published = self.outbox.publish(records, epoch_id)
         self.board.upsert(published.select(*INDICATOR_RECORD.names), epoch_id)
 
@@ -138,6 +144,5 @@ class IndicatorBoard(GatedJob):
 
 def live_indicator_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board after the whole recorded feed: each symbol's newest tick and its indicators."""
-    frames = read_recording(spark, data_dir, "feed_frames").select("seq", "value")
-    board = replay(in_scratch(IndicatorBoard, spark), frames)
+    board = replay(in_scratch(IndicatorBoard, spark), recording_path(data_dir, "feed_frames"))
     return board.select("symbol", "seq", "timestamp", "last", *INDICATOR_FIELDS)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,19 +14,29 @@ from tickloom.operators.records import PUBLISH_SECONDS
 from tickloom.sources.streams import stream_parquet
 from tickloom.sources.tables import KeyedTable, RollingTable
 
-# How long after its arrival a logged row is still recognised if the log repeats it.
+# How long a logged row is remembered, in case the log repeats it.
 REPEAT_MEMORY = "1 hour"
 
+FRESH = "fresh"
+# The order of arrival of rows put together by `following`.
+CARRIED_FIRST = (FRESH, "seq")
 
-def once_per_seq(stream: DataFrame, arrival: str, memory: str | None) -> DataFrame:
-    """Drop the rows that a log repeats under the same `seq`.
 
-    `memory` bounds the state, and with it how far out of `arrival` order the source may deliver.
-    None remembers every `seq` for good and accepts any order.
+def once_per_seq(stream: DataFrame, memory: str) -> DataFrame:
+    """Drop the rows that a log repeats under the same `seq`, in one batch or within `memory`.
+
+    The memory runs on processing time, so a row is never dropped for being out of order.
     """
-    if memory is None:
-        return stream.dropDuplicates(["seq"])
-    return stream.withWatermark(arrival, memory).dropDuplicatesWithinWatermark(["seq"])
+    timed = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", memory)
+    return timed.dropDuplicatesWithinWatermark(["seq"]).drop("_read_at")
+
+
+def following(carried: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The rows carried over from earlier batches, if any, and a batch's own, which are `FRESH`."""
+    rows = batch.withColumn(FRESH, F.lit(True))
+    if carried is None:
+        return rows
+    return rows.unionByName(carried.withColumn(FRESH, F.lit(False)), allowMissingColumns=True)
 
 
 @contextmanager
@@ -43,7 +54,10 @@ class StreamJob(ABC):
     A new job object on the same two locations resumes where the last one stopped.
     """
 
+    # The columns that the job needs of its input.
     input_schema: ClassVar[StructType]
+    # The column by which batches should ascend, or None if any order will do.
+    order: ClassVar[str | None] = "seq"
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         self.spark, self.output, self.checkpoint = spark, output, checkpoint
@@ -56,21 +70,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far. It can be read while the job runs."""
 
-    def start(self, source: DataFrame | str, live: bool = False) -> StreamingQuery:
+    def start(
+        self, source: DataFrame | str, live: bool = False, interval: int = PUBLISH_SECONDS
+    ) -> StreamingQuery:
         """Start on a stream, or on the Parquet files that land in a folder.
 
-        A live job runs a batch every five seconds until it is stopped. Any other works through
-        the input that is there and then stops by itself.
+        A live job runs a batch every `interval` seconds until it is stopped. Any other works
+        through the input that is there and then stops by itself.
         """
         if isinstance(source, str):
             source = stream_parquet(self.spark, source, self.input_schema)
         writer = self.writer(source).option("checkpointLocation", f"{self.checkpoint}/query")
         if live:
-            return writer.trigger(processingTime=f"{PUBLISH_SECONDS} seconds").start()
+            return writer.trigger(processingTime=f"{interval} seconds").start()
         return writer.trigger(availableNow=True).start()
 
     def finish(self) -> DataFrame:
-        """Declare that the input has ended, and return the complete result."""
+        """Declare that the input has ended, and return the complete result.
+
+        A job that holds rows back stores them under the next batch's number. Should the input go
+        on after all, that batch takes their place, and they come again when they really are final.
+        """
         return self.result()
 
     def run(self, source: DataFrame | str) -> DataFrame:
@@ -105,7 +125,7 @@ class AggregatingJob(BatchwiseJob):
     """A streaming aggregation whose changed rows are upserted into a table after every batch."""
 
     output_mode = "update"
-    keys: ClassVar[list[str]]
+    keys: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(spark, output, checkpoint)

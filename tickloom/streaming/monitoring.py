@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.labels import health
 from tickloom.functions.numbers import finite
 from tickloom.functions.times import MINUTE, floor_time
-from tickloom.schemas import TICKS
-from tickloom.sources.recordings import read_recording
-from tickloom.sources.streams import stream_recording
+from tickloom.schemas import TICKS, pick
+from tickloom.sources.recordings import recording_path
 from tickloom.sources.tables import RollingTable
 from tickloom.streaming.job import AggregatingJob, BatchwiseJob
 from tickloom.streaming.replay import in_scratch, replay
@@ -17,16 +16,20 @@ FEED_OBSERVATION = "feed"
 
 
 class FeedMetrics(AggregatingJob):
-    """Count ticks by minute of arrival. Each batch's own counts appear in the query's progress."""
+    """Count ticks, and those without a usable price or time, by minute of arrival.
 
-    input_schema = TICKS
-    keys = ["minute_start"]
+    Each batch's own counts appear in the query's progress, among its observed metrics.
+    """
+
+    input_schema = pick(TICKS, "seq", "last", "timestamp", "received_at")
+    order = None
+    keys = ("minute_start",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         valid = finite("last").isNotNull()
         counts = [F.count("*").alias("input_rows"), F.count_if(~valid).alias("invalid_rows")]
         return (
-            stream.select("seq", "last", "timestamp", "received_at")
+            stream.select(*self.input_schema.names)
             .observe(FEED_OBSERVATION, *counts)
             .groupBy(floor_time("received_at", MINUTE).alias("minute_start"))
             .agg(
@@ -40,7 +43,7 @@ class FeedMetrics(AggregatingJob):
 
 def stream_feed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick stream's volume, bad rows and health for each minute of arrivals."""
-    return in_scratch(FeedMetrics, spark).run(stream_recording(spark, data_dir, "ticks"))
+    return replay(in_scratch(FeedMetrics, spark), recording_path(data_dir, "ticks"))
 
 
 class HotSymbols(BatchwiseJob):
@@ -50,7 +53,8 @@ class HotSymbols(BatchwiseJob):
     Every symbol that holds at least `share` of the ticks is reported.
     """
 
-    input_schema = TICKS
+    input_schema = pick(TICKS, "seq", "symbol")
+    order = None
 
     def __init__(
         self,
@@ -103,5 +107,4 @@ class HotSymbols(BatchwiseJob):
 
 def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that hold about 2% or more of the tick stream, with their estimated counts."""
-    ticks = read_recording(spark, data_dir, "ticks").select("seq", "symbol")
-    return replay(in_scratch(HotSymbols, spark), ticks)
+    return replay(in_scratch(HotSymbols, spark), recording_path(data_dir, "ticks"))

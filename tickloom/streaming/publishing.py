@@ -1,16 +1,17 @@
 """Publishing JSON records to an outside receiver."""
 
+import urllib.request
 from collections.abc import Callable, Iterator
 from itertools import chain
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_time
 from tickloom.operators.keyed import greatest_per_key
 from tickloom.operators.records import PUBLISH_SECONDS, as_records
 from tickloom.schemas import EVENT_ORDER, TICK_FIELDS, TICKS
-from tickloom.sources.recordings import read_recording
+from tickloom.sources.recordings import recording_path
 from tickloom.sources.tables import EPOCH, EpochLog
 from tickloom.streaming.job import BatchwiseJob
 from tickloom.streaming.replay import in_scratch, replay
@@ -19,6 +20,21 @@ from tickloom.streaming.replay import in_scratch, replay
 Sender = Callable[[Iterator[Row]], None]
 
 
+def http_sender(url: str, timeout_seconds: float = 10) -> Sender:
+    """A sender that posts each body to a URL, with its tag in an `Idempotency-Key` header.
+
+    A refused post fails its task, which Spark then runs again.
+    """
+
+    def send(deliveries: Iterator[Row]) -> None:
+        for delivery in deliveries:
+            headers = {"Content-Type": "application/json", "Idempotency-Key": delivery.delivery_id}
+            post = urllib.request.Request(url, delivery.body.encode(), headers)
+            urllib.request.urlopen(post, timeout=timeout_seconds).close()
+
+    return send
+
+
 class Outbox:
     """A folder of everything published, from which a sender, if there is one, is fed.
 
@@ -29,10 +45,8 @@ class Outbox:
         self._log, self._sender = EpochLog(spark, path), sender
 
     def publish(self, records: DataFrame, epoch_id: int) -> DataFrame:
-        """Store and send records that have `seq` and `body`, and return the stored copy."""
-        tag = F.concat_ws("-", "seq", F.hex(F.xxhash64("body")))
-        self._log.replace(epoch_id, records.withColumn("delivery_id", tag))
-        stored, sender = self._log.read([epoch_id]).drop(EPOCH), self._sender
+        """Store and send records with a `delivery_id` and a `body`, and return the stored copy."""
+        stored, sender = self._log.replace(epoch_id, records), self._sender
 
         def send_if_any(deliveries: Iterator[Row]) -> None:
             first = next(deliveries, None)
@@ -55,6 +69,7 @@ class TickPublisher(BatchwiseJob):
     """
 
     input_schema = TICKS
+    order = "received_at"
     _KEYS = ("round_start", "symbol")
 
     def __init__(
@@ -71,25 +86,25 @@ class TickPublisher(BatchwiseJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         start = floor_time("received_at", self.seconds).alias("round_start")
-        return stream.where(F.col("timestamp").isNotNull()).select(start, "seq", *TICK_FIELDS)
+        return stream.where(F.isnotnull("timestamp")).select(start, "seq", *TICK_FIELDS)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         held = self._held.before(epoch_id)
         if held is not None:
-            batch = batch.unionByName(_by_newest_interval(held, "left_semi"))
+            batch = batch.unionByName(held.where(_in_newest_interval(held)))
         held = self._held.save(epoch_id, greatest_per_key(batch, self._KEYS, EVENT_ORDER))
-        self._publish(_by_newest_interval(held, "left_anti"), epoch_id)
+        self._publish(held.where(~_in_newest_interval(held)), epoch_id)
 
     def _publish(self, ticks: DataFrame, epoch_id: int) -> None:
         ticks = ticks.withColumn("event_time", F.col("timestamp"))
         records = as_records(ticks, TICK_FIELDS).withColumnRenamed("timestamp", "timestamp_text")
         kept = (*self._KEYS, "seq", "event_time", "last", "timestamp_text", "body")
-        self.outbox.publish(records.select(*kept), epoch_id)
+        tag = F.col("seq").cast("string").alias("delivery_id")
+        self.outbox.publish(records.select(*kept, tag), epoch_id)
 
     def finish(self) -> DataFrame:
-        epoch_id = self._held.newest_epoch()
-        if epoch_id is not None:
-            self._publish(_by_newest_interval(self._held.read(), "left_semi"), epoch_id + 1)
+        held = self._held.read()
+        self._publish(held.where(_in_newest_interval(held)), self._held.newest_epoch() + 1)
         return self.result()
 
     def result(self) -> DataFrame:
@@ -97,13 +112,10 @@ class TickPublisher(BatchwiseJob):
         return greatest_per_key(deliveries, self._KEYS, ["event_time", "seq"]).drop("event_time")
 
 
-def _by_newest_interval(ticks: DataFrame, how: str) -> DataFrame:
-    """The ticks inside (`left_semi`) or outside (`left_anti`) the newest interval among them."""
-    newest = ticks.agg(F.max("round_start").alias("newest"))
-    return ticks.join(newest, F.col("round_start") == F.col("newest"), how)
+def _in_newest_interval(ticks: DataFrame) -> Column:
+    return F.col("round_start") == ticks.agg(F.max("round_start")).scalar()
 
 
 def publish_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON body published for each symbol in every five seconds of arrivals."""
-    ticks = read_recording(spark, data_dir, "ticks")
-    return replay(in_scratch(TickPublisher, spark), ticks, "received_at")
+    return replay(in_scratch(TickPublisher, spark), recording_path(data_dir, "ticks"))

@@ -1,4 +1,8 @@
-"""Stored tables that hold the current value of every key."""
+"""Stored tables that hold the current value of every key.
+
+Each is a streaming aggregation, so every task reduces its share of a busy key to one row before
+the shuffle, and a batch writes only the keys that it touched.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,76 +16,86 @@ from tickloom.schemas import (
     ARRIVAL_ORDER,
     BATCH_POSTS,
     EVENT_ORDER,
+    NUMBERED_TICK,
     POLLS,
     RECORD_POSTS,
-    TICK_FIELDS,
-    TICKS,
+    pick,
     struct_of,
 )
-from tickloom.sources.recordings import read_recording
-from tickloom.sources.streams import stream_recording
+from tickloom.sources.recordings import recording_path
 from tickloom.streaming.job import REPEAT_MEMORY, AggregatingJob, once_per_seq
-from tickloom.streaming.replay import in_scratch, replay
+from tickloom.streaming.replay import REPLAY_MEMORY, in_scratch, replay
 
 
 class LatestTicks(AggregatingJob):
-    """Keep each symbol's newest tick by event time, and count its ticks."""
+    """Keep each symbol's newest whole tick by event time, and count its ticks.
+
+    There is no lateness limit: an older tick is counted, but replaces nothing.
+    """
 
-    input_schema = TICKS
-    keys = ["symbol"]
+    input_schema = NUMBERED_TICK
+    order = None
+    keys = ("symbol",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        ticks = stream.select("seq", *TICK_FIELDS)
+        ticks = stream.select(*NUMBERED_TICK.names)
         newest = greatest_per_key(ticks, self.keys, EVENT_ORDER, F.count("*").alias("tick_count"))
-        return newest.select(*ticks.columns, "tick_count")
+        return newest.select(*NUMBERED_TICK.names, "tick_count")
 
 
 def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest tick as a stream leaves it; an older arrival replaces nothing."""
-    return in_scratch(LatestTicks, spark).run(stream_recording(spark, data_dir, "ticks"))
+    return replay(in_scratch(LatestTicks, spark), recording_path(data_dir, "ticks"))
 
 
 class _LogRegister(AggregatingJob):
     """A register fed from a log that may repeat rows; see `once_per_seq` for `memory`."""
 
     def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, memory: str | None = REPEAT_MEMORY
+        self, spark: SparkSession, output: str, checkpoint: str, memory: str = REPEAT_MEMORY
     ) -> None:
         super().__init__(spark, output, checkpoint)
         self.memory = memory
 
 
 class PostedRecords(_LogRegister):
-    """Keep the JSON record last posted for each symbol, whole, even if it is the older one."""
+    """Keep the JSON record last posted for each symbol, whole, even if it is the older one.
+
+    A body that is no complete object changes nothing. Records without a symbol share a null key.
+    """
 
-    input_schema = RECORD_POSTS
-    keys = ["symbol"]
+    input_schema = pick(RECORD_POSTS, "seq", "body")
+    keys = ("symbol",)
     _MEMBERS = struct_of(
         symbol=StringType(), last=DoubleType(), rsi1m=DoubleType(), timestamp=StringType()
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        posts = with_members(stream, "body", self._MEMBERS).where("is_object")
-        posts = once_per_seq(posts, "received_at", self.memory).drop("received_at", "is_object")
+        posts = with_members(stream.select("seq", "body"), "body", self._MEMBERS)
+        posts = once_per_seq(posts.where("is_object").drop("is_object"), self.memory)
         return greatest_per_key(posts, self.keys, ARRIVAL_ORDER, F.count("*").alias("posts"))
 
 
 def upsert_posted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-value store after all recorded posts."""
-    posts = read_recording(spark, data_dir, "record_posts")
-    return replay(in_scratch(PostedRecords, spark), posts, "received_at")
+    job = in_scratch(PostedRecords, spark, memory=REPLAY_MEMORY)
+    return replay(job, recording_path(data_dir, "record_posts"))
 
 
 class BatchRegister(_LogRegister):
-    """Keep the batch number that each streaming query wrote last, starting from zero."""
+    """Keep the batch number that each streaming query wrote last, starting from zero.
 
-    input_schema = BATCH_POSTS
-    keys = ["query_name"]
+    The last write wins even with a smaller number, which is how a restart shows. A post without a
+    number changes nothing.
+    """
+
+    input_schema = pick(BATCH_POSTS, "seq", "query_name", "batch_number")
+    keys = ("query_name",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        written_seq = F.when(F.col("batch_number").isNotNull(), F.col("seq"))
+        written_seq = F.when(F.isnotnull("batch_number"), F.col("seq"))
         return (
-            once_per_seq(stream, "received_at", self.memory)
+            once_per_seq(stream, self.memory)
             .groupBy(*self.keys)
             .agg(
                 F.coalesce(F.max_by("batch_number", written_seq), F.lit(0)).alias("batch_number"),
@@ -93,33 +107,37 @@ class BatchRegister(_LogRegister):
 
 def batch_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streaming query's batch-number register after all recorded posts."""
-    posts = read_recording(spark, data_dir, "batch_posts")
-    return replay(in_scratch(BatchRegister, spark), posts, "received_at")
+    job = in_scratch(BatchRegister, spark, memory=REPLAY_MEMORY)
+    return replay(job, recording_path(data_dir, "batch_posts"))
 
 
 class DashboardSessions(_LogRegister):
-    """Keep what each open dashboard shows: its update count, last good price and labels."""
+    """Keep what each open dashboard shows: its update count, last good price and labels.
+
+    A failed or invalid poll leaves the screen as it was. Before its first good poll, a session
+    has no price and no labels.
+    """
 
-    input_schema = POLLS
-    keys = ["session_id"]
+    input_schema = pick(POLLS, "seq", "session_id", "http_status", "body")
+    keys = ("session_id",)
     _INPUTS = ("last", "ma5", "ma10", "ema5", "ema10", "rsi")
+    _LABELS = ("rsi_state", "trend", "signal")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        polls = with_snapshot_fields(stream, *self._INPUTS)
-        polls = polls.select("seq", "session_id", "polled_at", *self._INPUTS)
-        live = F.col("last").isNotNull()
+        polls = with_snapshot_fields(stream, *self._INPUTS).select("seq", *self.keys, *self._INPUTS)
+        live = F.isnotnull("last")
         shown = F.max_by(F.struct("seq", *self._INPUTS), F.when(live, F.col("seq")))
         sessions = (
-            once_per_seq(polls, "polled_at", self.memory)
+            once_per_seq(polls, self.memory)
             .groupBy(*self.keys)
             .agg(F.count_if(live).alias("updates"), shown.alias("shown"))
             .select(*self.keys, "updates", "shown.*")
         )
-        labels = (F.when(live, F.col(name)).alias(name) for name in ("rsi_state", "trend", "signal"))
+        labels = (F.when(live, F.col(name)).alias(name) for name in self._LABELS)
         return with_labels(sessions).select(*self.keys, "updates", "seq", "last", *labels)
 
 
 def stream_dashboard_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every dashboard session shows after all its recorded polls."""
-    polls = read_recording(spark, data_dir, "polls").drop("symbol")
-    return replay(in_scratch(DashboardSessions, spark), polls, "polled_at")
+    job = in_scratch(DashboardSessions, spark, memory=REPLAY_MEMORY)
+    return replay(job, recording_path(data_dir, "polls"))

@@ -1,31 +1,37 @@
-"""The line stream: written from raw frames at one end, parsed into ticks at the other."""
+"""The line stream: written from raw frames at one end, parsed into ticks at the other.
+
+Both jobs use Spark's file sink, whose commit log makes every row visible exactly once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.operators.feed import ticker_lines
 from tickloom.operators.parsing import with_tick_fields
-from tickloom.schemas import FEED_FRAMES, NUMBERED_TICK, TICK_LINES
+from tickloom.schemas import FEED_FRAMES, NUMBERED_TICK, TICK, TICK_LINES, pick
 from tickloom.sources.lines import numbered_line, payload_of, with_seq
-from tickloom.sources.recordings import read_recording
-from tickloom.sources.streams import stream_recording
+from tickloom.sources.recordings import recording_path
 from tickloom.streaming.job import REPEAT_MEMORY, StreamJob, once_per_seq
-from tickloom.streaming.replay import in_scratch, replay
+from tickloom.streaming.replay import REPLAY_MEMORY, in_scratch, replay
 
 
 class TickerRelay(StreamJob):
-    """Append the payload of every ticker frame, once, to a folder of JSON line files."""
+    """Append the first payload of every ticker frame, once, to a folder of JSON line files.
+
+    A payload is passed on whole, unknown members included, so that consumers need to know nothing
+    of the exchange's envelopes. All other frames are dropped.
+    """
 
-    input_schema = FEED_FRAMES
+    input_schema = pick(FEED_FRAMES, "seq", "value")
 
     def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, memory: str | None = REPEAT_MEMORY
+        self, spark: SparkSession, output: str, checkpoint: str, memory: str = REPEAT_MEMORY
     ) -> None:
         super().__init__(spark, output, checkpoint)
         self.memory = memory
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        payloads = once_per_seq(ticker_lines(stream), "received_at", self.memory)
+        payloads = once_per_seq(ticker_lines(stream), self.memory)
         lines = payloads.select(numbered_line("seq", "line").alias("value"))
         return lines.writeStream.format("text").option("path", self.output)
 
@@ -36,9 +42,9 @@ class TickerRelay(StreamJob):
 
 def relay_ticker_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON line relayed for each ticker frame, with its symbol and price."""
-    frames = read_recording(spark, data_dir, "feed_frames").drop("connection_id")
-    lines = replay(in_scratch(TickerRelay, spark), frames, "received_at")
-    return with_tick_fields(lines, "line", "symbol", "last")
+    job = in_scratch(TickerRelay, spark, memory=REPLAY_MEMORY)
+    lines = replay(job, recording_path(data_dir, "feed_frames"))
+    return with_tick_fields(lines, "line", pick(TICK, "symbol", "last"))
 
 
 class LineParser(StreamJob):
@@ -47,7 +53,8 @@ class LineParser(StreamJob):
     For a folder of text files, start it on `sources.streams.stream_lines`.
     """
 
-    input_schema = TICK_LINES
+    input_schema = pick(TICK_LINES, "seq", "value")
+    order = None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         ticks = with_tick_fields(stream, "value").select(*NUMBERED_TICK.names)
@@ -59,4 +66,4 @@ class LineParser(StreamJob):
 
 def parse_tick_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 typed fields of every recorded line."""
-    return in_scratch(LineParser, spark).run(stream_recording(spark, data_dir, "tick_lines"))
+    return replay(in_scratch(LineParser, spark), recording_path(data_dir, "tick_lines"))

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import identified
 from tickloom.operators.keyed import top_per_key
-from tickloom.schemas import TICK_FIELDS, TICK_NUMBERS, TICKS
-from tickloom.sources.recordings import read_recording
+from tickloom.operators.lateness import LATENESS_SECONDS
+from tickloom.operators.ticks import identified
+from tickloom.schemas import NUMBERED_TICK, TICK_NUMBERS
+from tickloom.sources.recordings import recording_path
 from tickloom.sources.tables import EPOCH, EpochLog
-from tickloom.streaming.gate import GatedJob, Horizon
+from tickloom.streaming.gate import GatedJob
+from tickloom.streaming.job import CARRIED_FIRST, FRESH
 from tickloom.streaming.replay import in_scratch, replay
 
 
@@ -18,27 +20,31 @@ class RepeatFilter(GatedJob):
     A tick is forgotten once it has passed the lateness limit, as a copy would then be turned away.
     """
 
-    input_schema = TICKS
+    input_schema = NUMBERED_TICK
+
+    def __init__(
+        self, spark: SparkSession, output: str, checkpoint: str, lateness: int = LATENESS_SECONDS
+    ) -> None:
+        super().__init__(spark, output, checkpoint, lateness)
+        self.table = EpochLog(spark, output, NUMBERED_TICK)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(stream).select("seq", *TICK_FIELDS)
+        return identified(stream.select(*NUMBERED_TICK.names))
+
+    def carry(self, held: DataFrame) -> DataFrame:
+        return held.where(self.is_open(F.unix_seconds("timestamp")))
 
-    def hold(self, arrived: DataFrame, held: DataFrame | None, horizon: Horizon) -> DataFrame:
-        ticks = arrived.withColumn("fresh", F.lit(True))
-        if held is not None:
-            remembered = horizon.still_open(held, F.unix_seconds("timestamp"))
-            ticks = ticks.unionByName(remembered.withColumn("fresh", F.lit(False)))
+    def reduce(self, ticks: DataFrame) -> DataFrame:
         content = ["timestamp", "symbol", *TICK_NUMBERS]
-        return top_per_key(ticks, content, [F.col("fresh"), F.col("seq")], 1, "copy").drop("copy")
+        return top_per_key(ticks, content, CARRIED_FIRST, 1, "copy").drop("copy")
 
-    def emit(self, held: DataFrame, horizon: Horizon, epoch_id: int) -> None:
-        EpochLog(self.spark, self.output).replace(epoch_id, held.where("fresh").drop("fresh"))
+    def emit(self, held: DataFrame, epoch_id: int) -> None:
+        self.table.replace(epoch_id, held.where(FRESH).select(*NUMBERED_TICK.names))
 
     def result(self) -> DataFrame:
-        return EpochLog(self.spark, self.output).read().drop(EPOCH)
+        return self.table.read().drop(EPOCH)
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that arrive at most two minutes late, without their resent copies."""
-    ticks = read_recording(spark, data_dir, "ticks").drop("received_at")
-    return replay(in_scratch(RepeatFilter, spark), ticks)
+    return replay(in_scratch(RepeatFilter, spark), recording_path(data_dir, "ticks"))

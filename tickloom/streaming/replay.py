@@ -1,22 +1,31 @@
-"""Playing a recorded table through a streaming job in its original order.
+"""Playing a recorded table through a streaming job, in batches sized to the cluster.
 
-A file stream takes files in the order they appear and knows nothing of the rows in them. So the
-recording is written out once in consecutive ranges, which are handed to the job one at a time.
+A file stream takes files in the order they appear and knows nothing of the rows in them. That will
+do for a recording that fits one batch, and for a job that accepts any order: both read the
+recording in place. Otherwise it is written out once in consecutive ranges, and the job is handed
+one range at a time, resuming from its checkpoint for each.
 """
 
+import math
+from collections.abc import Iterator
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.session import REPLAY_MIN_BATCHES, REPLAY_ROWS_PER_CORE, session_options
+from tickloom.operators.slices import SLICE, with_slice
+from tickloom.session import REPLAY_BYTES_PER_CORE, REPLAY_MIN_BATCHES, session_options
 from tickloom.sources.folders import Folder
 from tickloom.sources.scratch import scratch_path
 from tickloom.sources.streams import stream_parquet
+from tickloom.sources.tables import current_paths, read_table
 from tickloom.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+# A replay puts all copies of a logged row into one batch, so none need be remembered after it.
+REPLAY_MEMORY = "0 seconds"
+
 _MAX_BATCHES = 1_000
 # The next delivery evicts old state anyway, so no batch needs to run for that alone.
 _REPLAY_OPTIONS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -28,35 +37,49 @@ def in_scratch(job_type: type[Job], spark: SparkSession, **options: object) -> J
     return job_type(spark, f"{home}/output", f"{home}/checkpoint", **options)
 
 
-def _batch_ends(recording: DataFrame, order: str) -> list[int]:
-    """The values of `order` at which all batches but the final one end."""
-    spark = recording.sparkSession
-    batch_rows = REPLAY_ROWS_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    needed = min(-(-recording.count() // batch_rows), _MAX_BATCHES)
-    batches = max(needed, REPLAY_MIN_BATCHES.get(spark))
-    if batches == 1:
-        return []
-    shares = [index / batches for index in range(1, batches)]
-    ends = F.percentile_approx(F.col(order).cast("long"), shares, accuracy=20 * batches)
-    return recording.agg(ends).first()[0] or []
-
-
-def replay(job: StreamJob, recording: DataFrame, order: str = "seq") -> DataFrame:
-    """Stream a recording through a new job in several batches, ascending by `order`, to its end."""
-    spark = recording.sparkSession
-    folder = Folder(spark, scratch_path(spark, "replay"))
-    ends = F.lit(_batch_ends(recording, order)).cast("array<long>")
-    delivery = F.size(F.filter(ends, lambda end: end < F.col(order).cast("long")))
-    staged = recording.withColumn("delivery", delivery)
-    staged.write.partitionBy("delivery").parquet(f"{folder.path}/staged")
-
-    deliveries = sorted(int(name.split("=")[1]) for _, name in folder.find("staged/delivery=*"))
-    if not deliveries:
-        recording.write.parquet(f"{folder.path}/staged/delivery=0")
-    with session_options(spark, _REPLAY_OPTIONS):
-        for number in deliveries or [0]:
-            folder.move(f"staged/delivery={number}", f"inbox/{number}")
-            inbox = stream_parquet(spark, f"{folder.path}/inbox/*", recording.schema)
-            job.start(inbox).awaitTermination()
-    folder.remove("inbox")
+def replay(job: StreamJob, recording: str, min_batches: int = 1) -> DataFrame:
+    """Stream the recording at a location through a new job to its end, and return the result."""
+    spark = job.spark
+    if Folder(spark, job.checkpoint).find("query"):
+        raise ValueError(f"{job.checkpoint} is in use; a replay would count rows a second time")
+
+    paths = current_paths(spark, recording)
+    batch_bytes = REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    needed = math.ceil(sum(Folder(spark, path).size() for path in paths) / batch_bytes)
+    wanted = max(min_batches, REPLAY_MIN_BATCHES.get(spark))
+    if len(paths) == 1 and wanted == 1 and (needed <= 1 or job.order is None):
+        limit = batch_bytes if needed > 1 else None
+        sources = [stream_parquet(spark, paths[0], job.input_schema, limit)]
+    else:
+        rows = read_table(spark, recording, job.input_schema)
+        sources = _deliver(rows, job.order, max(wanted, min(needed, _MAX_BATCHES)))
+
+    for source in sources:
+        with session_options(spark, _REPLAY_OPTIONS):
+            query = job.start(source)
+        query.awaitTermination()
     return job.finish()
+
+
+def _deliver(rows: DataFrame, order: str | None, batches: int) -> Iterator[str]:
+    """Land the rows in an inbox one range at a time, yielding the inbox after each."""
+    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "replay"))
+    _with_range(rows, order, batches).write.partitionBy("range").parquet(f"{folder.path}/staged")
+    ranges = sorted(int(name.split("=")[1]) for _, name in folder.find("staged/range=*"))
+    if not ranges:
+        rows.write.parquet(f"{folder.path}/staged/range=0")
+    for number in ranges or [0]:
+        folder.move(f"staged/range={number}", f"inbox/{number}")
+        yield f"{folder.path}/inbox/*"
+    folder.remove("inbox")
+
+
+def _with_range(rows: DataFrame, order: str | None, count: int) -> DataFrame:
+    """Add `range`, which numbers about `count` equal and consecutive ranges of `order`."""
+    place = F.xxhash64(*rows.columns) if order is None else F.col(order).cast("long")
+    rows, starts = rows.withColumn("_place", place), []
+    if count > 1:
+        shares = [index / count for index in range(1, count)]
+        starts = rows.agg(F.percentile_approx("_place", shares, 20 * count)).first()[0] or []
+    cuts = [{"_place": start} for start in sorted(set(starts))]
+    return with_slice(rows, ["_place"], cuts).withColumnRenamed(SLICE, "range").drop("_place")

@@ -5,46 +5,48 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.labels import EXACT, HOLD, Thresholds
 from tickloom.operators.charts import CHART_SERIES, HISTORY_LENGTH, trailing_history
-from tickloom.operators.keyed import join_on
+from tickloom.operators.keyed import greatest_per_key, join_on
 from tickloom.operators.panels import signalled, valid_snapshots
 from tickloom.operators.series import previous, scan
-from tickloom.schemas import ARRIVAL_ORDER, SNAPSHOTS
-from tickloom.sources.recordings import read_recording
+from tickloom.schemas import SNAPSHOTS, pick
+from tickloom.sources.recordings import recording_path
 from tickloom.sources.tables import EPOCH, EpochLog, RollingTable
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.streaming.job import CARRIED_FIRST, FRESH, BatchwiseJob, following
 from tickloom.streaming.replay import in_scratch, replay
 
 
 class SignalAlerts(BatchwiseJob):
-    """Append one alert whenever a symbol's trading signal changes. Every symbol starts on hold."""
+    """Append one alert whenever a symbol's trading signal changes.
 
-    input_schema = SNAPSHOTS
+    Every symbol starts on hold, and a snapshot that lacks an input of the signal changes nothing.
+    Between batches the job keeps only each symbol's latest alert.
+    """
+
+    input_schema = pick(SNAPSHOTS, "seq", "symbol", "timestamp", "last", "ma5", "ema5", "rsi")
 
     def __init__(
         self, spark: SparkSession, output: str, checkpoint: str, limits: Thresholds = EXACT
     ) -> None:
         super().__init__(spark, output, checkpoint)
         self.limits = limits
-        self.log, self._signals = EpochLog(spark, output), self.state("signals")
+        self.log, self._standing = EpochLog(spark, output), self.state("standing")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        snapshots = signalled(stream.where(F.col("symbol").isNotNull()), self.limits)
+        snapshots = signalled(stream.where(F.isnotnull("symbol")), self.limits)
         return snapshots.select("seq", "symbol", "timestamp", "last", "rsi", "signal")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        standing = self._signals.before(epoch_id)
-        alerts = (
-            scan(batch, ["symbol"], ARRIVAL_ORDER, standing, previous_signal=previous("signal"))
+        standing = self._standing.before(epoch_id)
+        snapshots = following(standing, batch)
+        alerts = self.log.replace(
+            epoch_id,
+            scan(snapshots, ["symbol"], CARRIED_FIRST, previous_signal=previous("signal"))
             .fillna({"previous_signal": HOLD})
-            .where(F.col("signal") != F.col("previous_signal"))
-            .select("seq", "symbol", "timestamp", "last", "rsi", "previous_signal", "signal")
+            .where(F.col(FRESH) & (F.col("signal") != F.col("previous_signal")))
+            .select("seq", "symbol", "timestamp", "last", "rsi", "previous_signal", "signal"),
         )
-        self.log.replace(epoch_id, alerts)
-
-        newest = batch.groupBy("symbol").agg(F.max_by("signal", "seq").alias("previous_signal"))
-        if standing is not None:
-            newest = newest.unionByName(standing.join(newest, "symbol", "left_anti"))
-        self._signals.save(epoch_id, newest)
+        signals = following(standing, alerts.select("symbol", "seq", "signal"))
+        self._standing.save(epoch_id, greatest_per_key(signals, ["symbol"], CARRIED_FIRST))
 
     def result(self) -> DataFrame:
         return self.log.read().drop(EPOCH)
@@ -52,14 +54,17 @@ class SignalAlerts(BatchwiseJob):
 
 def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a symbol's trading signal, in the order that the snapshots arrived."""
-    snapshots = read_recording(spark, data_dir, "snapshots").drop("ma10", "ma30", "ema10", "ema30")
-    return replay(in_scratch(SignalAlerts, spark), snapshots)
+    return replay(in_scratch(SignalAlerts, spark), recording_path(data_dir, "snapshots"))
 
 
 class TrailingHistory(BatchwiseJob):
-    """Keep each symbol's latest 120 valid snapshots, numbered among all that it has had."""
+    """Keep each symbol's latest 120 valid snapshots, numbered among all that it has had.
+
+    This is what a chart is drawn from; pass the stored table to `operators.charts`.
+    """
 
-    input_schema = SNAPSHOTS
+    input_schema = pick(SNAPSHOTS, "symbol", "seq", "timestamp", *CHART_SERIES)
+    order = None
 
     def __init__(
         self, spark: SparkSession, output: str, checkpoint: str, length: int = HISTORY_LENGTH
@@ -68,15 +73,12 @@ class TrailingHistory(BatchwiseJob):
         self.length, self.table = length, RollingTable(spark, output)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_snapshots(stream.select("symbol", "seq", "timestamp", *CHART_SERIES))
+        return valid_snapshots(stream.select(*self.input_schema.names))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.withColumn("updates", F.lit(0).cast("long"))
-        stored = self.table.before(epoch_id)
-        if stored is not None:
-            rows = rows.unionByName(stored.drop("position"))
-        total = F.max("updates") + F.count_if(F.col("updates") == 0)
-        totals = rows.groupBy("symbol").agg(total.alias("total"))
+        arrived = batch.withColumn("updates", F.lit(0).cast("long"))
+        rows = following(self.table.before(epoch_id), arrived)
+        totals = rows.groupBy("symbol").agg((F.max("updates") + F.count_if(FRESH)).alias("total"))
         history = join_on(trailing_history(rows, self.length), totals, ["symbol"]).withColumn(
             "updates", F.col("total") - F.col("kept") + F.col("position") + 1
         )
@@ -89,6 +91,4 @@ class TrailingHistory(BatchwiseJob):
 
 def stream_trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's chart history as the snapshot stream leaves it."""
-    snapshots = read_recording(spark, data_dir, "snapshots")
-    snapshots = snapshots.select("symbol", "seq", "timestamp", *CHART_SERIES)
-    return replay(in_scratch(TrailingHistory, spark), snapshots)
+    return replay(in_scratch(TrailingHistory, spark), recording_path(data_dir, "snapshots"))
