@@ -36,9 +36,12 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
+def _is_number(value: object) -> bool:
+    return isinstance(value, int | float) and not isinstance(value, bool)
+
+
+def _sort_key(row: Sequence) -> list[str]:
+    return [f"{value + 0.0:.15g}" if _is_number(value) else repr(value) for value in row]
 
 
 def _plain(row: Sequence) -> tuple:
@@ -46,13 +49,14 @@ def _plain(row: Sequence) -> tuple:
 
 
 def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
+    if isinstance(left, float) and _is_number(right):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=_RELATIVE, abs_tol=_ABSOLUTE)
     return left == right
 
 
 def assert_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    """Rows are paired up by their leading columns, so put exact ones first."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{actual[:20]} != {expected[:20]}"
     for got, wanted in zip(actual, expected):
@@ -81,7 +85,3 @@ def assert_tables(actual: pa.Table, expected: pa.Table) -> None:
             f"{name} differs in {wrong.size} rows: "
             f"{actual.take(wrong[:1]).to_pylist()} != {expected.take(wrong[:1]).to_pylist()}"
         )
-
-
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None:
-    assert_tables(frame.toArrow(), run_sql(sql, data_dir))

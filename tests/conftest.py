@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tickloom.session import SLICE_ROWS, build_session, session_options
+from tests.odd_market import write_odd_market
+from tickloom.session import REPLAY_MIN_BATCHES, SLICE_ROWS, build_session, session_options
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -13,11 +14,16 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # On inputs this small, most of the time would go into compiling the same code again.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
@@ -29,7 +35,24 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(params=[SLICE_ROWS.default, 7], ids=["whole", "sliced"])
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd_market")
+    write_odd_market(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["recorded", "odd"])
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+    """Run a test on the recorded tables as they are, and on the odd market as if it were huge."""
+    if request.param == "recorded":
+        yield str(request.getfixturevalue("data_root") / "sf0.001")
+    else:
+        with session_options(spark, {SLICE_ROWS.key: "50", REPLAY_MIN_BATCHES.key: "3"}):
+            yield request.getfixturevalue("odd_dir")
+
+
+@pytest.fixture(params=[SLICE_ROWS.default, 3], ids=["whole", "sliced"])
 def slicing(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once as for a small input, and once with every series cut into many slices."""
     with session_options(spark, {SLICE_ROWS.key: str(request.param)}):
