@@ -22,7 +22,7 @@ def records(frame: DataFrame) -> list[dict]:
 
 
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in records(frame.select(*columns or frame.columns))]
+    return [tuple(row.values()) for row in records(frame.select(*columns) if columns else frame)]
 
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:

@@ -34,13 +34,13 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
 def time_from_iso(text: ColumnLike) -> Column:
     """Read ISO-8601 text that ends in `Z` or an offset; anything else is null."""
     text = as_column(text)
-    return F.regexp_substr(text, F.lit(_ISO_TEXT)).try_cast("timestamp")
+    return F.when(text.rlike(_ISO_TEXT), text.try_cast("timestamp"))
 
 
 def time_from_clock(text: ColumnLike) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss` as UTC; anything else is null."""
     text = as_column(text)
-    return F.concat(F.regexp_substr(text, F.lit(_CLOCK_TEXT)), F.lit("Z")).try_cast("timestamp")
+    return F.when(text.rlike(_CLOCK_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def precise_text(time: ColumnLike) -> Column:

@@ -43,19 +43,20 @@ def _rewrite_if(text: Column, rewritten: Column, *clues: str) -> Column:
     return F.when(reduce(or_, (text.contains(clue) for clue in clues)), rewritten).otherwise(text)
 
 
-def _numbers(members: StructType) -> list[str]:
-    return [field.name for field in members if isinstance(field.dataType, NumericType)]
+def _once(**columns: Column) -> Column:
+    """The columns behind a generator, so that Spark doesn't compute them anew for each filter."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
 def _as_parsed(members: StructType) -> StructType:
-    """The members with all but numbers as variants, which remember whether they were strings."""
-    numbers = _numbers(members)
-    return struct_of(**{f.name: f.dataType if f.name in numbers else VariantType() for f in members})
+    """The members with times as text, and texts as variants, which know if they were strings."""
+    stand_ins = {TimestampType(): StringType(), StringType(): VariantType()}
+    return struct_of(**{f.name: stand_ins.get(f.dataType, f.dataType) for f in members})
 
 
 def _refusing_quoted_numbers(text: str, members: StructType) -> Column:
     """Spark refuses quoted numbers except for NaN and the infinities; this blanks those out."""
-    numbers = _numbers(members)
+    numbers = [field.name for field in members if isinstance(field.dataType, NumericType)]
     if not numbers:
         return F.col(text)
     quoted = rf'("(?:{"|".join(numbers)})"\s*:\s*)"[+-]?(?:NaN|Infinity|INF)"'
@@ -65,12 +66,14 @@ def _refusing_quoted_numbers(text: str, members: StructType) -> Column:
 
 def _as_declared(parsed: Column, members: StructType) -> dict[str, Column]:
     """The members of a struct read `_as_parsed`, each in its declared type."""
-    columns, numbers = {}, _numbers(members)
+    columns = {}
     for field in members:
         value = parsed[field.name]
-        if field.name not in numbers:
+        if field.dataType == StringType():
             value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-        columns[field.name] = time_from_iso(value) if field.dataType == TimestampType() else value
+        elif field.dataType == TimestampType():
+            value = time_from_iso(value)
+        columns[field.name] = value
     return columns
 
 
@@ -81,10 +84,9 @@ def is_json(text: ColumnLike) -> Column:
 
 def with_document(rows: DataFrame, text: ColumnLike, kind: DataType, name: str) -> DataFrame:
     """Add the JSON object in `text` as the struct or map `name`; null unless it is complete."""
-    # Behind a generator the text is parsed once. A plain column would be copied into each filter.
-    items = F.explode(F.array(_as_items(as_column(text), kind)))
     document = F.when(F.array_size(name) == 2, F.get(name, 0))
-    return rows.withColumn(name, items).withColumn(name, document)
+    items = _once(**{name: _as_items(as_column(text), kind)})
+    return rows.select("*", items).withColumn(name, document)
 
 
 def with_members(rows: DataFrame, text: str, members: StructType) -> DataFrame:
@@ -95,7 +97,7 @@ def with_members(rows: DataFrame, text: str, members: StructType) -> DataFrame:
     source, parsed = _refusing_quoted_numbers(text, members), F.col("_object")
     return (
         with_document(rows, source, _as_parsed(members), "_object")
-        .withColumns({**_as_declared(parsed, members), "is_object": parsed.isNotNull()})
+        .select("*", _once(**_as_declared(parsed, members), is_object=parsed.isNotNull()))
         .drop("_object")
     )
 
@@ -139,23 +141,16 @@ def with_payload_members(frames: DataFrame, members: StructType) -> DataFrame:
     where the data also holds something other than objects is the element cut out and read apart.
     """
     kind, data = _as_parsed(members), F.col("_typed.data")
-    frames = with_document(
-        frames, _refusing_quoted_numbers("value", members), frame_of(kind), "_typed"
-    )
-    frames = frames.withColumn("_unread", F.when(data.isNull(), F.col("value")))
-    frames = with_payload_text(frames, "_unread")
-    frames = with_document(frames, _refusing_quoted_numbers("line", members), kind, "_cut_out")
+    source = _refusing_quoted_numbers("value", members)
+    opened = with_document(frames, source, frame_of(kind), "_typed")
+    opened = opened.withColumn("_unread", F.when(data.isNull(), F.col("value")))
+    opened = with_payload_text(opened, "_unread")
+    opened = with_document(opened, _refusing_quoted_numbers("line", members), kind, "_cut_out")
     payload = F.col("_payload")
-    return (
-        frames.withColumn("_payload", F.explode(F.array(F.coalesce(F.get(data, 0), "_cut_out"))))
-        .withColumns(
-            {
-                "channel": F.coalesce("channel", "_typed.channel"),
-                "has_payload": payload.isNotNull(),
-                **_as_declared(payload, members),
-            }
-        )
-        .drop("_typed", "_unread", "_cut_out", "_payload", "is_object", "payload_count", "line")
+    return opened.withColumn("_payload", F.coalesce(F.get(data, 0), "_cut_out")).select(
+        *frames.columns,
+        F.coalesce("channel", "_typed.channel").alias("channel"),
+        _once(has_payload=payload.isNotNull(), **_as_declared(payload, members)),
     )
 
 

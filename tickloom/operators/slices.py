@@ -1,7 +1,8 @@
 """Cutting ordered rows into consecutive slices of about equal size.
 
-The cuts come from the data and cover the whole ordering, tie-breaker included. Slices therefore
-stay even when one symbol, one second or one tick sent over and over holds much of the input.
+The cuts come from the data and reach into the ordering's tie-breakers where they must. Slices
+therefore stay even when one symbol, one second or one tick sent over and over holds much of the
+input.
 """
 
 import json
@@ -20,39 +21,53 @@ _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
 
-def _point(rows: DataFrame, order: Sequence[str]) -> Column:
-    """A row's place in the ordering, as a struct of plain numbers."""
+def _coordinates(rows: DataFrame, order: Sequence[str]) -> list[Column]:
+    """A row's place in the ordering, with times as plain numbers."""
     times = {field.name for field in rows.schema if field.dataType == TimestampType()}
-    return F.struct(*(F.unix_micros(name).alias(name) if name in times else name for name in order))
+    return [F.unix_micros(name) if name in times else F.col(name) for name in order]
 
 
-def choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[dict]:
+def choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple]:
     """Ascending places in `order` that lie about one slice apart; none for a small input.
 
-    The sample steers only how work is divided, never what is computed.
+    Each has only as many leading columns as it takes to tell them apart. The sample steers how
+    work is divided, never what is computed.
     """
-    draw = F.xxhash64(*keys, *order)
-    one_in = max(1, SLICE_ROWS.get(rows.sparkSession) // _SAMPLES_PER_SLICE)
-    stride = SLICE_ROWS.get(rows.sparkSession) // one_in
+    slice_rows = SLICE_ROWS.get(rows.sparkSession)
+    one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
+    stride, draw = slice_rows // one_in, F.xxhash64(*keys, *order)
     sample = (
         rows.where(F.pmod(draw, F.lit(one_in)) == 0)
-        .select(_point(rows, order).alias("point"), draw.alias("draw"))
+        .select(F.struct(*_coordinates(rows, order)).alias("place"), draw.alias("draw"))
         .orderBy("draw")
         .limit(_MAX_SLICES * stride)
-        .agg(F.sort_array(F.collect_list("point")))
+        .agg(F.sort_array(F.collect_list("place")))
         .first()[0]
     )
-    return [point.asDict() for point in dict.fromkeys(sample[stride::stride])]
+    cuts = list(dict.fromkeys(map(tuple, sample[stride::stride])))
+    for width in range(1, len(order)):
+        if len({cut[:width] for cut in cuts}) == len(cuts):
+            return [cut[:width] for cut in cuts]
+    return cuts
 
 
-def with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[dict]) -> DataFrame:
+def with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
     """Add `SLICE`, the number of cuts at or before each row, found by bisection."""
-    point = _point(rows, order)
-    points = ArrayType(rows.select(point).schema[0].dataType)
+    place = _coordinates(rows, order)
+    kinds = [ArrayType(field.dataType) for field in rows.select(*place).schema]
     rows = rows.withColumn(SLICE, F.lit(0))
     for depth in reversed(range(len(cuts).bit_length())):
         step = 2**depth
-        pivots = F.from_json(F.lit(json.dumps(cuts[step - 1 :: 2 * step])), points)
-        beyond = F.when(point >= F.get(pivots, F.col(SLICE)), 1).otherwise(0)
-        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + beyond)
+        pivot = [
+            F.get(F.from_json(F.lit(json.dumps(values)), kind), SLICE)
+            for values, kind in zip(zip(*cuts[step - 1 :: 2 * step]), kinds)
+        ]
+        beyond = F.when(_at_or_after(place, pivot), 1).otherwise(0)
+        rows = rows.withColumn(SLICE, F.shiftleft(SLICE, 1).bitwiseOR(beyond))
     return rows
+
+
+def _at_or_after(place: Sequence[Column], pivot: Sequence[Column]) -> Column:
+    if len(pivot) == 1:
+        return place[0] >= pivot[0]
+    return (place[0] > pivot[0]) | ((place[0] == pivot[0]) & _at_or_after(place[1:], pivot[1:]))

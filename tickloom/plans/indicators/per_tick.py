@@ -52,7 +52,8 @@ def explain_moves(ticks: DataFrame, seconds: int = DEFAULT_FRAMES.rsi1m) -> Data
             "avg_loss_1m": F.sum("losses").over(window) / count,
         }
 
-    totals = second_totals(moves, *move_totals(), F.count("*").alias("tick_count"))
+    # Counting `position` makes both uses of the moves need the same columns, and so one shuffle.
+    totals = second_totals(moves, *move_totals(), F.count("position").alias("tick_count"))
     return join_seconds(moves, with_frames(totals, ["symbol"], SECOND, means, seconds)).select(
         "seq",
         "symbol",

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.labels import TOLERANT, rsi_state
-from tickloom.functions.numbers import ROUNDING_TOLERANCE, exceeds, is_finite
+from tickloom.functions.numbers import (
+    ROUNDING_TOLERANCE,
+    exceeds,
+    fall,
+    is_finite,
+    relative_strength,
+    rise,
+)
 from tickloom.operators.bars import as_bars, closing_ticks
 from tickloom.operators.frames import Frame, with_frames
 from tickloom.operators.indicators import (
@@ -14,13 +21,12 @@ from tickloom.operators.indicators import (
     indicator_columns,
     join_seconds,
     move_totals,
-    second_indicators,
     second_totals,
     with_indicators,
     with_moves,
 )
 from tickloom.operators.lateness import LATENESS_SECONDS, flag_late
-from tickloom.operators.series import previous
+from tickloom.operators.series import before, latest, previous
 from tickloom.operators.ticks import dated
 from tickloom.schemas import INDICATOR_FIELDS, TRADE, TRADE_FIELDS
 from tickloom.sources.recordings import read_recording, recording_path
@@ -49,7 +55,7 @@ def merge_into_bars(table: KeyedTable, late_ticks: DataFrame) -> DataFrame:
         late_ticks = late_ticks.where(F.col("seq") > merged_through)
 
     additions = closing_ticks(late_ticks, aggregates=[F.max("seq").alias("merged_through")])
-    before = stored.select(*BAR_KEY, closing.alias("was"), F.col("tick_count").alias("counted"))
+    earlier = stored.select(*BAR_KEY, closing.alias("was"), F.col("tick_count").alias("counted"))
     action = (
         F.when(F.isnull("was"), "inserted")
         .when(closing > F.col("was"), "replaced")
@@ -57,7 +63,7 @@ def merge_into_bars(table: KeyedTable, late_ticks: DataFrame) -> DataFrame:
     )
     return table.upsert(
         as_bars(additions)
-        .join(before, list(BAR_KEY), "left")
+        .join(earlier, list(BAR_KEY), "left")
         .withColumns(
             {
                 "closing": F.greatest(closing, "was"),
@@ -143,21 +149,38 @@ def refresh_late_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_late_impact(
-    ticks: DataFrame, lateness: int = LATENESS_SECONDS, lengths: FrameLengths = DEFAULT_FRAMES
+    ticks: DataFrame, lateness: int = LATENESS_SECONDS, seconds: int = DEFAULT_FRAMES.rsi1m
 ) -> DataFrame:
-    """By symbol, how far the indicators of a live stream lie from those of the complete record.
+    """By symbol, how far the RSI of a live stream lies from that of the complete record.
 
     Counting dropped ticks doesn't say whether they mattered. This compares every second for which
-    the stream gave indicators, and counts those in which it showed the wrong RSI zone.
+    the stream gave an RSI, and counts those in which it showed the wrong zone.
     """
     ticks = materialise(dated(flag_late(ticks.select(*TRADE_FIELDS), lateness)))
-    live = second_indicators(ticks.where("NOT late"), lengths)
-    live = live.withColumnsRenamed({name: f"live_{name}" for name in INDICATOR_FIELDS})
-    wrong_zone = rsi_state("live_rsi1m", TOLERANT) != rsi_state("rsi1m", TOLERANT)
-    high, low = F.greatest("live_rsi1m", "rsi1m"), F.least("live_rsi1m", "rsi1m")
+    in_time = ~F.col("late")
+    moves = with_moves(ticks, admitted=before(latest(F.when(in_time, F.struct("last")))))
+    live_move = F.when(in_time, F.col("last") - F.col("admitted.last"))
+    totals = second_totals(
+        moves,
+        *move_totals(),
+        F.sum(rise(live_move)).alias("live_gains"),
+        F.sum(fall(live_move)).alias("live_losses"),
+        F.bool_or(in_time).alias("shown"),
+    )
+
+    def strengths(frame: Frame) -> dict[str, Column]:
+        def rsi(gains: str, losses: str) -> Column:
+            window = frame(-seconds, 0)
+            return relative_strength(F.sum(gains).over(window), F.sum(losses).over(window))
+
+        return {"live": rsi("live_gains", "live_losses"), "complete": rsi("gains", "losses")}
+
+    wrong_zone = rsi_state("live", TOLERANT) != rsi_state("complete", TOLERANT)
+    high, low = F.greatest("live", "complete"), F.least("live", "complete")
     rsi_error = F.when(exceeds(high, low, ROUNDING_TOLERANCE), high - low).otherwise(0.0)
     return (
-        live.join(second_indicators(ticks, lengths), [SECOND, "symbol"])
+        with_frames(totals, ["symbol"], SECOND, strengths, seconds)
+        .where("shown")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("seconds"),

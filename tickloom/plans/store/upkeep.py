@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tickloom.functions.times import time_from_iso, utc_date
-from tickloom.operators.parsing import with_members, with_tick_fields
+from tickloom.operators.parsing import with_tick_fields
 from tickloom.operators.ticks import priced
 from tickloom.schemas import EVENT_ORDER, NUMBERED_TICK, TICK_LINES, TICK_NUMBERS, TICKS, pick
 from tickloom.sources.lines import tick_line
@@ -22,11 +22,12 @@ def export_ticks(spark: SparkSession, ticks: str, output: str) -> DataFrame:
     The line parser can replay the export. What is returned has been read back from its files.
     """
     lines = read_table(spark, ticks, NUMBERED_TICK).select(tick_line().alias("value"))
-    export = Table(spark, output, file_format="text").replace(lines)
+    export = Table(spark, output, file_format="text")
+    export.replace(lines)
 
     as_spelled = pick(NUMBERED_TICK, "seq", "symbol", *TICK_NUMBERS).add("timestamp", StringType())
     return (
-        with_members(export, "value", as_spelled)
+        spark.read.json(export.current_path(), as_spelled)
         .withColumnRenamed("timestamp", "timestamp_text")
         .withColumn("timestamp", time_from_iso("timestamp_text"))
         .select(*NUMBERED_TICK.names, "timestamp_text")

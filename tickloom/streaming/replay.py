@@ -81,5 +81,5 @@ def _with_range(rows: DataFrame, order: str | None, count: int) -> DataFrame:
     if count > 1:
         shares = [index / count for index in range(1, count)]
         starts = rows.agg(F.percentile_approx("_place", shares, 20 * count)).first()[0] or []
-    cuts = [{"_place": start} for start in sorted(set(starts))]
+    cuts = [(start,) for start in sorted(set(starts))]
     return with_slice(rows, ["_place"], cuts).withColumnRenamed(SLICE, "range").drop("_place")
