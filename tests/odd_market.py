@@ -6,7 +6,7 @@ connection, query and session each hold over a third of their table, and rows li
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 from random import Random
 
@@ -25,7 +25,7 @@ def _sometimes(random: Random, chance: float, choices: list, usual: object) -> o
 
 def _numbered(random: Random, rows: list[dict]) -> list[dict]:
     """Rows with rising arrival numbers that have gaps and pass through zero."""
-    return [row | {"seq": (index - 20) * 10**9 + random.randrange(9)} for index, row in enumerate(rows)]
+    return [row | {"seq": n * 10**9 + random.randrange(9)} for n, row in enumerate(rows, -20)]
 
 
 def _logged_again(random: Random, rows: list[dict]) -> list[dict]:
@@ -89,7 +89,8 @@ def _spoiled_text(random: Random, document: object) -> str:
 
 def _tick_lines(random: Random, stored: list[dict]) -> list[dict]:
     rows = _numbered(random, _ticks(random, 240) + random.choices(stored, k=40))
-    return [r | {"value": _spoiled_text(random, _spoiled_members(random, payload(r)))} for r in rows]
+    texts = (_spoiled_text(random, _spoiled_members(random, payload(row))) for row in rows)
+    return [row | {"value": text} for row, text in zip(rows, texts)]
 
 
 def _feed_frames(random: Random) -> Iterator[dict]:
@@ -151,7 +152,7 @@ def _batch_posts(random: Random) -> list[dict]:
 
 
 def _polls(random: Random) -> Iterator[dict]:
-    spellings: list[Callable] = [str, " {} ".format, lambda _: random.choice(["", "n/a", "1,250.5"])]
+    spellings = [str, " {} ".format, lambda _: random.choice(["", "n/a", "1,250.5"])]
     for index, row in enumerate(_snapshots(random, 480)):
         body = {
             name: _sometimes(random, 0.1, spellings, lambda number: number)(row[name])

@@ -54,13 +54,11 @@ def test_stream_epoch_archive(spark, data_dir):
         return time and time.strftime("%Y-%m-%d %H:%M:%S.%f").rstrip("0").rstrip(".")
 
     archive = sorted(tuples(queries.stream_epoch_archive(spark, data_dir)))
-    assert_rows(
-        [row[:-1] for row in archive],
-        [
-            (row["seq"], row["symbol"], row["last"], text(row["timestamp"]), text(row["received_at"]))
-            for row in read(data_dir, "ticks")
-        ],
-    )
+    expected = [
+        (row["seq"], row["symbol"], row["last"], text(row["timestamp"]), text(row["received_at"]))
+        for row in read(data_dir, "ticks")
+    ]
+    assert_rows([row[:-1] for row in archive], expected)
     epochs = [row[-1] for row in archive]
     assert epochs == sorted(epochs) and set(epochs) == {0, 1, 2}
 

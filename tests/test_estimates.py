@@ -45,7 +45,8 @@ def test_rsi_bands(spark, data_dir):
     for symbol, count, oversold, overbought, *bands in result:
         values = groups[symbol]
         assert count == len(values)
-        assert (oversold, overbought) == (sum(x <= 30 for x in values), sum(x >= 70 for x in values))
+        assert oversold == sum(value <= 30 for value in values)
+        assert overbought == sum(value >= 70 for value in values)
         for band, share in zip(bands, (0.1, 0.5, 0.9), strict=True):
             assert_quantile(band, values, share, 0.01)
 

@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, assert_tables, tuples
-from tests.samples import at, read, tick, write
+from tests.samples import WORKED_TICKS, at, framed, read, tick, write
 from tickloom.catalogue import JOBS, QUERIES, STREAMS
 from tickloom.cli import build_parser, main
 from tickloom.operators.indicators import with_indicators
 from tickloom.plans.indicators.backfills import backfill_day
 from tickloom.plans.indicators.repairs import BAR_KEY, repair_bars, repair_indicators, store_bars
 from tickloom.plans.store.upkeep import compact_ticks, merge_lines
-from tickloom.schemas import INDICATOR_FIELDS, NUMBERED_TICK, TICKS
+from tickloom.schemas import FEED_FRAMES, INDICATOR_FIELDS, NUMBERED_TICK, TICKS
+from tickloom.sources.streams import stream_lines, stream_socket
 from tickloom.sources.tables import KeyedTable, PartitionedTable, Table, read_table
 from tickloom.streaming.bars import CloseBarStream
 from tickloom.streaming.replay import in_scratch, replay
@@ -86,11 +87,12 @@ def run(spark):
 
 def test_commands_feed_one_another_even_after_a_rerun(spark, run, odd_dir, tmp_path, capsys):
     feed = f"--frames {odd_dir}/feed_frames.parquet --subscriptions {odd_dir}/subscriptions.parquet"
-    raw, clean, bad, bars = (f"{tmp_path}/{name}" for name in ("raw", "ticks.parquet", "bad", "bars"))
+    raw, bad, bars = (f"{tmp_path}/{name}" for name in ("raw", "bad", "bars"))
+    clean, spans = f"{tmp_path}/ticks.parquet", '{"averages": [2, 3]}'
     for _ in range(2):
         run(f"job ingest {feed} --output {raw}")
     run(f"job quarantine --ticks {raw} --clean {clean} --quarantine {bad}")
-    run(f"job snapshots --ticks {clean} --output {bars} --width 300 --spans", '{"averages": [2, 3]}')
+    run(f"job snapshots --ticks {clean} --output {bars} --width 300 --spans", spans)
     run(f"query latest_per_symbol --data-dir {tmp_path}")
 
     judged = tuples(read_table(spark, clean), "seq") + tuples(read_table(spark, bad), "seq")
@@ -111,6 +113,26 @@ def test_an_export_replays_through_the_line_parser_without_loss(spark, run, odd_
     assert sorted(map(repr, tuples(parsed))) == sorted(map(repr, tuples(source)))
 
 
+def test_the_relay_feeds_a_tick_stream_and_a_stored_table_can_be_replayed(spark, run, tmp_path):
+    def into(name: str) -> str:
+        return f"--output {tmp_path}/{name} --checkpoint {tmp_path}/state/{name}"
+
+    rows = [framed(row) for row, _ in WORKED_TICKS]
+    run(f"stream relay --replay {write(tmp_path / 'frames', rows, FEED_FRAMES)} {into('lines')}")
+    run(f"stream indicators --from-text {tmp_path}/lines --finish {into('indicators')}")
+    run(f"stream latest --replay {tmp_path}/indicators {into('latest')}")
+    assert_rows(
+        tuples(read_table(spark, f"{tmp_path}/indicators"), "seq", *INDICATOR_FIELDS),
+        [(row["seq"], *indicators) for row, indicators in WORKED_TICKS],
+    )
+    assert sorted(tuples(read_table(spark, f"{tmp_path}/latest"), "seq")) == [(9,), (12,)]
+
+
+def test_a_socket_gives_the_same_columns_as_a_folder_of_lines(spark, tmp_path):
+    never_started = stream_socket(spark, "relay.invalid", 1)
+    assert never_started.dtypes == stream_lines(spark, str(tmp_path)).dtypes
+
+
 def test_everything_that_can_be_run_explains_itself(capsys):
     parser = build_parser()
     for kind, targets in {"query": QUERIES, "job": JOBS, "stream": STREAMS}.items():

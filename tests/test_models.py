@@ -32,8 +32,8 @@ def held_out(ticks: list[dict]) -> dict[tuple, tuple[bool, float]]:
 
 def area_under_roc(scored: list[tuple[bool, float]]) -> float:
     falls = sorted(score for rose, score in scored if not rose)
-    ranks = [bisect_left(falls, score) + bisect_right(falls, score) for rose, score in scored if rose]
-    return fmean(ranks) / 2 / len(falls)
+    rises = [score for rose, score in scored if rose]
+    return fmean(bisect_left(falls, x) + bisect_right(falls, x) for x in rises) / 2 / len(falls)
 
 
 def test_next_move_model_keeps_up_with_plain_momentum(spark, data_root):
@@ -74,8 +74,8 @@ def test_a_market_that_never_moves_still_gets_forecasts(spark, tmp_path):
 
 
 def test_market_regimes_are_tight_clusters_of_the_right_traits(spark, data_root):
-    hours = defaultdict(list)
-    for symbol, bars in brute.minute_bars(brute.tradable(read(data_root / "sf0.01", "ticks"))).items():
+    hours, ticks = defaultdict(list), brute.tradable(read(data_root / "sf0.01", "ticks"))
+    for symbol, bars in brute.minute_bars(ticks).items():
         for bar in bars:
             hours[symbol, brute.hour_of(bar["timestamp"])].append(bar["last"])
 

@@ -39,7 +39,8 @@ def test_a_wrong_member_is_null_and_a_broken_line_is_no_object(spark):
     broken += [f"{whole},{whole}", whole.replace('"', "'"), whole[:-1] + ",}", '{"last":01}']
 
     parsed = with_members(messages(spark, [*objects, *broken]), "value", FIELDS)
-    expected = [(*fields, True) for fields in objects.values()] + [(None, None, False)] * len(broken)
+    expected = [(*fields, True) for fields in objects.values()]
+    expected += [(None, None, False)] * len(broken)
     assert_rows(
         tuples(parsed, "seq", "symbol", "last", "is_object"),
         [(seq, *row) for seq, row in enumerate(expected)],

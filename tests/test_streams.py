@@ -118,11 +118,12 @@ def test_a_bar_closes_by_its_own_symbols_clock_even_if_an_unpriced_tick_moves_it
 
 
 def test_the_dashboard_carries_its_averages_beyond_the_history_it_keeps(deploy, tmp_path):
-    requests = write(tmp_path / "requests" / "1.parquet", [subscription(1, 1, ["A"])], SUBSCRIPTIONS)
+    requests = tmp_path / "requests"
+    write(requests / "1.parquet", [subscription(1, 1, ["A"])], SUBSCRIPTIONS)
     ticks = [tick(n, "A", n * 60, 1e6 if n == 5 else 100.0 + n * n % 17) for n in range(200)]
-    dashboard = deploy(DashboardFeed, subscriptions=str(Path(requests).parent))
+    dashboard = deploy(DashboardFeed, subscriptions=str(requests))
     dashboard.feed(*map(framed, [*ticks[:190], tick(-1, "B", 0, 1)]))
-    write(tmp_path / "requests" / "2.parquet", [subscription(2, 1, ["B"])], SUBSCRIPTIONS)
+    write(requests / "2.parquet", [subscription(2, 1, ["B"])], SUBSCRIPTIONS)
     dashboard.feed(*map(framed, [*ticks[190:], tick(200, "B", 60, 2)]))
 
     shown = {row["symbol"]: row for row in records(dashboard.job.result())}
@@ -135,7 +136,8 @@ def test_the_dashboard_carries_its_averages_beyond_the_history_it_keeps(deploy,
 def test_repeats_are_recognised_after_a_restart_and_forgotten_in_time(deploy):
     stream = deploy(RepeatFilter)
     stream.feed(tick(1, "A", 0, 1), tick(2, "A", 200, NAN))
-    stream.feed(tick(3, "A", 200, NAN), tick(4, "A", 200, NAN, bid=1), tick(5, "A", 0, 1), crash=True)
+    copies = tick(3, "A", 200, NAN), tick(5, "A", 0, 1)
+    stream.feed(*copies, tick(4, "A", 200, NAN, bid=1), crash=True)
     assert stream.stored("seq") == [(1,), (2,), (4,)]
     assert sorted(tuples(stream.job.held.read(), "seq")) == [(2,), (4,)]
 
@@ -175,8 +177,9 @@ def test_alerts_remember_each_symbols_signal_through_a_quiet_batch(deploy):
 
 def test_of_125_snapshots_the_history_keeps_numbers_6_to_125(deploy):
     history = deploy(TrailingHistory)
-    history.feed(*(tick(seq, None, 0, 1) for seq in range(122)))
-    history.feed(*(tick(seq, None, 0, 1 if seq < 125 else NAN) for seq in range(122, 130)), crash=True)
+    snapshots = [tick(seq, None, 0, 1 if seq < 125 else NAN) for seq in range(130)]
+    history.feed(*snapshots[:122])
+    history.feed(*snapshots[122:], crash=True)
     assert history.stored("position", "updates") == list(enumerate(range(6, 126)))
 
 
@@ -191,12 +194,12 @@ def test_a_register_counts_a_post_once_whenever_and_however_often_it_comes(deplo
     assert register.stored() == [("Q", 0, None, 0), ("q", 3, 2, 2)]
 
 
-def test_latest_ticks_write_only_the_symbols_touched(spark, deploy, tmp_path):
+def test_latest_ticks_write_only_the_symbols_touched(deploy):
     latest = deploy(LatestTicks)
     latest.feed(tick(1, "A", 5, 1), tick(2, "B", 5, 2))
     latest.feed(tick(3, "A", 4, 9), crash=True)
     assert latest.stored("symbol", "last", "tick_count") == [("A", 1, 2), ("B", 2, 1)]
-    assert spark.read.parquet(f"{tmp_path}/output/changes/epoch_id=1/version=2").count() == 1
+    assert tuples(latest.job.table.changes.read([1]), "symbol") == [("A",)]
 
 
 def test_each_batch_reports_its_own_counts_as_progress(deploy):

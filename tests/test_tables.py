@@ -10,14 +10,7 @@ from tests.compare import assert_rows, tuples
 from tests.samples import tick, write
 from tickloom.schemas import TRADE
 from tickloom.sources.scratch import materialise, release_scratch, scratch_path
-from tickloom.sources.tables import (
-    EpochLog,
-    KeyedTable,
-    PartitionedTable,
-    RollingTable,
-    Table,
-    read_table,
-)
+from tickloom.sources.tables import KeyedTable, PartitionedTable, RollingTable, Table, read_table
 
 
 def pairs(spark, **values):
@@ -55,8 +48,8 @@ def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "day")
     for day, value in [("x", 1), ("y", 2), ("x", 3)]:
         table.replace(day, pairs(spark, a=value))
-    assert_rows(tuples(table.read()), [("a", 3, "x"), ("a", 2, "y")])
-    assert_rows(tuples(read_table(spark, str(tmp_path))), [("a", 3), ("a", 2)])
+    for rows in (table.read(), read_table(spark, str(tmp_path))):
+        assert_rows(tuples(rows), [("a", 3, "x"), ("a", 2, "y")])
 
 
 def test_a_rolling_table_removes_only_what_it_wrote_itself(spark, tmp_path):
@@ -64,9 +57,9 @@ def test_a_rolling_table_removes_only_what_it_wrote_itself(spark, tmp_path):
     resumed = RollingTable(spark, str(tmp_path))
     for epoch in (0, 1, 2, 3, 4, 4):
         resumed.save(epoch, pairs(spark, a=epoch))
-    assert EpochLog(spark, str(tmp_path)).epochs() == [0, 2, 3, 4]
+    assert sorted(int(kept.name.split("=")[1]) for kept in tmp_path.iterdir()) == [0, 2, 3, 4]
     assert tuples(resumed.before(4)) == [("a", 3)]
-    assert tuples(resumed.read()) == [("a", 4)]
+    assert tuples(resumed.read()) == tuples(read_table(spark, str(tmp_path))) == [("a", 4)]
 
 
 def test_upserts_survive_folding_and_repeated_batches(spark, tmp_path):
@@ -76,7 +69,8 @@ def test_upserts_survive_folding_and_repeated_batches(spark, tmp_path):
         table.upsert(pairs(spark, **batches[epoch]), epoch)
         expected |= batches[epoch]
         assert_rows(tuples(table.read().fillna("none")), expected.items())
-    assert EpochLog(spark, f"{tmp_path}/changes").epochs() == [2, 3, 4, 5]
+    assert table.changes.epochs() == [2, 3, 4, 5]
+    assert_rows(tuples(read_table(spark, str(tmp_path)).fillna("none")), expected.items())
 
 
 def test_working_storage_lies_in_the_shared_folder_and_spares_its_other_content(spark):

@@ -9,12 +9,16 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.catalogue import JOBS, QUERIES, STREAMS
+from tickloom.operators.parsing import with_tick_fields
+from tickloom.operators.records import PUBLISH_SECONDS
 from tickloom.session import build_session
 from tickloom.sources.scratch import release_scratch
 from tickloom.sources.streams import stream_counter, stream_lines
 from tickloom.sources.tables import Table
+from tickloom.streaming.job import StreamJob
 from tickloom.streaming.publishing import http_sender
 from tickloom.streaming.replay import replay
 
@@ -78,8 +82,15 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--from-counter", action="store_true", help="count ten rows a second")
     source.add_argument("--replay", metavar="TABLE", help="play a recording in order, to its end")
     end = command.add_mutually_exclusive_group()
-    end.add_argument("--live", action="store_true", help="keep running instead of catching up once")
-    end.add_argument("--finish", action="store_true", help="after catching up, emit what is pending")
+    end.add_argument("--finish", action="store_true", help="catch up, then emit what is pending")
+    end.add_argument(
+        "--live",
+        type=int,
+        nargs="?",
+        const=PUBLISH_SECONDS,
+        metavar="SECONDS",
+        help=f"keep running, with a batch that often (default: {PUBLISH_SECONDS})",
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -129,19 +140,30 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(_call(spark, options), options.show)
 
 
+def _source(job: StreamJob, options: argparse.Namespace) -> DataFrame | str:
+    """The chosen input. Text lines are parsed on the way for a job that takes typed ticks."""
+    if options.from_counter:
+        return stream_counter(job.spark)
+    if options.from_parquet:
+        return options.from_parquet
+    lines = stream_lines(job.spark, options.from_text)
+    if "value" not in job.input_schema.names:
+        lines = with_tick_fields(lines, "value").withColumn("received_at", F.current_timestamp())
+    return lines.select(*job.input_schema.names)
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = _call(spark, options)
+    job, live = _call(spark, options), options.live is not None
+    if options.replay and live:
+        raise SystemExit("a replay ends with its recording, so it cannot be --live")
     if options.replay:
         replay(job, options.replay)
+    elif live:
+        job.start(_source(job, options), live=True, interval=options.live).awaitTermination()
+    elif options.finish:
+        job.run(_source(job, options))
     else:
-        source = options.from_parquet
-        if options.from_text:
-            source = stream_lines(spark, options.from_text)
-        elif options.from_counter:
-            source = stream_counter(spark)
-        job.start(source, live=options.live).awaitTermination()
-        if options.finish:
-            job.finish()
+        job.start(_source(job, options)).awaitTermination()
     if options.show:
         _show(job.result(), options.show)
 

@@ -63,7 +63,7 @@ def closing_ticks(
 
 
 def as_bars(closing: DataFrame, width: int = MINUTE) -> DataFrame:
-    """Closing ticks as bars: `timestamp` becomes the bar's start and `closed_at` the tick's time."""
+    """Closing ticks as bars: `timestamp` becomes the bar's start, `closed_at` the tick's time."""
     return closing.withColumns(
         {"timestamp": floor_time("timestamp", width), "closed_at": F.col("timestamp")}
     )

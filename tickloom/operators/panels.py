@@ -24,7 +24,7 @@ def with_labels(
     limits: labels.Thresholds = labels.EXACT,
     spans: Sequence[int] = PANEL_SPANS,
 ) -> DataFrame:
-    """Add `rsi_state`, `rsi_fill`, `trend` and `signal`, from the averages of the first two spans."""
+    """Add `rsi_state`, `rsi_fill`, `trend` and `signal`, going by the first two spans."""
     fast, slow = spans[:2]
     averages = (f"ma{fast}", f"ma{slow}", f"ema{fast}", f"ema{slow}")
     return snapshots.withColumns(

@@ -28,5 +28,5 @@ def tradable(ticks: DataFrame) -> DataFrame:
 
 
 def trade() -> Column:
-    """A tick's place in event time and its price. The least opens a period, the greatest ends it."""
+    """A tick's place in time and its price. The least opens a period, the greatest closes it."""
     return F.struct(*EVENT_ORDER, "last")

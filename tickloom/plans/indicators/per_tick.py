@@ -75,7 +75,7 @@ def price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_crossovers(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES) -> DataFrame:
     """The seconds in which the fast average changes sides of the slow one, a sign of a turn.
 
-    Seconds in which the two are equal but for rounding are on neither side, so directions alternate.
+    A second in which the two are equal but for rounding is on neither side, and is passed over.
     """
 
     def means(frame: Frame) -> dict[str, Column]:

@@ -48,7 +48,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_rsi_bands(snapshots: DataFrame, limits: Thresholds = EXACT) -> DataFrame:
-    """Where each symbol's RSI usually lies. If that is outside the thresholds, they don't suit it."""
+    """Where each symbol's RSI usually lies. Thresholds well inside that band warn too often."""
     rsi = F.col("rsi")
     return (
         snapshots.where(F.isnotnull("symbol") & is_finite("last") & is_finite(rsi))

@@ -117,7 +117,7 @@ def summarise_quotes(ticks: DataFrame) -> DataFrame:
 
 
 def quote_spread_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's hourly bid-ask spread, per quote and weighted by time, and its depth balance."""
+    """Each symbol's hourly bid-ask spread, per quote and by time, and the bids' share of depth."""
     return summarise_quotes(read_recording(spark, data_dir, "ticks"))
 
 

@@ -25,7 +25,7 @@ HOLDING_BARS = 5
 def judge_signals(
     snapshots: DataFrame, ticks: DataFrame, horizons: Sequence[int] = HORIZON_MINUTES
 ) -> DataFrame:
-    """By symbol, signal and horizon in minutes, how the recorded price then stood to the snapshot's.
+    """By symbol, signal and horizon in minutes, where the recorded price went from a snapshot's.
 
     The outcome is the newest tick within the horizon; a snapshot that no tick follows in that time
     is left out. The rows for `HOLD` are the yardstick for the other two signals.

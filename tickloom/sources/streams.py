@@ -29,6 +29,14 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return with_seq(spark.readStream.text(folder))
 
 
+def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """The lines that a TCP relay sends, as `seq` and `value`.
+
+    A socket cannot be read again after a failure, so lines may be lost; prefer files.
+    """
+    return with_seq(spark.readStream.load(format="socket", host=host, port=port))
+
+
 def stream_counter(spark: SparkSession, rows_per_second: int = 10) -> DataFrame:
     """A live counter of `timestamp` and `value`, for trying a deployment without a feed."""
     return spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()

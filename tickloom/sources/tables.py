@@ -17,35 +17,11 @@ from tickloom.sources.folders import Folder
 
 EPOCH = "epoch_id"
 
-_VERSION = "version"
+_VERSION, _AS_OF, _KEYED_BY = "version", "as_of_epoch", "keyed_by"
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def current_paths(spark: SparkSession, path: str) -> list[str]:
-    """Where the rows at a location lie: in a table's newest versions, or else just there."""
-    folder = Folder(spark, path)
-    partitions = folder.find("*=*")
-    if partitions:
-        (first,) = partitions[0]
-        column = first.partition("=")[0]
-        if column == _VERSION:
-            newest = Table(spark, path).current_path()
-            return [newest] if newest else []
-        if folder.find(f"{first}/{_VERSION}=*"):
-            return list(PartitionedTable(spark, path, column).current_paths().values())
-    return [folder.path]
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read plain Parquet, a `Table` or a `PartitionedTable`, so that jobs can feed one another."""
-    paths = current_paths(spark, path)
-    if not paths:
-        raise FileNotFoundError(f"no write to {path} has completed")
-    rows = _reader(spark, schema).parquet(*paths)
-    return rows if schema is None else rows.select(*schema.names)
-
-
 def _value(segment: str) -> str:
     return segment.partition("=")[2]
 
@@ -84,6 +60,9 @@ class Table:
         version = self._newest(f"{_VERSION}=*/{_COMPLETE}")
         return f"{self._folder.path}/{_VERSION}={version}" if version else None
 
+    def exists(self) -> bool:
+        return self.current_path() is not None
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's content, and return the stored copy."""
         target = f"{self._folder.path}/{_VERSION}={self._newest(f'{_VERSION}=*') + 1}"
@@ -112,12 +91,15 @@ class PartitionedTable:
         """One partition as a table of its own, without the partition column."""
         return Table(self._spark, f"{self._folder.path}/{self._column}={value}", self._schema)
 
-    def current_paths(self) -> dict[str, str]:
+    def _current_paths(self) -> dict[str, str]:
         """The newest complete version of every partition, by the partition's value."""
         found = self._folder.find(f"{self._column}=*/{_VERSION}=*/{_COMPLETE}")
         found.sort(key=lambda segments: int(_value(segments[1])))
         return {_value(part): f"{self._folder.path}/{part}/{version}" for part, version, _ in found}
 
+    def exists(self) -> bool:
+        return bool(self._current_paths())
+
     def replace(self, value: object, rows: DataFrame) -> DataFrame:
         """Make the rows one partition's content, and return the stored copy."""
         self._schema = rows.schema
@@ -125,7 +107,7 @@ class PartitionedTable:
 
     def read(self, values: Sequence[object] | None = None) -> DataFrame:
         """The rows of all partitions, or of the given ones, with the partition column last."""
-        paths = self.current_paths()
+        paths = self._current_paths()
         chosen = list(paths.values()) if values is None else [paths[str(v)] for v in values]
         if not chosen:
             empty = _nothing_stored(self._spark, self._folder.path, self._schema)
@@ -137,25 +119,27 @@ class PartitionedTable:
 class EpochLog(PartitionedTable):
     """A table with one partition per micro-batch. A batch that runs twice is stored once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        super().__init__(spark, path, EPOCH, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, column: str = EPOCH
+    ) -> None:
+        super().__init__(spark, path, column, schema)
         self._made_here: deque[int] = deque()
 
     def epochs(self) -> list[int]:
-        return sorted(map(int, self.current_paths()))
+        return sorted(map(int, self._current_paths()))
 
     def replace(self, value: int, rows: DataFrame) -> DataFrame:
-        if not self._folder.find(f"{EPOCH}={value}"):
+        if not self._folder.find(f"{self._column}={value}"):
             self._made_here.append(value)
         return super().replace(value, rows)
 
     def read(self, values: Sequence[int] | None = None) -> DataFrame:
-        return super().read(values).withColumn(EPOCH, F.col(EPOCH).cast("long"))
+        return super().read(values).withColumn(self._column, F.col(self._column).cast("long"))
 
     def expire(self, before: int) -> None:
         """Remove the earlier batches whose folders this very object made; leave any others."""
         while self._made_here and self._made_here[0] < before:
-            self._folder.remove(f"{EPOCH}={self._made_here.popleft()}")
+            self._folder.remove(f"{self._column}={self._made_here.popleft()}")
 
 
 class RollingTable:
@@ -167,13 +151,16 @@ class RollingTable:
     _KEPT_EPOCHS = 3
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self._log = EpochLog(spark, path, schema)
+        self._log = EpochLog(spark, path, schema, _AS_OF)
         self._saved: deque[int] = deque(maxlen=self._KEPT_EPOCHS)
 
     def newest_epoch(self) -> int:
         """The number of the last batch that saved rows, or -1 if none has."""
         return max(self._log.epochs(), default=-1)
 
+    def exists(self) -> bool:
+        return self._log.exists()
+
     def before(self, epoch_id: int) -> DataFrame | None:
         """The rows as they stood before that batch; None if no earlier batch saved any."""
         earlier = [epoch for epoch in self._log.epochs() if epoch < epoch_id]
@@ -206,20 +193,21 @@ class KeyedTable:
         fold_every: int = 16,
     ) -> None:
         self._keys, self._fold_every = keys, fold_every
-        self._base = RollingTable(spark, f"{path}/base", schema)
-        self._changes = EpochLog(spark, f"{path}/changes", schema)
+        home = f"{path}/{_KEYED_BY}={'-'.join(keys)}"
+        self._base = RollingTable(spark, f"{home}/base", schema)
+        self.changes = EpochLog(spark, f"{home}/changes", schema)
 
     def _layers(self) -> tuple[int, list[int]]:
         """The epoch of the base, and the epochs of the changes made since."""
         base = self._base.newest_epoch()
-        return base, [epoch for epoch in self._changes.epochs() if epoch > base]
+        return base, [epoch for epoch in self.changes.epochs() if epoch > base]
 
     def _next_epoch(self) -> int:
         base, changes = self._layers()
         return max([base, *changes]) + 1
 
     def exists(self) -> bool:
-        return self._next_epoch() > 0
+        return self._base.exists() or self.changes.exists()
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows with distinct keys the table's whole content."""
@@ -231,12 +219,12 @@ class KeyedTable:
         A stream passes its batch number, which makes a repeated batch replace its first attempt.
         """
         epoch_id = self._next_epoch() if epoch_id is None else epoch_id
-        stored = self._changes.replace(epoch_id, rows)
+        stored = self.changes.replace(epoch_id, rows)
         base, epochs = self._layers()
         settled = [epoch for epoch in epochs if epoch < epoch_id]
         if len(settled) >= self._fold_every:
             self._base.save(settled[-1], self._overlay(base, settled))
-            self._changes.expire(before=base + 1)
+            self.changes.expire(before=base + 1)
         return stored
 
     def read(self) -> DataFrame:
@@ -246,10 +234,37 @@ class KeyedTable:
         stored = self._base.before(base + 1)
         if stored is not None and not epochs:
             return stored
-        changes = self._changes.read(epochs)
+        changes = self.changes.read(epochs)
         columns = changes.drop(EPOCH).columns
         newest = greatest_per_key(changes, self._keys, [EPOCH]) if len(epochs) > 1 else changes
         if stored is None:
             return newest.select(*columns)
         unchanged = join_on(stored, changes.select(*self._keys), self._keys, "left_anti")
         return unchanged.unionByName(newest.select(*columns))
+
+
+def open_table(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> Table | PartitionedTable | RollingTable | KeyedTable | None:
+    """The table at a location, known by the names of its folders; None for plain files."""
+    folder = Folder(spark, path)
+    (name,) = next(iter(folder.find("*=*")), [""])
+    column, _, value = name.partition("=")
+    if column == _VERSION:
+        return Table(spark, path, schema)
+    if column == _AS_OF:
+        return RollingTable(spark, path, schema)
+    if column == _KEYED_BY:
+        return KeyedTable(spark, path, value.split("-"), schema)
+    if column and folder.find(f"{name}/{_VERSION}=*"):
+        return PartitionedTable(spark, path, column, schema)
+    return None
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read plain Parquet, or the current rows of any table here, so that jobs can be chained."""
+    table = open_table(spark, path, schema)
+    if table is not None and not table.exists():
+        raise FileNotFoundError(f"no write to {path} has completed")
+    rows = _reader(spark, schema).parquet(path) if table is None else table.read()
+    return rows if schema is None else rows.select(*schema.names)

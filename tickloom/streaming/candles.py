@@ -15,7 +15,7 @@ from tickloom.streaming.replay import in_scratch, replay
 
 
 class LiveCandles(BatchwiseJob):
-    """Store a new revision of every minute candle that a batch changes, without waiting for its end.
+    """Store a new revision of every minute candle that a batch changes, finished or not.
 
     This is the light counterpart of `CloseBarStream`: one streaming aggregation, whose state a
     watermark shared by all symbols clears. A tick is sure to count if it is at most `lateness`

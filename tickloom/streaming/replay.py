@@ -18,7 +18,7 @@ from tickloom.session import REPLAY_BYTES_PER_CORE, REPLAY_MIN_BATCHES, session_
 from tickloom.sources.folders import Folder
 from tickloom.sources.scratch import scratch_path
 from tickloom.sources.streams import stream_parquet
-from tickloom.sources.tables import current_paths, read_table
+from tickloom.sources.tables import Table, open_table, read_table
 from tickloom.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -43,13 +43,15 @@ def replay(job: StreamJob, recording: str, min_batches: int = 1) -> DataFrame:
     if Folder(spark, job.checkpoint).find("query"):
         raise ValueError(f"{job.checkpoint} is in use; a replay would count rows a second time")
 
-    paths = current_paths(spark, recording)
+    table = open_table(spark, recording)
+    if isinstance(table, Table) and table.exists():
+        recording, table = table.current_path(), None
     batch_bytes = REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    needed = math.ceil(sum(Folder(spark, path).size() for path in paths) / batch_bytes)
+    needed = math.ceil(Folder(spark, recording).size() / batch_bytes)
     wanted = max(min_batches, REPLAY_MIN_BATCHES.get(spark))
-    if len(paths) == 1 and wanted == 1 and (needed <= 1 or job.order is None):
+    if table is None and wanted == 1 and (needed <= 1 or job.order is None):
         limit = batch_bytes if needed > 1 else None
-        sources = [stream_parquet(spark, paths[0], job.input_schema, limit)]
+        sources = [stream_parquet(spark, recording, job.input_schema, limit)]
     else:
         rows = read_table(spark, recording, job.input_schema)
         sources = _deliver(rows, job.order, max(wanted, min(needed, _MAX_BATCHES)))
