@@ -10,6 +10,9 @@ from tickloom.session import REPLAY_MIN_BATCHES, SLICE_ROWS, build_session, sess
 
 pytest.register_assert_rewrite("tests.compare")
 
+# On inputs this small, an optimising compiler and a parallel collector cost more than they save.
+_LIGHT_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,10 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # On inputs this small, most of the time would go into compiling the same code again.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _LIGHT_JVM,
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

@@ -194,6 +194,20 @@ def test_a_register_counts_a_post_once_whenever_and_however_often_it_comes(deplo
     assert register.stored() == [("Q", 0, None, 0), ("q", 3, 2, 2)]
 
 
+def test_a_flood_of_copies_is_thinned_in_parts_before_one_task_gets_them(spark, tmp_path):
+    copies = [{"seq": 1, "query_name": "q", "batch_number": 5}] * 1_000
+    for file in range(3):
+        write(tmp_path / f"{file}.parquet", copies, BatchRegister.input_schema)
+    job = in_scratch(BatchRegister, spark)
+    with session_options(spark, {"spark.sql.files.minPartitionNum": "3"}):
+        query = job.start(str(tmp_path))
+    query.awaitTermination()
+    steps = query.recentProgress[0].stateOperators
+    kept = {step.operatorName: step.numRowsUpdated for step in steps}
+    assert (kept["dedupe"], kept["dedupeWithinWatermark"]) == (3, 1)
+    assert tuples(job.result(), "writes") == [(1,)]
+
+
 def test_latest_ticks_write_only_the_symbols_touched(deploy):
     latest = deploy(LatestTicks)
     latest.feed(tick(1, "A", 5, 1), tick(2, "B", 5, 2))

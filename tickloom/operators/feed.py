@@ -27,7 +27,7 @@ def frame_ticks(frames: DataFrame, fields: StructType = TICK) -> DataFrame:
     return (
         with_payload_members(frames, fields)
         .where((F.col("channel") == TICKER_CHANNEL) & F.col("has_payload"))
-        .select(*frames.drop("value").columns, *fields.names)
+        .select(*frames.drop("value", *fields.names).columns, *fields.names)
     )
 
 

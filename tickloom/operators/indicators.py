@@ -92,7 +92,8 @@ def second_indicators(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES)
 def join_seconds(ticks: DataFrame, seconds: DataFrame) -> DataFrame:
     """Give each tick the columns of its symbol and second; ticks without such a row are dropped."""
     ticks = ticks.withColumn(SECOND, F.unix_seconds("timestamp"))
-    return join_on(ticks, seconds, [SECOND, "symbol"])
+    # Both sides grow with the data, and well-compressed ticks can look small enough to broadcast.
+    return join_on(ticks, seconds.hint("merge"), [SECOND, "symbol"])
 
 
 def with_indicators(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES) -> DataFrame:

@@ -11,10 +11,7 @@ from tickloom.functions.columns import ColumnLike
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join that matches null with null and keeps the left side's key columns.
-
-    It carries no hint: Spark broadcasts a side only after measuring it, and splits hot keys.
-    """
+    """An equi-join that matches null with null and keeps the left side's key columns."""
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())

@@ -95,11 +95,9 @@ def with_members(rows: DataFrame, text: str, members: StructType) -> DataFrame:
     `is_object` tells whether the text was a complete object; if not, all members are null.
     """
     source, parsed = _refusing_quoted_numbers(text, members), F.col("_object")
-    return (
-        with_document(rows, source, _as_parsed(members), "_object")
-        .select("*", _once(**_as_declared(parsed, members), is_object=parsed.isNotNull()))
-        .drop("_object")
-    )
+    added = {**_as_declared(parsed, members), "is_object": parsed.isNotNull()}
+    opened = with_document(rows, source, _as_parsed(members), "_object")
+    return opened.select(*rows.drop(*added).columns, _once(**added))
 
 
 def with_tick_fields(lines: DataFrame, text: str, fields: StructType = TICK) -> DataFrame:
@@ -148,7 +146,7 @@ def with_payload_members(frames: DataFrame, members: StructType) -> DataFrame:
     opened = with_document(opened, _refusing_quoted_numbers("line", members), kind, "_cut_out")
     payload = F.col("_payload")
     return opened.withColumn("_payload", F.coalesce(F.get(data, 0), "_cut_out")).select(
-        *frames.columns,
+        *frames.drop("channel", *members.names).columns,
         F.coalesce("channel", "_typed.channel").alias("channel"),
         _once(has_payload=payload.isNotNull(), **_as_declared(payload, members)),
     )

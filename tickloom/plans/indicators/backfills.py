@@ -12,7 +12,9 @@ from tickloom.operators.indicators import (
     predecessors,
     with_indicators,
 )
+from tickloom.operators.keyed import join_on
 from tickloom.operators.parsing import with_tick_fields
+from tickloom.operators.ticks import trade
 from tickloom.schemas import INDICATOR_FIELDS, NUMBERED_TICK, TICK_LINES
 from tickloom.sources.recordings import read_recording, recording_path
 from tickloom.sources.scratch import materialise, scratch_path
@@ -46,13 +48,36 @@ def backfill_day(
     Of earlier dates it needs only the final frame before midnight and the tick preceding that.
     """
     midnight = datetime.combine(day, time(), UTC)
-    start, timestamp = midnight - timedelta(seconds=lengths.longest), F.col("timestamp")
+    start, end = midnight - timedelta(seconds=lengths.longest), midnight + timedelta(days=1)
     history = read_table(spark, ticks, NUMBERED_TICK)
-    recent = history.where((timestamp >= start) & (timestamp < midnight + timedelta(days=1)))
-    earlier = materialise(predecessors(history.where(timestamp < start)))
-    rows = with_indicators(recent.unionByName(earlier, allowMissingColumns=True), lengths)
-    table = PartitionedTable(spark, output, "tick_date")
-    return table.replace(day, rows.where(timestamp >= midnight))
+    needed = _between(history, start, end).unionByName(
+        _look_back(history, start, end), allowMissingColumns=True
+    )
+    rows = _between(with_indicators(needed, lengths), midnight, end)
+    return PartitionedTable(spark, output, "tick_date").replace(day, rows)
+
+
+def _between(ticks: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    return ticks.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+
+
+def _look_back(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The newest tick before `start` of every symbol that trades from then until `end`.
+
+    Nearly always it lies within a day. Older history is searched only for new or dormant symbols.
+    """
+    eve, timestamp = start - timedelta(days=1), F.col("timestamp")
+    nearby = materialise(
+        _between(history, eve, end)
+        .groupBy("symbol")
+        .agg(F.max(F.when(timestamp < start, trade())).alias("tick"))
+        .select("symbol", "tick.*")
+    )
+    dormant = nearby.where(timestamp.isNull()).select("symbol")
+    if dormant.isEmpty():
+        return nearby
+    older = join_on(history.where(timestamp < eve), dormant, ["symbol"], "left_semi")
+    return nearby.where(timestamp.isNotNull()).unionByName(materialise(predecessors(older)))
 
 
 def backfill_indicator_day(spark: SparkSession, data_dir: str) -> DataFrame:

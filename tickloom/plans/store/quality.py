@@ -73,11 +73,12 @@ def find_spikes(
     prices = materialise(ticks.groupBy(*hour, "last").agg(F.count("*").alias("copies")))
 
     medians = exact_medians(prices, hour, ["last"], "median_last")
-    medians = medians.where(F.col("size") >= min_ticks).drop("size")
+    medians = medians.where(F.col("size") >= min_ticks).drop("size").hint("merge")
     distance = F.abs(F.col("last") - F.col("median_last"))
     prices = materialise(prices.join(medians, hour).withColumn("distance", distance))
 
-    spikes = prices.join(exact_medians(prices, hour, ["distance", "last"], "mad"), hour).where(
+    spreads = exact_medians(prices, hour, ["distance", "last"], "mad").hint("merge")
+    spikes = prices.join(spreads, hour).where(
         (distance > deviations * F.col("mad")) & (distance > share_of_price * F.abs("median_last"))
     )
     return ticks.join(materialise(spikes), [*hour, "last"]).select(

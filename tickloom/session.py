@@ -37,7 +37,12 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # The default INT96 encoding has no statistics, so time filters could not skip data.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Without these two, a stream compiles the same generated code again for every batch.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Recording the Python call site of every column makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.streaming.metricsEnabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

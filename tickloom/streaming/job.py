@@ -28,7 +28,10 @@ def once_per_seq(stream: DataFrame, memory: str) -> DataFrame:
     The memory runs on processing time, so a row is never dropped for being out of order.
     """
     timed = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", memory)
-    return timed.dropDuplicatesWithinWatermark(["seq"]).drop("_read_at")
+    # A stream shuffles every copy. Salted by input task first, a flood of them is thinned in parts.
+    salted = timed.withColumn("_salt", F.spark_partition_id())
+    thinned = salted.dropDuplicates(["seq", "_salt", "_read_at"])
+    return thinned.dropDuplicatesWithinWatermark(["seq"]).drop("_read_at", "_salt")
 
 
 def following(carried: DataFrame | None, batch: DataFrame) -> DataFrame:
