@@ -194,11 +194,11 @@ def test_a_register_counts_a_post_once_whenever_and_however_often_it_comes(deplo
     assert register.stored() == [("Q", 0, None, 0), ("q", 3, 2, 2)]
 
 
-def test_a_flood_of_copies_is_thinned_in_parts_before_one_task_gets_them(spark, tmp_path):
+def test_a_flood_of_copies_is_thinned_in_parts_and_then_forgotten(spark, tmp_path):
     copies = [{"seq": 1, "query_name": "q", "batch_number": 5}] * 1_000
     for file in range(3):
         write(tmp_path / f"{file}.parquet", copies, BatchRegister.input_schema)
-    job = in_scratch(BatchRegister, spark)
+    job = in_scratch(BatchRegister, spark, memory="0 seconds")
     with session_options(spark, {"spark.sql.files.minPartitionNum": "3"}):
         query = job.start(str(tmp_path))
     query.awaitTermination()
@@ -206,6 +206,8 @@ def test_a_flood_of_copies_is_thinned_in_parts_before_one_task_gets_them(spark,
     kept = {step.operatorName: step.numRowsUpdated for step in steps}
     assert (kept["dedupe"], kept["dedupeWithinWatermark"]) == (3, 1)
     assert tuples(job.result(), "writes") == [(1,)]
+    left = {step.operatorName: step.numRowsTotal for step in query.lastProgress.stateOperators}
+    assert (left["dedupe"], left["dedupeWithinWatermark"]) == (0, 0)
 
 
 def test_latest_ticks_write_only_the_symbols_touched(deploy):
@@ -239,6 +241,12 @@ def test_the_archive_stores_a_repeated_batch_once(deploy):
     assert archive.stored("seq", "epoch_id") == [(1, 0), (2, 1)]
 
 
+def test_a_new_checkpoint_may_not_take_over_an_old_output(spark, tmp_path):
+    (tmp_path / "output" / "epoch_id=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="knows nothing of"):
+        EpochArchive(spark, f"{tmp_path}/output", f"{tmp_path}/new").start(f"{tmp_path}/inbox")
+
+
 def test_an_empty_batch_leaves_the_slot_alone(deploy):
     slot = deploy(NewestRowSlot)
     assert slot.stored() == []

@@ -10,7 +10,7 @@ from tickloom.functions.columns import ColumnLike, as_column
 # Computed averages this close, relative to their size, differ only by rounding.
 ROUNDING_TOLERANCE = 1e-9
 
-_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_DECIMAL_TEXT = r"^\s*[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def is_finite(value: ColumnLike) -> Column:

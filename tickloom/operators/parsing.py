@@ -26,7 +26,8 @@ from tickloom.functions.times import time_from_iso
 from tickloom.schemas import TICK, frame_of, struct_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional, so that a cut-off string is scanned only once.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 # When Spark hands back part of a document as text, it puts quotes around NaN and Infinity and
 # takes them off strings. Real strings that could then be mistaken get a leading "~" meanwhile.
@@ -158,7 +159,7 @@ def member_types(rows: DataFrame, text: str) -> DataFrame:
     If an object has a name twice, its last value counts.
     """
     # Every string, names included, gets a leading "~": then a value's first letter tells its type.
-    marked = F.regexp_replace(text, _JSON_STRING, '"~$1"')
+    marked = F.regexp_replace(text, _JSON_STRING, '"~$1')
     names, entries = F.map_keys("_members"), F.map_entries("_members")
 
     def is_final(entry: Column, index: Column) -> Column:

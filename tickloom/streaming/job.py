@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.operators.records import PUBLISH_SECONDS
+from tickloom.sources.folders import Folder
 from tickloom.sources.streams import stream_parquet
 from tickloom.sources.tables import KeyedTable, RollingTable
 
@@ -73,6 +74,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far. It can be read while the job runs."""
 
+    def has_started(self) -> bool:
+        """Whether a query has ever run from this checkpoint."""
+        return bool(Folder(self.spark, self.checkpoint).find("query"))
+
     def start(
         self, source: DataFrame | str, live: bool = False, interval: int = PUBLISH_SECONDS
     ) -> StreamingQuery:
@@ -81,6 +86,9 @@ class StreamJob(ABC):
         A live job runs a batch every `interval` seconds until it is stopped. Any other works
         through the input that is there and then stops by itself.
         """
+        if not self.has_started() and Folder(self.spark, self.output).find("*"):
+            # Batch numbers would start again at zero, and take the place of the stored batches.
+            raise ValueError(f"{self.output} holds rows that {self.checkpoint} knows nothing of")
         if isinstance(source, str):
             source = stream_parquet(self.spark, source, self.input_schema)
         writer = self.writer(source).option("checkpointLocation", f"{self.checkpoint}/query")

@@ -40,7 +40,7 @@ def in_scratch(job_type: type[Job], spark: SparkSession, **options: object) -> J
 def replay(job: StreamJob, recording: str, min_batches: int = 1) -> DataFrame:
     """Stream the recording at a location through a new job to its end, and return the result."""
     spark = job.spark
-    if Folder(spark, job.checkpoint).find("query"):
+    if job.has_started():
         raise ValueError(f"{job.checkpoint} is in use; a replay would count rows a second time")
 
     table = open_table(spark, recording)
