@@ -277,3 +277,13 @@ def test_a_recording_too_large_for_one_batch_is_replayed_in_order_and_only_once(
     assert epochs == sorted(epochs) and set(epochs) == {0, 1}
     with pytest.raises(ValueError, match="in use"):
         replay(job, recording)
+
+
+def test_a_job_that_takes_any_order_reads_a_large_recording_in_place(spark, tmp_path):
+    for seq, seconds in enumerate([5, 9, 7]):
+        write(tmp_path / f"day={seq}" / "part.parquet", [tick(seq, "A", seconds, seconds)])
+    job = in_scratch(LatestTicks, spark)
+    with session_options(spark, {REPLAY_BYTES_PER_CORE.key: "1"}):
+        with patch("tickloom.streaming.replay.scratch_path") as place_for_a_copy:
+            assert tuples(replay(job, str(tmp_path)), "last", "tick_count") == [(9, 3)]
+    assert job.table.changes.epochs() == [0, 1, 2] and not place_for_a_copy.called
