@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import session_options
 from tickloom.sources.folders import Folder
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 # Everything that this process writes to the shared folder goes under one new name.
 _OWN_FOLDER = f"tickloom-{uuid.uuid4().hex}"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_folder(spark: SparkSession) -> str | None:
@@ -33,12 +36,43 @@ def release_scratch(spark: SparkSession) -> None:
         Folder(spark, shared).remove(_OWN_FOLDER)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times.
 
     As Parquet they are compressed, each reader takes only its columns, and Spark knows their true
     size when it decides whether to broadcast them.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "step"))
+
+
+class Workspace:
+    """The intermediate tables of one long computation, removed when its `with` block ends.
+
+    Each step also frees its shuffle files, so disk use peaks at the largest step, not their sum.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._path = scratch_path(spark, "work")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        parent, _, name = self._path.rpartition("/")
+        Folder(self._spark, parent).remove(name)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute a step, which stays readable within the block."""
+        with session_options(self._spark, _FREE_SHUFFLE_FILES):
+            return _stored(rows, f"{self._path}/{uuid.uuid4().hex}")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute a result, which stays readable after the block."""
+        with session_options(self._spark, _FREE_SHUFFLE_FILES):
+            return materialise(rows)
