@@ -80,5 +80,8 @@ def plain_sql(query: Query) -> str | None:
 
     Estimates, fitted models, JSON texts and results that depend on batch cuts have none.
     """
-    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = resources.files(package) / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
