@@ -14,8 +14,11 @@ _PASSWORD_CIPHERS = (_PKCS + b"\x05", _PKCS + b"\x0c")
 _CONTENT = _PKCS + b"\x07"
 
 _OPENSSH = b"openssh-key-v1\0"
-# The first bytes of every encoding that `private_key_size` knows.
-KEY_OPENINGS = (bytes([_SEQUENCE]), _OPENSSH)
+# How every key begins: as OpenSSH's does, or with a sequence that leads with a version or a cipher.
+_SEQUENCE_HEAD = rb"\x30(?:[\x00-\x7f]|\x81.|\x82..)"
+KEY_OPENING = re.compile(
+    rb"%b|%b(?:\x02\x01|%b\x06)" % (_OPENSSH, _SEQUENCE_HEAD, _SEQUENCE_HEAD), re.DOTALL
+)
 
 # Signature sizes in bytes of the JSON Web Signature algorithms (RFC 7518, RFC 8037).
 _SIGNATURE_SIZES = {

@@ -37,6 +37,7 @@ _DIGITS = {word: str(digit) for words in _NUMERALS for digit, word in enumerate(
 # Endings that tell "ann at example dot org" from prose; any two letters pass as a country.
 _TOP_LEVEL = "com|org|net|edu|gov|mil|int|info|biz|name|dev|app|example|test|[a-z]{2}"
 _WORD_BREAKS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
+_SIGN_CUES = {"@": b"@", **dict.fromkeys("([{<", b"(")}
 
 
 class Alignment:
@@ -68,7 +69,7 @@ class Alignment:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Rewrites each match of a pattern. With `cues`, a text needs one of those words to match."""
+    """Rewrites each match of a pattern. It need not run on a text that has none of its `cues`."""
 
     pattern: re.Pattern
     rewrite: Callable[[str], str]
@@ -86,27 +87,30 @@ class Transducer:
         return self.pattern.sub(edit, text), alignment
 
 
-def _spelled(pattern: str, rewrite: Callable[[str], str], words: str) -> Transducer:
-    cues = frozenset(words.encode().split(b"|"))
-    return Transducer(re.compile(pattern, re.IGNORECASE), rewrite, cues)
+def _spelled(pattern: str, rewrite: Callable[[str], str], cues: str) -> Transducer:
+    return Transducer(re.compile(pattern, re.IGNORECASE), rewrite, frozenset(cues.encode().split()))
 
 
 def _bracketed(inner: str) -> str:
     return rf" {{0,3}}[(\[{{<] ?(?:{inner}) ?[)\]}}>] {{0,3}}"
 
 
+def _as_digits(numerals: str) -> str:
+    return "".join(_DIGITS.get(word, word) for word in re.split("[ -]", numerals.lower()))
+
+
 _PLAIN_FORMS = CharacterMap(plain_form)
-_AT, _DOT, _NUMERAL = "at|arroba|arobase", "dot|punkt|point|punto", "|".join(_DIGITS)
-_HIDDEN_DOT = rf"(?:{_bracketed(_DOT)}| (?:{_DOT}) )"
-_HIDDEN_DOMAIN = rf"(?:[a-z0-9.-]{{1,63}}{_HIDDEN_DOT}){{1,4}}(?:{_TOP_LEVEL})\b"
+_NUMERAL = f"(?:{'|'.join(_DIGITS)})"
+_AT = _bracketed("@|at|arroba|arobase")
+_DOT = _bracketed(r"\.|dot|punkt|point|punto") + "| dot "
+_HIDDEN_DOMAIN = rf"(?:[a-z0-9.-]{{1,63}}(?:{_DOT})){{1,4}}(?:{_TOP_LEVEL})\b"
 
 _CHARACTERS = Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda c: _PLAIN_FORMS[ord(c)])
-# A bare "at" is a common word, so it counts only ahead of a domain that is disguised too.
 _DISGUISES = (
-    _spelled(rf"{_bracketed(_AT)}| (?:{_AT}) (?={_HIDDEN_DOMAIN})", lambda _: "@", _AT),
-    _spelled(_HIDDEN_DOT, lambda _: ".", _DOT),
-    Transducer(re.compile(r"[(\[{][@.][)\]}]| [(\[{][@.][)\]}] | @ "), lambda s: s[len(s) // 2]),
-    _spelled(rf"\b(?:{_NUMERAL})\b", lambda word: _DIGITS.get(word.lower(), word), _NUMERAL),
+    # A bare "at" is a common word, so it counts only ahead of a domain that is disguised too.
+    _spelled(rf"{_AT}| @ | at (?={_HIDDEN_DOMAIN})", lambda _: "@", "( @ dot"),
+    _spelled(_DOT, lambda _: ".", "( dot"),
+    _spelled(rf"\b{_NUMERAL}\b(?:[ -]{_NUMERAL}\b)*+", _as_digits, " ".join(_DIGITS)),
     _spelled(r"\bplus ?(?=[0-9])", lambda _: "+", "plus"),
 )
 
@@ -153,9 +157,10 @@ def normalise(text: str) -> tuple[str, list[Alignment]]:
     """The text without its disguises, and the alignments of the steps that led there."""
     text, alignment = _CHARACTERS.apply(text)
     alignments = [alignment]
-    words = set(text.lower().encode().translate(_WORD_BREAKS).split())
+    cues = set(text.lower().encode().translate(_WORD_BREAKS).split())
+    cues.update(cue for sign, cue in _SIGN_CUES.items() if sign in text)
     for transducer in _DISGUISES:
-        if not transducer.cues or not transducer.cues.isdisjoint(words):
+        if not transducer.cues.isdisjoint(cues):
             text, alignment = transducer.apply(text)
             alignments.append(alignment)
     return text, alignments

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from tickloom.llm.key_formats import (
-    KEY_OPENINGS,
+    KEY_OPENING,
     from_base64,
     from_hex,
     is_signed_token,
@@ -43,7 +43,7 @@ _LOGIN = re.compile(rb"[!-9;-~]+:[ -~]+")
 
 # Each decoder with the bits that one character carries.
 _ENCODINGS = ((from_hex, 4), (from_base64, 6))
-_LONGEST_KEY_CHARS = 2**16
+_LONGEST_KEY_CHARS = 2**15
 _ENCODING_LAYERS = 3
 
 
@@ -91,7 +91,7 @@ def _private_keys(text: str, candidates: list[re.Match]) -> Iterator[Finding]:
     end = 0
     for candidate in candidates:
         for decode, bits in _ENCODINGS:
-            if candidate.start() < end or not decode(candidate[1][:32]).startswith(KEY_OPENINGS):
+            if candidate.start() < end or not KEY_OPENING.match(decode(candidate[1][:32])):
                 continue
             lines = _wrapped_lines(text, candidate)
             if size := private_key_size(decode("".join(line[1] for line in lines))):
