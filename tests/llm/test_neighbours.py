@@ -18,7 +18,8 @@ from tickloom.llm.queries import nearest_neighbours
 def recall(result, vectors: dict[int, list], query_ids) -> float:
     found = defaultdict(dict)
     for query_id, rank, vec_id, score in sorted(tuples(result)):
-        assert rank == len(found[query_id]) + 1 and score <= min(found[query_id].values(), default=2)
+        assert rank == len(found[query_id]) + 1
+        assert score <= min(found[query_id].values(), default=2)
         found[query_id][vec_id] = score
     assert {key: len(value) for key, value in found.items()} == dict.fromkeys(query_ids, 5)
     return np.mean(

@@ -75,7 +75,8 @@ def test_odd_rows_in_many_shards(spark, name):
     pieces = token_pieces(cluttered(documents(spark, rows)), tokenizer_file(name), 64)
     packed = pack_pieces(pieces.selectExpr("*", "1 AS offset", "2 AS shard"), 64, shard_pieces=300)
     found = records(packed)
-    assert Counter(tuple(row.values())[:5] for row in found) == Counter(expected_pieces(rows, name, 64))
+    expected = expected_pieces(rows, name, 64)
+    assert Counter(tuple(row.values())[:5] for row in found) == Counter(expected)
 
     sequences = dict(tuples(assemble_sequences(packed), "sequence_id", "ids"))
     assert count_gapless_sequences(found, 64) == len(sequences)

@@ -36,7 +36,7 @@ from tickloom.llm.queries import personal_data_report
 def test_a_disguised_identifier_maps_back_to_exactly_its_characters(kind, disguised):
     text = f"😀 ﬁve or six [dot] ​ said: {disguised}, and ﬂed"
     undisguised, every = find_pii(text)
-    assert [(k, text[a:b]) for k, a, b in every if (k, a, b) not in undisguised] == [(kind, disguised)]
+    assert [(k, text[a:b]) for k, a, b in set(every) - set(undisguised)] == [(kind, disguised)]
 
 
 @pytest.mark.parametrize(

@@ -31,7 +31,8 @@ def test_counts_are_those_of_plain_loops(text):
 
 @pytest.mark.parametrize("events, trials, chance", [(0, 59, 0.05), (7, 300, 0.05), (3, 3, 0.5)])
 def test_the_binomial_tail_is_exact(events, trials, chance):
-    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(events + 1))
+    counts = range(events + 1)
+    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in counts)
     assert binomial_cdf(events, trials, chance) == pytest.approx(sum(terms), rel=1e-9)
 
 
@@ -71,7 +72,8 @@ def test_only_strata_whose_holdout_vouches_for_the_cutoffs_apply_them(spark):
 
     kept = dict(tuples(judge_quality(docs, labels), "doc_id", "kept"))
     unseen = [(quality[doc_id], kept[doc_id]) for doc_id in range(1, 3000, 2)]
-    assert unseen.count((0, True)) == 0 and unseen.count((1, False)) < 0.05 * unseen.count((1, True))
+    assert unseen.count((0, True)) == 0
+    assert unseen.count((1, False)) < 0.05 * unseen.count((1, True))
     assert all(kept[doc_id] for doc_id in range(3000, len(rows)))
 
 

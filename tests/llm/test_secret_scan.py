@@ -47,7 +47,7 @@ def strings(*values: bytes) -> bytes:
     return b"".join(len(value).to_bytes(4) + value for value in values)
 
 
-RSA = der(0x30, der(2, b"\0"), *(der(2, filler(size)) for size in (128, 3, 128, 64, 64, 64, 64, 64)))
+RSA = der(0x30, der(2, b"\0"), *(der(2, filler(size)) for size in [128, 3, 128] + [64] * 5))
 KEYS = {
     "rsa": RSA,
     "elliptic": der(0x30, der(2, b"\1"), der(4, filler(32)), der(0xA0, der(6, filler(8)))),
@@ -78,7 +78,8 @@ def test_what_only_looks_like_a_key_is_not_reported():
 def test_a_token_needs_a_header_that_fits_its_signature():
     signed = token({"alg": "HS256"}, b"{}", filler(32))
     sealed = token({"alg": "dir", "enc": "A256GCM"}, b"", filler(12), filler(40), filler(16))
-    assert confirmed(f"Bearer {signed}. Or {sealed}") == [("signed_token", signed), ("signed_token", sealed)]
+    text = f"Bearer {signed}. Or {sealed}"
+    assert confirmed(text) == [("signed_token", signed), ("signed_token", sealed)]
     for header in ({"alg": "HS512"}, {"alg": "none"}, {"alg": ["HS256"]}, {"typ": "JWT"}):
         assert confirmed(token(header, b"{}", filler(32))) == []
 

@@ -43,7 +43,8 @@ def coders(request, model_file):
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_are_the_librarys(coders, texts):
     library, encoder, _ = coders
-    assert encoder.encode(pa.array(texts, pa.binary())).to_pylist() == list(map(library.encode, texts))
+    ids = encoder.encode(pa.array(texts, pa.binary()))
+    assert ids.to_pylist() == list(map(library.encode, texts))
 
 
 @settings(max_examples=200, deadline=None, database=None)

@@ -76,9 +76,10 @@ def test_a_flood_of_copies_does_not_make_their_ordinary_words_toxic(spark):
 def test_odd_rows_and_useless_labels(spark):
     rude = "you stupid 1d10t"
     diluted = f"{prose(200_000, 0)} {rude}"
-    docs = cluttered(documents(spark, [(1, None), (2, ""), (3, diluted), (None, rude), (None, rude)]))
-    labels = spark.createDataFrame(table([(1, 1, None), (2, 1, 0), (3, 1, 7), (None, 1, 1)], LABELS))
-    assert fit_toxicity(docs, labels) == ToxicityModel()
+    rows = [(1, None), (2, ""), (3, diluted), (None, rude), (None, rude)]
+    docs = cluttered(documents(spark, rows))
+    labels = table([(1, 1, None), (2, 1, 0), (3, 1, 7), (None, 1, 1)], LABELS)
+    assert fit_toxicity(docs, spark.createDataFrame(labels)) == ToxicityModel()
 
     scores = sorted(score for (score,) in tuples(score_toxicity(docs), "toxicity"))
     assert 0 == scores[0] == scores[1] < scores[2] < 0.5 < scores[3] == scores[4] <= 1
