@@ -3,11 +3,12 @@
 import json
 
 from tests.compare import assert_rows, tuples
-from tests.samples import INF, NAN, frame
+from tests.samples import INF, NAN, at, frame, write
 from tickloom.operators.feed import frame_ticks, ticker_lines
-from tickloom.operators.parsing import member_types, with_members
+from tickloom.operators.parsing import is_json, member_types, with_members
+from tickloom.plans.dashboard.sessions import dashboard_poll_replay
 from tickloom.plans.feed.audits import classify_frames
-from tickloom.schemas import FEED_FRAMES, TICK, pick
+from tickloom.schemas import FEED_FRAMES, POLLS, TICK, pick
 
 FIELDS = pick(TICK, "symbol", "last")
 
@@ -37,6 +38,7 @@ def test_a_wrong_member_is_null_and_a_broken_line_is_no_object(spark):
     whole = '{"symbol":"A","last":1}'
     broken = [None, "", "null", "7", f"[{whole}]", whole[:-1], whole + "x", whole + whole]
     broken += [f"{whole},{whole}", whole.replace('"', "'"), whole[:-1] + ",}", '{"last":01}']
+    broken += [whole + ',{"symbol":"B","last":2}]}', '{"last":5},{}]', whole + ",null]"]
 
     parsed = with_members(messages(spark, [*objects, *broken]), "value", FIELDS)
     expected = [(*fields, True) for fields in objects.values()]
@@ -47,6 +49,22 @@ def test_a_wrong_member_is_null_and_a_broken_line_is_no_object(spark):
     )
 
 
+def test_no_reader_takes_a_text_that_closes_an_array_for_complete(spark):
+    frames = messages(spark, [ticker('[{"last":1}]') + tail for tail in (",{}]", ",null] x", "]")])
+    assert ticker_lines(frames).isEmpty() and frame_ticks(frames).isEmpty()
+    assert member_types(frames, "value").isEmpty()
+    assert frames.where(is_json("value")).isEmpty()
+
+
+def test_a_poll_body_must_be_json_as_a_browser_reads_it(spark, tmp_path):
+    bodies = ['{"last":5}', '{"last":5},{}]', '{"last":5,"rsi":NaN}', '{"last":"NaN"}']
+    poll = {"session_id": 1, "polled_at": at(0), "http_status": 200}
+    polls = [poll | {"seq": seq, "body": body} for seq, body in enumerate(bodies)]
+    write(tmp_path / "polls.parquet", polls, POLLS)
+    replayed = sorted(tuples(dashboard_poll_replay(spark, str(tmp_path)), "seq", "health"))
+    assert [health for _, health in replayed] == ["LIVE", "FAILED", "FAILED", "INVALID PAYLOAD"]
+
+
 def test_all_readers_of_frames_agree_on_what_is_relayed(spark):
     first = '{"symbol":"A","last":1}'
     kinds = {

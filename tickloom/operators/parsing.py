@@ -1,10 +1,11 @@
 """Strict reading of JSON text: tick lines, feed frames and other bodies.
 
-A text counts only if it is one complete JSON object; bare NaN and Infinity are numbers. Within
-such an object, a member of the wrong type is null and leaves the others intact. Nothing here
-fails on bad input, and everything works on streams.
+A text counts only if it is one complete JSON object. Bare NaN and Infinity are numbers, unless
+`non_finite` is off. Within such an object, a member of the wrong type is null and leaves the others
+intact. Nothing here fails on bad input, and everything works on streams.
 """
 
+import secrets
 from functools import reduce
 from operator import or_
 
@@ -25,7 +26,8 @@ from tickloom.functions.columns import ColumnLike, as_column
 from tickloom.functions.times import time_from_iso
 from tickloom.schemas import TICK, frame_of, struct_of
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# A member name that no input can know.
+_END = f"end{secrets.token_hex(8)}"
 # The closing quote is optional, so that a cut-off string is scanned only once.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
@@ -34,9 +36,17 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _MISTAKABLE = r'(~*(?:NaN"|-?Infinity"|\{))'
 
 
-def _as_items(text: Column, kind: DataType) -> Column:
-    """Parse the text as the first of two array items, which exposes anything trailing it."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(kind), _STRICT)
+def _as_items(text: Column, kind: DataType, non_finite: bool) -> Column:
+    """Parse the text in an array, ahead of an object with the member `_END`.
+
+    Spark stops at the end of the first value that it reads. Only if that object comes out as the
+    second item was the text one whole value and nothing more.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(non_finite).lower()}
+    if isinstance(kind, StructType):
+        kind = StructType(list(kind)).add(_END, StringType())
+    items = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+    return F.from_json(items, ArrayType(kind), options)
 
 
 def _rewrite_if(text: Column, rewritten: Column, *clues: str) -> Column:
@@ -78,15 +88,19 @@ def _as_declared(parsed: Column, members: StructType) -> dict[str, Column]:
     return columns
 
 
-def is_json(text: ColumnLike) -> Column:
+def is_json(text: ColumnLike, non_finite: bool = True) -> Column:
     """Whether a text is exactly one JSON value of any type."""
-    return F.array_size(_as_items(as_column(text), StringType())).eqNullSafe(2)
+    second = F.get(_as_items(as_column(text), StringType(), non_finite), 1)
+    return F.coalesce(second.contains(_END), F.lit(False))
 
 
-def with_document(rows: DataFrame, text: ColumnLike, kind: DataType, name: str) -> DataFrame:
+def with_document(
+    rows: DataFrame, text: ColumnLike, kind: DataType, name: str, non_finite: bool = True
+) -> DataFrame:
     """Add the JSON object in `text` as the struct or map `name`; null unless it is complete."""
-    document = F.when(F.array_size(name) == 2, F.get(name, 0))
-    items = _once(**{name: _as_items(as_column(text), kind)})
+    first = F.get(name, 0).dropFields(_END) if isinstance(kind, StructType) else F.get(name, 0)
+    document = F.when(F.get(name, 1)[_END].isNotNull(), first)
+    items = _once(**{name: _as_items(as_column(text), kind, non_finite)})
     return rows.select("*", items).withColumn(name, document)
 
 

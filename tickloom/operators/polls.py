@@ -19,6 +19,7 @@ def with_snapshot_fields(polls: DataFrame, *fields: str) -> DataFrame:
     """Add the named members of each successful response: `timestamp`, or numbers, quoted or not.
 
     A member is null if it is absent or junk, or if the poll failed or its body is no object.
+    As in a browser, a body with a bare NaN or Infinity is not JSON.
     """
 
     def member(name: str) -> Column:
@@ -27,7 +28,7 @@ def with_snapshot_fields(polls: DataFrame, *fields: str) -> DataFrame:
 
     texts = struct_of(**dict.fromkeys(fields, StringType()))
     return (
-        with_document(polls, F.when(succeeded(), F.col("body")), texts, "_body")
+        with_document(polls, F.when(succeeded(), F.col("body")), texts, "_body", non_finite=False)
         .withColumns({name: member(name) for name in fields})
         .drop("_body")
     )

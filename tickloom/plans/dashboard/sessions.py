@@ -56,7 +56,7 @@ def replay_sessions(polls: DataFrame) -> DataFrame:
         F.when(live, LIVE)
         .when(status.isNull(), FAILED)
         .when(~succeeded(), F.concat(F.lit("HTTP "), status.cast("string")))
-        .when(is_json("body"), INVALID)
+        .when(is_json("body", non_finite=False), INVALID)
         .otherwise(FAILED)
     )
     polls = materialise(
