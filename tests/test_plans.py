@@ -1,12 +1,16 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from tests.samples import subscription, write
 from tickloom import queries
+from tickloom.operators import slices
 from tickloom.operators.feed import subscribed
 from tickloom.operators.indicators import with_indicators
+from tickloom.schemas import SUBSCRIPTIONS
 from tickloom.session import SLICE_ROWS, session_options
 
 
@@ -57,6 +61,20 @@ def test_a_body_is_parsed_once(plan_of):
     assert plan_of(queries.parse_poll_snapshots).count("from_json") == 1
 
 
+def test_long_lists_in_a_small_file_of_subscriptions_are_not_broadcast(spark, tmp_path, capsys):
+    requests = write(tmp_path / "s.parquet", [subscription(1, 1, ["A"] * 500_000)], SUBSCRIPTIONS)
+    ticks = spark.range(10**9).selectExpr("id AS connection_id", "string(id) AS symbol")
+    subscribed(ticks, spark.read.parquet(requests)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("rows", [20_000, 400_000])
+def test_the_sample_that_cuts_are_chosen_from_does_not_grow_with_the_input(spark, rows):
+    with patch.object(slices, "_MAX_SLICES", 100), session_options(spark, {SLICE_ROWS.key: "32"}):
+        cuts = slices.choose_cuts(spark.range(rows), [], ["id"])
+    assert 90 < len(cuts) < 110 and cuts[-1][0] > 0.95 * rows
+
+
 @pytest.mark.parametrize("join", ["indicators", "subscriptions"])
 def test_joins_let_spark_split_a_hot_key(spark, capsys, join):
     ticks = spark.range(0, 30_000, 1, 8).selectExpr(

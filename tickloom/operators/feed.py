@@ -49,5 +49,6 @@ def requested_symbols(subscriptions: DataFrame) -> DataFrame:
 def subscribed(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The ticks whose own connection requested their symbol."""
     # Repeated requests stay in: Spark cannot split a hot key if a side was just grouped by it.
-    wanted = ticks.join(requested_symbols(subscriptions), ["connection_id", "symbol"], "left_semi")
-    return wanted.select(*ticks.columns)
+    # And Spark would size a broadcast by the compressed lists, not by the rows that they become.
+    requested = requested_symbols(subscriptions).hint("merge")
+    return ticks.join(requested, ["connection_id", "symbol"], "left_semi").select(*ticks.columns)

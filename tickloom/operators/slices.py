@@ -6,13 +6,17 @@ input.
 """
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
 from tickloom.session import SLICE_ROWS
+from tickloom.sources.scratch import cached
 
 SLICE = "_slice"
 
@@ -20,6 +24,18 @@ SLICE = "_slice"
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
+_longest_series: ContextVar[float] = ContextVar("longest_series", default=math.inf)
+
+
+@contextmanager
+def series_of_at_most(rows: int) -> Iterator[None]:
+    """Vouch for about how long any series in a block can be. Short ones need no sampling pass."""
+    token = _longest_series.set(rows)
+    try:
+        yield
+    finally:
+        _longest_series.reset(token)
+
 
 def _coordinates(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     """A row's place in the ordering, with times as plain numbers."""
@@ -34,17 +50,20 @@ def choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> l
     work is divided, never what is computed.
     """
     slice_rows = SLICE_ROWS.get(rows.sparkSession)
+    if _longest_series.get() <= slice_rows:
+        return []
     one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
-    stride, draw = slice_rows // one_in, F.xxhash64(*keys, *order)
-    sample = (
-        rows.where(F.pmod(draw, F.lit(one_in)) == 0)
-        .select(F.struct(*_coordinates(rows, order)).alias("place"), draw.alias("draw"))
-        .orderBy("draw")
-        .limit(_MAX_SLICES * stride)
-        .agg(F.sort_array(F.collect_list("place")))
-        .first()[0]
-    )
-    cuts = list(dict.fromkeys(map(tuple, sample[stride::stride])))
+    stride, draw = slice_rows // one_in, F.pmod(F.xxhash64(*keys, *order), F.lit(2**53)) / 2**53
+    places = rows.select(F.struct(*_coordinates(rows, order)).alias("place"), draw.alias("draw"))
+    with cached(places.where(F.col("draw") < 1 / one_in)) as sample:
+        size = sample.count()
+        if size <= stride:
+            return []
+        # The tasks thin their own share, so what is gathered does not grow with the input.
+        rate = min(1, _MAX_SLICES * stride / size) / one_in
+        ordered = F.sort_array(F.collect_list("place"))
+        gathered = sample.where(F.col("draw") < rate).agg(ordered).first()[0]
+    cuts = list(dict.fromkeys(map(tuple, gathered[stride::stride])))
     for width in range(1, len(order)):
         if len({cut[:width] for cut in cuts}) == len(cuts):
             return [cut[:width] for cut in cuts]

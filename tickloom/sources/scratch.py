@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession, "step"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block reads them. Any that are lost are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Workspace:
     """The intermediate tables of one long computation, removed when its `with` block ends.
 
