@@ -2,15 +2,18 @@
 
 import json
 from collections import defaultdict
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from itertools import product
 
+import pytest
+
 from tests import brute_force as brute
 from tests.compare import assert_rows, records, tuples
 from tests.samples import read
 from tickloom import queries
 from tickloom.operators.charts import CHART_SERIES
 from tickloom.schemas import SNAPSHOT_NUMBERS, TICK_NUMBERS
+from tickloom.session import REPLAY_MIN_BATCHES, session_options
 
 
 def test_snapshot_report(spark, data_dir):
@@ -70,15 +73,15 @@ def test_stamped_stream(spark, data_dir):
     assert (value, epoch) == (max(row["value"] for row in read(data_dir, "rate_rows")), 2)
 
 
-def test_stream_candles_count_every_tick_of_a_single_batch(spark, odd_dir):
+@pytest.mark.parametrize("batches", [1, 3, 12])
+def test_stream_candles_are_the_same_wherever_batches_are_cut(spark, odd_dir, batches):
     prices = defaultdict(list)
-    for row in brute.by_event_time(brute.priced(read(odd_dir, "ticks"))):
-        # The watermark starts at the epoch.
-        if row["timestamp"].year >= 1970:
-            if row["timestamp"] <= row["received_at"] + timedelta(minutes=2):
-                prices[row["symbol"], brute.minute_of(row["timestamp"])].append(row["last"])
+    for row in brute.by_event_time(brute.priced(brute.in_time(read(odd_dir, "ticks")))):
+        prices[row["symbol"], brute.minute_of(row["timestamp"])].append(row["last"])
+    with session_options(spark, {REPLAY_MIN_BATCHES.key: str(batches)}):
+        candles = queries.stream_candles(spark, odd_dir)
     assert_rows(
-        tuples(queries.stream_candles(spark, odd_dir)),
+        tuples(candles),
         [(*key, xs[0], max(xs), min(xs), xs[-1], len(xs)) for key, xs in prices.items()],
     )
 

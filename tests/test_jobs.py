@@ -7,18 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, assert_tables, tuples
-from tests.samples import WORKED_TICKS, at, framed, read, tick, write
+from tests.samples import WORKED_TICKS, at, frame, framed, read, tick, write
 from tickloom.catalogue import JOBS, QUERIES, STREAMS
 from tickloom.cli import build_parser, main
+from tickloom.operators.bars import close_bars
 from tickloom.operators.indicators import with_indicators
-from tickloom.plans.indicators.backfills import backfill_day
-from tickloom.plans.indicators.repairs import BAR_KEY, repair_bars, repair_indicators, store_bars
+from tickloom.operators.ticks import priced
+from tickloom.plans.indicators.backfills import backfill_day, day_indicators
+from tickloom.plans.indicators.repairs import around_late_ticks, merge_into_bars, repair_indicators
 from tickloom.plans.store.upkeep import compact_ticks, merge_lines
 from tickloom.schemas import FEED_FRAMES, INDICATOR_FIELDS, NUMBERED_TICK, TICKS
+from tickloom.sources.arrival import is_unnumbered
 from tickloom.sources.streams import stream_lines, stream_socket
-from tickloom.sources.tables import KeyedTable, PartitionedTable, Table, read_table
-from tickloom.streaming.bars import CloseBarStream
-from tickloom.streaming.replay import in_scratch, replay
+from tickloom.sources.tables import PartitionedTable, Table, read_table
 
 
 def test_a_backfill_replaces_its_own_date_and_looks_back_across_days(spark, tmp_path):
@@ -33,31 +34,61 @@ def test_a_backfill_replaces_its_own_date_and_looks_back_across_days(spark, tmp_
     )
 
 
-def test_late_ticks_merge_into_the_bars_of_a_live_stream_only_once(spark, tmp_path):
-    in_time = [tick(1, "A", 30, 1), tick(2, "A", 90, 2), tick(3, "A", 900, 3)]
-    late = [tick(4, "A", 40, 4), tick(5, "A", 70, 5), tick(6, "A", 130, 6)]
-    ticks, output = write(tmp_path / "ticks.parquet", in_time + late), f"{tmp_path}/bars"
-    store_bars(KeyedTable(spark, output, BAR_KEY), replay(in_scratch(CloseBarStream, spark), ticks))
-    for _ in range(2):
-        bars = repair_bars(spark, ticks, output)
-        assert sorted(tuples(bars, "timestamp", "last", "tick_count", "action")) == [
-            (at(0), 4, 2, "replaced"),
-            (at(60), 2, 2, "recounted"),
-            (at(120), 6, 1, "inserted"),
-            (at(900), 3, 1, "unchanged"),
-        ]
+def test_a_days_backfill_opens_only_the_dates_that_it_needs(spark, tmp_path, capsys):
+    busy = [tick(day, "A", day * 86_400 + 5, 10 + day) for day in range(-6, 2)]
+    rows = [*busy, tick(10, "dormant", -5 * 86_400, 9), tick(11, "dormant", 7, 8)]
+    source = write(tmp_path / "ticks.parquet", [*rows, tick(12, "new", 7, 1)])
+    compact_ticks(spark, source, str(store := tmp_path / "store"))
+    # Dates that must stay unread are corrupted on purpose.
+    for unneeded in ("2023-12-26", "2023-12-28", "2023-12-29", "2024-01-02"):
+        for file in store.glob(f"*/tick_date={unneeded}/*.parquet"):
+            file.write_bytes(b"not Parquet at all")
+
+    indicators = day_indicators(spark, str(store), date(2024, 1, 1))
+    assert_rows(tuples(indicators, "seq", "rsi1m"), [(0, 100), (11, 0), (12, 100)])
+    indicators.explain()
+    assert "PartitionFilters: [isnotnull(tick_date" in capsys.readouterr().out
+
+
+def test_a_streams_own_tables_are_repaired_to_a_full_recomputation(spark, run, odd_dir, tmp_path):
+    source = f"{odd_dir}/ticks.parquet"
+    ticks = read_table(spark, source, NUMBERED_TICK)
+    complete = {"bars": close_bars(priced(ticks)), "indicators": with_indicators(ticks)}
+    for name, expected in complete.items():
+        output = f"{tmp_path}/{name}"
+        run(f"stream {name} --replay {source} --output {output} --checkpoint {output}-state")
+        assert read_table(spark, output).count() < expected.count()
+        for _ in range(2):
+            run(f"job repair-{name} --ticks {source} --output {output}")
+            repaired = read_table(spark, output).select(*expected.columns)
+            assert_tables(repaired.toArrow(), expected.toArrow())
+
+
+def test_late_ticks_merge_once_in_any_order(spark, tmp_path):
+    in_time = [tick(1, "A", 30, 1), tick(2, "B", 90, 2)]
+    late = {9: tick(9, "A", 40, 4), 5: tick(5, "B", 70, 5), 7: tick(7, "A", 50, 6)}
+    Table(spark, str(tmp_path)).replace(close_bars(frame(spark, in_time)))
+    for offered in ([9], [5, 9], [7]):
+        merge_into_bars(str(tmp_path), frame(spark, [late[seq] for seq in offered]))
+    bars = tuples(read_table(spark, str(tmp_path)), "symbol", "timestamp", "last", "tick_count")
+    assert sorted(bars) == [("A", at(0), 6, 3), ("B", at(60), 2, 2)]
 
 
 def test_repaired_indicators_equal_a_full_recomputation(spark, tmp_path):
     prices = {0: 10, 50: 11, 600: 9, 650: 12, 2_000: 8, 20: 30, 300: 5}
     rows = [tick(seq, "A", *trade) for seq, trade in enumerate(prices.items())]
     ticks, output = write(tmp_path / "ticks.parquet", rows), f"{tmp_path}/indicators"
-    expected = tuples(with_indicators(read_table(spark, ticks, TICKS)), "seq", *INDICATOR_FIELDS)
+    expected = tuples(with_indicators(read_table(spark, ticks, NUMBERED_TICK)))
     for _ in range(2):
         rewritten = repair_indicators(spark, ticks, output)
         assert {seq for (seq,) in tuples(rewritten, "seq")} == {1, 2, 3, 5, 6}
-        stored = KeyedTable(spark, output, ["seq"]).read()
-        assert_rows(tuples(stored, "seq", *INDICATOR_FIELDS), expected)
+        assert_rows(tuples(read_table(spark, output)), expected)
+
+
+def test_a_repair_computes_only_the_surroundings_of_a_late_tick(spark):
+    ticks = frame(spark, [tick(n, "AB"[n // 50], n * 1_000, 1) for n in range(100)])
+    context = around_late_ticks(ticks, ticks.where("seq = 20"), 120)
+    assert sorted(tuples(context, "seq")) == [(seq,) for seq in range(18, 23)]
 
 
 def test_merging_the_same_lines_again_adds_nothing(spark, odd_dir, tmp_path):
@@ -130,7 +161,8 @@ def test_the_relay_feeds_a_tick_stream_and_a_stored_table_can_be_replayed(spark,
 
 def test_a_socket_gives_the_same_columns_as_a_folder_of_lines(spark, tmp_path):
     never_started = stream_socket(spark, "relay.invalid", 1)
-    assert never_started.dtypes == stream_lines(spark, str(tmp_path)).dtypes
+    assert never_started.columns == stream_lines(spark, str(tmp_path)).columns
+    assert is_unnumbered(never_started)
 
 
 def test_everything_that_can_be_run_explains_itself(capsys):

@@ -16,13 +16,19 @@ from tickloom.schemas import INDICATOR_FIELDS, SNAPSHOT_NUMBERS, SUBSCRIPTIONS,
 from tickloom.session import REPLAY_BYTES_PER_CORE, session_options
 from tickloom.sources.streams import stream_counter
 from tickloom.streaming.archive import EpochArchive, NewestRowSlot
-from tickloom.streaming.bars import CloseBarStream
+from tickloom.streaming.bars import CloseBarStream, SnapshotStream
 from tickloom.streaming.candles import LiveCandles
 from tickloom.streaming.dashboard import DashboardFeed
 from tickloom.streaming.indicators import IndicatorBoard, IndicatorStream
 from tickloom.streaming.monitoring import FEED_OBSERVATION, FeedMetrics
 from tickloom.streaming.publishing import TickPublisher, http_sender
-from tickloom.streaming.registers import BatchRegister, LatestTicks
+from tickloom.streaming.registers import (
+    BatchRegister,
+    DashboardSessions,
+    LatestTicks,
+    PostedRecords,
+)
+from tickloom.streaming.relay import TickerRelay
 from tickloom.streaming.repeats import RepeatFilter
 from tickloom.streaming.replay import in_scratch, replay
 from tickloom.streaming.snapshots import SignalAlerts, TrailingHistory
@@ -55,6 +61,12 @@ class Deployment:
         return sorted(tuples(self.job.result(), *columns))
 
 
+def written_in(table, epoch_id: int) -> set[str]:
+    """The symbols whose rows a batch wrote to a keyed table."""
+    changes = table.changes.read().where(f"epoch_id = {epoch_id}")
+    return {symbol for (symbol,) in tuples(changes, "symbol")}
+
+
 @pytest.fixture
 def deploy(spark, tmp_path):
     return lambda job_type, **options: Deployment(spark, tmp_path, job_type, **options)
@@ -82,7 +94,7 @@ def test_indicators_wait_until_final_and_survive_a_crash_and_an_early_finish(dep
 
     stream.feed(*(ticks[seq] for seq in (2, 8, 9, 11, 12)), tick(13, "A", 480, 1), crash=True)
     assert stream.stored("seq") == [(seq,) for seq in range(1, 9)]
-    carried = stream.job.carry(stream.job.held.read()).where("symbol = 'A'")
+    carried = stream.job.held.read().where("symbol = 'A'")
     assert sorted(tuples(carried, "seq")) == [(8,), (9,)]
 
     result = stream.job.finish()
@@ -131,26 +143,36 @@ def test_the_dashboard_carries_its_averages_beyond_the_history_it_keeps(deploy,
     assert_rows(*([[row[name] for name in SNAPSHOT_NUMBERS]] for row in (shown["A"], newest)))
     assert (shown["A"]["updates"], len(shown["A"]["chart"]), shown["B"]["updates"]) == (200, 480, 1)
     assert dashboard.job.state("history").read().count() < 170
+    assert shown["A"]["axis_max_label"] == f"{shown['A']['axis_max']:,.2f}"
+
+    dashboard.feed(framed(tick(201, "B", 61, None)))
+    assert dashboard.stored("symbol", "health", "updates") == [
+        ("A", "LIVE", 200),
+        ("B", "INVALID PAYLOAD", 1),
+    ]
+    tables = dashboard.job.held, dashboard.job.state("history"), dashboard.job.table
+    assert all(written_in(table, 2) == {"B"} for table in tables)
 
 
-def test_repeats_are_recognised_after_a_restart_and_forgotten_in_time(deploy):
+def test_repeats_are_recognised_after_a_restart_with_one_row_held_per_symbol(deploy):
     stream = deploy(RepeatFilter)
     stream.feed(tick(1, "A", 0, 1), tick(2, "A", 200, NAN))
     copies = tick(3, "A", 200, NAN), tick(5, "A", 0, 1)
     stream.feed(*copies, tick(4, "A", 200, NAN, bid=1), crash=True)
     assert stream.stored("seq") == [(1,), (2,), (4,)]
-    assert sorted(tuples(stream.job.held.read(), "seq")) == [(2,), (4,)]
+    assert tuples(stream.job.held.read(), "seq") == [(4,)]
 
 
-def test_an_interval_split_by_a_batch_cut_is_published_once(deploy, receiver):
+def test_a_winner_is_sent_at_once_and_followed_only_by_a_better_one(deploy, receiver):
     send, received = receiver
     publisher = deploy(TickPublisher, sender=send)
-    publisher.feed(tick(1, "A", 1, 1), tick(2, "A", 6, 2))
-    publisher.feed()
-    assert list(received()) == ["1"]
-    publisher.feed(tick(3, "A", 7, 3), tick(4, "A", 10, 4), crash=True)
-    publisher.job.finish()
+    publisher.feed(tick(1, "A", 1, 1), tick(3, "A", 7, 2), tick(4, None, 7, 2))
     assert sorted(received()) == ["1", "3", "4"]
+    publisher.feed()
+    losers = tick(2, "A", 6, 9), tick(5, None, 6, 9)
+    publisher.feed(*losers, tick(6, "A", 2, 3), crash=True)
+    assert sorted(received()) == ["1", "3", "4", "6"]
+    assert publisher.stored("seq") == [(3,), (4,), (6,)]
 
 
 def test_the_http_sender_posts_each_body_with_its_tag():
@@ -194,20 +216,51 @@ def test_a_register_counts_a_post_once_whenever_and_however_often_it_comes(deplo
     assert register.stored() == [("Q", 0, None, 0), ("q", 3, 2, 2)]
 
 
-def test_a_flood_of_copies_is_thinned_in_parts_and_then_forgotten(spark, tmp_path):
-    copies = [{"seq": 1, "query_name": "q", "batch_number": 5}] * 1_000
-    for file in range(3):
-        write(tmp_path / f"{file}.parquet", copies, BatchRegister.input_schema)
-    job = in_scratch(BatchRegister, spark, memory="0 seconds")
-    with session_options(spark, {"spark.sql.files.minPartitionNum": "3"}):
-        query = job.start(str(tmp_path))
-    query.awaitTermination()
-    steps = query.recentProgress[0].stateOperators
-    kept = {step.operatorName: step.numRowsUpdated for step in steps}
-    assert (kept["dedupe"], kept["dedupeWithinWatermark"]) == (3, 1)
-    assert tuples(job.result(), "writes") == [(1,)]
-    left = {step.operatorName: step.numRowsTotal for step in query.lastProgress.stateOperators}
-    assert (left["dedupe"], left["dedupeWithinWatermark"]) == (0, 0)
+@pytest.mark.parametrize(
+    "job_type, count",
+    [
+        (BatchRegister, "sum(writes)"),
+        (PostedRecords, "sum(posts)"),
+        (DashboardSessions, "sum(updates)"),
+        (TickerRelay, "count(*)"),
+    ],
+)
+def test_a_flood_of_copies_counts_once_and_is_never_forgotten(deploy, job_type, count):
+    def logged(seq: int) -> dict:
+        post = {"query_name": "q", "batch_number": 5, "body": '{"last":1}'}
+        return framed(tick(seq, "A", 0, 1)) | post | {"session_id": 1, "http_status": 200}
+
+    log = deploy(job_type)
+    log.feed(*[logged(1)] * 3_000, logged(10**15))
+    log.feed(logged(1), logged(2), logged(10**15 + 1), crash=True)
+    assert log.job.result().selectExpr(count).first()[0] == 4
+
+
+@pytest.mark.parametrize(
+    "job_type", [IndicatorStream, IndicatorBoard, RepeatFilter, SnapshotStream, TrailingHistory]
+)
+def test_a_batch_rewrites_no_other_symbols_state(deploy, job_type):
+    stream = deploy(job_type)
+    stream.feed(*map(framed, [tick(1, "A", 0, 1), tick(2, "B", 0, 2)]))
+    stream.feed(framed(tick(3, "A", 1, 3)))
+    job = stream.job
+    assert written_in(job.table if job_type is TrailingHistory else job.held, 1) == {"A"}
+    if job_type is SnapshotStream:
+        assert written_in(job.state("history"), 1) == {"A"}
+    if job_type in (IndicatorStream, IndicatorBoard):
+        assert sorted(tuples(job.pending.read(), "seq", "epoch_id")) == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_pending_ticks_are_shed_once_final_but_a_silent_symbols_are_not(spark, tmp_path):
+    job = in_scratch(IndicatorStream, spark)
+    job.pending._merge_every = job.table._merge_every = job.held.changes._merge_every = 2
+    ticks = {row["seq"]: row for row, _ in WORKED_TICKS}
+    for number, batch in enumerate([(10, 11, 1, 2), (3, 4, 5), (6, 7), (8,), (9,), (12,)]):
+        write(tmp_path / f"{number}.parquet", [ticks[seq] for seq in batch])
+        job.start(str(tmp_path)).awaitTermination()
+    assert sorted(tuples(job.pending.read(), "seq")) == [(seq,) for seq in range(8, 13)]
+    expected = [(row["seq"], *indicators) for row, indicators in WORKED_TICKS]
+    assert_rows(tuples(job.finish(), "seq", *INDICATOR_FIELDS), expected)
 
 
 def test_latest_ticks_write_only_the_symbols_touched(deploy):
@@ -215,7 +268,7 @@ def test_latest_ticks_write_only_the_symbols_touched(deploy):
     latest.feed(tick(1, "A", 5, 1), tick(2, "B", 5, 2))
     latest.feed(tick(3, "A", 4, 9), crash=True)
     assert latest.stored("symbol", "last", "tick_count") == [("A", 1, 2), ("B", 2, 1)]
-    assert tuples(latest.job.table.changes.read([1]), "symbol") == [("A",)]
+    assert written_in(latest.job.table, 1) == {"A"}
 
 
 def test_each_batch_reports_its_own_counts_as_progress(deploy):
@@ -226,12 +279,12 @@ def test_each_batch_reports_its_own_counts_as_progress(deploy):
     assert metrics.stored() == [(at(0), 3, 1, 1, at(1), "INVALID PAYLOAD")]
 
 
-def test_candles_drop_what_the_watermark_has_passed_but_ignore_a_false_future(deploy):
+def test_candles_show_at_once_and_are_revised_whatever_other_symbols_do(deploy):
     candles = deploy(LiveCandles)
-    from_the_future = tick(3, "B", 99_999, 1, received_at=at(200))
-    candles.feed(tick(1, "A", 70, 5), tick(2, "B", 200, 1), from_the_future)
-    candles.feed(tick(4, "A", 59, 9), tick(5, "A", 65, 7))
-    assert candles.stored() == [("A", at(60), 7, 7, 5, 5, 2), ("B", at(180), 1, 1, 1, 1, 1)]
+    candles.feed(tick(1, "A", 70, 5), tick(2, "B", 99_960, 1))
+    assert candles.stored()[0] == ("A", at(60), 5, 5, 5, 5, 1)
+    candles.feed(tick(3, "A", -51, 9), tick(4, "A", 65, 7), tick(5, "A", 66, NAN), crash=True)
+    assert candles.stored() == [("A", at(60), 7, 7, 5, 5, 2), ("B", at(99_960), 1, 1, 1, 1, 1)]
 
 
 def test_the_archive_stores_a_repeated_batch_once(deploy):
@@ -286,4 +339,4 @@ def test_a_job_that_takes_any_order_reads_a_large_recording_in_place(spark, tmp_
     with session_options(spark, {REPLAY_BYTES_PER_CORE.key: "1"}):
         with patch("tickloom.streaming.replay.scratch_path") as place_for_a_copy:
             assert tuples(replay(job, str(tmp_path)), "last", "tick_count") == [(9, 3)]
-    assert job.table.changes.epochs() == [0, 1, 2] and not place_for_a_copy.called
+    assert job.table.changes.next_epoch() == 3 and not place_for_a_copy.called

@@ -9,8 +9,16 @@ from pyspark.errors import SparkRuntimeException
 from tests.compare import assert_rows, tuples
 from tests.samples import tick, write
 from tickloom.schemas import TRADE
-from tickloom.sources.scratch import materialise, release_scratch, scratch_path
-from tickloom.sources.tables import KeyedTable, PartitionedTable, RollingTable, Table, read_table
+from tickloom.sources.scratch import Workspace, materialise, release_scratch, scratch_path
+from tickloom.sources.tables import (
+    EpochLog,
+    KeyedTable,
+    PartitionedTable,
+    RollingTable,
+    Table,
+    read_table,
+    repairs_of,
+)
 
 
 def pairs(spark, **values):
@@ -54,25 +62,76 @@ def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
 
 def test_a_rolling_table_removes_only_what_it_wrote_itself(spark, tmp_path):
     RollingTable(spark, str(tmp_path)).save(0, pairs(spark, a=0))
-    resumed = RollingTable(spark, str(tmp_path))
+    resumed = RollingTable(spark, str(tmp_path), retain=0)
     for epoch in (0, 1, 2, 3, 4, 4):
         resumed.save(epoch, pairs(spark, a=epoch))
-    assert sorted(int(kept.name.split("=")[1]) for kept in tmp_path.iterdir()) == [0, 2, 3, 4]
+    assert sorted(int(kept.name.split("=")[1]) for kept in tmp_path.iterdir()) == [0, 3, 4]
     assert tuples(resumed.before(4)) == [("a", 3)]
     assert tuples(resumed.read()) == tuples(read_table(spark, str(tmp_path))) == [("a", 4)]
 
 
-def test_upserts_survive_folding_and_repeated_batches(spark, tmp_path):
+def test_upserts_survive_merging_and_repeated_batches(spark, tmp_path):
     batches = [{"a": 1, "none": 1}, {"b": 2}, {"a": 3}, {"none": 4}, {"c": 5}, {"b": 6}]
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], fold_every=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], retain=0, merge_every=2), {}
     for epoch in (0, 1, 2, 2, 3, 4, 5):
         table.upsert(pairs(spark, **batches[epoch]), epoch)
         expected |= batches[epoch]
         assert_rows(tuples(table.read().fillna("none")), expected.items())
-    assert table.changes.epochs() == [2, 3, 4, 5]
+    assert table.changes.read().count() < sum(map(len, batches))
     assert_rows(tuples(read_table(spark, str(tmp_path)).fillna("none")), expected.items())
 
 
+def test_a_slow_reader_survives_later_batches(spark, tmp_path):
+    rolling = RollingTable(spark, f"{tmp_path}/rolling")
+    log, readers = EpochLog(spark, f"{tmp_path}/log", merge_every=2), []
+    for epoch in range(6):
+        rolling.save(epoch, pairs(spark, a=epoch))
+        log.append(pairs(spark, a=epoch), epoch)
+        readers = readers or [rolling.read(), log.read()]
+    assert [tuples(reader, "value") for reader in readers] == [[(0,)], [(0,)]]
+
+
+def test_a_log_does_not_keep_a_folder_for_every_batch(spark, tmp_path):
+    log = EpochLog(spark, str(tmp_path), retain=0, merge_every=3)
+    for epoch in range(20):
+        log.append(pairs(spark, a=epoch), epoch)
+    assert len(list(tmp_path.iterdir())) <= 6
+    assert sorted(tuples(read_table(spark, str(tmp_path)))) == [("a", n, n) for n in range(20)]
+    assert log.before(19).count() == 19
+
+
+def test_a_draft_lasts_until_any_later_batch(spark, tmp_path):
+    log = EpochLog(spark, str(tmp_path))
+    log.append(pairs(spark, a=1), 0)
+    log.draft(pairs(spark, b=2))
+    assert log.read().count() == 2
+    log.append(pairs(spark, c=3), 4)
+    assert sorted(tuples(log.read(), "key")) == [("a",), ("c",)]
+
+
+def test_repairs_end_with_the_version_that_they_repaired(spark, tmp_path):
+    path = str(tmp_path)
+    Table(spark, path).replace(pairs(spark, a=1, none=1))
+    repairs_of(spark, path, ["key"]).upsert(pairs(spark, none=2, b=2))
+    assert_rows(tuples(read_table(spark, path)), [("a", 1), (None, 2), ("b", 2)])
+    Table(spark, path).replace(pairs(spark, b=3))
+    assert tuples(read_table(spark, path)) == [("b", 3)]
+
+
+def test_a_folder_of_mixed_layouts_is_refused(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(pairs(spark, a=1))
+    EpochLog(spark, str(tmp_path)).append(pairs(spark, a=2))
+    with pytest.raises(ValueError, match="different layouts"):
+        read_table(spark, str(tmp_path))
+
+
+def test_a_workspace_removes_its_steps_and_keeps_its_result(spark):
+    with Workspace(spark) as work:
+        step = work.store(spark.range(3))
+        file, result = Path(step.inputFiles()[0].removeprefix("file://")), work.keep(step)
+    assert not file.exists() and result.count() == 3
+
+
 def test_working_storage_lies_in_the_shared_folder_and_spares_its_other_content(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     bystander = shared / "another-application"

@@ -39,7 +39,6 @@ _PARAMETERS: dict[str, tuple[Callable[[str], object], str]] = {
     "width": (int, "seconds per bar"),
     "seconds": (int, "seconds per publishing interval"),
     "length": (int, "snapshots kept per symbol"),
-    "memory": (str, "how long a logged row is remembered, in case it is repeated"),
     "share": (float, "share of all ticks from which a symbol is reported"),
     "counters": (int, "symbols that the summary has room for"),
     "symbols": (lambda text: text.split(","), "comma-separated symbols to serve"),

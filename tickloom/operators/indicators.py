@@ -81,12 +81,43 @@ def indicator_columns(frame: Frame, lengths: FrameLengths) -> dict[str, Column]:
     }
 
 
+def frame_indicators(totals: DataFrame, lengths: FrameLengths) -> DataFrame:
+    """Add the four indicators to per-second totals that include `move_totals`."""
+    return with_frames(
+        totals, ["symbol"], SECOND, lambda frame: indicator_columns(frame, lengths), lengths.longest
+    )
+
+
 def second_indicators(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES) -> DataFrame:
     """The indicators of every symbol and second that holds one of the `dated` ticks."""
     totals = second_totals(with_moves(ticks.select(*TRADE_FIELDS)), *move_totals())
-    return with_frames(
-        totals, ["symbol"], SECOND, lambda frame: indicator_columns(frame, lengths), lengths.longest
-    ).select("symbol", SECOND, *INDICATOR_FIELDS)
+    return frame_indicators(totals, lengths).select("symbol", SECOND, *INDICATOR_FIELDS)
+
+
+def second_summaries(ticks: DataFrame) -> DataFrame:
+    """Each symbol's closing tick of each `SECOND`, with totals that depend on that second alone.
+
+    So a straggler changes only its own second's row. `link_seconds` adds the moves between rows.
+    """
+    keys = [SECOND, "symbol"]
+    moves = scan(ticks, keys, EVENT_ORDER, delta_last=previous("last"))
+    return greatest_per_key(
+        moves.withColumn("delta_last", F.col("last") - F.col("delta_last")),
+        keys,
+        EVENT_ORDER,
+        F.min_by("last", F.struct(*EVENT_ORDER)).alias("opening"),
+        F.sum("last").alias("price_sum"),
+        F.count("last").alias("price_count"),
+        *move_totals(),
+    ).drop("delta_last")
+
+
+def link_seconds(summaries: DataFrame) -> DataFrame:
+    """Count in the `gains` and `losses` of each summary the move from the second before it."""
+    linked = scan(summaries, ["symbol"], [SECOND], previous=previous("last"))
+    move = F.col("opening") - F.col("previous")
+    totals = {"gains": F.col("gains") + rise(move), "losses": F.col("losses") + fall(move)}
+    return linked.withColumns(totals).drop("previous")
 
 
 def join_seconds(ticks: DataFrame, seconds: DataFrame) -> DataFrame:
@@ -100,29 +131,3 @@ def with_indicators(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES) ->
     """Every dated tick with its three moving averages and its RSI."""
     ticks = dated(ticks)
     return join_seconds(ticks, second_indicators(ticks, lengths)).drop(SECOND)
-
-
-def newest_with_indicators(
-    ticks: DataFrame, newest: str, lengths: FrameLengths, *aggregates: Column
-) -> DataFrame:
-    """Only the newest of each symbol's `dated` ticks, with its indicators and any aggregates.
-
-    The column `newest` holds that tick's time on all of a symbol's rows. With a single frame per
-    symbol, plain aggregates do the work of the windows.
-    """
-    age = F.unix_seconds(newest) - F.unix_seconds("timestamp")
-
-    def mean(seconds: int) -> Column:
-        return F.avg(F.when(age <= seconds, F.col("last")))
-
-    move = F.when(age <= lengths.rsi1m, F.col("delta_last"))
-    return greatest_per_key(
-        with_moves(ticks),
-        ["symbol"],
-        EVENT_ORDER,
-        mean(lengths.ma30s).alias("ma30s"),
-        mean(lengths.ma1m).alias("ma1m"),
-        mean(lengths.ma3m).alias("ma3m"),
-        relative_strength(F.sum(rise(move)), F.sum(fall(move))).alias("rsi1m"),
-        *aggregates,
-    ).drop("delta_last")

@@ -1,6 +1,8 @@
 """Joins and per-key reductions in which a null key is a key like any other."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,30 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def nearby(stored: DataFrame, wanted: DataFrame, along: str) -> DataFrame:
+    """The stored rows at or close to the wanted ones in `along`, a whole number or a time.
+
+    The wanted values are summed up in a few dozen ranges at most, finest near the newest, by which
+    Parquet skips the rest of a long history. `wanted` is read at once, so store or cache it.
+    """
+    is_time = dict(wanted.dtypes)[along] == "timestamp"
+    places = wanted.select((F.unix_micros(along) if is_time else F.col(along)).alias("place"))
+    age = places.agg(F.max("place")).scalar().cast("double") - F.col("place")
+    bands = places.withColumn("band", F.floor(F.log2(age + 1))).groupBy("band")
+    ranges = bands.agg(F.min("place"), F.max("place"))
+
+    def bound(place: int) -> Column:
+        return F.timestamp_micros(F.lit(place)) if is_time else F.lit(place)
+
+    within = (F.col(along).between(bound(low), bound(high)) for _, low, high in ranges.collect())
+    return stored.where(reduce(or_, within, F.lit(False)))
+
+
+def look_up(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys occur in `wanted`. Only those `nearby` in the first are read."""
+    return join_on(nearby(stored, wanted, keys[0]), wanted.select(*keys), keys, "left_semi")
+
+
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:

@@ -6,18 +6,20 @@ from tickloom.operators.feed import frame_ticks, subscribed
 from tickloom.schemas import FEED_FRAMES, SUBSCRIPTIONS, TICK_FIELDS
 from tickloom.sources.recordings import recording_path
 from tickloom.sources.scratch import scratch_path
-from tickloom.sources.tables import Table, read_table
+from tickloom.sources.tables import read_table
+from tickloom.sources.tick_store import TICK_DATE, store_ticks, with_tick_date
 
 
 def ingest_frames(spark: SparkSession, frames: str, subscriptions: str, output: str) -> DataFrame:
-    """Replace a tick table with the subscribed ticks of the frames at a location.
+    """Replace a tick store, divided by date, with the subscribed ticks of some stored frames.
 
     Frames that are malformed, or are no ticker frames, are passed over, and a frame logged twice
     counts once. Ticks are typed but not cleaned: an unreadable field is null, and the tick stays.
     """
     ticks = frame_ticks(read_table(spark, frames, FEED_FRAMES))
     ticks = subscribed(ticks, read_table(spark, subscriptions, SUBSCRIPTIONS))
-    return Table(spark, output).replace(ticks.dropDuplicates(["seq"]))
+    ticks = with_tick_date(ticks.dropDuplicates(["seq"]))
+    return store_ticks(ticks.hint("rebalance", TICK_DATE), output)
 
 
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

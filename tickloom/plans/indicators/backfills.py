@@ -14,11 +14,11 @@ from tickloom.operators.indicators import (
 )
 from tickloom.operators.keyed import join_on
 from tickloom.operators.parsing import with_tick_fields
-from tickloom.operators.ticks import trade
 from tickloom.schemas import INDICATOR_FIELDS, NUMBERED_TICK, TICK_LINES
 from tickloom.sources.recordings import read_recording, recording_path
 from tickloom.sources.scratch import materialise, scratch_path
-from tickloom.sources.tables import PartitionedTable, Table, read_table
+from tickloom.sources.tables import PartitionedTable, Table, read_table, read_unrepaired
+from tickloom.sources.tick_store import TICK_DATE, manifest_of
 
 
 def backfill_lines(
@@ -40,44 +40,52 @@ def line_indicator_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_day(
-    spark: SparkSession, ticks: str, output: str, day: date, lengths: FrameLengths = DEFAULT_FRAMES
+def day_indicators(
+    spark: SparkSession, ticks: str, day: date, lengths: FrameLengths = DEFAULT_FRAMES
 ) -> DataFrame:
-    """Replace one UTC date of an indicator table with what a full recomputation would give.
+    """The indicators of one UTC date, as a full recomputation would give them.
 
-    Of earlier dates it needs only the final frame before midnight and the tick preceding that.
+    Of earlier dates it needs only the final frame before midnight and the tick preceding that. In
+    a store divided by date, it opens only the dates that hold those.
     """
     midnight = datetime.combine(day, time(), UTC)
     start, end = midnight - timedelta(seconds=lengths.longest), midnight + timedelta(days=1)
-    history = read_table(spark, ticks, NUMBERED_TICK)
-    needed = _between(history, start, end).unionByName(
-        _look_back(history, start, end), allowMissingColumns=True
-    )
-    rows = _between(with_indicators(needed, lengths), midnight, end)
-    return PartitionedTable(spark, output, "tick_date").replace(day, rows)
+    history = read_unrepaired(spark, ticks, NUMBERED_TICK)
+    framed = _between(history, start, end).select(*NUMBERED_TICK.names)
+    earlier = _look_back(history, manifest_of(spark, ticks), framed, start)
+    needed = framed.unionByName(earlier, allowMissingColumns=True)
+    return _between(with_indicators(needed, lengths), midnight, end)
+
+
+def backfill_day(
+    spark: SparkSession, ticks: str, output: str, day: date, lengths: FrameLengths = DEFAULT_FRAMES
+) -> DataFrame:
+    """Replace one UTC date of an indicator table with what a full recomputation would give."""
+    rows = day_indicators(spark, ticks, day, lengths)
+    return PartitionedTable(spark, output, TICK_DATE).replace(day, rows)
 
 
 def _between(ticks: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    if TICK_DATE in ticks.columns:
+        last_day = (end - timedelta.resolution).date()
+        ticks = ticks.where(F.col(TICK_DATE).between(start.date(), last_day))
     return ticks.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
 
 
-def _look_back(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The newest tick before `start` of every symbol that trades from then until `end`.
+def _look_back(history: DataFrame, manifest: Table, ticks: DataFrame, start: datetime) -> DataFrame:
+    """The newest tick before `start`, however old, of every symbol among `ticks`.
 
-    Nearly always it lies within a day. Older history is searched only for new or dormant symbols.
+    A manifest names the dates to read. Without one, all older history has to be searched.
     """
-    eve, timestamp = start - timedelta(days=1), F.col("timestamp")
-    nearby = materialise(
-        _between(history, eve, end)
-        .groupBy("symbol")
-        .agg(F.max(F.when(timestamp < start, trade())).alias("tick"))
-        .select("symbol", "tick.*")
-    )
-    dormant = nearby.where(timestamp.isNull()).select("symbol")
-    if dormant.isEmpty():
-        return nearby
-    older = join_on(history.where(timestamp < eve), dormant, ["symbol"], "left_semi")
-    return nearby.where(timestamp.isNotNull()).unionByName(materialise(predecessors(older)))
+    symbols = materialise(ticks.select("symbol").distinct())
+    older = history.where(F.col("timestamp") < start)
+    if manifest.exists():
+        # The date of `start` is read in any case, since its last tick may lie after `start`.
+        past = manifest.read().where(F.col(TICK_DATE) < start.date())
+        last_dates = join_on(past, symbols, ["symbol"]).groupBy("symbol").agg(F.max(TICK_DATE))
+        dates = [day for (day,) in last_dates.drop("symbol").distinct().collect()]
+        older = older.where(F.col(TICK_DATE).isin(start.date(), *dates))
+    return materialise(predecessors(join_on(older, symbols, ["symbol"], "left_semi")))
 
 
 def backfill_indicator_day(spark: SparkSession, data_dir: str) -> DataFrame:

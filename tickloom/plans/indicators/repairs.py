@@ -12,7 +12,8 @@ from tickloom.functions.numbers import (
     relative_strength,
     rise,
 )
-from tickloom.operators.bars import as_bars, closing_ticks
+from tickloom.functions.times import floor_time
+from tickloom.operators.bars import as_bars, close_bars
 from tickloom.operators.frames import Frame, with_frames
 from tickloom.operators.indicators import (
     DEFAULT_FRAMES,
@@ -25,54 +26,43 @@ from tickloom.operators.indicators import (
     with_indicators,
     with_moves,
 )
-from tickloom.operators.lateness import LATENESS_SECONDS, flag_late
-from tickloom.operators.series import before, latest, previous
-from tickloom.operators.ticks import dated
-from tickloom.schemas import INDICATOR_FIELDS, TRADE, TRADE_FIELDS
+from tickloom.operators.keyed import look_up
+from tickloom.operators.lateness import LATENESS_SECONDS, flag_late, is_late, with_lag
+from tickloom.operators.series import before, latest, previous, running_count, scan
+from tickloom.operators.ticks import dated, identified
+from tickloom.schemas import INDICATOR_FIELDS, NUMBERED_TICK, TRADE, TRADE_FIELDS
 from tickloom.sources.recordings import read_recording, recording_path
 from tickloom.sources.scratch import materialise, scratch_path
-from tickloom.sources.tables import KeyedTable, read_table
-
-BAR_KEY = ("timestamp", "symbol")
-
+from tickloom.sources.tables import (
+    EpochLog,
+    Table,
+    beside_table,
+    holds_rows,
+    read_table,
+    read_unrepaired,
+    repairs_of,
+)
+from tickloom.sources.tick_store import with_tick_date
 
-def store_bars(table: KeyedTable, bars: DataFrame) -> None:
-    """Fill a table keyed by `BAR_KEY` with minute bars, such as those that a live stream closed."""
-    untouched = {"merged_through": F.lit(None).cast("long"), "action": F.lit("unchanged")}
-    table.replace(bars.withColumns(untouched))
+BAR_KEY = ["timestamp", "symbol"]
 
 
-def merge_into_bars(table: KeyedTable, late_ticks: DataFrame) -> DataFrame:
-    """Upsert priced late ticks into their bars, and return the bars that changed.
+def merge_into_bars(table: str, late_ticks: DataFrame) -> DataFrame:
+    """Upsert priced late ticks into the minute bars at a location, and return the touched bars.
 
-    The table remembers the greatest `seq` merged into it, so a tick offered again is not counted
-    again. Successive merges must therefore follow the order of arrival.
+    Every merged tick is logged, once, and a bar is rebuilt from its first form and all its logged
+    ticks. So ticks may be offered again and in any order. `late_ticks` is read several times.
     """
-    closing = F.struct("closed_at", "seq", "last")
-    stored = table.read()
-    merged_through = stored.agg(F.max("merged_through")).first()[0]
-    if merged_through is not None:
-        late_ticks = late_ticks.where(F.col("seq") > merged_through)
-
-    additions = closing_ticks(late_ticks, aggregates=[F.max("seq").alias("merged_through")])
-    earlier = stored.select(*BAR_KEY, closing.alias("was"), F.col("tick_count").alias("counted"))
-    action = (
-        F.when(F.isnull("was"), "inserted")
-        .when(closing > F.col("was"), "replaced")
-        .otherwise("recounted")
-    )
-    return table.upsert(
-        as_bars(additions)
-        .join(earlier, list(BAR_KEY), "left")
-        .withColumns(
-            {
-                "closing": F.greatest(closing, "was"),
-                "tick_count": F.col("tick_count") + F.zeroifnull("counted"),
-                "action": action,
-            }
-        )
-        .select(*BAR_KEY, "closing.*", "tick_count", "merged_through", "action")
-    )
+    spark = late_ticks.sparkSession
+    log = EpochLog(spark, beside_table(spark, table, "_late_ticks"))
+    offered = as_bars(late_ticks.select(*TRADE_FIELDS))
+    known = look_up(log.read(), offered, ["seq"]) if log.exists() else offered.limit(0)
+    log.append(offered.join(known.select("seq"), "seq", "left_anti"))
+
+    as_ticks = log.read().withColumn("tick_count", F.lit(1))
+    parts = read_unrepaired(spark, table).unionByName(as_ticks, allowMissingColumns=True)
+    closing = look_up(parts, offered, BAR_KEY).withColumn("timestamp", F.col("closed_at"))
+    return repairs_of(spark, table, BAR_KEY).upsert(close_bars(closing))
 
 
 def repair_bars(
@@ -80,35 +70,60 @@ def repair_bars(
 ) -> DataFrame:
     """Merge the late ones of the ticks at a location into a table of minute bars.
 
-    A table that doesn't exist yet is first built from the ticks that came in time.
+    That may be the output of the `bars` stream, even while it runs. A table that doesn't exist yet
+    is first built from the ticks that came in time.
     """
     flagged = flag_late(read_table(spark, ticks, TRADE), lateness).where(is_finite("last"))
-    # Ticks in time are reduced to bars straight away. Late ones stay single, to be told apart.
-    late_seq = F.when(F.col("late"), F.col("seq")).alias("late_seq")
-    reduced = materialise(closing_ticks(flagged, apart=[late_seq]))
-
-    table = KeyedTable(spark, output, BAR_KEY)
-    if not table.exists():
-        store_bars(table, as_bars(reduced.where(F.isnull("late_seq")).drop("late_seq")))
-    merge_into_bars(table, reduced.where(F.isnotnull("late_seq")))
-    return table.read()
+    if not holds_rows(spark, output):
+        Table(spark, output).replace(close_bars(flagged.where("NOT late")))
+    merge_into_bars(output, materialise(flagged.where("late")))
+    return read_table(spark, output)
 
 
 def merge_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars after the late ticks are merged in, with what the merge did to each."""
-    bars = repair_bars(spark, recording_path(data_dir, "ticks"), scratch_path(spark, "bars"))
-    return bars.select("symbol", "timestamp", "last", "seq", "tick_count", "action")
+    table = scratch_path(spark, "bars")
+    bars = repair_bars(spark, recording_path(data_dir, "ticks"), table)
+    was = F.struct("seq", "tick_count").alias("was")
+    action = (
+        F.when(F.isnull("was"), "inserted")
+        .when(F.col("seq") != F.col("was.seq"), "replaced")
+        .when(F.col("tick_count") != F.col("was.tick_count"), "recounted")
+        .otherwise("unchanged")
+    )
+    return bars.join(read_unrepaired(spark, table).select(*BAR_KEY, was), BAR_KEY, "left").select(
+        "symbol", "timestamp", "last", "seq", "tick_count", action.alias("action")
+    )
 
 
-def refresh_indicators(
-    table: KeyedTable, ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES
-) -> DataFrame:
-    """Upsert the indicator rows that ticks flagged `late` can have changed, and return them.
+def around_late_ticks(ticks: DataFrame, late: DataFrame, seconds: int) -> DataFrame:
+    """The ticks that it takes to recompute all frames of so many seconds that `late` disturbs.
+
+    Time is cut into blocks one frame long, and each symbol's occupied ones are numbered. A late
+    tick's successor lies at most one block on, and the frames that hold it end in the next. Frames
+    also reach one block back, and their first move starts from the block before that.
+    """
+    block, key = floor_time("timestamp", seconds + 1).alias("block"), ["block", "symbol"]
+
+    def blocks(rows: DataFrame, disturbed: bool) -> DataFrame:
+        return rows.select(block, "symbol", F.lit(disturbed).alias("late"))
+
+    def is_near(frame: Frame) -> dict[str, Column]:
+        return {"near": F.bool_or("late").over(frame(-2, 2))}
+
+    both = blocks(ticks, False).union(blocks(late, True))
+    occupied = materialise(both.groupBy(*key).agg(F.bool_or("late").alias("late")))
+    numbered = scan(occupied, ["symbol"], ["block"], number=running_count())
+    needed = materialise(with_frames(numbered, ["symbol"], "number", is_near, 2, 2).where("near"))
+    return ticks.select("*", block).join(needed, key, "left_semi").select(*ticks.columns)
+
+
+def disturbed_indicators(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES) -> DataFrame:
+    """Those dated ticks whose indicators the ones flagged `late` can have changed, with new values.
 
     A late tick disturbs the frames that hold it. It also changes the move of the tick that
     follows it, however much later, and so disturbs the frames that hold that one.
     """
-    ticks = dated(ticks)
     moves = with_moves(ticks.select(*TRADE_FIELDS, "late"), follows_late=previous("late"))
     disturbed = F.bool_or(F.col("late") | F.col("follows_late")).alias("disturbed")
 
@@ -118,7 +133,7 @@ def refresh_indicators(
 
     totals = second_totals(moves, *move_totals(), disturbed)
     seconds = with_frames(totals, ["symbol"], SECOND, measures, lengths.longest).where("stale")
-    return table.upsert(join_seconds(ticks, seconds).select(*ticks.columns, *INDICATOR_FIELDS))
+    return join_seconds(ticks, seconds).select(*ticks.columns, *INDICATOR_FIELDS)
 
 
 def repair_indicators(
@@ -128,16 +143,21 @@ def repair_indicators(
     lateness: int = LATENESS_SECONDS,
     lengths: FrameLengths = DEFAULT_FRAMES,
 ) -> DataFrame:
-    """Work the late ones of the ticks at a location into an indicator table keyed by `seq`.
+    """Work the late ones of the ticks at a location into an indicator table, by `seq`.
 
-    A table that doesn't exist yet is first built from the ticks that came in time. Only the
-    rewritten rows are returned.
+    That may be the output of the `indicators` stream, even while it runs. A table that doesn't
+    exist yet is first built from the ticks that came in time. Only rewritten rows are returned.
     """
-    flagged = materialise(flag_late(read_table(spark, ticks, TRADE), lateness))
-    table = KeyedTable(spark, output, ["seq"])
-    if not table.exists():
-        table.replace(with_indicators(flagged.where("NOT late"), lengths))
-    return refresh_indicators(table, flagged, lengths)
+    history = dated(read_table(spark, ticks, NUMBERED_TICK))
+    late = materialise(with_lag(history.select(*TRADE_FIELDS)).where(is_late(lateness)))
+    if not holds_rows(spark, output):
+        in_time = materialise(history.join(late, "seq", "left_anti"))
+        Table(spark, output).replace(with_indicators(in_time, lengths))
+
+    flags = late.select("seq", F.lit(True).alias("late"))
+    context = around_late_ticks(history, late, lengths.longest).join(flags, "seq", "left")
+    rows = disturbed_indicators(materialise(context.fillna({"late": False})), lengths)
+    return repairs_of(spark, output, ["seq"]).upsert(with_tick_date(rows))
 
 
 def refresh_late_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +165,7 @@ def refresh_late_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     rewritten = repair_indicators(
         spark, recording_path(data_dir, "ticks"), scratch_path(spark, "indicators")
     )
-    return rewritten.select("seq", "symbol", "late", *INDICATOR_FIELDS)
+    return identified(rewritten).select("seq", "symbol", "late", *INDICATOR_FIELDS)
 
 
 def measure_late_impact(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickloom.functions.times import time_from_iso, utc_date
+from tickloom.functions.times import time_from_iso
 from tickloom.operators.parsing import with_tick_fields
 from tickloom.operators.ticks import priced
 from tickloom.schemas import EVENT_ORDER, NUMBERED_TICK, TICK_LINES, TICK_NUMBERS, TICKS, pick
@@ -12,6 +12,7 @@ from tickloom.sources.lines import tick_line
 from tickloom.sources.recordings import recording_path
 from tickloom.sources.scratch import scratch_path
 from tickloom.sources.tables import EPOCH, EpochLog, Table, read_table
+from tickloom.sources.tick_store import TICK_DATE, manifest_of, store_ticks, with_tick_date
 
 _TICK_IDENTITY = ["timestamp", "symbol", "last"]
 
@@ -46,9 +47,9 @@ def merge_lines(spark: SparkSession, ticks: str, lines: str, output: str) -> Dat
     from those. Later ones append only what they add, and each becomes visible all at once.
     """
     table = EpochLog(spark, output)
-    merges = table.epochs()
+    started = table.exists()
     stored = read_table(spark, ticks, NUMBERED_TICK).select(F.lit("stored").alias("origin"), "*")
-    known = priced(table.read() if merges else stored).select(*_TICK_IDENTITY).distinct()
+    known = priced(table.read() if started else stored).select(*_TICK_IDENTITY).distinct()
     missing = (
         priced(with_tick_fields(read_table(spark, lines, TICK_LINES), "value"))
         .groupBy(*_TICK_IDENTITY)
@@ -56,10 +57,7 @@ def merge_lines(spark: SparkSession, ticks: str, lines: str, output: str) -> Dat
         .join(known, _TICK_IDENTITY, "left_anti")
         .select(F.lit("line").alias("origin"), "tick.*")
     )
-    if merges:
-        table.replace(merges[-1] + 1, missing)
-    else:
-        table.replace(0, stored.unionByName(missing))
+    table.append(missing if started else stored.unionByName(missing))
     return table.read().drop(EPOCH)
 
 
@@ -80,25 +78,13 @@ def compact_ticks(spark: SparkSession, ticks: str, output: str) -> DataFrame:
     A read of one day or symbol can then skip most files. Files cover equal ranges of the sort
     order, so a busy date or symbol spreads over many of them. Undated ticks get a null date.
     """
-    layout = ["tick_date", "symbol", *EVENT_ORDER]
-    rows = read_table(spark, ticks, TICKS).withColumn("tick_date", utc_date("timestamp"))
-    rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    return Table(spark, output).replace(rows, partition_by=["tick_date"])
-
-
-def manifest(store: DataFrame) -> DataFrame:
-    """What a compacted tick store holds for each date and symbol."""
-    return store.groupBy("tick_date", "symbol").agg(
-        F.count("*").alias("tick_count"),
-        F.min("timestamp").alias("first_time"),
-        F.max("timestamp").alias("last_time"),
-        F.min("seq").alias("min_seq"),
-        F.max("seq").alias("max_seq"),
-    )
+    layout = [TICK_DATE, "symbol", *EVENT_ORDER]
+    rows = with_tick_date(read_table(spark, ticks, TICKS))
+    return store_ticks(rows.repartitionByRange(*layout).sortWithinPartitions(*layout), output)
 
 
 def compact_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the compacted tick store, taken from the files as written."""
-    return manifest(
-        compact_ticks(spark, recording_path(data_dir, "ticks"), scratch_path(spark, "store"))
-    )
+    store = scratch_path(spark, "store")
+    compact_ticks(spark, recording_path(data_dir, "ticks"), store)
+    return manifest_of(spark, store).read()

@@ -27,6 +27,8 @@ SLICE_ROWS = Setting("spark.tickloom.sliceRows", 250_000)
 REPLAY_MIN_BATCHES = Setting("spark.tickloom.replay.minBatches", 1)
 # About how many bytes of a recording a replayed micro-batch takes for each core of the cluster.
 REPLAY_BYTES_PER_CORE = Setting("spark.tickloom.replay.bytesPerCore", 256 * 2**20)
+# How long a stream leaves superseded files in its output, for readers that have begun on them.
+RETAIN_SECONDS = Setting("spark.tickloom.retainSeconds", 900)
 
 
 def build_session(

@@ -1,9 +1,10 @@
 """The line format: UTF-8 files with one JSON object per line.
 
-Files written in parallel have no order, so each object leads with its arrival number, `seq`.
+Files written in parallel have no order, so this library leads each object with its arrival number,
+`seq`. Plain lines from elsewhere are numbered as they are read; see `sources.arrival`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnLike, as_column
@@ -38,11 +39,6 @@ def payload_of(line: ColumnLike) -> Column:
     return F.regexp_replace(line, _LEADING_SEQ, "{")
 
 
-def with_seq(lines: DataFrame) -> DataFrame:
-    """Add `seq` to text lines. A line that doesn't lead with one gets a hash of its text.
-
-    The hash breaks ties between equal event times repeatably, but says nothing about arrival, so
-    lateness can only be measured on numbered lines.
-    """
-    leading = F.regexp_extract("value", _LEADING_SEQ, 1).try_cast("long")
-    return lines.select(F.coalesce(leading, F.xxhash64("value")).alias("seq"), "value")
+def leading_seq(line: ColumnLike) -> Column:
+    """The `seq` that a line leads with, or null."""
+    return F.regexp_extract(line, _LEADING_SEQ, 1).try_cast("long")

@@ -1,10 +1,17 @@
 """Streaming sources. Jobs also accept any other streaming DataFrame with the right columns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tickloom.sources.arrival import with_origin
 from tickloom.sources.folders import Folder
-from tickloom.sources.lines import with_seq
+
+
+def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 def stream_parquet(
@@ -14,9 +21,7 @@ def stream_parquet(
 
     A batch takes all new files, or the oldest ones up to about `batch_bytes`.
     """
-    reader = spark.readStream.schema(schema)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = _reader(spark, batch_bytes).schema(schema)
     if Folder(spark, path).is_file():
         # A file stream refuses a single file unless its name is written as a glob.
         parent, slash, name = path.rpartition("/")
@@ -24,17 +29,27 @@ def stream_parquet(
     return reader.parquet(path).select(*schema.names)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of newline-delimited UTF-8 files as they land in a folder, as `seq` and `value`."""
-    return with_seq(spark.readStream.text(folder))
+def stream_lines(
+    spark: SparkSession, folder: str, plain: bool = False, batch_bytes: int | None = None
+) -> DataFrame:
+    """The lines of UTF-8 files as they land in a folder, as `seq` and `value`.
+
+    Files count in the order of their modification times, then of their names. With `plain`, a
+    leading `"seq"` member is not taken for an arrival number. A batch takes all new files, or the
+    oldest up to about `batch_bytes`; then no two files should have the same time.
+    """
+    lines = _reader(spark, batch_bytes).text(folder)
+    order = ("file_modification_time", "file_path", "file_block_start")
+    return with_origin(lines, F.struct(*(f"_metadata.{name}" for name in order)), plain)
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """The lines that a TCP relay sends, as `seq` and `value`.
+    """The lines that a TCP relay sends, in their order, as `seq` and `value`.
 
     A socket cannot be read again after a failure, so lines may be lost; prefer files.
     """
-    return with_seq(spark.readStream.load(format="socket", host=host, port=port))
+    lines = spark.readStream.load(format="socket", host=host, port=port, numPartitions=1)
+    return with_origin(lines, F.lit(0))
 
 
 def stream_counter(spark: SparkSession, rows_per_second: int = 10) -> DataFrame:

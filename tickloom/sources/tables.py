@@ -5,21 +5,26 @@ newest one that Spark has marked complete. So a reader never sees half a write,
 the table as it was, and a job may read the table that it replaces. A table has a single writer.
 """
 
-from collections import deque
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.keyed import greatest_per_key, join_on
+from tickloom.operators.keyed import join_on
+from tickloom.session import RETAIN_SECONDS
 from tickloom.sources.folders import Folder
 
 EPOCH = "epoch_id"
 
-_VERSION, _AS_OF, _KEYED_BY = "version", "as_of_epoch", "keyed_by"
+_VERSION, _EPOCHS, _AS_OF, _KEYED_BY = "version", "epochs", "as_of_epoch", "keyed_by"
+_REPAIRS = "_repairs"
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# A part of a log that has reached this size is not merged again.
+_FULL_PART_BYTES = 2**32
 
 
 def _value(segment: str) -> str:
@@ -78,110 +83,202 @@ class Table:
         return self._load(path)
 
 
-class PartitionedTable:
-    """A table whose partitions, the folders `column=value`, are replaced one at a time."""
+class _Parts:
+    """The folders `column=name` of one location, each of which is a `Table`."""
 
     def __init__(
-        self, spark: SparkSession, path: str, column: str, schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        column: str,
+        schema: StructType | None = None,
+        retain: float | None = None,
     ) -> None:
         self._spark, self._folder = spark, Folder(spark, path)
         self._column, self._schema = column, schema
+        self._retain = RETAIN_SECONDS.get(spark) if retain is None else retain
+        # The parts that this very object made, and since when each has been superseded.
+        self._made_here: dict[str, float | None] = {}
 
-    def partition(self, value: object) -> Table:
-        """One partition as a table of its own, without the partition column."""
-        return Table(self._spark, f"{self._folder.path}/{self._column}={value}", self._schema)
+    def exists(self) -> bool:
+        return bool(self._paths())
+
+    def _part(self, name: object) -> Table:
+        return Table(self._spark, f"{self._folder.path}/{self._column}={name}", self._schema)
 
-    def _current_paths(self) -> dict[str, str]:
-        """The newest complete version of every partition, by the partition's value."""
+    def _paths(self) -> dict[str, str]:
+        """The newest complete version of every part, by the part's name."""
         found = self._folder.find(f"{self._column}=*/{_VERSION}=*/{_COMPLETE}")
         found.sort(key=lambda segments: int(_value(segments[1])))
         return {_value(part): f"{self._folder.path}/{part}/{version}" for part, version, _ in found}
 
-    def exists(self) -> bool:
-        return bool(self._current_paths())
+    def _write(self, name: object, rows: DataFrame) -> DataFrame:
+        if not self._folder.find(f"{self._column}={name}"):
+            self._made_here[str(name)] = None
+        self._schema = rows.schema
+        return self._part(name).replace(rows)
+
+    def _sweep(self, needed: Sequence[object]) -> None:
+        """Remove this object's own parts that have not been needed for `retain` seconds."""
+        now = time.monotonic()
+        for name in self._made_here.keys() - map(str, needed):
+            since = self._made_here[name]
+            if since is None:
+                self._made_here[name] = now
+            elif now - since >= self._retain:
+                self._folder.remove(f"{self._column}={name}")
+                del self._made_here[name]
+
+
+class PartitionedTable(_Parts):
+    """A table whose partitions, the folders `column=value`, are replaced one at a time."""
 
     def replace(self, value: object, rows: DataFrame) -> DataFrame:
         """Make the rows one partition's content, and return the stored copy."""
-        self._schema = rows.schema
-        return self.partition(value).replace(rows)
+        return self._write(value, rows)
 
-    def read(self, values: Sequence[object] | None = None) -> DataFrame:
-        """The rows of all partitions, or of the given ones, with the partition column last."""
-        paths = self._current_paths()
-        chosen = list(paths.values()) if values is None else [paths[str(v)] for v in values]
-        if not chosen:
+    def read(self) -> DataFrame:
+        """The rows of all partitions, with the partition column last."""
+        if not (paths := self._paths()):
             empty = _nothing_stored(self._spark, self._folder.path, self._schema)
             return empty.withColumn(self._column, F.lit(None))
         reader = _reader(self._spark, self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*chosen).drop(_VERSION)
+        return reader.parquet(*paths.values()).drop(_VERSION)
+
 
+class RollingTable(_Parts):
+    """A small table that each micro-batch replaces, starting from what the batch before it left.
 
-class EpochLog(PartitionedTable):
-    """A table with one partition per micro-batch. A batch that runs twice is stored once."""
+    A repeated batch starts from the same rows as its first attempt, so it counts nothing twice.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, column: str = EPOCH
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        retain: float | None = None,
     ) -> None:
-        super().__init__(spark, path, column, schema)
-        self._made_here: deque[int] = deque()
+        super().__init__(spark, path, _AS_OF, schema, retain)
+
+    def newest_epoch(self, before: float = float("inf")) -> int:
+        """The number of the last batch that saved rows, or -1 if none has."""
+        return max((epoch for epoch in map(int, self._paths()) if epoch < before), default=-1)
+
+    def before(self, epoch_id: int) -> DataFrame | None:
+        """The rows as they stood before that batch; None if no earlier batch saved any."""
+        earlier = self.newest_epoch(before=epoch_id)
+        return self._part(earlier).read() if earlier >= 0 else None
 
-    def epochs(self) -> list[int]:
-        return sorted(map(int, self._current_paths()))
+    def save(self, epoch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows as that batch leaves them, and return the stored copy."""
+        stored = self._write(epoch_id, rows)
+        self._sweep([self.newest_epoch(before=epoch_id), epoch_id])
+        return stored
 
-    def replace(self, value: int, rows: DataFrame) -> DataFrame:
-        if not self._folder.find(f"{self._column}={value}"):
-            self._made_here.append(value)
-        return super().replace(value, rows)
+    def read(self) -> DataFrame:
+        return self._part(self.newest_epoch()).read()
 
-    def read(self, values: Sequence[int] | None = None) -> DataFrame:
-        return super().read(values).withColumn(self._column, F.col(self._column).cast("long"))
 
-    def expire(self, before: int) -> None:
-        """Remove the earlier batches whose folders this very object made; leave any others."""
-        while self._made_here and self._made_here[0] < before:
-            self._folder.remove(f"{self._column}={self._made_here.popleft()}")
+class _Span(NamedTuple):
+    """A part of a log: the rows of the batches from `first` to `last`."""
 
+    first: int
+    last: int
+    path: str
 
-class RollingTable:
-    """A table that each micro-batch replaces, starting from what the batch before it left.
+    def __str__(self) -> str:
+        return f"{self.first}-{self.last}"
 
-    A repeated batch starts from the same rows as its first attempt, so it counts nothing twice.
+
+class EpochLog(_Parts):
+    """A table that each micro-batch appends to, under `EPOCH`. A repeated batch is stored once.
+
+    Every `merge_every` batches become one part, along with the parts before them that are not much
+    larger. So the number of folders, and how often a row is rewritten, grow only logarithmically.
+    `compact` may drop rows of no further use as they are merged.
     """
 
-    _KEPT_EPOCHS = 3
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        retain: float | None = None,
+        merge_every: int = 16,
+        compact: Callable[[DataFrame, int], DataFrame] = lambda rows, epoch_id: rows,
+    ) -> None:
+        stored = None if schema is None else StructType(list(schema)).add(EPOCH, "long")
+        super().__init__(spark, path, _EPOCHS, stored, retain)
+        self._merge_every, self._compact = merge_every, compact
+
+    def _spans(self, before: float = float("inf")) -> list[_Span]:
+        """The parts that no other part includes, in order."""
+        named = [(name.split("-"), path) for name, path in self._paths().items()]
+        found = [_Span(int(a), int(b), path) for (a, b), path in named if b.isdigit()]
+        spans: list[_Span] = []
+        for span in sorted(found, key=lambda span: (span.first, -span.last)):
+            if span.last < before and (not spans or span.first > spans[-1].last):
+                spans.append(span)
+        return spans
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return _nothing_stored(self._spark, self._folder.path, self._schema)
+        return _reader(self._spark, self._schema).parquet(*paths)
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self._log = EpochLog(spark, path, schema, _AS_OF)
-        self._saved: deque[int] = deque(maxlen=self._KEPT_EPOCHS)
+    def next_epoch(self) -> int:
+        return max((span.last + 1 for span in self._spans()), default=0)
 
-    def newest_epoch(self) -> int:
-        """The number of the last batch that saved rows, or -1 if none has."""
-        return max(self._log.epochs(), default=-1)
+    def append(self, rows: DataFrame, epoch_id: int | None = None) -> DataFrame:
+        """Store the rows, and return the stored copy.
 
-    def exists(self) -> bool:
-        return self._log.exists()
+        A stream passes its batch number, which makes a repeated batch replace its first attempt.
+        """
+        epoch_id = self.next_epoch() if epoch_id is None else epoch_id
+        stored = self._write(f"{epoch_id}-{epoch_id}", _stamped(rows, epoch_id))
+        self._merge_before(epoch_id)
+        self._sweep(self._spans())
+        return stored.drop(EPOCH)
+
+    def draft(self, rows: DataFrame) -> None:
+        """Show the rows at the end of the log, until the next append takes their place."""
+        epoch_id = self.next_epoch()
+        self._write(f"{epoch_id}-draft", _stamped(rows, epoch_id))
+
+    def _merge_before(self, epoch_id: int) -> None:
+        def size(span: _Span) -> int:
+            return Folder(self._spark, span.path).size()
+
+        older, merged = self._spans(before=epoch_id), []
+        while older and older[-1].first == older[-1].last:
+            merged.append(older.pop())
+        if len(merged) < self._merge_every:
+            return
+        while older and size(older[-1]) <= min(2 * sum(map(size, merged)), _FULL_PART_BYTES):
+            merged.append(older.pop())
+        rows = self._compact(self._load([span.path for span in merged]), epoch_id)
+        self._write(f"{merged[-1].first}-{merged[0].last}", rows)
 
     def before(self, epoch_id: int) -> DataFrame | None:
-        """The rows as they stood before that batch; None if no earlier batch saved any."""
-        earlier = [epoch for epoch in self._log.epochs() if epoch < epoch_id]
-        return self._log.partition(earlier[-1]).read() if earlier else None
-
-    def save(self, epoch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows as that batch leaves them, and return the stored copy."""
-        stored = self._log.replace(epoch_id, rows)
-        if epoch_id not in self._saved:
-            self._saved.append(epoch_id)
-        self._log.expire(before=min(self._saved))
-        return stored
+        """The rows of the batches before that one; None if there were none."""
+        spans = self._spans(before=epoch_id)
+        return self._load([span.path for span in spans]) if spans else None
 
     def read(self) -> DataFrame:
-        return self._log.partition(self.newest_epoch()).read()
+        spans = self._spans()
+        draft = self._paths().get(f"{spans[-1].last + 1 if spans else 0}-draft")
+        return self._load([span.path for span in spans] + ([draft] if draft else []))
+
+
+def _stamped(rows: DataFrame, epoch_id: int) -> DataFrame:
+    return rows.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
 
 
 class KeyedTable:
-    """A table with one row per key, whose upserts write only the rows that they change.
+    """A table whose upserts write only the keys that they change.
 
-    Readers lay the changes over a base, into which they are folded every `fold_every` upserts.
+    A key has one row or a bounded few, which an upsert replaces together.
     """
 
     def __init__(
@@ -190,81 +287,97 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         schema: StructType | None = None,
-        fold_every: int = 16,
+        retain: float | None = None,
+        merge_every: int = 8,
     ) -> None:
-        self._keys, self._fold_every = keys, fold_every
+        self.keys = keys
         home = f"{path}/{_KEYED_BY}={'-'.join(keys)}"
-        self._base = RollingTable(spark, f"{home}/base", schema)
-        self.changes = EpochLog(spark, f"{home}/changes", schema)
+        self.changes = EpochLog(
+            spark, home, schema, retain, merge_every, lambda rows, epoch_id: self._newest(rows)
+        )
 
-    def _layers(self) -> tuple[int, list[int]]:
-        """The epoch of the base, and the epochs of the changes made since."""
-        base = self._base.newest_epoch()
-        return base, [epoch for epoch in self.changes.epochs() if epoch > base]
-
-    def _next_epoch(self) -> int:
-        base, changes = self._layers()
-        return max([base, *changes]) + 1
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(EPOCH)))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def exists(self) -> bool:
-        return self._base.exists() or self.changes.exists()
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make rows with distinct keys the table's whole content."""
-        self._base.save(self._next_epoch(), rows)
+        return self.changes.exists()
 
     def upsert(self, rows: DataFrame, epoch_id: int | None = None) -> DataFrame:
-        """Store rows with distinct keys, each replacing its key's whole row, and return them.
+        """Store rows in place of those of their keys, and return them; see `EpochLog.append`."""
+        return self.changes.append(rows, epoch_id)
 
-        A stream passes its batch number, which makes a repeated batch replace its first attempt.
+    def before(self, epoch_id: int, touched: DataFrame | None = None) -> DataFrame | None:
+        """The rows as they stood before that batch: all, or those of the keys in `touched`.
+
+        None if no earlier batch stored any.
         """
-        epoch_id = self._next_epoch() if epoch_id is None else epoch_id
-        stored = self.changes.replace(epoch_id, rows)
-        base, epochs = self._layers()
-        settled = [epoch for epoch in epochs if epoch < epoch_id]
-        if len(settled) >= self._fold_every:
-            self._base.save(settled[-1], self._overlay(base, settled))
-            self.changes.expire(before=base + 1)
-        return stored
+        changes = self.changes.before(epoch_id)
+        if changes is None:
+            return None
+        if touched is not None:
+            changes = join_on(changes, touched.select(*self.keys), self.keys, "left_semi")
+        return self._newest(changes).drop(EPOCH)
 
     def read(self) -> DataFrame:
-        return self._overlay(*self._layers())
+        return self._newest(self.changes.read()).drop(EPOCH)
 
-    def _overlay(self, base: int, epochs: Sequence[int]) -> DataFrame:
-        stored = self._base.before(base + 1)
-        if stored is not None and not epochs:
-            return stored
-        changes = self.changes.read(epochs)
-        columns = changes.drop(EPOCH).columns
-        newest = greatest_per_key(changes, self._keys, [EPOCH]) if len(epochs) > 1 else changes
-        if stored is None:
-            return newest.select(*columns)
-        unchanged = join_on(stored, changes.select(*self._keys), self._keys, "left_anti")
-        return unchanged.unionByName(newest.select(*columns))
+
+StoredTable = Table | PartitionedTable | RollingTable | EpochLog | KeyedTable
 
 
 def open_table(
     spark: SparkSession, path: str, schema: StructType | None = None
-) -> Table | PartitionedTable | RollingTable | KeyedTable | None:
+) -> StoredTable | None:
     """The table at a location, known by the names of its folders; None for plain files."""
     folder = Folder(spark, path)
-    (name,) = next(iter(folder.find("*=*")), [""])
-    column, _, value = name.partition("=")
-    if column == _VERSION:
-        return Table(spark, path, schema)
-    if column == _AS_OF:
-        return RollingTable(spark, path, schema)
+    names = [name for (name,) in folder.find("*=*")]
+    layouts = {name if name.startswith(_KEYED_BY) else name.partition("=")[0] for name in names}
+    if len(layouts) > 1:
+        raise ValueError(f"{path} mixes tables of different layouts: {sorted(layouts)}")
+    column, _, value = names[0].partition("=") if names else ("", "", "")
     if column == _KEYED_BY:
         return KeyedTable(spark, path, value.split("-"), schema)
-    if column and folder.find(f"{name}/{_VERSION}=*"):
+    if kind := {_VERSION: Table, _AS_OF: RollingTable, _EPOCHS: EpochLog}.get(column):
+        return kind(spark, path, schema)
+    if column and folder.find(f"{names[0]}/{_VERSION}=*"):
         return PartitionedTable(spark, path, column, schema)
     return None
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read plain Parquet, or the current rows of any table here, so that jobs can be chained."""
+def holds_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a location has plain files, or a table that a write has completed on."""
+    table = open_table(spark, path)
+    return bool(Folder(spark, path).find("*")) if table is None else table.exists()
+
+
+def beside_table(spark: SparkSession, path: str, name: str) -> str:
+    """A hidden folder for facts about the table at a location, which ends with its version."""
+    return f"{Table(spark, path).current_path() or path}/{name}"
+
+
+def repairs_of(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:
+    """Upserts to the table at a location, whatever its layout, which `read_table` lays over it.
+
+    They lie in a folder of their own, so the stream that writes the table can keep running.
+    """
+    return KeyedTable(spark, beside_table(spark, path, _REPAIRS), keys)
+
+
+def read_unrepaired(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows at a location as their own job wrote them, with any partition columns."""
     table = open_table(spark, path, schema)
     if table is not None and not table.exists():
         raise FileNotFoundError(f"no write to {path} has completed")
-    rows = _reader(spark, schema).parquet(path) if table is None else table.read()
+    return _reader(spark, schema).parquet(path) if table is None else table.read()
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read plain Parquet, or the current rows of any table here, so that jobs can be chained."""
+    rows = read_unrepaired(spark, path, schema)
+    repairs = open_table(spark, beside_table(spark, path, _REPAIRS))
+    if repairs is not None and repairs.exists():
+        repaired = repairs.changes.read().select(*repairs.keys)
+        untouched = join_on(rows, repaired, repairs.keys, "left_anti")
+        rows = untouched.unionByName(repairs.read(), allowMissingColumns=True).select(*rows.columns)
     return rows if schema is None else rows.select(*schema.names)

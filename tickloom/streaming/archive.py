@@ -27,7 +27,7 @@ class EpochArchive(BatchwiseJob):
         self.log = EpochLog(spark, output)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        self.log.replace(epoch_id, times_as_text(batch))
+        self.log.append(times_as_text(batch), epoch_id)
 
     def result(self) -> DataFrame:
         return self.log.read()

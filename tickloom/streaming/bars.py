@@ -1,5 +1,7 @@
 """Minute bars on live ticks, and the dashboard snapshots that follow from them."""
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,17 +47,24 @@ class BarJob(GatedJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated(identified(stream.select(*TRADE_FIELDS)))
 
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        super().process(batch.withColumn("tick_count", F.lit(1).cast("long")), epoch_id)
+    def advance(self, held: DataFrame | None, batch: DataFrame, epoch_id: int) -> None:
+        carried = None if held is None else held.where(self._in_open_bar())
+        ticks = self.admit(carried, batch.withColumn("tick_count", F.lit(1).cast("long")))
+        self.emit(self.held.upsert(self._reduce(ticks), epoch_id), epoch_id)
+
+    def aggregates(self) -> list[Column]:
+        """Anything else that a bar holds, computed from its ticks and its own earlier value."""
+        return []
 
-    def carry(self, held: DataFrame) -> DataFrame:
-        return held.where(self._in_open_bar())
+    @abstractmethod
+    def emit(self, held: DataFrame, epoch_id: int) -> None:
+        """Write a batch's output, given what is now held of the symbols that it touched."""
 
-    def reduce(self, ticks: DataFrame) -> DataFrame:
+    def _reduce(self, ticks: DataFrame) -> DataFrame:
         # Ticks without a price join no bar, but are held apart, as they move their symbol's clock.
         apart = [NEWEST, F.isnull("last").alias("unpriced")]
-        closing = closing_ticks(ticks, self.width, apart, [F.bool_or(FRESH).alias(FRESH)])
-        return closing.drop("unpriced")
+        aggregates = [F.bool_or(FRESH).alias(FRESH), *self.aggregates()]
+        return closing_ticks(ticks, self.width, apart, aggregates).drop("unpriced")
 
     def bars(self, held: DataFrame) -> DataFrame:
         """The held bars. Those that are `final` became so with this batch."""
@@ -77,14 +86,11 @@ class CloseBarStream(BarJob):
         super().__init__(spark, output, checkpoint, lateness, width)
         self.table = EpochLog(spark, output)
 
-    def _append(self, bars: DataFrame, epoch_id: int) -> None:
-        self.table.replace(epoch_id, bars.drop(FRESH, "final"))
-
     def emit(self, held: DataFrame, epoch_id: int) -> None:
-        self._append(self.bars(held).where("final"), epoch_id)
+        self.table.append(self.bars(held).where("final").drop(FRESH, "final"), epoch_id)
 
     def finish(self) -> DataFrame:
-        self._append(self.bars(self.held.read()).where("NOT final"), self.held.newest_epoch() + 1)
+        self.table.draft(self.bars(self.held.read()).where("NOT final").drop(FRESH, "final"))
         return self.result()
 
     def result(self) -> DataFrame:
@@ -118,17 +124,18 @@ class SnapshotStream(BarJob):
         self.spans, self.limits = spans, limits
         self.table, self._history = EpochLog(spark, output), self.state("history")
 
-    def _append(self, snapshots: DataFrame, epoch_id: int) -> None:
+    def _labelled(self, snapshots: DataFrame) -> DataFrame:
         snapshots = snapshots.drop("new", "final", "final_bars")
-        self.table.replace(epoch_id, with_labels(snapshots, self.limits, self.spans.averages))
+        return with_labels(snapshots, self.limits, self.spans.averages)
 
     def emit(self, held: DataFrame, epoch_id: int) -> None:
         bars = self.bars(held).select("symbol", "timestamp", "last", "final")
-        history = continue_bar_indicators(self._history.before(epoch_id), bars, self.spans)
-        self._append(self._history.save(epoch_id, history).where("new AND final"), epoch_id)
+        history = continue_bar_indicators(self._history.before(epoch_id, held), bars, self.spans)
+        closed = self._history.upsert(history, epoch_id).where("new AND final")
+        self.table.append(self._labelled(closed), epoch_id)
 
     def finish(self) -> DataFrame:
-        self._append(self._history.read().where("NOT final"), self._history.newest_epoch() + 1)
+        self.table.draft(self._labelled(self._history.read().where("NOT final")))
         return self.result()
 
     def result(self) -> DataFrame:

@@ -1,32 +1,25 @@
-"""Forming candles for live charts, under Spark's own event-time watermark."""
+"""Forming candles for live charts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE, seconds_between
-from tickloom.operators.keyed import greatest_per_key
+from tickloom.functions.times import MINUTE
 from tickloom.operators.lateness import LATENESS_SECONDS
-from tickloom.operators.ticks import priced, trade
-from tickloom.schemas import TICKS, TRADE_FIELDS, pick
+from tickloom.operators.ticks import trade
 from tickloom.sources.recordings import recording_path
-from tickloom.sources.tables import EPOCH, EpochLog
-from tickloom.streaming.job import BatchwiseJob
+from tickloom.sources.tables import KeyedTable
+from tickloom.streaming.bars import BarJob
+from tickloom.streaming.job import FRESH
 from tickloom.streaming.replay import in_scratch, replay
 
 
-class LiveCandles(BatchwiseJob):
-    """Store a new revision of every minute candle that a batch changes, finished or not.
+class LiveCandles(BarJob):
+    """Upsert every minute candle that a batch changes, finished or not.
 
-    This is the light counterpart of `CloseBarStream`: one streaming aggregation, whose state a
-    watermark shared by all symbols clears. A tick is sure to count if it is at most `lateness`
-    seconds behind the newest of any symbol; whether an older one does depends on the batch cuts.
-    A tick dated further than that after its own arrival is ignored, because it would push the
-    watermark into the future and shut out the whole market.
+    It takes the same ticks as `CloseBarStream`, wherever the batches are cut, but shows them at
+    once instead of waiting until a minute is final.
     """
 
-    input_schema = pick(TICKS, *TRADE_FIELDS, "received_at")
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -35,33 +28,27 @@ class LiveCandles(BatchwiseJob):
         lateness: int = LATENESS_SECONDS,
         width: int = MINUTE,
     ) -> None:
-        super().__init__(spark, output, checkpoint)
-        self.lateness, self.width, self.revisions = lateness, width, EpochLog(spark, output)
+        super().__init__(spark, output, checkpoint, lateness, width)
+        self.table = KeyedTable(spark, output, ["timestamp", "symbol"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            priced(stream)
-            .where(seconds_between("received_at", "timestamp") <= self.lateness)
-            .withWatermark("timestamp", f"{self.lateness} seconds")
-            .groupBy(F.window("timestamp", f"{self.width} seconds"), "symbol")
-            .agg(
-                F.col("window.start").alias("timestamp"),
-                F.min(trade())["last"].alias("open"),
-                F.max("last").alias("high"),
-                F.min("last").alias("low"),
-                F.max(trade())["last"].alias("close"),
-                F.count("*").alias("tick_count"),
-            )
-            .drop("window")
-        )
+        alone = {"opening": trade(), "high": F.col("last"), "low": F.col("last")}
+        return super().prepare(stream).withColumns(alone)
+
+    def aggregates(self) -> list[Column]:
+        folds = {"opening": F.min, "high": F.max, "low": F.min}
+        return [fold(name).alias(name) for name, fold in folds.items()]
 
-    def process(self, batch: DataFrame, epoch_id: int) -> None:
-        self.revisions.replace(epoch_id, batch)
+    def emit(self, held: DataFrame, epoch_id: int) -> None:
+        prices = ("opening.last AS open", "high", "low", "last AS close")
+        changed = self.bars(held).where(FRESH)
+        candles = changed.selectExpr("symbol", "timestamp", *prices, "tick_count")
+        self.table.upsert(candles, epoch_id)
 
     def result(self) -> DataFrame:
-        return greatest_per_key(self.revisions.read(), ["symbol", "timestamp"], [EPOCH]).drop(EPOCH)
+        return self.table.read()
 
 
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's minute candles as a live chart under a two-minute watermark last drew them."""
+    """Each symbol's minute candles, from the ticks that arrive at most two minutes late."""
     return replay(in_scratch(LiveCandles, spark), recording_path(data_dir, "ticks"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.labels import TOLERANT, Thresholds
+from tickloom.functions.labels import TOLERANT, Thresholds, health
 from tickloom.functions.numbers import moved_up
+from tickloom.functions.text import decimal_text
 from tickloom.functions.times import MINUTE
 from tickloom.operators.bars import DEFAULT_SPANS, continue_bar_indicators
 from tickloom.operators.charts import HISTORY_LENGTH, normalised_points, trailing_history
@@ -12,11 +13,11 @@ from tickloom.operators.feed import frame_ticks, subscribed
 from tickloom.operators.lateness import LATENESS_SECONDS
 from tickloom.operators.panels import panel_texts, with_labels, with_reasons
 from tickloom.operators.ticks import dated, identified
-from tickloom.schemas import FEED_FRAMES, SNAPSHOT_NUMBERS, SUBSCRIPTIONS, TICK, pick
+from tickloom.schemas import EVENT_ORDER, FEED_FRAMES, SNAPSHOT_NUMBERS, SUBSCRIPTIONS, TICK, pick
 from tickloom.sources.recordings import recording_path
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import KeyedTable, read_table
 from tickloom.streaming.bars import BarJob
-from tickloom.streaming.job import FRESH, cached
 from tickloom.streaming.replay import in_scratch, replay
 
 
@@ -24,8 +25,8 @@ class DashboardFeed(BarJob):
     """Keep a row per subscribed symbol with the numbers, labels, text and chart of its dashboard.
 
     A row is replaced whenever its symbol trades. It ends on the minute still forming, so it never
-    waits for the lateness limit. The subscriptions are read anew for every batch, so a new request
-    takes effect without a restart.
+    waits for the lateness limit. Its `health` tells whether the symbol's newest tick had a price.
+    Each batch looks up its own connections' requests, so a new one takes effect without a restart.
     """
 
     input_schema = pick(FEED_FRAMES, "seq", "connection_id", "value")
@@ -49,19 +50,22 @@ class DashboardFeed(BarJob):
         return dated(identified(frame_ticks(frames, pick(TICK, "symbol", "timestamp", "last"))))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        wanted = subscribed(batch, read_table(self.spark, self.subscriptions, SUBSCRIPTIONS))
-        with cached(wanted.drop("connection_id").dropDuplicates(["seq"])) as ticks:
-            super().process(ticks, epoch_id)
+        with cached(batch) as ticks:
+            requests = read_table(self.spark, self.subscriptions, SUBSCRIPTIONS)
+            wanted = subscribed(ticks, requests.join(ticks, "connection_id", "left_semi"))
+            super().process(wanted.drop("connection_id"), epoch_id)
 
     def emit(self, held: DataFrame, epoch_id: int) -> None:
-        bars = self.bars(held).select("symbol", "timestamp", "last", "final", FRESH)
-        earlier = self._history.before(epoch_id)
-        history = self._history.save(
-            epoch_id, continue_bar_indicators(earlier, bars, DEFAULT_SPANS, HISTORY_LENGTH)
+        bars = self.bars(held).select("symbol", "timestamp", "last", "final")
+        earlier = self._history.before(epoch_id, held)
+        history = self._history.upsert(
+            continue_bar_indicators(earlier, bars, DEFAULT_SPANS, HISTORY_LENGTH), epoch_id
         )
-        traded = bars.where(FRESH).select("symbol").distinct()
-        shown = trailing_history(history, order="updates").join(traded, "symbol", "left_semi")
-        self.table.upsert(self._panels(shown).join(_charts(shown), "symbol", "left"), epoch_id)
+        shown = trailing_history(history, order="updates")
+        newest_is_valid = F.max_by(F.isnotnull("last"), F.struct(*EVENT_ORDER))
+        states = held.groupBy("symbol").agg(health(newest_is_valid).alias("health"))
+        drawn = self._panels(shown).join(_charts(shown), "symbol", "left")
+        self.table.upsert(drawn.join(states, "symbol"), epoch_id)
 
     def _panels(self, history: DataFrame) -> DataFrame:
         newest = history.where(F.col("position") == F.col("kept") - 1)
@@ -93,6 +97,8 @@ def _charts(history: DataFrame) -> DataFrame:
         .agg(
             F.min("value").alias("axis_min"),
             F.max("value").alias("axis_max"),
+            decimal_text(F.min("value")).alias("axis_min_label"),
+            decimal_text(F.max("value")).alias("axis_max_label"),
             F.sort_array(F.collect_list(point)).alias("chart"),
         )
     )

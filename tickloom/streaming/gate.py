@@ -2,8 +2,8 @@
 
 Spark's watermark is shared by all keys and moves only between batches, so what it drops depends on
 other symbols and on where batches are cut. Its per-key state operators also take a whole symbol
-through one task. These jobs instead measure lateness per symbol and tick by tick, hold pending
-rows in a table, and work on them with the same distributed operators as the batch plans.
+through one task. These jobs instead measure lateness per symbol and tick by tick, hold a bounded
+summary of each symbol in a table, and use the same distributed operators as the batch plans.
 """
 
 from abc import abstractmethod
@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.lateness import LATENESS_SECONDS, is_late, with_lag
 from tickloom.operators.series import series_max
+from tickloom.operators.slices import series_of_at_most
+from tickloom.sources.scratch import cached
 from tickloom.streaming.job import CARRIED_FIRST, FRESH, BatchwiseJob, following
 
-# On every held tick: the newest event time that its symbol has delivered, this batch included.
+# On every held row: the newest event time that its symbol has delivered, this batch included.
 NEWEST = "newest"
 
 
 class GatedJob(BatchwiseJob):
     """A job over dated ticks that turns away those too far behind their symbol's newest.
 
-    In every batch, the ticks that are in time join the ones carried over. Together they are
-    reduced, saved as the held rows, and turned into output.
+    A batch reads and rewrites what is `held` only for the symbols that it brings ticks for.
     """
 
     def __init__(
@@ -34,25 +35,28 @@ class GatedJob(BatchwiseJob):
         super().__init__(spark, output, checkpoint)
         self.lateness, self.held = lateness, self.state("held")
 
-    def carry(self, held: DataFrame) -> DataFrame:
-        """The held ticks that the next batch needs. Each symbol's newest must be among them."""
-        return held
+    @abstractmethod
+    def advance(self, held: DataFrame | None, batch: DataFrame, epoch_id: int) -> None:
+        """Work a batch into what is held of its symbols, and write the batch's output.
 
-    def reduce(self, ticks: DataFrame) -> DataFrame:
-        """What to hold of the ticks that were carried over or have just arrived in time."""
-        return ticks
+        Held rows have a `symbol`, `timestamp` and `seq`, and those of its newest tick among them.
+        """
 
-    @abstractmethod
-    def emit(self, held: DataFrame, epoch_id: int) -> None:
-        """Write this batch's output."""
+    def admit(self, carried: DataFrame | None, batch: DataFrame) -> DataFrame:
+        """The carried rows and the `FRESH` ticks that are in time, all with `NEWEST`."""
+        newest = {NEWEST: series_max("timestamp")}
+        ticks = with_lag(following(carried, batch), CARRIED_FIRST, **newest)
+        return ticks.where(~(F.col(FRESH) & is_late(self.lateness))).drop("lag_us")
 
     def is_open(self, second: Column) -> Column:
-        """Whether a held tick's symbol could still accept a tick dated in that epoch second."""
+        """Whether a held row's symbol could still accept a tick dated in that epoch second."""
         return second >= F.unix_seconds(NEWEST) - self.lateness
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        held = self.held.before(epoch_id)
-        ticks = following(None if held is None else self.carry(held), batch)
-        ticks = with_lag(ticks, CARRIED_FIRST, **{NEWEST: series_max("timestamp")})
-        in_time = ticks.where(~(F.col(FRESH) & is_late(self.lateness))).drop("lag_us")
-        self.emit(self.held.save(epoch_id, self.reduce(in_time)), epoch_id)
+        with cached(batch) as ticks:
+            size = ticks.count()
+            held = self.held.before(epoch_id, ticks)
+            # The first batch runs even if it is empty, so that the tables have their columns.
+            if size or held is None:
+                with series_of_at_most(size):
+                    self.advance(held, ticks, epoch_id)

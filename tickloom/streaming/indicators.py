@@ -1,48 +1,114 @@
 """Moving averages and RSI on live ticks, equal to the batch result over the ticks in time."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.feed import frame_ticks, only_symbols
 from tickloom.operators.indicators import (
     DEFAULT_FRAMES,
+    SECOND,
     FrameLengths,
+    frame_indicators,
     join_seconds,
-    newest_with_indicators,
-    predecessors,
-    second_indicators,
+    link_seconds,
+    second_summaries,
 )
-from tickloom.operators.keyed import greatest_per_key
+from tickloom.operators.keyed import greatest_per_key, join_on, look_up, nearby
 from tickloom.operators.lateness import LATENESS_SECONDS
+from tickloom.operators.parsing import with_tick_fields
 from tickloom.operators.records import as_records
+from tickloom.operators.series import scan, series_max
+from tickloom.operators.slices import series_of_at_most
 from tickloom.operators.ticks import dated, identified
 from tickloom.schemas import (
-    EVENT_ORDER,
     FEED_FRAMES,
     INDICATOR_FIELDS,
     INDICATOR_RECORD,
     NUMBERED_TICK,
     TICK_FIELDS,
+    TICK_LINES,
+    TRADE_FIELDS,
     pick,
 )
 from tickloom.sources.recordings import recording_path
+from tickloom.sources.scratch import cached
+from tickloom.sources.streams import stream_lines
 from tickloom.sources.tables import EPOCH, EpochLog, KeyedTable
 from tickloom.streaming.gate import NEWEST, GatedJob
-from tickloom.streaming.job import FRESH, cached
+from tickloom.streaming.job import FRESH, following
 from tickloom.streaming.publishing import Outbox, Sender
 from tickloom.streaming.replay import in_scratch, replay
 
 _RECORD_FIELDS = (*TICK_FIELDS, *INDICATOR_FIELDS)
+_SECOND_KEY = (SECOND, "symbol")
 
 
-class IndicatorStream(GatedJob):
+class _SecondsJob(GatedJob):
+    """A job that holds one summary for each of a symbol's recent seconds.
+
+    Those are the seconds within the frame of an open one, and the last before them, which is never
+    forgotten, however long the symbol stays silent. A tick in time is written once, to a log from
+    which only the seconds in question are read back, and which sheds final seconds as it merges.
+    """
+
+    # What a summary keeps of the tick that closes its second.
+    summarised: ClassVar[Sequence[str]] = TRADE_FIELDS
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        lateness: int = LATENESS_SECONDS,
+        lengths: FrameLengths = DEFAULT_FRAMES,
+    ) -> None:
+        super().__init__(spark, output, checkpoint, lateness)
+        self.lengths = lengths
+        self.pending = EpochLog(spark, self.state_path("ticks"), retain=0, compact=self._still_open)
+
+    def _still_open(self, ticks: DataFrame, epoch_id: int) -> DataFrame:
+        seconds = self.held.before(epoch_id).where(self.is_open(F.col(SECOND)))
+        return join_on(ticks, seconds.select(*_SECOND_KEY), _SECOND_KEY, "left_semi")
+
+    def counted(self, ticks: DataFrame) -> DataFrame:
+        """Those of a second's ticks that go into its summary."""
+        return ticks
+
+    @abstractmethod
+    def emit(self, seconds: DataFrame, epoch_id: int) -> None:
+        """Write a batch's output from the summaries of its symbols. Changed ones are `FRESH`."""
+
+    def advance(self, held: DataFrame | None, batch: DataFrame, epoch_id: int) -> None:
+        clocks = None if held is None else held.select(*TRADE_FIELDS)
+        admitted = self.admit(clocks, batch).where(FRESH).select(*NUMBERED_TICK.names)
+        second = F.unix_seconds("timestamp")
+        ticks = self.pending.append(admitted.withColumn(SECOND, second), epoch_id)
+        if held is not None:
+            earlier = look_up(self.pending.before(epoch_id).drop(EPOCH), ticks, _SECOND_KEY)
+            ticks = ticks.unionByName(earlier)
+            held = held.withColumn("was_open", self.is_open(F.col(SECOND)))
+
+        changed = second_summaries(self.counted(ticks.select(SECOND, *self.summarised)))
+        both = following(held, changed.withColumn("was_open", F.lit(True)))
+        current = greatest_per_key(both, _SECOND_KEY, [FRESH])
+        whole_series = {NEWEST: series_max("timestamp"), "touched": series_max(FRESH)}
+        with cached(scan(current, ["symbol"], [SECOND], **whole_series)) as seconds:
+            self.emit(seconds, epoch_id)
+            # All seconds before the frames share a group, of which the newest remains.
+            framed = F.when(self.is_open(F.col(SECOND) + self.lengths.longest), F.col(SECOND))
+            grouped = seconds.drop(FRESH, "was_open", "touched").withColumn("group", framed)
+            kept = greatest_per_key(grouped, ["symbol", "group"], [SECOND])
+            self.held.upsert(kept.drop("group"), epoch_id)
+
+
+class IndicatorStream(_SecondsJob):
     """Append every tick that came in time, with its indicators, once its second is final.
 
     A second is final when its symbol has delivered a tick more than `lateness` seconds newer.
-    Between batches the job keeps the ticks within the frame of an open second and the price before
-    them, which it never forgets, however long the symbol stays silent.
     """
 
     input_schema = NUMBERED_TICK
@@ -55,28 +121,25 @@ class IndicatorStream(GatedJob):
         lateness: int = LATENESS_SECONDS,
         lengths: FrameLengths = DEFAULT_FRAMES,
     ) -> None:
-        super().__init__(spark, output, checkpoint, lateness)
-        self.lengths, self.table = lengths, EpochLog(spark, output)
+        super().__init__(spark, output, checkpoint, lateness, lengths)
+        self.table = EpochLog(spark, output)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return dated(stream.select("seq", *TICK_FIELDS, F.lit(True).alias("pending")))
-
-    def carry(self, held: DataFrame) -> DataFrame:
-        second = F.unix_seconds("timestamp")
-        framed = self.is_open(second + self.lengths.longest)
-        recent = held.where(framed).withColumn("pending", self.is_open(second))
-        return recent.unionByName(predecessors(held.where(~framed)), allowMissingColumns=True)
+        return dated(stream.select(*NUMBERED_TICK.names))
 
-    def emit(self, held: DataFrame, epoch_id: int) -> None:
-        self._append(held.where(~self.is_open(F.unix_seconds("timestamp"))), held, epoch_id)
+    def _rows(self, seconds: DataFrame, due: Column) -> DataFrame:
+        ticks = nearby(self.pending.read(), seconds.where(due), SECOND)
+        values = frame_indicators(link_seconds(seconds), self.lengths).where(due)
+        values = values.select(*_SECOND_KEY, *INDICATOR_FIELDS)
+        return join_seconds(ticks, values).select("seq", *_RECORD_FIELDS)
 
-    def _append(self, ticks: DataFrame, context: DataFrame, epoch_id: int) -> None:
-        rows = join_seconds(ticks.where("pending"), second_indicators(context, self.lengths))
-        self.table.replace(epoch_id, rows.select("seq", *_RECORD_FIELDS))
+    def emit(self, seconds: DataFrame, epoch_id: int) -> None:
+        just_closed = F.col("was_open") & ~self.is_open(F.col(SECOND))
+        self.table.append(self._rows(seconds, just_closed), epoch_id)
 
     def finish(self) -> DataFrame:
-        with cached(self.carry(self.held.read())) as rest:
-            self._append(rest, rest, self.held.newest_epoch() + 1)
+        with series_of_at_most(self.lateness + self.lengths.longest):
+            self.table.draft(self._rows(self.held.read(), self.is_open(F.col(SECOND))))
         return self.result()
 
     def result(self) -> DataFrame:
@@ -89,7 +152,23 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("seq", "symbol", "timestamp", "last", *INDICATOR_FIELDS)
 
 
-class IndicatorBoard(GatedJob):
+class PlainLineService(IndicatorStream):
+    """Turn a folder of plain JSON line files into a table of ticks with their indicators.
+
+    A tick's `seq` is its line's number, counted from 1 through all files in the order in which
+    they were written. Blank, malformed and undated lines are counted, but give no row.
+    """
+
+    input_schema = pick(TICK_LINES, "seq", "value")
+
+    def follow(self, folder: str) -> DataFrame:
+        return stream_lines(self.spark, folder, plain=True)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return super().prepare(with_tick_fields(stream, "value"))
+
+
+class IndicatorBoard(_SecondsJob):
     """The main service: from raw frames to each symbol's newest tick with its indicators.
 
     A batch publishes a JSON record for every symbol that it brought a tick for, and upserts the
@@ -98,6 +177,7 @@ class IndicatorBoard(GatedJob):
     """
 
     input_schema = pick(FEED_FRAMES, "seq", "value")
+    summarised = NUMBERED_TICK.names
 
     def __init__(
         self,
@@ -109,8 +189,8 @@ class IndicatorBoard(GatedJob):
         symbols: Sequence[str] | None = None,
         sender: Sender | None = None,
     ) -> None:
-        super().__init__(spark, output, checkpoint, lateness)
-        self.lengths, self.symbols = lengths, symbols
+        super().__init__(spark, output, checkpoint, lateness, lengths)
+        self.symbols = symbols
         self.outbox = Outbox(spark, f"{output}/published", sender)
         self.board = KeyedTable(spark, f"{output}/board", ["symbol"], INDICATOR_RECORD)
 
@@ -118,21 +198,16 @@ class IndicatorBoard(GatedJob):
         ticks = frame_ticks(stream.select(*self.input_schema.names))
         return dated(identified(only_symbols(ticks, self.symbols)))
 
+    def counted(self, ticks: DataFrame) -> DataFrame:
+        return ticks.dropDuplicates(["seq"])
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        with cached(batch.dropDuplicates(["seq"])) as ticks:
-            if not ticks.isEmpty():
-                super().process(ticks, epoch_id)
-
-    def reduce(self, ticks: DataFrame) -> DataFrame:
-        # Ticks in the newest frame are kept once each, even if logged again in a later batch.
-        # All older ones share a group, of which the price before the frame remains.
-        age = F.unix_seconds(NEWEST) - F.unix_seconds("timestamp")
-        ticks = ticks.withColumn("group", F.when(age <= self.lengths.longest, F.col("seq")))
-        return greatest_per_key(ticks, ["symbol", "group"], [*EVENT_ORDER, FRESH]).drop("group")
-
-    def emit(self, held: DataFrame, epoch_id: int) -> None:
-        touched = F.bool_or(FRESH).alias("touched")
-        newest = newest_with_indicators(held, NEWEST, self.lengths, touched).where("touched")
+        super().process(self.counted(batch), epoch_id)
+
+    def emit(self, seconds: DataFrame, epoch_id: int) -> None:
+        age = F.unix_seconds(NEWEST) - F.col(SECOND)
+        in_frame = link_seconds(seconds.where("touched")).where(age <= self.lengths.longest)
+        newest = frame_indicators(in_frame, self.lengths).where(age == 0)
         tag = F.concat_ws("-", F.lit(epoch_id), "seq").alias("delivery_id")
         records = as_records(newest, _RECORD_FIELDS).select(*INDICATOR_RECORD.names, tag)
         published = self.outbox.publish(records, epoch_id)

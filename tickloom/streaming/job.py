@@ -1,8 +1,6 @@
 """What all streaming jobs share: locations, triggers, checkpoints and state."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,31 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickloom.operators.keyed import look_up
 from tickloom.operators.records import PUBLISH_SECONDS
+from tickloom.sources.arrival import is_unnumbered, numbered, with_given_seq
 from tickloom.sources.folders import Folder
+from tickloom.sources.scratch import cached
 from tickloom.sources.streams import stream_parquet
-from tickloom.sources.tables import KeyedTable, RollingTable
-
-# How long a logged row is remembered, in case the log repeats it.
-REPEAT_MEMORY = "1 hour"
+from tickloom.sources.tables import EpochLog, KeyedTable, RollingTable
 
 FRESH = "fresh"
 # The order of arrival of rows put together by `following`.
 CARRIED_FIRST = (FRESH, "seq")
 
 
-def once_per_seq(stream: DataFrame, memory: str) -> DataFrame:
-    """Drop the rows that a log repeats under the same `seq`, in one batch or within `memory`.
-
-    The memory runs on processing time, so a row is never dropped for being out of order.
-    """
-    timed = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", memory)
-    # A stream shuffles every copy. Salted by input task first, a flood of them is thinned in parts.
-    salted = timed.withColumn("_salt", F.spark_partition_id())
-    thinned = salted.dropDuplicates(["seq", "_salt", "_read_at"])
-    return thinned.dropDuplicatesWithinWatermark(["seq"]).drop("_read_at", "_salt")
-
-
 def following(carried: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The rows carried over from earlier batches, if any, and a batch's own, which are `FRESH`."""
     rows = batch.withColumn(FRESH, F.lit(True))
@@ -43,15 +29,6 @@ def following(carried: DataFrame | None, batch: DataFrame) -> DataFrame:
     return rows.unionByName(carried.withColumn(FRESH, F.lit(False)), allowMissingColumns=True)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is costly to compute, such as parsed JSON, while it is being handled."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 class StreamJob(ABC):
     """A streaming query with an output and a checkpoint location, which belong together.
 
@@ -74,6 +51,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far. It can be read while the job runs."""
 
+    def follow(self, folder: str) -> DataFrame:
+        """The stream of the files that land in a folder; they are Parquet unless a job says not."""
+        return stream_parquet(self.spark, folder, self.input_schema)
+
     def has_started(self) -> bool:
         """Whether a query has ever run from this checkpoint."""
         return bool(Folder(self.spark, self.checkpoint).find("query"))
@@ -81,7 +62,7 @@ class StreamJob(ABC):
     def start(
         self, source: DataFrame | str, live: bool = False, interval: int = PUBLISH_SECONDS
     ) -> StreamingQuery:
-        """Start on a stream, or on the Parquet files that land in a folder.
+        """Start on a stream, or on the files that land in a folder.
 
         A live job runs a batch every `interval` seconds until it is stopped. Any other works
         through the input that is there and then stops by itself.
@@ -90,7 +71,7 @@ class StreamJob(ABC):
             # Batch numbers would start again at zero, and take the place of the stored batches.
             raise ValueError(f"{self.output} holds rows that {self.checkpoint} knows nothing of")
         if isinstance(source, str):
-            source = stream_parquet(self.spark, source, self.input_schema)
+            source = self.follow(source)
         writer = self.writer(source).option("checkpointLocation", f"{self.checkpoint}/query")
         if live:
             return writer.trigger(processingTime=f"{interval} seconds").start()
@@ -99,8 +80,8 @@ class StreamJob(ABC):
     def finish(self) -> DataFrame:
         """Declare that the input has ended, and return the complete result.
 
-        A job that holds rows back stores them under the next batch's number. Should the input go
-        on after all, that batch takes their place, and they come again when they really are final.
+        A job that holds rows back stores them as a draft. Should the input go on after all, the
+        next batch takes their place, and they come again when they really are final.
         """
         return self.result()
 
@@ -113,10 +94,8 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that handles each micro-batch as an ordinary DataFrame."""
 
-    output_mode: ClassVar[str] = "append"
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs on the stream itself."""
+        """The part of the work that takes one row at a time."""
         return stream
 
     @abstractmethod
@@ -124,24 +103,61 @@ class BatchwiseJob(StreamJob):
         """Handle one batch. After a failure, Spark hands over the same batch and number again."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(self.process)
+        if not is_unnumbered(stream):
+            return self.prepare(stream).writeStream.foreachBatch(self.process)
+        progress = RollingTable(self.spark, self.state_path("lines"), retain=0)
+
+        def process_lines(batch: DataFrame, epoch_id: int) -> None:
+            with numbered(batch, epoch_id, progress) as rows:
+                self.process(self.prepare(rows), epoch_id)
+
+        return stream.writeStream.foreachBatch(process_lines)
+
+    def state_path(self, name: str) -> str:
+        """A place in the checkpoint for what one batch leaves to the next."""
+        return f"{self.checkpoint}/carried/{name}"
+
+    def state(self, name: str) -> KeyedTable:
+        """A few rows for each symbol, which only the batches that touch the symbol rewrite."""
+        return KeyedTable(self.spark, self.state_path(name), ["symbol"], retain=0)
 
-    def state(self, name: str) -> RollingTable:
-        """A table in the checkpoint that carries rows from one batch to the next."""
-        return RollingTable(self.spark, f"{self.checkpoint}/carried/{name}")
+
+class OncePerSeqJob(BatchwiseJob):
+    """A job over a log that may repeat a row under the same `seq`, however much later."""
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
+        super().__init__(spark, output, checkpoint)
+        self._seen = EpochLog(spark, self.state_path("seen"), retain=0)
+
+    @abstractmethod
+    def take(self, rows: DataFrame, epoch_id: int) -> None:
+        """Handle those rows of a batch that have not come before."""
+
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        seen = self._seen.before(epoch_id)
+        with cached(batch.dropDuplicates(["seq"])) as rows:
+            if seen is not None:
+                rows = rows.join(look_up(seen, rows, ["seq"]), "seq", "left_anti")
+            self.take(rows, epoch_id)
+            self._seen.append(rows.select("seq"), epoch_id)
 
 
 class AggregatingJob(BatchwiseJob):
-    """A streaming aggregation whose changed rows are upserted into a table after every batch."""
+    """A streaming aggregation, given by `prepare`, whose changed rows are upserted into a table.
+
+    It runs before batches are handed over, so text lines must come with their own `seq`.
+    """
 
-    output_mode = "update"
     keys: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(spark, output, checkpoint)
         self.table = KeyedTable(spark, output, self.keys)
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        changes = self.prepare(with_given_seq(stream))
+        return changes.writeStream.outputMode("update").foreachBatch(self.process)
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         self.table.upsert(batch, epoch_id)
 

@@ -4,14 +4,15 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_time
-from tickloom.operators.keyed import greatest_per_key
+from tickloom.operators.keyed import greatest_per_key, join_on, look_up
 from tickloom.operators.records import PUBLISH_SECONDS, as_records
 from tickloom.schemas import EVENT_ORDER, TICK_FIELDS, TICKS
 from tickloom.sources.recordings import recording_path
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import EPOCH, EpochLog
 from tickloom.streaming.job import BatchwiseJob
 from tickloom.streaming.replay import in_scratch, replay
@@ -42,11 +43,11 @@ class Outbox:
     """
 
     def __init__(self, spark: SparkSession, path: str, sender: Sender | None = None) -> None:
-        self._log, self._sender = EpochLog(spark, path), sender
+        self.log, self._sender = EpochLog(spark, path), sender
 
     def publish(self, records: DataFrame, epoch_id: int) -> DataFrame:
         """Store and send records with a `delivery_id` and a `body`, and return the stored copy."""
-        stored, sender = self._log.replace(epoch_id, records), self._sender
+        stored, sender = self.log.append(records, epoch_id), self._sender
 
         def send_if_any(deliveries: Iterator[Row]) -> None:
             first = next(deliveries, None)
@@ -57,15 +58,12 @@ class Outbox:
             stored.select("delivery_id", "body").foreachPartition(send_if_any)
         return stored
 
-    def read(self) -> DataFrame:
-        return self._log.read()
-
 
 class TickPublisher(BatchwiseJob):
     """Publish each symbol's newest tick for every five seconds of arrivals.
 
-    The newest interval is held back until a later one begins, as a batch may end in the middle of
-    it. A tick that turns up for an interval already published is published too, as a correction.
+    An interval's winner so far goes out at once. Another tick of that interval follows only if it
+    beats the one that was sent, so within an interval a receiver never goes back in time.
     """
 
     input_schema = TICKS
@@ -81,19 +79,23 @@ class TickPublisher(BatchwiseJob):
         seconds: int = PUBLISH_SECONDS,
     ) -> None:
         super().__init__(spark, output, checkpoint)
-        self.seconds = seconds
-        self.outbox, self._held = Outbox(spark, output, sender), self.state("held")
+        self.seconds, self.outbox = seconds, Outbox(spark, output, sender)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         start = floor_time("received_at", self.seconds).alias("round_start")
         return stream.where(F.isnotnull("timestamp")).select(start, "seq", *TICK_FIELDS)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        held = self._held.before(epoch_id)
-        if held is not None:
-            batch = batch.unionByName(held.where(_in_newest_interval(held)))
-        held = self._held.save(epoch_id, greatest_per_key(batch, self._KEYS, EVENT_ORDER))
-        self._publish(held.where(~_in_newest_interval(held)), epoch_id)
+        winners = greatest_per_key(batch, self._KEYS, EVENT_ORDER)
+        if (sent := self.outbox.log.before(epoch_id)) is None:
+            self._publish(winners, epoch_id)
+            return
+        with cached(winners) as challengers:
+            sent = sent.select(*self._KEYS, F.struct("event_time", "seq").alias("sent"))
+            best = greatest_per_key(look_up(sent, challengers, self._KEYS), self._KEYS, ["sent"])
+            ours = F.struct(F.col("timestamp").alias("event_time"), "seq")
+            compared = join_on(challengers, best, self._KEYS, "left")
+            self._publish(compared.where(F.isnull("sent") | (ours > F.col("sent"))), epoch_id)
 
     def _publish(self, ticks: DataFrame, epoch_id: int) -> None:
         ticks = ticks.withColumn("event_time", F.col("timestamp"))
@@ -102,20 +104,11 @@ class TickPublisher(BatchwiseJob):
         tag = F.col("seq").cast("string").alias("delivery_id")
         self.outbox.publish(records.select(*kept, tag), epoch_id)
 
-    def finish(self) -> DataFrame:
-        held = self._held.read()
-        self._publish(held.where(_in_newest_interval(held)), self._held.newest_epoch() + 1)
-        return self.result()
-
     def result(self) -> DataFrame:
-        deliveries = self.outbox.read().drop(EPOCH, "delivery_id")
+        deliveries = self.outbox.log.read().drop(EPOCH, "delivery_id")
         return greatest_per_key(deliveries, self._KEYS, ["event_time", "seq"]).drop("event_time")
 
 
-def _in_newest_interval(ticks: DataFrame) -> Column:
-    return F.col("round_start") == ticks.agg(F.max("round_start")).scalar()
-
-
 def publish_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON body published for each symbol in every five seconds of arrivals."""
     return replay(in_scratch(TickPublisher, spark), recording_path(data_dir, "ticks"))

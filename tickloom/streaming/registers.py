@@ -1,9 +1,12 @@
 """Stored tables that hold the current value of every key.
 
-Each is a streaming aggregation, so every task reduces its share of a busy key to one row before
-the shuffle, and a batch writes only the keys that it touched.
+Every task reduces its share of a busy key to one row before the shuffle, and a batch writes only
+the keys that it touched.
 """
 
+from abc import abstractmethod
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -13,7 +16,6 @@ from tickloom.operators.panels import with_labels
 from tickloom.operators.parsing import with_members
 from tickloom.operators.polls import with_snapshot_fields
 from tickloom.schemas import (
-    ARRIVAL_ORDER,
     BATCH_POSTS,
     EVENT_ORDER,
     NUMBERED_TICK,
@@ -23,8 +25,9 @@ from tickloom.schemas import (
     struct_of,
 )
 from tickloom.sources.recordings import recording_path
-from tickloom.streaming.job import REPEAT_MEMORY, AggregatingJob, once_per_seq
-from tickloom.streaming.replay import REPLAY_MEMORY, in_scratch, replay
+from tickloom.sources.tables import KeyedTable
+from tickloom.streaming.job import AggregatingJob, OncePerSeqJob
+from tickloom.streaming.replay import in_scratch, replay
 
 
 class LatestTicks(AggregatingJob):
@@ -48,14 +51,33 @@ def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(in_scratch(LatestTicks, spark), recording_path(data_dir, "ticks"))
 
 
-class _LogRegister(AggregatingJob):
-    """A register fed from a log that may repeat rows; see `once_per_seq` for `memory`."""
+class _LogRegister(OncePerSeqJob):
+    """For each key, the entry of a log that was written last, and a count over all of them."""
+
+    keys: ClassVar[tuple[str, ...]]
+    # The column by which the greatest entry wins, and the one that is summed.
+    written: ClassVar[str] = "seq"
+    counter: ClassVar[str]
 
-    def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, memory: str = REPEAT_MEMORY
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(spark, output, checkpoint)
-        self.memory = memory
+        self.table = KeyedTable(spark, output, self.keys)
+
+    @abstractmethod
+    def entries(self, rows: DataFrame) -> DataFrame:
+        """For each row, what its key's register would hold if that were the only one."""
+
+    def take(self, rows: DataFrame, epoch_id: int) -> None:
+        entries, stored = self.entries(rows), self.table.before(epoch_id, rows)
+        if stored is not None:
+            entries = entries.unionByName(stored)
+        total = F.sum(self.counter).alias("total")
+        merged = greatest_per_key(entries, self.keys, [self.written], total)
+        counted = merged.withColumn(self.counter, F.col("total"))
+        self.table.upsert(counted.select(*entries.columns), epoch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class PostedRecords(_LogRegister):
@@ -65,21 +87,22 @@ class PostedRecords(_LogRegister):
     """
 
     input_schema = pick(RECORD_POSTS, "seq", "body")
-    keys = ("symbol",)
+    keys, counter = ("symbol",), "posts"
     _MEMBERS = struct_of(
         symbol=StringType(), last=DoubleType(), rsi1m=DoubleType(), timestamp=StringType()
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = with_members(stream.select("seq", "body"), "body", self._MEMBERS)
-        posts = once_per_seq(posts.where("is_object").drop("is_object"), self.memory)
-        return greatest_per_key(posts, self.keys, ARRIVAL_ORDER, F.count("*").alias("posts"))
+        return posts.where("is_object").drop("is_object")
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        return rows.select("symbol", *rows.drop("symbol").columns, F.lit(1).alias("posts"))
 
 
 def upsert_posted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-value store after all recorded posts."""
-    job = in_scratch(PostedRecords, spark, memory=REPLAY_MEMORY)
-    return replay(job, recording_path(data_dir, "record_posts"))
+    return replay(in_scratch(PostedRecords, spark), recording_path(data_dir, "record_posts"))
 
 
 class BatchRegister(_LogRegister):
@@ -90,25 +113,21 @@ class BatchRegister(_LogRegister):
     """
 
     input_schema = pick(BATCH_POSTS, "seq", "query_name", "batch_number")
-    keys = ("query_name",)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        written_seq = F.when(F.isnotnull("batch_number"), F.col("seq"))
-        return (
-            once_per_seq(stream, self.memory)
-            .groupBy(*self.keys)
-            .agg(
-                F.coalesce(F.max_by("batch_number", written_seq), F.lit(0)).alias("batch_number"),
-                F.max(written_seq).alias("written_seq"),
-                F.count("batch_number").alias("writes"),
-            )
+    keys, written, counter = ("query_name",), "written_seq", "writes"
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        writes = F.isnotnull("batch_number")
+        return rows.select(
+            *self.keys,
+            F.zeroifnull("batch_number").alias("batch_number"),
+            F.when(writes, F.col("seq")).alias("written_seq"),
+            writes.cast("long").alias("writes"),
         )
 
 
 def batch_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streaming query's batch-number register after all recorded posts."""
-    job = in_scratch(BatchRegister, spark, memory=REPLAY_MEMORY)
-    return replay(job, recording_path(data_dir, "batch_posts"))
+    return replay(in_scratch(BatchRegister, spark), recording_path(data_dir, "batch_posts"))
 
 
 class DashboardSessions(_LogRegister):
@@ -119,25 +138,19 @@ class DashboardSessions(_LogRegister):
     """
 
     input_schema = pick(POLLS, "seq", "session_id", "http_status", "body")
-    keys = ("session_id",)
+    keys, counter = ("session_id",), "updates"
     _INPUTS = ("last", "ma5", "ma10", "ema5", "ema10", "rsi")
-    _LABELS = ("rsi_state", "trend", "signal")
+    _SHOWN = ("seq", "last", "rsi_state", "trend", "signal")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        polls = with_snapshot_fields(stream, *self._INPUTS).select("seq", *self.keys, *self._INPUTS)
+        return with_snapshot_fields(stream, *self._INPUTS).select("seq", *self.keys, *self._INPUTS)
+
+    def entries(self, rows: DataFrame) -> DataFrame:
         live = F.isnotnull("last")
-        shown = F.max_by(F.struct("seq", *self._INPUTS), F.when(live, F.col("seq")))
-        sessions = (
-            once_per_seq(polls, self.memory)
-            .groupBy(*self.keys)
-            .agg(F.count_if(live).alias("updates"), shown.alias("shown"))
-            .select(*self.keys, "updates", "shown.*")
-        )
-        labels = (F.when(live, F.col(name)).alias(name) for name in self._LABELS)
-        return with_labels(sessions).select(*self.keys, "updates", "seq", "last", *labels)
+        shown = (F.when(live, F.col(name)).alias(name) for name in self._SHOWN)
+        return with_labels(rows).select(*self.keys, live.cast("long").alias("updates"), *shown)
 
 
 def stream_dashboard_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every dashboard session shows after all its recorded polls."""
-    job = in_scratch(DashboardSessions, spark, memory=REPLAY_MEMORY)
-    return replay(job, recording_path(data_dir, "polls"))
+    return replay(in_scratch(DashboardSessions, spark), recording_path(data_dir, "polls"))

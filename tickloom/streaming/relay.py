@@ -1,21 +1,21 @@
 """The line stream: written from raw frames at one end, parsed into ticks at the other.
 
-Both jobs use Spark's file sink, whose commit log makes every row visible exactly once.
+Both jobs append plain files to a flat folder, which any reader or another stream can follow.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.operators.feed import ticker_lines
 from tickloom.operators.parsing import with_tick_fields
 from tickloom.schemas import FEED_FRAMES, NUMBERED_TICK, TICK, TICK_LINES, pick
-from tickloom.sources.lines import numbered_line, payload_of, with_seq
+from tickloom.sources.landing import LandingFolder
+from tickloom.sources.lines import leading_seq, numbered_line, payload_of
 from tickloom.sources.recordings import recording_path
-from tickloom.streaming.job import REPEAT_MEMORY, StreamJob, once_per_seq
-from tickloom.streaming.replay import REPLAY_MEMORY, in_scratch, replay
+from tickloom.streaming.job import BatchwiseJob, OncePerSeqJob
+from tickloom.streaming.replay import in_scratch, replay
 
 
-class TickerRelay(StreamJob):
+class TickerRelay(OncePerSeqJob):
     """Append the first payload of every ticker frame, once, to a folder of JSON line files.
 
     A payload is passed on whole, unknown members included, so that consumers need to know nothing
@@ -24,30 +24,29 @@ class TickerRelay(StreamJob):
 
     input_schema = pick(FEED_FRAMES, "seq", "value")
 
-    def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, memory: str = REPEAT_MEMORY
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(spark, output, checkpoint)
-        self.memory = memory
+        self._files = LandingFolder(spark, output, "text")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        payloads = once_per_seq(ticker_lines(stream), self.memory)
-        lines = payloads.select(numbered_line("seq", "line").alias("value"))
-        return lines.writeStream.format("text").option("path", self.output)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return ticker_lines(stream.select(*self.input_schema.names))
+
+    def take(self, rows: DataFrame, epoch_id: int) -> None:
+        lines = rows.orderBy("seq").select(numbered_line("seq", "line").alias("value"))
+        self._files.append(lines, epoch_id)
 
     def result(self) -> DataFrame:
-        lines = with_seq(self.spark.read.text(self.output))
-        return lines.select("seq", payload_of("value").alias("line"))
+        lines = self.spark.read.text(self.output)
+        return lines.select(leading_seq("value").alias("seq"), payload_of("value").alias("line"))
 
 
 def relay_ticker_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON line relayed for each ticker frame, with its symbol and price."""
-    job = in_scratch(TickerRelay, spark, memory=REPLAY_MEMORY)
-    lines = replay(job, recording_path(data_dir, "feed_frames"))
+    lines = replay(in_scratch(TickerRelay, spark), recording_path(data_dir, "feed_frames"))
     return with_tick_fields(lines, "line", pick(TICK, "symbol", "last"))
 
 
-class LineParser(StreamJob):
+class LineParser(BatchwiseJob):
     """Append every line, once, to a table of typed ticks. An unreadable line gives nulls.
 
     For a folder of text files, start it on `sources.streams.stream_lines`.
@@ -56,9 +55,15 @@ class LineParser(StreamJob):
     input_schema = pick(TICK_LINES, "seq", "value")
     order = None
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        ticks = with_tick_fields(stream, "value").select(*NUMBERED_TICK.names)
-        return ticks.writeStream.format("parquet").option("path", self.output)
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
+        super().__init__(spark, output, checkpoint)
+        self._files = LandingFolder(spark, output, "parquet")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_tick_fields(stream, "value").select(*NUMBERED_TICK.names)
+
+    def process(self, batch: DataFrame, epoch_id: int) -> None:
+        self._files.append(batch, epoch_id)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(NUMBERED_TICK).parquet(self.output)

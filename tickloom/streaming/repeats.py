@@ -1,23 +1,25 @@
 """Removing ticks that the feed sent again, so that they don't weigh twice in the averages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.operators.keyed import top_per_key
+from tickloom.operators.indicators import predecessors
+from tickloom.operators.keyed import look_up, top_per_key
 from tickloom.operators.lateness import LATENESS_SECONDS
 from tickloom.operators.ticks import identified
 from tickloom.schemas import NUMBERED_TICK, TICK_NUMBERS
 from tickloom.sources.recordings import recording_path
 from tickloom.sources.tables import EPOCH, EpochLog
 from tickloom.streaming.gate import GatedJob
-from tickloom.streaming.job import CARRIED_FIRST, FRESH
+from tickloom.streaming.job import CARRIED_FIRST, FRESH, following
 from tickloom.streaming.replay import in_scratch, replay
 
+_CONTENT = ("timestamp", "symbol", *TICK_NUMBERS)
+
 
 class RepeatFilter(GatedJob):
     """Append the first of every set of ticks that agree in all 13 fields.
 
-    A tick is forgotten once it has passed the lateness limit, as a copy would then be turned away.
+    The job holds only each symbol's newest tick. Its own output tells which ticks have passed.
     """
 
     input_schema = NUMBERED_TICK
@@ -31,15 +33,14 @@ class RepeatFilter(GatedJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(stream.select(*NUMBERED_TICK.names))
 
-    def carry(self, held: DataFrame) -> DataFrame:
-        return held.where(self.is_open(F.unix_seconds("timestamp")))
-
-    def reduce(self, ticks: DataFrame) -> DataFrame:
-        content = ["timestamp", "symbol", *TICK_NUMBERS]
-        return top_per_key(ticks, content, CARRIED_FIRST, 1, "copy").drop("copy")
-
-    def emit(self, held: DataFrame, epoch_id: int) -> None:
-        self.table.replace(epoch_id, held.where(FRESH).select(*NUMBERED_TICK.names))
+    def advance(self, held: DataFrame | None, batch: DataFrame, epoch_id: int) -> None:
+        ticks = self.admit(held, batch).where(FRESH).select(*NUMBERED_TICK.names)
+        passed = self.table.before(epoch_id)
+        if passed is not None:
+            passed = look_up(passed.drop(EPOCH), batch, _CONTENT[:2])
+        firsts = top_per_key(following(passed, ticks), _CONTENT, CARRIED_FIRST, 1, "copy")
+        self.table.append(firsts.where(FRESH).select(*NUMBERED_TICK.names), epoch_id)
+        self.held.upsert(predecessors(following(held, batch)), epoch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(EPOCH)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.slices import SLICE, with_slice
-from tickloom.session import REPLAY_BYTES_PER_CORE, REPLAY_MIN_BATCHES, session_options
+from tickloom.session import REPLAY_BYTES_PER_CORE, REPLAY_MIN_BATCHES
 from tickloom.sources.folders import Folder
 from tickloom.sources.scratch import scratch_path
 from tickloom.sources.streams import stream_parquet
@@ -23,12 +23,7 @@ from tickloom.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
-# A replay puts all copies of a logged row into one batch, so none need be remembered after it.
-REPLAY_MEMORY = "0 seconds"
-
 _MAX_BATCHES = 1_000
-# The next delivery evicts old state anyway, so no batch needs to run for that alone.
-_REPLAY_OPTIONS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def in_scratch(job_type: type[Job], spark: SparkSession, **options: object) -> Job:
@@ -57,9 +52,7 @@ def replay(job: StreamJob, recording: str, min_batches: int = 1) -> DataFrame:
         sources = _deliver(rows, job.order, max(wanted, min(needed, _MAX_BATCHES)))
 
     for source in sources:
-        with session_options(spark, _REPLAY_OPTIONS):
-            query = job.start(source)
-        query.awaitTermination()
+        job.start(source).awaitTermination()
     return job.finish()
 
 

@@ -10,7 +10,7 @@ from tickloom.operators.panels import signalled, valid_snapshots
 from tickloom.operators.series import previous, scan
 from tickloom.schemas import SNAPSHOTS, pick
 from tickloom.sources.recordings import recording_path
-from tickloom.sources.tables import EPOCH, EpochLog, RollingTable
+from tickloom.sources.tables import EPOCH, EpochLog, KeyedTable
 from tickloom.streaming.job import CARRIED_FIRST, FRESH, BatchwiseJob, following
 from tickloom.streaming.replay import in_scratch, replay
 
@@ -36,17 +36,16 @@ class SignalAlerts(BatchwiseJob):
         return snapshots.select("seq", "symbol", "timestamp", "last", "rsi", "signal")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        standing = self._standing.before(epoch_id)
-        snapshots = following(standing, batch)
-        alerts = self.log.replace(
-            epoch_id,
+        snapshots = following(self._standing.before(epoch_id, batch), batch)
+        alerts = self.log.append(
             scan(snapshots, ["symbol"], CARRIED_FIRST, previous_signal=previous("signal"))
             .fillna({"previous_signal": HOLD})
             .where(F.col(FRESH) & (F.col("signal") != F.col("previous_signal")))
             .select("seq", "symbol", "timestamp", "last", "rsi", "previous_signal", "signal"),
+            epoch_id,
         )
-        signals = following(standing, alerts.select("symbol", "seq", "signal"))
-        self._standing.save(epoch_id, greatest_per_key(signals, ["symbol"], CARRIED_FIRST))
+        signals = alerts.select("symbol", "seq", "signal")
+        self._standing.upsert(greatest_per_key(signals, ["symbol"], ["seq"]), epoch_id)
 
     def result(self) -> DataFrame:
         return self.log.read().drop(EPOCH)
@@ -70,20 +69,20 @@ class TrailingHistory(BatchwiseJob):
         self, spark: SparkSession, output: str, checkpoint: str, length: int = HISTORY_LENGTH
     ) -> None:
         super().__init__(spark, output, checkpoint)
-        self.length, self.table = length, RollingTable(spark, output)
+        self.length, self.table = length, KeyedTable(spark, output, ["symbol"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_snapshots(stream.select(*self.input_schema.names))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         arrived = batch.withColumn("updates", F.lit(0).cast("long"))
-        rows = following(self.table.before(epoch_id), arrived)
+        rows = following(self.table.before(epoch_id, batch), arrived)
         totals = rows.groupBy("symbol").agg((F.max("updates") + F.count_if(FRESH)).alias("total"))
         history = join_on(trailing_history(rows, self.length), totals, ["symbol"]).withColumn(
             "updates", F.col("total") - F.col("kept") + F.col("position") + 1
         )
         columns = ("symbol", "position", "seq", "updates", "timestamp", *CHART_SERIES)
-        self.table.save(epoch_id, history.select(*columns))
+        self.table.upsert(history.select(*columns), epoch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
