@@ -37,6 +37,7 @@ from tickloom.plans.indicators.repairs import (
     merge_late_bars,
     refresh_late_indicators,
 )
+from tickloom.plans.market.comparisons import aligned_price_panel, usd_tick_prices
 from tickloom.plans.market.estimates import (
     approx_delay_quantiles,
     approx_distinct_activity,
@@ -84,6 +85,7 @@ from tickloom.streaming.repeats import stream_dedup_ticks
 from tickloom.streaming.snapshots import stream_signal_alerts, stream_trailing_history
 
 __all__ = [
+    "aligned_price_panel",
     "approx_delay_quantiles",
     "approx_distinct_activity",
     "approx_hot_symbols",
@@ -161,6 +163,7 @@ __all__ = [
     "top_movers",
     "update_count",
     "upsert_posted_records",
+    "usd_tick_prices",
     "validate_ticks",
     "walk_forward_signal_tuning",
 ]
