@@ -64,11 +64,14 @@ def test_only_strata_whose_holdout_vouches_for_the_cutoffs_apply_them(spark):
     docs = documents(spark, rows)
     labels = spark.createDataFrame(table(list(quality.items())[::2], LABELS))
 
-    (certified,) = records(certify_cutoffs(measure_quality(docs), labels))
-    assert certified["stratum"] is None
+    measured = measure_quality(docs)
+    strata = {row["stratum"]: row for row in records(certify_cutoffs(measured, labels))}
+    assert set(strata) == {None, "maths"}
+    assert all(cutoff == 1 for _, cutoff in strata["maths"]["cutoffs"])
+    certified = strata[None]
     assert certified["p_value"] == binomial_cdf(certified["rejected"], certified["good"], 0.05)
     assert certified["p_value"] <= 0.05 / 3
-    assert certify_cutoffs(measure_quality(docs), labels, Guarantee(0.001)).isEmpty()
+    assert certify_cutoffs(measured, labels, Guarantee(0.001)).isEmpty()
 
     kept = dict(tuples(judge_quality(docs, labels), "doc_id", "kept"))
     unseen = [(quality[doc_id], kept[doc_id]) for doc_id in range(1, 3000, 2)]
