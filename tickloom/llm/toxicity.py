@@ -9,12 +9,12 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.homoglyphs import CharacterMap, plain_form
@@ -41,6 +41,9 @@ _STAND_INS = dict(zip("0134578@$!", "oieastbasi"))
 _SIGNS = re.compile(r"([@$](?<![@$!].)[@$]?(?=\w)|!(?<=\w!)(?=\w))|[@$!]+")
 
 _STEM_LENGTHS = (5, 6, 7)
+# A term is learned if its share of toxic documents, less so many standard errors (Wilson's bound),
+# lies at least this far along the way from the base rate to certainty.
+_Z, _LEAST_LIFT = 2.0, 0.4
 _TERMS_AT_ONCE = 500_000
 # Added to the weight and to the length, so that no match or a few words give no extreme ratio.
 _WEIGHT_FLOOR, _LENGTH_FLOOR = 0.1, 100
@@ -146,12 +149,15 @@ def fit_toxicity(
         if not total or toxic in (0, total):
             return start
         examples = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-        learned = _telling_terms(examples, toxic / total, max_terms)
-        model = replace(start, weights={**start.weights, **learned})
-        return replace(model, calibration=_calibrate(examples, model))
+        terms = _telling_terms(examples, toxic / total, max_terms)
+        model, *as_if_unseen = (
+            replace(start, weights={**start.weights, **{t.term: t[kind] for t in terms if t[kind]}})
+            for kind in ("weight", "less_one_clean", "less_one_toxic")
+        )
+        return replace(model, calibration=_calibrate(examples, as_if_unseen, start.calibration))
 
 
-def _matcher(spark: SparkSession, model: ToxicityModel):
+def _matcher(spark: SparkSession, model: ToxicityModel) -> Callable[[], LexiconMatcher]:
     return once_per_worker(spark, LexiconMatcher, (dict(model.weights), model.exceptions))
 
 
@@ -200,34 +206,57 @@ def _count_terms(examples: Iterable[tuple]) -> Iterator[tuple]:
     yield from ((term, count, in_toxic.get(term, 0)) for term, count in seen.items())
 
 
-def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
-    """Weigh each term by how far, at the least, it lifts a document's chance of being toxic."""
-    counts = (
+def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[Row]:
+    """Weigh each term by how far, at the least, it lifts a document's chance of being toxic.
+
+    Beside that `weight` stand the ones it would have with one clean or toxic document fewer.
+    """
+
+    def weight(seen: Column, toxic: Column) -> Column:
+        spread = _Z * F.sqrt(toxic * (1 - F.try_divide(toxic, seen)) + _Z**2 / 4)
+        least_chance = (toxic + _Z**2 / 2 - spread) / (seen + _Z**2)
+        lift = (least_chance - base_rate) / (1 - base_rate)
+        return F.when((toxic <= seen) & (lift >= _LEAST_LIFT), lift**2)
+
+    seen, toxic = F.col("seen"), F.col("toxic")
+    return (
         map_rows(examples, _count_terms, "term string, seen long, toxic long")
         .groupBy("term")
-        .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+        .agg(F.sum(seen).alias("seen"), F.sum(toxic).alias("toxic"))
+        .where(toxic > 0)
+        .select(
+            "term",
+            weight(seen, toxic).alias("weight"),
+            weight(seen - 1, toxic).alias("less_one_clean"),
+            weight(seen - 1, toxic - 1).alias("less_one_toxic"),
+        )
+        .dropna(how="all", subset=["weight", "less_one_clean"])
+        .orderBy(F.desc("weight"), "term")
+        .take(max_terms)
     )
-    seen, toxic, z = F.col("seen"), F.col("toxic"), 2.0
-    wilson = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / seen) + z**2 / 4)) / (seen + z**2)
-    lift = (wilson - base_rate) / (1 - base_rate)
-    best = counts.where(lift >= 0.4).select("term", (lift**2).alias("weight"))
-    return dict(best.orderBy(F.desc("weight"), "term").limit(max_terms).collect())
 
 
-def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, float, float]:
-    """Logistic regression on a grid of counts, drawn gently towards the model's own calibration."""
-    matcher = _matcher(examples.sparkSession, model)
+def _calibrate(
+    examples: DataFrame, by_label: Sequence[ToxicityModel], start: tuple[float, float, float]
+) -> tuple[float, float, float]:
+    """Logistic regression on a grid of counts, drawn gently towards the calibration `start`.
 
-    def grid_point(text: bytes) -> list[float] | None:
-        weight, words = matcher().measure(as_text(text))
+    Each example is measured by the lexicon as it would be without it. Otherwise every chance term
+    would look like proof, since it was chosen for occurring in these very documents.
+    """
+    matchers = [_matcher(examples.sparkSession, model) for model in by_label]
+
+    def grid_point(toxic: int, text: bytes) -> list[float] | None:
+        weight, words = matchers[toxic]().measure(as_text(text))
         return [round(value, 1) for value in _features(weight, words)] if weight else None
 
-    points = examples.select(row_function(grid_point, "array<double>")("text").alias("x"), "toxic")
-    grid = points.dropna().groupBy("x").agg(F.count("*"), F.sum("toxic")).collect()
-    if not grid:
-        return model.calibration
-    x, seen, toxic = map(np.array, zip(*sorted(grid)))
-    prior, pull = np.array(model.calibration), np.diag([0.1, 1.0, 1.0])
+    point = row_function(grid_point, "array<double>")("toxic", "text").alias("point")
+    grid = examples.select(point, "toxic").dropna().groupBy("point")
+    cells = sorted(grid.agg(F.count("*"), F.sum("toxic")).collect())
+    if not cells:
+        return start
+    x, seen, toxic = map(np.array, zip(*cells))
+    prior, pull = np.array(start), np.diag([0.1, 1.0, 1.0])
     # Steps by this bound on the curvature always improve the fit, even if the classes lie apart.
     step = np.linalg.inv(x.T * seen @ x / 4 + pull)
     fitted = prior
