@@ -8,6 +8,7 @@ seed row, where an ordinary window picks it up.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -112,7 +113,17 @@ def scan(
     The input is sampled at once and read again by the result, twice if it needs slicing. So
     materialise an input that is costly to compute.
     """
-    cuts = choose_cuts(rows, keys, order)
+    return scanner(rows, keys, order)(rows, **measures)
+
+
+def scanner(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Callable[..., DataFrame]:
+    """`scan` as a function of (rows, **measures), for several passes that share one sampling."""
+    return partial(_scan, keys, order, choose_cuts(rows, keys, order))
+
+
+def _scan(
+    keys: Sequence[str], order: Sequence[str], cuts: list, rows: DataFrame, **measures: Running
+) -> DataFrame:
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
     if not cuts:
         return _accumulate(rows, keys, order, measures)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from tickloom.functions.times import time_from_clock
 from tickloom.operators.parsing import with_members
-from tickloom.operators.series import previous, running_count, scan
+from tickloom.operators.series import previous, running_count, scan, scanner
 from tickloom.schemas import ARRIVAL_ORDER, struct_of
 from tickloom.sources.recordings import read_recording
 from tickloom.sources.scratch import materialise
@@ -20,9 +20,10 @@ def split_runs(posts: DataFrame) -> DataFrame:
     """
     number, earlier = F.col("batch_number"), F.col("earlier")
     posts = materialise(posts.where(number.isNotNull()).distinct())
-    posts = scan(posts, ["query_name"], ARRIVAL_ORDER, earlier=previous(number))
+    along = scanner(posts, ["query_name"], ARRIVAL_ORDER)
+    posts = along(posts, earlier=previous(number))
     starts_run = earlier.isNull() | (number < earlier)
-    posts = scan(posts, ["query_name"], ARRIVAL_ORDER, run_number=running_count(starts_run))
+    posts = along(posts, run_number=running_count(starts_run))
     return posts.groupBy("query_name", "run_number").agg(
         F.count("*").alias("posts"),
         F.min(number).alias("first_batch"),
