@@ -65,6 +65,13 @@ def _ticks(random: Random, count: int) -> list[dict]:
     return _numbered(random, rows)
 
 
+def _pair_ticks(random: Random) -> list[dict]:
+    """Ticks of trading pairs, some malformed, whose arrivals fall between those of `_ticks`."""
+    pairs = ["X/USD", "X/EUR", "Y/EUR", "Y/USD", "Y/X", "EUR/USD", "Z/usd", "X/", "X/Y/USD"]
+    rows = _ticks(random, 100)
+    return [row | {"seq": row["seq"] + 10, "symbol": random.choice(pairs)} for row in rows]
+
+
 def _spoiled_members(random: Random, members: dict) -> dict:
     members, name = dict(members), random.choice(["symbol", "last", "timestamp"])
     change = random.choice(
@@ -173,7 +180,7 @@ def write_odd_market(folder: Path, seed: int = 11) -> None:
     random = Random(seed)
     ticks = _ticks(random, 900)
     tables = {
-        "ticks": ticks,
+        "ticks": ticks + _pair_ticks(Random(seed + 1)),
         "feed_frames": _logged_again(random, list(_feed_frames(random))),
         "subscriptions": _subscriptions(),
         "tick_lines": _tick_lines(random, ticks),

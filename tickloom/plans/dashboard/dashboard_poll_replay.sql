@@ -1,6 +1,8 @@
 -- A dashboard's state after each poll.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc
+    SELECT *,
+        CASE WHEN json_valid(body) AND NOT regexp_matches(body, '":\s*-?(NaN|Infinity)')
+            THEN body::JSON END AS doc
     FROM (SELECT DISTINCT * FROM polls)
 ),
 judged AS (

@@ -1,6 +1,8 @@
 -- The typed snapshot of every poll with a usable price.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc
+    SELECT *,
+        CASE WHEN json_valid(body) AND NOT regexp_matches(body, '":\s*-?(NaN|Infinity)')
+            THEN body::JSON END AS doc
     FROM (SELECT DISTINCT * FROM polls)
     WHERE http_status BETWEEN 200 AND 299
 )

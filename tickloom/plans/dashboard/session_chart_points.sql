@@ -1,6 +1,8 @@
 -- The normalised points of the chart lines over each session's latest good polls.
 WITH documents AS (
-    SELECT seq, session_id, CASE WHEN json_valid(body) THEN body::JSON END AS doc
+    SELECT seq, session_id,
+        CASE WHEN json_valid(body) AND NOT regexp_matches(body, '":\s*-?(NaN|Infinity)')
+            THEN body::JSON END AS doc
     FROM (SELECT DISTINCT * FROM polls)
     WHERE http_status BETWEEN 200 AND 299
 ),
