@@ -33,10 +33,11 @@ def stream(spark, name: str, folder: Path) -> None:
     main(f"stream {name} --finish {places}".split(), spark)
 
 
-def test_unnumbered_lines_in_several_files_give_the_indicators_of_numbered_ones(spark, tmp_path):
+@pytest.mark.parametrize("job", ["indicators", "lines"])
+def test_unnumbered_lines_give_the_indicators_of_numbered_ones(spark, tmp_path, job):
     for name, lines in {"z": LINES[:4], "a": LINES[4:8], "m": LINES[8:]}.items():
         land(tmp_path / "in", name, lines)
-    stream(spark, "indicators", tmp_path)
+    stream(spark, job, tmp_path)
     assert_rows(tuples(read_table(spark, f"{tmp_path}/out"), "seq", *INDICATOR_FIELDS), EXPECTED)
 
 

@@ -17,7 +17,7 @@ from tickloom.streaming.archive import EpochArchive, NewestRowSlot
 from tickloom.streaming.bars import CloseBarStream, SnapshotStream
 from tickloom.streaming.candles import LiveCandles
 from tickloom.streaming.dashboard import DashboardFeed
-from tickloom.streaming.indicators import IndicatorBoard, IndicatorStream
+from tickloom.streaming.indicators import IndicatorBoard, IndicatorStream, PlainLineService
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.monitoring import FeedMetrics, HotSymbols
 from tickloom.streaming.publishing import TickPublisher
@@ -58,6 +58,7 @@ STREAMS: dict[str, type[StreamJob]] = {
     "parse": LineParser,
     "dedup": RepeatFilter,
     "indicators": IndicatorStream,
+    "lines": PlainLineService,
     "bars": CloseBarStream,
     "candles": LiveCandles,
     "snapshots": SnapshotStream,

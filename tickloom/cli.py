@@ -16,8 +16,9 @@ from tickloom.operators.parsing import with_tick_fields
 from tickloom.operators.records import PUBLISH_SECONDS
 from tickloom.session import build_session
 from tickloom.sources.scratch import release_scratch
-from tickloom.sources.streams import stream_counter, stream_lines
+from tickloom.sources.streams import stream_counter, stream_lines, stream_parquet
 from tickloom.sources.tables import Table
+from tickloom.streaming.indicators import PlainLineService
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.publishing import http_sender
 from tickloom.streaming.replay import replay
@@ -144,8 +145,8 @@ def _source(job: StreamJob, options: argparse.Namespace) -> DataFrame | str:
     if options.from_counter:
         return stream_counter(job.spark)
     if options.from_parquet:
-        return options.from_parquet
-    lines = stream_lines(job.spark, options.from_text)
+        return stream_parquet(job.spark, options.from_parquet, job.input_schema)
+    lines = stream_lines(job.spark, options.from_text, plain=isinstance(job, PlainLineService))
     if "value" not in job.input_schema.names:
         lines = with_tick_fields(lines, "value").withColumn("received_at", F.current_timestamp())
     return lines.select(*job.input_schema.names)
