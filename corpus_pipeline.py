@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corp
 the last return the columns of `documents`. Odd rows are treated as each operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tickloom.llm.queries import learn_toxicity, packing_plan, read_corpus_table
 from tickloom.llm.repeats import remove_repeats
 from tickloom.llm.secret_scan import redact_secrets
 from tickloom.llm.toxicity import drop_toxic
-from tickloom.sources.scratch import Workspace
+from tickloom.session import build_session
+from tickloom.sources.scratch import Workspace, release_scratch
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -61,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = work.store(stage(spark, docs, sf_dir))
         return work.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the tables `documents` and `labels`")
+    parser.add_argument("output", help="new location for the packing plan, as Parquet")
+    options, spark = parser.parse_args(), build_session()
+    try:
+        run(spark, options.data_dir).write.parquet(options.output)
+    finally:
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
