@@ -35,6 +35,8 @@ _USUAL_DEPTH = 4
 _WITNESSES = 24
 # A bucket is not split once its mean similarity is this close to the threshold.
 _COHESIVE = 0.8
+# Up to so many ids are broadcast, to keep the texts without a likely partner out of the shuffle.
+_BROADCAST_IDS = 4_000_000
 _BLOCK_SHINGLES = 500_000
 _TOKENS_AT_ONCE = 8192
 
@@ -246,8 +248,11 @@ def _exact_links(
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("cell", "blocks"))).alias("places"))
     )
+    wanted = work.store(places.join(sets, "node"))
+    if wanted.count() <= _BROADCAST_IDS:
+        texts = texts.join(F.broadcast(wanted.select("node")), "node", "left_semi")
     tiles = (
-        texts.join(work.store(places.join(sets, "node")), ["node", "digest"])
+        texts.join(wanted.hint("merge"), ["node", "digest"])
         .dropDuplicates(["node", "digest"])
         .select("*", F.inline("places"))
         .withColumn("earlier", F.filter("places.cell", lambda cell: cell < F.col("cell")))
