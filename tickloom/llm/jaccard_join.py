@@ -266,6 +266,7 @@ def _exact_links(
         ["node", "block", "copies", "earlier", "text"],
         partial(_brute_force_tile, settings),
         "node long, other long, links long",
+        number=F.expr("hash(cell) + high * (high + 1) DIV 2 + low"),
     )
 
 

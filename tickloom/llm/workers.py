@@ -69,10 +69,12 @@ def map_groups(
     values: Sequence[str],
     function: Callable[[tuple, list[tuple]], Iterable[tuple]],
     schema: str,
+    number: Column | None = None,
 ) -> DataFrame:
     """Call `function(key, rows)` for each group. The caller bounds the size of a group.
 
     Unlike `applyInPandas`, many groups share an Arrow batch, so millions of tiny ones are cheap.
+    Groups go to tasks by hash or, given each one's `number`, in turn, so that few share a task.
     """
     width = len(keys)
 
@@ -80,8 +82,13 @@ def map_groups(
         for key, group in groupby(ordered, lambda row: row[:width]):
             yield from function(key, [row[width:] for row in group])
 
-    together = rows.select(*keys, *values).repartition(*keys).sortWithinPartitions(*keys)
-    return map_rows(together, each_group, schema)
+    rows = rows.select(*keys, *values)
+    if number is None:
+        dealt = rows.repartition(*keys)
+    else:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
+    return map_rows(dealt.sortWithinPartitions(*keys), each_group, schema)
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any) -> Callable[[], T]:
