@@ -46,6 +46,16 @@ def test_hot_groups_chains_and_boilerplate_lose_no_link_and_count_none_twice(spa
     assert follow.call_count > 1
 
 
+def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark):
+    def refuse(*arguments):
+        raise AssertionError("pairs were compared")
+
+    original = prose(200, "flood")
+    docs = documents(spark, ((n, edited(original, 1, n // 2)) for n in range(4_000)))
+    with patch("tickloom.llm.cell_links._compare_tile", refuse):
+        assert by_id(jaccard_join(docs)) == dict.fromkeys(range(4_000), (0, 3_999))
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     first, second = prose(104, 1).split(), prose(104, 2).split()
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83])]

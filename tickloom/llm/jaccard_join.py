@@ -6,22 +6,19 @@ After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
 2. A run splits all sets into buckets that share a sampled token, and splits each large bucket
    again on tokens sampled for that bucket. Runs are added until the target recall is reached.
 3. Small buckets are brute-forced on their embeddings, which leaves cells of likely partners.
-4. Each cell is brute-forced on the full sets, in tiles of bounded size.
-
-So no link is false. Tiles return counts and spanning edges, never pairs: a large group of near
-copies takes many tiles, but the size of the result stays that of the input.
+4. The links within each cell are checked exactly on the full sets, so none is false.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.binomial import binomial_cdf
+from tickloom.llm.cell_links import count_links
 from tickloom.llm.components import connected_components, least_connected
 from tickloom.llm.shingles import first_in_each_order, random_orders, shingles
 from tickloom.llm.workers import as_text, map_groups, row_function, text_bytes
@@ -37,8 +34,6 @@ _WITNESSES = 24
 _COHESIVE = 0.8
 # Up to so many ids are broadcast, to keep the texts without a likely partner out of the shuffle.
 _BROADCAST_IDS = 4_000_000
-_BLOCK_SHINGLES = 500_000
-_TOKENS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -126,7 +121,8 @@ def _classes(docs: DataFrame, settings: JoinSettings, work: Workspace) -> DataFr
         members.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
     cells = _likely_partners(texts, sets, settings, work)
-    links = work.store(_exact_links(texts, sets, cells, settings, work))
+    partners = _cell_members(texts, sets, cells, work)
+    links = count_links(partners, settings.words, settings.threshold, settings.bucket_size, work)
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(links.select("node", "other"), work)
     per_set = work.store(
@@ -142,12 +138,12 @@ def _classes(docs: DataFrame, settings: JoinSettings, work: Workspace) -> DataFr
 def _likely_partners(
     texts: DataFrame, sets: DataFrame, settings: JoinSettings, work: Workspace
 ) -> DataFrame:
-    """(cell, node, tokens), such that a similar pair shares a cell with the target recall."""
+    """(cell, node), such that a similar pair shares a cell with the target recall."""
     found, missed, depth = [], 1.0, _USUAL_DEPTH
     while runs := settings.runs_needed(depth, missed):
         orders = random_orders(_COORDINATES + runs, settings.seed + len(found))
         embed = row_function(
-            partial(_embed, settings.words, orders), "tokens long, sketch binary, roots array<long>"
+            partial(_embed, settings.words, orders), "sketch binary, roots array<long>"
         )
         embedded = work.store(
             texts.select("node", "digest", embed("text").alias("embedding"))
@@ -159,18 +155,18 @@ def _likely_partners(
         found.append(cells)
         missed *= settings.miss_chance(depth) ** runs
 
-    # Runs find much the same cells. Each joins the first cell that holds its least member.
+    # Runs find much the same cells, so each joins the first cell that it overlaps.
     cells = work.store(reduce(DataFrame.union, found).distinct())
-    firsts = cells.groupBy("node").agg(F.min("cell")).toDF("cell", "first")
-    merged = cells.join(work.store(firsts), "cell").select("first", "node", "tokens")
-    return work.store(merged.distinct().toDF("cell", "node", "tokens"))
+    overlaps = cells.withColumn("first", F.min("cell").over(Window.partitionBy("node")))
+    firsts = overlaps.groupBy("cell").agg(F.min("first").alias("first"))
+    merged = cells.join(work.store(firsts), "cell").select("first", "node")
+    return work.store(merged.distinct().toDF("cell", "node"))
 
 
 def _embed(words: int, orders: np.ndarray, text: bytes) -> tuple:
-    tokens = shingles(as_text(text), words)
-    chosen = first_in_each_order(tokens, orders)
+    chosen = first_in_each_order(shingles(as_text(text), words), orders)
     roots = chosen[_COORDINATES:] + orders[_COORDINATES:]
-    return len(tokens), chosen[:_COORDINATES].astype("<u2").tobytes(), roots.view(np.int64)
+    return chosen[:_COORDINATES].astype("<u2").tobytes(), roots.view(np.int64)
 
 
 def _follow_paths(
@@ -190,14 +186,14 @@ def _follow_paths(
         large = work.store(large.join(work.store(_mean_similarity(large)), "path", "left"))
         # Splitting such a bucket would multiply its pairs about as fast as it separates them.
         stays = F.coalesce("similarity", F.lit(0.0)) >= _COHESIVE * settings.threshold
-        cohesive.append(large.where(stays).select("cell", "node", "tokens"))
+        cohesive.append(large.where(stays).select("cell", "node"))
         paths = _extend_paths(large.where(~stays), settings.threshold)
     cells = map_groups(
         reduce(DataFrame.union, small).join(embedded, "node"),
         ["path"],
-        ["node", "tokens", "sketch"],
+        ["node", "sketch"],
         partial(_brute_force_bucket, settings.least_agreement),
-        "cell long, node long, tokens long",
+        "cell long, node long",
     )
     return reduce(DataFrame.union, cohesive, cells), len(small)
 
@@ -229,75 +225,31 @@ def _mean_similarity(buckets: DataFrame) -> DataFrame:
 
 
 def _brute_force_bucket(least_agreement: int, _: tuple, rows: list[tuple]) -> Iterator[tuple]:
-    nodes, tokens, sketches = zip(*sorted(rows))
+    nodes, sketches = zip(*sorted(rows))
     likely = _agreements(sketches) >= least_agreement
     partnered = np.flatnonzero(likely.sum(axis=1) > 1)
     if len(partnered):
         cell = least_connected(likely)
-        yield from ((nodes[cell[index]], nodes[index], tokens[index]) for index in partnered)
+        yield from ((nodes[cell[index]], nodes[index]) for index in partnered)
 
 
-def _exact_links(
-    texts: DataFrame, sets: DataFrame, cells: DataFrame, settings: JoinSettings, work: Workspace
+def _cell_members(
+    texts: DataFrame, sets: DataFrame, cells: DataFrame, work: Workspace
 ) -> DataFrame:
-    """(node, other, links) per tile: a node it is connected to, and the documents linked there."""
-    load = F.greatest(F.count("*") / settings.bucket_size, F.sum("tokens") / _BLOCK_SHINGLES)
-    blocks = work.store(cells.groupBy("cell").agg(F.ceil(load).alias("blocks")))
+    """Each set in each of its cells, with its text and what else `count_links` needs."""
+    sizes = work.store(cells.groupBy("cell").agg(F.count("*").alias("size")))
     places = (
-        cells.join(blocks, "cell")
+        cells.join(sizes, "cell")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "blocks"))).alias("places"))
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "size"))).alias("places"))
     )
     wanted = work.store(places.join(sets, "node"))
     if wanted.count() <= _BROADCAST_IDS:
         texts = texts.join(F.broadcast(wanted.select("node")), "node", "left_semi")
-    tiles = (
+    return (
         texts.join(wanted.hint("merge"), ["node", "digest"])
         .dropDuplicates(["node", "digest"])
         .select("*", F.inline("places"))
         .withColumn("earlier", F.filter("places.cell", lambda cell: cell < F.col("cell")))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
-    return map_groups(
-        tiles,
-        ["cell", "low", "high"],
-        ["node", "block", "copies", "earlier", "text"],
-        partial(_brute_force_tile, settings),
-        "node long, other long, links long",
-        number=F.expr("hash(cell) + high * (high + 1) DIV 2 + low"),
+        .drop("digest", "places")
     )
-
-
-def _brute_force_tile(settings: JoinSettings, tile: tuple, rows: list[tuple]) -> Iterator[tuple]:
-    _, low, high = tile
-    nodes, blocks, copies, earlier, texts = zip(*sorted(rows))
-    sets = [np.unique(shingles(as_text(text), settings.words)) for text in texts]
-    sizes = np.array([len(tokens) for tokens in sets])
-    shared = _intersections(sets)
-    linked = shared / (sizes[:, None] + sizes - shared) >= settings.threshold
-    # A pair counts once: in the first cell that holds both, and there in the tile of its blocks.
-    if any(earlier):
-        linked &= _intersections([np.array(cells, np.int64) for cells in earlier]) == 0
-    if low != high:
-        linked &= np.not_equal.outer(blocks, blocks)
-    np.fill_diagonal(linked, False)
-    links, least = linked @ np.array(copies), least_connected(linked)
-    yield from ((nodes[index], nodes[least[index]], links[index]) for index in links.nonzero()[0])
-
-
-def _intersections(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """How many tokens any two different sets share, as a product of incidence matrices."""
-    owners = np.repeat(np.arange(len(sets)), [len(tokens) for tokens in sets])
-    _, tokens, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = counts > 1
-    owners, columns = owners[common[tokens]], (np.cumsum(common) - 1)[tokens[common[tokens]]]
-    width = int(common.sum())
-    shared = np.zeros((len(sets), len(sets)))
-    for chunk in range(math.ceil(width / _TOKENS_AT_ONCE)):
-        inside = columns // _TOKENS_AT_ONCE == chunk
-        incidence = np.zeros((len(sets), min(width, _TOKENS_AT_ONCE)), np.float32)
-        incidence[owners[inside], columns[inside] % _TOKENS_AT_ONCE] = 1
-        shared += incidence @ incidence.T
-    return shared
