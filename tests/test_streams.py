@@ -94,6 +94,7 @@ def test_indicators_wait_until_final_and_survive_a_crash_and_an_early_finish(dep
 
     stream.feed(*(ticks[seq] for seq in (2, 8, 9, 11, 12)), tick(13, "A", 480, 1), crash=True)
     assert stream.stored("seq") == [(seq,) for seq in range(1, 9)]
+    stream.feed(tick(14, "A", 0, 1))
     carried = stream.job.held.read().where("symbol = 'A'")
     assert sorted(tuples(carried, "seq")) == [(8,), (9,)]
 

@@ -4,7 +4,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.feed import frame_ticks, only_symbols
@@ -13,6 +13,7 @@ from tickloom.operators.indicators import (
     SECOND,
     FrameLengths,
     frame_indicators,
+    indicator_columns,
     join_seconds,
     link_seconds,
     second_summaries,
@@ -35,7 +36,6 @@ from tickloom.schemas import (
     pick,
 )
 from tickloom.sources.recordings import recording_path
-from tickloom.sources.scratch import cached
 from tickloom.sources.streams import stream_lines
 from tickloom.sources.tables import EPOCH, EpochLog, KeyedTable
 from tickloom.streaming.gate import NEWEST, GatedJob
@@ -90,19 +90,20 @@ class _SecondsJob(GatedJob):
         if held is not None:
             earlier = look_up(self.pending.before(epoch_id).drop(EPOCH), ticks, _SECOND_KEY)
             ticks = ticks.unionByName(earlier)
-            held = held.withColumn("was_open", self.is_open(F.col(SECOND)))
+            held = self._carried(held)
 
         changed = second_summaries(self.counted(ticks.select(SECOND, *self.summarised)))
-        both = following(held, changed.withColumn("was_open", F.lit(True)))
-        current = greatest_per_key(both, _SECOND_KEY, [FRESH])
+        changed = changed.withColumns({"slot": F.col(SECOND), "was_open": F.lit(True)})
+        current = greatest_per_key(following(held, changed), ["symbol", "slot"], [SECOND, FRESH])
         whole_series = {NEWEST: series_max("timestamp"), "touched": series_max(FRESH)}
-        with cached(scan(current, ["symbol"], [SECOND], **whole_series)) as seconds:
-            self.emit(seconds, epoch_id)
-            # All seconds before the frames share a group, of which the newest remains.
-            framed = F.when(self.is_open(F.col(SECOND) + self.lengths.longest), F.col(SECOND))
-            grouped = seconds.drop(FRESH, "was_open", "touched").withColumn("group", framed)
-            kept = greatest_per_key(grouped, ["symbol", "group"], [SECOND])
-            self.held.upsert(kept.drop("group"), epoch_id)
+        seconds = scan(current, ["symbol"], [SECOND], **whole_series)
+        self.emit(self.held.upsert(seconds, epoch_id), epoch_id)
+
+    def _carried(self, held: DataFrame) -> DataFrame:
+        """One summary per `slot` stays. The seconds before all frames share the null slot."""
+        second = F.col(SECOND)
+        framed = self.is_open(second + self.lengths.longest)
+        return held.withColumns({"slot": F.when(framed, second), "was_open": self.is_open(second)})
 
 
 class IndicatorStream(_SecondsJob):
@@ -206,8 +207,10 @@ class IndicatorBoard(_SecondsJob):
 
     def emit(self, seconds: DataFrame, epoch_id: int) -> None:
         age = F.unix_seconds(NEWEST) - F.col(SECOND)
+        # Each symbol has a single frame here, so a plain window is bounded.
+        frame = Window.partitionBy("symbol").orderBy(SECOND).rangeBetween
         in_frame = link_seconds(seconds.where("touched")).where(age <= self.lengths.longest)
-        newest = frame_indicators(in_frame, self.lengths).where(age == 0)
+        newest = in_frame.withColumns(indicator_columns(frame, self.lengths)).where(age == 0)
         tag = F.concat_ws("-", F.lit(epoch_id), "seq").alias("delivery_id")
         records = as_records(newest, _RECORD_FIELDS).select(*INDICATOR_RECORD.names, tag)
         published = self.outbox.publish(records, epoch_id)
