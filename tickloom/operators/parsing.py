@@ -36,6 +36,12 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _MISTAKABLE = r'(~*(?:NaN"|-?Infinity"|\{))'
 
 
+def _with_end(kind: DataType) -> DataType:
+    if isinstance(kind, StructType) and _END not in kind.names:
+        return StructType(list(kind)).add(_END, StringType())
+    return kind
+
+
 def _as_items(text: Column, kind: DataType, non_finite: bool) -> Column:
     """Parse the text in an array, ahead of an object with the member `_END`.
 
@@ -43,10 +49,8 @@ def _as_items(text: Column, kind: DataType, non_finite: bool) -> Column:
     second item was the text one whole value and nothing more.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(non_finite).lower()}
-    if isinstance(kind, StructType):
-        kind = StructType(list(kind)).add(_END, StringType())
     items = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-    return F.from_json(items, ArrayType(kind), options)
+    return F.from_json(items, ArrayType(_with_end(kind)), options)
 
 
 def _rewrite_if(text: Column, rewritten: Column, *clues: str) -> Column:
@@ -98,8 +102,7 @@ def with_document(
     rows: DataFrame, text: ColumnLike, kind: DataType, name: str, non_finite: bool = True
 ) -> DataFrame:
     """Add the JSON object in `text` as the struct or map `name`; null unless it is complete."""
-    first = F.get(name, 0).dropFields(_END) if isinstance(kind, StructType) else F.get(name, 0)
-    document = F.when(F.get(name, 1)[_END].isNotNull(), first)
+    document = F.when(F.get(name, 1)[_END].isNotNull(), F.get(name, 0))
     items = _once(**{name: _as_items(as_column(text), kind, non_finite)})
     return rows.select("*", items).withColumn(name, document)
 
@@ -153,7 +156,7 @@ def with_payload_members(frames: DataFrame, members: StructType) -> DataFrame:
     `has_payload` tells whether that element is an object. One pass reads nearly every frame. Only
     where the data also holds something other than objects is the element cut out and read apart.
     """
-    kind, data = _as_parsed(members), F.col("_typed.data")
+    kind, data = _with_end(_as_parsed(members)), F.col("_typed.data")
     source = _refusing_quoted_numbers("value", members)
     opened = with_document(frames, source, frame_of(kind), "_typed")
     opened = opened.withColumn("_unread", F.when(data.isNull(), F.col("value")))
