@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +18,31 @@ _OWN_FOLDER = f"tickloom-{uuid.uuid4().hex}"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def _shared_folder(spark: SparkSession) -> str | None:
-    return spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+@cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    """It removes itself when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tickloom-", ignore_cleanup_errors=True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if named := spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise ValueError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
+    return _own_temporary_folder().name
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    if not _shared_folder(spark):
-        context = spark.sparkContext
-        if context.master.split("[")[0] != "local":
-            raise ValueError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-    return f"{_shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove this process's working storage. Results that rest on it can no longer be read."""
-    shared = _shared_folder(spark)
-    if shared:
-        Folder(spark, shared).remove(_OWN_FOLDER)
+    # A cluster that names no shared folder has had nothing written for it.
+    with suppress(ValueError):
+        Folder(spark, _shared_folder(spark)).remove(_OWN_FOLDER)
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
