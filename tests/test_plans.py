@@ -10,9 +10,16 @@ from tickloom import queries
 from tickloom.operators import slices
 from tickloom.operators.feed import subscribed
 from tickloom.operators.indicators import with_indicators
+from tickloom.plans.store.quality import find_spikes
 from tickloom.schemas import SUBSCRIPTIONS
 from tickloom.session import SLICE_ROWS, session_options
 
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 @pytest.fixture
 def plan_of(spark, odd_dir, capsys):
@@ -89,13 +96,22 @@ def test_joins_let_spark_split_a_hot_key(spark, capsys, join):
         "'subscribe' AS method",
         "named_struct('channel', 'ticker', 'symbol', array('HOT', 'A')) AS params",
     )
-    as_if_huge = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_options(spark, as_if_huge):
+    with session_options(spark, AS_IF_HUGE):
         result = with_indicators(ticks) if join == "indicators" else subscribed(ticks, requests)
         assert len(result.collect()) == 30_000
         result.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_the_search_for_spikes_lets_spark_split_a_hot_price(spark, capsys):
+    ticks = spark.range(0, 30_000, 1, 8).selectExpr(
+        "xxhash64(id) AS seq",
+        "'HOT' AS symbol",
+        "timestamp_seconds(id % 3600) AS timestamp",
+        "CASE WHEN id = 1 THEN 9000 WHEN id % 3 = 0 THEN 900 + id / 1e4 ELSE 900 END AS last",
+    )
+    with session_options(spark, AS_IF_HUGE):
+        spikes = find_spikes(ticks)
+        assert [spike["last"] for spike in spikes.collect()] == [9000]
+        spikes.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -364,6 +364,12 @@ def repairs_of(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTabl
     return KeyedTable(spark, beside_table(spark, path, _REPAIRS), keys)
 
 
+def open_repairs(spark: SparkSession, path: str) -> KeyedTable | None:
+    """The repairs to the table at a location, if it has had any."""
+    repairs = open_table(spark, beside_table(spark, path, _REPAIRS))
+    return repairs if repairs and repairs.exists() else None
+
+
 def read_unrepaired(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The rows at a location as their own job wrote them, with any partition columns."""
     table = open_table(spark, path, schema)
@@ -375,8 +381,7 @@ def read_unrepaired(spark: SparkSession, path: str, schema: StructType | None =
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read plain Parquet, or the current rows of any table here, so that jobs can be chained."""
     rows = read_unrepaired(spark, path, schema)
-    repairs = open_table(spark, beside_table(spark, path, _REPAIRS))
-    if repairs is not None and repairs.exists():
+    if repairs := open_repairs(spark, path):
         repaired = repairs.changes.read().select(*repairs.keys)
         untouched = join_on(rows, repaired, repairs.keys, "left_anti")
         rows = untouched.unionByName(repairs.read(), allowMissingColumns=True).select(*rows.columns)

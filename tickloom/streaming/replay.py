@@ -18,7 +18,7 @@ from tickloom.session import REPLAY_BYTES_PER_CORE, REPLAY_MIN_BATCHES
 from tickloom.sources.folders import Folder
 from tickloom.sources.scratch import scratch_path
 from tickloom.sources.streams import stream_parquet
-from tickloom.sources.tables import Table, open_table, read_table
+from tickloom.sources.tables import Table, open_repairs, open_table, read_table
 from tickloom.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -39,7 +39,7 @@ def replay(job: StreamJob, recording: str, min_batches: int = 1) -> DataFrame:
         raise ValueError(f"{job.checkpoint} is in use; a replay would count rows a second time")
 
     table = open_table(spark, recording)
-    if isinstance(table, Table) and table.exists():
+    if isinstance(table, Table) and table.exists() and not open_repairs(spark, recording):
         recording, table = table.current_path(), None
     batch_bytes = REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
     needed = math.ceil(Folder(spark, recording).size() / batch_bytes)
