@@ -77,6 +77,8 @@ def test_odd_rows(spark, model_file):
     encoded = encode_pieces(cluttered(documents(spark, [(None, t) for t in texts])), model_file)
     found = tuples(decode_pieces(encoded, model_file), "decoded", "ids")
     assert sorted(found) == sorted((text or "", library.encode(text or "")) for text in texts)
+    assert encoded.where("NOT round_trip").isEmpty()
+    assert not encode_pieces(documents(spark, [(1, "a▁b")]), model_file).first().round_trip
 
     broken = spark.createDataFrame([(None,), ([None],), ([-1],), ([32_000],)], "ids array<int>")
     assert tuples(decode_pieces(broken, model_file), "decoded") == [(None,)] * 4

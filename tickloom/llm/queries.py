@@ -12,7 +12,7 @@ from tickloom.llm.neighbours import PermutationIndex
 from tickloom.llm.packing import pack_pieces, token_pieces
 from tickloom.llm.quality import judge_quality
 from tickloom.llm.repeats import find_repeats
-from tickloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from tickloom.llm.sentence_pieces import encode_pieces
 from tickloom.llm.spans import findings_text
 from tickloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tickloom.llm.warc import archive_index, read_archives, write_archives
@@ -119,13 +119,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model_file = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(read_corpus_table(spark, data_dir), model_file)
-    return decode_pieces(encoded, model_file).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    docs = read_corpus_table(spark, data_dir)
+    return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip"
     )
 
 

@@ -11,6 +11,7 @@ leave just those two, and exactly one path survives. Either way, the ids are the
 
 import math
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -61,12 +62,14 @@ class PieceEncoder:
         self._byte_ids = [id_ for id_, p in enumerate(model.pieces) if p.type == p.BYTE]
         by_merges = model.trainer_spec.model_type == model.trainer_spec.BPE
         self._step = self._surviving_step if by_merges else self._best_step
-        self._allowed: dict[str, bool] = {}
+        # For each piece, whether it may follow the pieces that it has been tried after.
+        self._allowed: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._tried = 0
         self._cache = WordCache(self._word_ids)
 
     def encode(self, data: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        return pa.concat_arrays([self._cache.ids(self._words(part)) for part in in_slices(data)])
+        return self._cache.ids(self._words(data))
 
     def _words(self, data: pa.Array) -> pa.ListArray:
         """Each word keeps the marks that stand for the spaces before it."""
@@ -119,11 +122,12 @@ class PieceEncoder:
         *longer, character = self._arrivals(word, end)
         for piece in longer:
             before = pieces[end - len(piece)]
-            allowed = self._allowed.get(step := f"{before} {piece}")
+            allowed = self._allowed[piece].get(before)
             if allowed is None:
-                if len(self._allowed) >= _CACHED_STEPS:
+                self._tried += 1
+                if self._tried % _CACHED_STEPS == 0:
                     self._allowed.clear()
-                allowed = self._allowed[step] = self._merges_leave(before, piece)
+                allowed = self._allowed[piece][before] = self._merges_leave(before, piece)
             if allowed:
                 return piece, 0.0
         return character, 0.0
@@ -201,12 +205,25 @@ class PieceDecoder:
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Each row with `ids`, the SentencePiece ids of its `text`, without start and end marks.
 
-    A null text is empty, and has no ids. Rows are independent, so repeated ones stay repeated.
-    Other columns are passed on, except that one named `ids` is replaced.
+    `round_trip` tells whether they decode to exactly that text; a model's normaliser may lose
+    some of it. A null text is empty, and has no ids. Rows are independent, so repeated ones stay
+    repeated. Other columns are passed on, except that any of those two names are replaced.
     """
-    encoder = once_per_worker(docs.sparkSession, PieceEncoder, _checked(model_file))
-    encode = batch_function(lambda texts: encoder().encode(texts), "array<int>")
-    return docs.withColumn("ids", encode(text_bytes()))
+    spark, model = docs.sparkSession, _checked(model_file)
+    coders = once_per_worker(spark, lambda data: (PieceEncoder(data), PieceDecoder(data)), model)
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = coders()
+        parts = []
+        for part in in_slices(texts):
+            ids = encoder.encode(part)
+            same = pc.equal(decoder.decode(ids).cast(part.type), part)
+            parts.append(pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"]))
+        return pa.concat_arrays(parts)
+
+    coded = batch_function(encode, "ids array<int>, round_trip boolean")(text_bytes())
+    fields = {"ids": F.col("ids.ids"), "round_trip": F.col("ids.round_trip")}
+    return docs.withColumn("ids", coded).withColumns(fields)
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 IDS = pa.list_(pa.int32())
 
 _CACHED_BYTES = 48 * 2**20
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 
 
 def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -22,22 +22,32 @@ def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
 class WordCache:
     """Remembers the ids of words, in bounded memory. `encode` gives the ids of unseen ones.
 
-    When it is full, it keeps the words that it met first, which are mostly the frequent ones.
+    When it is full, it forgets the later half of its words, which are mostly the rare ones.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode = encode
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], IDS)
+        self._known: list[tuple[pa.Array, pa.ListArray]] = []
 
     def ids(self, texts: pa.ListArray) -> pa.ListArray:
         """For each list of words, their ids in a row."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, texts.flatten()]).dictionary_encode()
-        words = numbered.dictionary
-        ids = pa.concat_arrays([self._ids, self._encode(words[known:])])
-        per_word = ids.take(numbered.indices[known:])
-        if words.nbytes + ids.nbytes > _CACHED_BYTES:
-            words, ids = self._words[: known * 3 // 4], self._ids[: known * 3 // 4]
-        self._words, self._ids = words, ids
+        pa.default_memory_pool().release_unused()
+        words = texts.flatten().dictionary_encode()
+        per_word = self._look_up(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(texts.offsets), per_word.values)
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        words = pa.chunked_array([words for words, _ in self._known], pa.string())
+        ids = pa.chunked_array([ids for _, ids in self._known], IDS)
+        # The hash table is built on the words at hand, which are far fewer than the known ones.
+        places = pc.index_in(words, distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(distinct)) == 0)
+        unseen = distinct.take(missing)
+        encoded = self._encode(unseen)
+
+        if words.nbytes + ids.nbytes > _CACHED_BYTES:
+            del self._known[len(self._known) // 2 :]
+        self._known.append((unseen, encoded))
+        gathered = pa.concat_arrays([*ids.filter(places.is_valid()).chunks, encoded])
+        return gathered.take(np.argsort(np.concatenate([found, missing])))
