@@ -87,12 +87,15 @@ def test_files_are_repeatable_never_overwritten_and_checked_when_read(spark, tmp
     def write(name: str):
         return write_archives(pages(spark, site(5)), f"{tmp_path}/{name}", when)
 
+    def contents(name: str) -> dict[str, bytes]:
+        return {file.name: file.read_bytes() for file in (tmp_path / name).iterdir()}
+
     when = datetime(2024, 1, 1, tzinfo=UTC)
-    files = write("first")
-    first, second = Path(files.first().file), Path(write("second").first().file)
-    assert (first.name, first.read_bytes()) == (second.name, second.read_bytes())
+    files, _ = write("first"), write("second")
+    assert contents("first") == contents("second") != {}
     with pytest.raises(FileExistsError):
         write("first")
-    first.write_bytes(first.read_bytes()[:-3])
+    cut_short = Path(files.first().file)
+    cut_short.write_bytes(cut_short.read_bytes()[:-3])
     with pytest.raises(PythonException, match="ends within the frame"):
         read_archives(files).collect()
