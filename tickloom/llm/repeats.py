@@ -33,7 +33,7 @@ _CONTENT = ["anchor", "digest"]
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 200, anchor_load: int = 1024) -> DataFrame:
+def find_repeats(docs: DataFrame, min_bytes: int = 200, anchor_load: int = 256) -> DataFrame:
     """Each row with `repeats`, its maximal repeated byte ranges, and `kept`, the other bytes.
 
     A byte is repeated if it lies in `min_bytes` bytes of UTF-8 that also start somewhere else, in
@@ -49,7 +49,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 200, anchor_load: int = 1024)
     return found.withColumns({"repeats": F.col("repeats.spans"), "kept": F.col("repeats.kept")})
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, anchor_load: int = 1024) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, anchor_load: int = 256) -> DataFrame:
     """Each row with the ranges of `find_repeats` cut from `text`, which is then never null.
 
     A character that a range covers only in part goes too, so the text stays valid UTF-8.
@@ -112,11 +112,13 @@ def _repeated_ranges(
         rivals = work.store(_with_text(dictionary.join(work.store(loads), "anchor"), texts))
         crowded = (F.col("load") > anchor_load) & F.lit(width < length)
         shards = rivals.where(~crowded).repartition("anchor").sortWithinPartitions("anchor")
-        yield map_rows(
+        found = map_rows(
             shards.select("anchor", *_DOCUMENT, "start", "text"),
             partial(_search_shards, length),
             "doc long, version long, start int, end int",
         )
+        yield work.store(found)
+
         texts = rivals.where(crowded).select(*_DOCUMENT, "start", "text")
         if texts.isEmpty():
             return
