@@ -48,7 +48,7 @@ def numbered(batch: DataFrame, epoch_id: int, progress: RollingTable) -> Iterato
     # A task reads the same splits in the same order every time, so these ids survive a retry.
     place = {"_split": F.col("seq.split"), "_id": F.monotonically_increasing_id()}
     with cached(batch.withColumns(place)) as lines:
-        # One row for each split of the batch: no more than the driver lists in order to plan it.
+        # One row for each split of the batch: no more than Spark lists in order to plan it.
         so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("_split"))
         splits = lines.groupBy("_split").agg(F.min("_id").alias("_id"), F.count("*").alias("size"))
         shift = done + 1 + so_far - F.col("size") - F.col("_id")

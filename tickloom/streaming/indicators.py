@@ -36,6 +36,7 @@ from tickloom.schemas import (
     pick,
 )
 from tickloom.sources.recordings import recording_path
+from tickloom.sources.scratch import cached
 from tickloom.sources.streams import stream_lines
 from tickloom.sources.tables import EPOCH, EpochLog, KeyedTable
 from tickloom.streaming.gate import NEWEST, GatedJob
@@ -128,19 +129,24 @@ class IndicatorStream(_SecondsJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated(stream.select(*NUMBERED_TICK.names))
 
-    def _rows(self, seconds: DataFrame, due: Column) -> DataFrame:
-        ticks = nearby(self.pending.read(), seconds.where(due), SECOND)
+    def _rows(self, seconds: DataFrame, due: Column, ticks: DataFrame) -> DataFrame:
         values = frame_indicators(link_seconds(seconds), self.lengths).where(due)
         values = values.select(*_SECOND_KEY, *INDICATOR_FIELDS)
         return join_seconds(ticks, values).select("seq", *_RECORD_FIELDS)
 
     def emit(self, seconds: DataFrame, epoch_id: int) -> None:
         just_closed = F.col("was_open") & ~self.is_open(F.col(SECOND))
-        self.table.append(self._rows(seconds, just_closed), epoch_id)
+        ticks = self.pending.read()
+        if epoch_id > 0:
+            ticks = nearby(ticks, seconds.where(just_closed), SECOND)
+        self.table.append(self._rows(seconds, just_closed, ticks), epoch_id)
 
     def finish(self) -> DataFrame:
-        with series_of_at_most(self.lateness + self.lengths.longest):
-            self.table.draft(self._rows(self.held.read(), self.is_open(F.col(SECOND))))
+        still_open = self.is_open(F.col(SECOND))
+        recent = greatest_per_key(self._carried(self.held.read()), ["symbol", "slot"], [SECOND])
+        with cached(recent) as seconds, series_of_at_most(self.lateness + self.lengths.longest):
+            ticks = nearby(self.pending.read(), seconds.where(still_open), SECOND)
+            self.table.draft(self._rows(seconds, still_open, ticks))
         return self.result()
 
     def result(self) -> DataFrame:
