@@ -161,13 +161,13 @@ def _page_record(
     ).encode()
     if not original:
         return _record(fields, http + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(date, original["page_id"], original["url"], digest),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return _record(fields | reference, http)
+    return _record(fields | pointer, http)
 
 
 def _info_record(date: str, name: str) -> bytes:
