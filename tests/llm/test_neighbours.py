@@ -13,6 +13,7 @@ from tests.llm.corpus import EMBEDDINGS, cluttered, table
 from tests.samples import INF, NAN
 from tickloom.llm.neighbours import IndexSettings, InvertedFile, PermutationIndex
 from tickloom.llm.queries import nearest_neighbours
+from tickloom.session import session_options
 
 
 def recall(result, vectors: dict[int, list], query_ids) -> float:
@@ -43,8 +44,9 @@ def test_the_footrule_ranking_finds_neighbours_in_a_tenth_of_each_shard(spark):
     points[::3] = points[0]
     vectors = spark.createDataFrame(table(enumerate(points.tolist()), EMBEDDINGS))
     index = PermutationIndex(vectors, IndexSettings(pivots=256, prefix=32, shard_size=100))
-    result = index.search(vectors.where("vec_id < 120"), share=0.1)
-    assert recall(result, dict(enumerate(points)), range(120)) >= 0.9
+    with session_options(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2k"}):
+        result = index.search(vectors.where("vec_id < 120"), share=0.1)
+        assert recall(result, dict(enumerate(points)), range(120)) >= 0.9
 
 
 def test_postings_give_the_footrule_of_the_whole_lists():

@@ -7,7 +7,6 @@ pieces find one that they fill exactly.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tickloom.llm.word_cache import IDS, WordCache, in_slices
-from tickloom.llm.workers import as_text, once_per_worker, text_bytes
+from tickloom.llm.workers import Batches, as_text, map_batches, once_per_worker, text_bytes
 from tickloom.sources.scratch import materialise
 
 _WORDS_PER_CALL = 256
@@ -99,7 +98,7 @@ def token_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = once_per_worker(docs.sparkSession, _TextEncoder, definition)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             done = 0
             for texts in in_slices(batch["text"]):
@@ -107,9 +106,8 @@ def token_pieces(
                 yield _pieces(doc_ids, encoder().ids(texts), capacity, end_id)
                 done += len(texts)
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary"
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    return map_batches(rows, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -147,7 +145,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_
         raise ValueError(f"{total - fitting} pieces have no length from 1 to {capacity}")
     shards = max(1, math.ceil(total / shard_pieces))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         current, packer = None, None
         for batch in batches:
             places = np.empty((2, len(batch)), np.int64)
@@ -164,12 +162,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_
         F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).alias("shard"),
     )
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return (
-        dealt.repartition("shard")
-        .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
-        .mapInArrow(pack, schema)
-        .select("row.*", "sequence_id", "offset")
-    )
+    order = ("shard", F.desc("row.length"), "row.doc_id", "row.piece")
+    placed = map_batches(dealt.repartition("shard").sortWithinPartitions(*order), pack, schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 T = TypeVar("T")
+Batches = Iterator[pa.RecordBatch]
 
 # Rows that exist as Python objects at one time.
 _ROWS_AT_ONCE = 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -26,6 +28,15 @@ def as_text(data: bytes) -> str:
     return data.decode("utf-8", "replace")
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the Arrow batch size, unless the session has chosen one.
+
+    A task holds several copies of a batch outside the heap, and long texts fill every batch.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "7m")
+
+
 def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
         yield from zip(*(column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns))
@@ -37,6 +48,7 @@ def batch_function(function: Callable[..., pa.Array], result: str) -> Callable[.
     def apply(*columns: pa.Array) -> pa.Array:
         return function(*columns)
 
+    _limit_batches(SparkSession.active())
     # The mark keeps Catalyst from running the function again inside a pushed-down filter.
     return F.arrow_udf(apply, result).asNondeterministic()
 
@@ -49,18 +61,26 @@ def row_function(function: Callable[..., Any], result: str) -> Callable[..., Col
     )
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Stream each partition's Arrow batches through a generator."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition's rows through a generator."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stream(batches: Batches) -> Batches:
         results = iter(function(row for batch in batches for row in _tuples(batch.columns)))
         while chunk := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    return rows.mapInArrow(stream, schema)
+    return map_batches(rows, stream, schema)
 
 
 def map_groups(
