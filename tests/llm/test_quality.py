@@ -52,7 +52,7 @@ def test_recorded_documents_get_the_plain_counts(spark, data_root):
     assert any(not row["kept"] and not row["base_failed"] for row in rows)
 
 
-def test_only_strata_whose_holdout_vouches_for_the_cutoffs_apply_them(spark):
+def test_only_strata_whose_holdout_vouches_for_the_cutoffs_apply_them(spark, salting):
     """Junk, made up for the test, has many symbols. So have some good texts of one stratum."""
     draw, rows, quality = random.Random(0), [], {}
     for stratum, size, symbolic in [(None, 3000, 0.005), ("maths", 600, 0.1), ("rare", 60, 0)]:

@@ -55,7 +55,7 @@ def test_recorded_documents_lose_exactly_their_repeated_bytes(spark, data_root):
 
 
 @pytest.mark.parametrize("length", [24, 200])
-def test_crowded_anchors_are_cut_again_without_losing_a_byte(spark, length):
+def test_crowded_anchors_are_cut_again_without_losing_a_byte(spark, salting, length):
     passage, line = prose(60, "passage"), prose(14, "line")
     texts = [f"{prose(n % 50, n)} {passage} {prose(40, -n)}\n{line}\n{n % 7}" for n in range(60)]
     rows = list(enumerate(texts))

@@ -54,7 +54,7 @@ def test_a_record_needs_only_the_leading_dictionary_and_its_own_frame(spark, tmp
         assert len(frames) - len(frame.unused_data) < len(zstandard.compress(record)) / 2
 
 
-def test_odd_rows(spark, tmp_path):
+def test_odd_rows(spark, salting, tmp_path):
     tricky, long = "é\0\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", prose(400_000, 0)
     rows = [(1, None, None), (2, "", ""), (3, "http://é.example/a b\r\nX: y", tricky)]
     rows += [(4, "u", long), (5, "u", long), (5, "u", long), (None, "u", long), (None, "u", "x")]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.binomial import binomial_cdf
+from tickloom.llm.hot_keys import salted_join
 from tickloom.llm.workers import as_text, map_groups, row_function, text_bytes
 from tickloom.sources.scratch import materialise
 
@@ -157,10 +158,14 @@ def judge_quality(
     stratum is one of its own. Repeated rows stay repeated, and other columns are ignored.
     """
     measured = materialise(measure_quality(docs, stratum))
-    certified = materialise(certify_cutoffs(measured, labels, guarantee))
+    certified = certify_cutoffs(measured, labels, guarantee)
+    # Within an array, a null stratum is a join key like any other.
+    key = {"stratum": F.array("stratum")}
+    measured, certified = measured.withColumns(key), certified.withColumns(key)
+    strata = materialise(measured.groupBy("stratum").count().join(certified, "stratum", "left"))
     broken = [F.when(_share(rule) > F.col("cutoffs")[rule], rule) for rule in RULES]
     return (
-        measured.join(certified, measured["stratum"].eqNullSafe(certified["stratum"]), "left")
+        salted_join(measured, strata, ["stratum"], "count", ["doc_id", "text_hash"], "left")
         .withColumn("broken_rules", F.array_compact(F.array(*broken)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
         .select("doc_id", *COUNTS, "base_failed", "kept", "broken_rules")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tickloom.llm.hot_keys import salted_join
 from tickloom.llm.prefix_free import repeated_windows, window_hashes
 from tickloom.llm.spans import between, merged
 from tickloom.llm.workers import map_rows, row_function, text_bytes
@@ -29,6 +30,7 @@ _WINDOWS_AT_ONCE = 2**18
 _SHARD_BYTES = 2**17
 # A document is known by its id and a hash of its text, so ids may repeat or be missing.
 _DOCUMENT = ["doc", "version"]
+_PLACE = [*_DOCUMENT, "start"]
 _CONTENT = ["anchor", "digest"]
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -105,11 +107,13 @@ def _repeated_ranges(
             )
             .select(*_CONTENT, "copies", "first.*")
         )
-        copied = segments.join(dictionary.where("copies > 1"), _CONTENT, "left_semi")
+        recurring = dictionary.where("copies > 1")
+        copied = salted_join(segments, recurring, _CONTENT, "copies", _PLACE, "left_semi")
         yield copied.select(*_DOCUMENT, "start", "end")
 
         loads = dictionary.groupBy("anchor").agg(F.count("*").alias("load")).where("load > 1")
-        rivals = work.store(_with_text(dictionary.join(work.store(loads), "anchor"), texts))
+        rivals = salted_join(dictionary, work.store(loads), ["anchor"], "load", ["digest"])
+        rivals = work.store(_with_text(rivals, texts))
         crowded = (F.col("load") > anchor_load) & F.lit(width < length)
         shards = rivals.where(~crowded).repartition("anchor").sortWithinPartitions("anchor")
         found = map_rows(
@@ -133,8 +137,8 @@ def _shared_segments(texts: DataFrame, length: int, width: int, work: Workspace)
             "doc long, version long, origin int, start int, end int, anchor long, digest long",
         )
     )
-    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    return work.store(segments.join(work.store(shared), "anchor", "left_semi"))
+    shared = work.store(segments.groupBy("anchor").count().where("count > 1"))
+    return work.store(salted_join(segments, shared, ["anchor"], "count", _PLACE, "left_semi"))
 
 
 def _cut_segments(length: int, width: int, texts: Iterable[tuple]) -> Iterator[tuple]:

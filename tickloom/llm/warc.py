@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.hot_keys import salted_join
 from tickloom.llm.sampling import bounded_sample
 from tickloom.llm.workers import map_rows, text_bytes
 from tickloom.sources.folders import Folder
@@ -80,7 +81,7 @@ def write_archives(
     )
     revisits = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     records = (
-        rows.join(originals, "content", "left")
+        salted_join(rows, originals, ["content"], "copies", ["page_id", "url"], "left")
         .sortWithinPartitions("content", "page_id", "url")
         .select("page_id", "url", "payload", F.when(revisits, F.col("original")).alias("original"))
     )
@@ -109,18 +110,20 @@ def archive_index(records: DataFrame) -> DataFrame:
     A revisit has the size of its response's payload, and that response's page_id in `refers_to`.
     """
     index = materialise(records.withColumn("payload_bytes", F.length("payload")).drop("payload"))
-    responses = materialise(
-        index.where(F.col("record_type") == "response")
+    is_revisit = F.col("record_type") == "revisit"
+    responses = (
+        index.where(~is_revisit)
         .selectExpr("record_id AS refers_to_id", "page_id AS refers_to", "payload_bytes AS size")
         .distinct()
     )
-    is_revisit = F.col("record_type") == "revisit"
-    revisits = index.where(is_revisit).join(responses, "refers_to_id", "left")
+    revisits = index.where(is_revisit)
+    targets = materialise(revisits.groupBy("refers_to_id").count().join(responses, "refers_to_id"))
+    revisits = salted_join(revisits, targets, ["refers_to_id"], "count", ["record_id"], "left")
     return (
         index.where(~is_revisit)
         .unionByName(revisits, allowMissingColumns=True)
         .withColumn("payload_bytes", F.coalesce("payload_bytes", "size").cast("long"))
-        .drop("size")
+        .drop("size", "count")
     )
 
 
