@@ -22,6 +22,10 @@ def by_id(result) -> dict[int, tuple]:
     return {doc_id: tuple(rest) for doc_id, *rest in rows}
 
 
+def refuse(*arguments):
+    raise AssertionError("pairs were compared")
+
+
 def test_recorded_documents_get_the_classes_and_links_of_all_pairs(spark, data_root):
     folder = data_root / "sf0.001"
     expected = plain.jaccard_classes(recorded_texts(folder))
@@ -29,7 +33,7 @@ def test_recorded_documents_get_the_classes_and_links_of_all_pairs(spark, data_r
     assert any(links for _, links in expected.values())
 
 
-def test_hot_groups_chains_and_boilerplate_lose_no_link_and_count_none_twice(spark):
+def test_hot_groups_chains_and_boilerplate_lose_no_link_and_count_none_twice(spark, salting):
     original, passage, chain = prose(150, "group"), prose(80, "passage"), [prose(120, "chain")]
     for step in range(12):
         chain.append(edited(chain[-1], 2, step))
@@ -42,20 +46,29 @@ def test_hot_groups_chains_and_boilerplate_lose_no_link_and_count_none_twice(spa
     with patch.object(module, "_USUAL_DEPTH", 1):
         with patch.object(module, "_follow_paths", wraps=module._follow_paths) as follow:
             found = jaccard_join(documents(spark, enumerate(texts)), JoinSettings(bucket_size=24))
-    assert by_id(found) == plain.jaccard_classes(dict(enumerate(texts)))
+    expected = plain.jaccard_classes(dict(enumerate(texts)))
+    assert by_id(found) == expected
     assert follow.call_count > 1
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), JoinSettings(bucket_size=24))
+    assert sorted(tuples(kept, "doc_id")) == sorted({(least,) for least, _ in expected.values()})
 
 
 def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark):
-    def refuse(*arguments):
-        raise AssertionError("pairs were compared")
-
     original = prose(200, "flood")
     docs = documents(spark, ((n, edited(original, 1, n // 2)) for n in range(4_000)))
     with patch("tickloom.llm.cell_links._compare_tile", refuse):
         assert by_id(jaccard_join(docs)) == dict.fromkeys(range(4_000), (0, 3_999))
 
 
+def test_copies_that_resemble_only_their_original_are_dropped_without_comparing_pairs(spark):
+    original = prose(200, "star")
+    texts = [*(edited(original, 4, copy) for copy in range(1_500)), original, prose(200, "other")]
+    assert plain.jaccard_classes(dict(enumerate(texts[:2]))) == {0: (0, 0), 1: (1, 0)}
+    with patch("tickloom.llm.cell_links._compare_tile", refuse):
+        kept = drop_near_duplicates(documents(spark, enumerate(texts)))
+    assert sorted(tuples(kept, "doc_id")) == [(0,), (1_501,)]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     first, second = prose(104, 1).split(), prose(104, 2).split()
     texts = [" ".join(words) for words in (first, first[:84], second, second[:83])]

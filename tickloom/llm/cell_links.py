@@ -4,10 +4,14 @@ Jaccard distance is a metric. So a large cell's members are put in rings by thei
 centre, and two rings whose radii add up to no more than the allowed distance are linked throughout.
 Their links are counted from the ring sizes alone, which makes a flood of close copies linear work.
 All other pairs are compared, in tiles of bounded size that return only counts and spanning edges.
+
+Where only the classes matter, all members that are linked to a cell's most central one are
+connected through it, and need no comparison with each other.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import least_connected
+from tickloom.llm.hot_keys import salted_join
 from tickloom.llm.shingles import shingles
 from tickloom.llm.workers import as_text, map_groups, row_function
 from tickloom.sources.scratch import Workspace
@@ -26,80 +31,131 @@ _OUTER_RING = _RINGS + 1
 _VOTERS = 32
 _BLOCK_BYTES = 4 * 2**20
 _TOKENS_AT_ONCE = 8192
+_CELL, _MEMBER = ["cell", "size"], ["cell", "node"]
 
 
-def count_links(
-    members: DataFrame, words: int, threshold: float, block_size: int, work: Workspace
-) -> DataFrame:
-    """Rows of (node, other, links): a node that it is connected to, and part of its link count.
+@dataclass(frozen=True)
+class CellLinks:
+    """The links among `members`, a stored table with a row for each set in each of its cells.
 
-    `members` has a row (cell, size, node, copies, earlier, text) for each set in each of its cells.
-    A link to a set counts `copies` times, and only in the first cell that holds both: `earlier`
-    lists a set's lesser cells.
+    Its columns are (cell, size, node, copies, earlier, text). A link belongs to the first cell that
+    holds both its sets: `earlier` lists a set's lesser cells. A cell is large if its `size` exceeds
+    `block_size`.
     """
-    members = _with_rings(work.store(members), words, threshold, block_size, work)
-    load = F.greatest(F.count("*") / block_size, F.sum(F.length("text")) / _BLOCK_BYTES)
-    rings = members.groupBy("cell", "ring").agg(
-        F.ceil(load).alias("blocks"), F.sum("copies").alias("copies"), F.min("node").alias("node")
-    )
-    plans = map_groups(
-        rings,
-        ["cell"],
-        ["ring", "blocks", "copies", "node"],
-        _plan_cell,
-        "cell long, ring int, first long, blocks long, doubtful long, last long, "
-        "sure long, hub long",
-    )
-    members = members.join(work.store(plans), ["cell", "ring"])
-
-    own = F.when(2 * F.col("ring") <= _RINGS, F.col("copies")).otherwise(0)
-    sure = members.select("node", F.col("hub").alias("other"), (F.col("sure") - own).alias("links"))
-    tiles = (
-        members.where("doubtful <= last")
-        .withColumn("block", F.col("first") + F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence("doubtful", "last")))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
-    compared = map_groups(
-        tiles,
-        ["cell", "low", "high"],
-        ["node", "block", "copies", "earlier", "text"],
-        partial(_compare_tile, words, threshold),
-        "node long, other long, links long",
-        number=F.expr("hash(cell) + high * (high + 1) DIV 2 + low"),
-    )
-    return work.store(compared).union(work.store(sure.where("links > 0")))
+
+    members: DataFrame
+    words: int
+    threshold: float
+    block_size: int
+    work: Workspace
+
+    def counted(self) -> DataFrame:
+        """Rows of (node, other, links): a node that it is connected to, and part of its link count.
+
+        A link to a set counts `copies` times.
+        """
+        # A member of an earlier cell stays outside, as some of its pairs may be counted there.
+        inner = self._in_large_cells().where(F.size("earlier") == 0)
+        if inner.isEmpty():
+            return self._links()
+        distance = 1 - F.col("similarity")
+        # Rounding may only ever move a member outwards.
+        radius = F.try_divide(_RINGS * distance * (1 + 1e-9), F.lit(1 - self.threshold))
+        ring = F.when(distance == 0, 0).otherwise(F.least(F.ceil(radius), F.lit(_OUTER_RING)))
+        measured = self._similarities(inner, self._centres(inner))
+        return self._links(measured.select(*_MEMBER, ring.cast("int").alias("ring")))
+
+    def spanning(self) -> DataFrame:
+        """Edges (node, other) that connect just the sets that the links connect."""
+        large, rings = self._in_large_cells(), None
+        if not large.isEmpty():
+            ring = F.when(F.col("similarity") >= self.threshold, 0).alias("ring")
+            rings = self._similarities(large, self._central_members(large)).select(*_MEMBER, ring)
+        return self._links(rings).select("node", "other")
+
+    def _in_large_cells(self) -> DataFrame:
+        return self.members.where(F.col("size") > self.block_size)
+
+    def _centres(self, members: DataFrame) -> DataFrame:
+        """Each cell's `centre`: the tokens that most of a few drawn members hold."""
+        voters = members.where(F.pmod(F.xxhash64("node"), F.col("size")) < _VOTERS)
+        majority = partial(_majority, self.words)
+        return map_groups(voters, _CELL, ["text"], majority, "cell long, size long, centre binary")
+
+    def _central_members(self, members: DataFrame) -> DataFrame:
+        """As `_centres`, with the tokens of the member that lies nearest to each."""
+        nearest = F.max_by("node", F.struct("similarity", "node")).alias("node")
+        chosen = self._similarities(members, self._centres(members)).groupBy("cell").agg(nearest)
+        words = self.words
+        tokens = row_function(lambda text: _token_set(text, words).tobytes(), "binary")
+        central = members.join(self.work.store(chosen), _MEMBER)
+        return central.select(*_CELL, tokens("text").alias("centre"))
+
+    def _similarities(self, members: DataFrame, centres: DataFrame) -> DataFrame:
+        paired = salted_join(members, self.work.store(centres), _CELL, "size", ["node"])
+        similarity = row_function(partial(_similarity, self.words), "double")("text", "centre")
+        return self.work.store(paired.select(*_MEMBER, similarity.alias("similarity")))
+
+    def _links(self, rings: DataFrame | None = None) -> DataFrame:
+        """Take near rings as linked, and compare the rest. A member without a ring lies outside."""
+        if rings is None:
+            members = self.members.withColumn("ring", F.lit(_OUTER_RING))
+        else:
+            members = self.members.join(rings, _MEMBER, "left").fillna({"ring": _OUTER_RING})
+        members = salted_join(members, self._plans(members), ["cell", "ring"], "sets", ["node"])
+
+        own = F.when(2 * F.col("ring") <= _RINGS, F.col("copies")).otherwise(0)
+        sure = members.select("node", "hub", F.col("sure") - own).toDF("node", "other", "links")
+        tiles = (
+            members.where("doubtful <= last")
+            .withColumn("block", F.col("first") + F.pmod(F.xxhash64("node"), F.col("blocks")))
+            .withColumn("partner", F.explode(F.sequence("doubtful", "last")))
+            .withColumn("low", F.least("block", "partner"))
+            .withColumn("high", F.greatest("block", "partner"))
+        )
+        compared = map_groups(
+            tiles,
+            ["cell", "low", "high"],
+            ["node", "block", "copies", "earlier", "text"],
+            partial(_compare_tile, self.words, self.threshold),
+            "node long, other long, links long",
+            number=F.expr("hash(cell) + high * (high + 1) DIV 2 + low"),
+        )
+        return self.work.store(compared).union(self.work.store(sure.where("links > 0")))
+
+    def _plans(self, members: DataFrame) -> DataFrame:
+        load = F.greatest(F.count("*") / self.block_size, F.sum(F.length("text")) / _BLOCK_BYTES)
+        rings = members.groupBy("cell", "ring").agg(
+            F.count("*").alias("sets"),
+            F.ceil(load).alias("blocks"),
+            F.sum("copies").alias("copies"),
+            F.min("node").alias("node"),
+        )
+        plans = map_groups(
+            rings,
+            ["cell"],
+            ["ring", "sets", "blocks", "copies", "node"],
+            _plan_cell,
+            "cell long, ring int, sets long, first long, blocks long, doubtful long, last long, "
+            "sure long, hub long",
+        )
+        return self.work.store(plans)
 
 
 def _token_set(text: bytes, words: int) -> np.ndarray:
     return np.unique(shingles(as_text(text), words))
 
 
-def _with_rings(
-    members: DataFrame, words: int, threshold: float, block_size: int, work: Workspace
-) -> DataFrame:
-    # A member of an earlier cell stays outside, as some of its pairs may have been counted there.
-    inner = members.where((F.col("size") > block_size) & (F.size("earlier") == 0))
-    if threshold == 1 or inner.isEmpty():
-        return members.withColumn("ring", F.lit(_OUTER_RING))
+def _majority(words: int, cell: tuple, rows: list[tuple]) -> Iterator[tuple]:
+    ballots = np.concatenate([_token_set(text, words) for (text,) in rows])
+    tokens, votes = np.unique(ballots, return_counts=True)
+    yield *cell, tokens[2 * votes > len(rows)].tobytes()
 
-    def majority(cell: tuple, rows: list[tuple]) -> Iterator[tuple]:
-        ballots = np.concatenate([_token_set(text, words) for (text,) in rows])
-        tokens, votes = np.unique(ballots, return_counts=True)
-        yield *cell, tokens[2 * votes > len(rows)].tobytes()
-
-    def ring_of(text: bytes, centre: bytes) -> int:
-        ours, theirs = _token_set(text, words), np.frombuffer(centre, np.uint64)
-        shared = len(np.intersect1d(ours, theirs, assume_unique=True))
-        distance = 1 - shared / (len(ours) + len(theirs) - shared)
-        # Rounding may only ever move a member outwards.
-        return min(math.ceil(_RINGS * distance / (1 - threshold) * (1 + 1e-9)), _OUTER_RING)
 
-    voters = inner.where(F.pmod(F.xxhash64("node"), F.col("size")) < _VOTERS)
-    centres = map_groups(voters, ["cell"], ["text"], majority, "cell long, centre binary")
-    ring = row_function(ring_of, "int")("text", "centre").alias("ring")
-    rings = work.store(inner.join(work.store(centres), "cell").select("cell", "node", ring))
-    return members.join(rings, ["cell", "node"], "left").fillna({"ring": _OUTER_RING})
+def _similarity(words: int, text: bytes, centre: bytes) -> float:
+    ours, theirs = _token_set(text, words), np.frombuffer(centre, np.uint64)
+    shared = len(np.intersect1d(ours, theirs, assume_unique=True))
+    return shared / (len(ours) + len(theirs) - shared)
 
 
 def _plan_cell(cell: tuple, rows: list[tuple]) -> Iterator[tuple]:
@@ -108,11 +164,11 @@ def _plan_cell(cell: tuple, rows: list[tuple]) -> Iterator[tuple]:
     A ring has `blocks` blocks from `first` on. It is surely linked to the `sure` documents in the
     blocks before `doubtful`, `hub` among them, and is compared with the rest, up to `last`.
     """
-    rings, blocks, copies, nodes = zip(*sorted(rows))
+    rings, sets, blocks, copies, nodes = zip(*sorted(rows))
     for place, ring in enumerate(rings):
         near = sum(ring + other <= _RINGS for other in rings)
         own, doubtful = (sum(blocks[:place]), blocks[place]), (sum(blocks[:near]), sum(blocks) - 1)
-        yield *cell, ring, *own, *doubtful, sum(copies[:near]), nodes[0]
+        yield *cell, ring, sets[place], *own, *doubtful, sum(copies[:near]), nodes[0]
 
 
 def _compare_tile(words: int, threshold: float, tile: tuple, rows: list[tuple]) -> Iterator[tuple]:

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.hot_keys import salted_join
 from tickloom.sources.scratch import Workspace
 
 
@@ -11,7 +12,7 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """(node, component) for both ends of the edges (node, other); a component is its least node.
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al.,
-    2014). A step is one aggregation and one join, so no node's neighbours are ever gathered.
+    2014). A step is an aggregation and a salted join, so no node's neighbours are ever gathered.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     large_star = True
@@ -29,10 +30,10 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
         )
         if nodes.where((least < node) & (F.col("degree") > 1)).isEmpty():
             return nodes.select("node", least.alias("component"))
-        if large_star:
-            moved = both.where(other > node).join(nodes, "node").select(other, least)
-        else:
-            moved = down.join(nodes, "node").select(other, least).union(nodes.select(node, least))
+        moving = both.where(other > node) if large_star else down
+        moved = salted_join(moving, nodes, ["node"], "degree", ["other"]).select(other, least)
+        if not large_star:
+            moved = moved.union(nodes.select(node, least))
         edges = work.store(moved.toDF("node", "other"))
         large_star = not large_star
 

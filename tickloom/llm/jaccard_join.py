@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.binomial import binomial_cdf
-from tickloom.llm.cell_links import count_links
+from tickloom.llm.cell_links import CellLinks
 from tickloom.llm.components import connected_components, least_connected
+from tickloom.llm.hot_keys import salted_join
 from tickloom.llm.shingles import first_in_each_order, random_orders, shingles
 from tickloom.llm.workers import as_text, map_groups, row_function, text_bytes
 from tickloom.sources.scratch import Workspace
@@ -93,16 +94,32 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     the least MD5. Rows without a doc_id are left out, and other columns are ignored.
     """
     with Workspace(docs.sparkSession) as work:
-        return work.keep(_classes(docs, settings, work).drop("digest"))
+        members, sets, cells = _search(docs, settings, work)
+        links = cells.counted()
+        totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+        components = connected_components(links.select("node", "other"), work)
+        per_set = sets.join(totals.join(components, "node"), "node", "left").select(
+            "digest",
+            "copies",
+            F.coalesce("component", "node").alias("class_id"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        )
+        classes = salted_join(members, work.store(per_set), ["digest"], "copies", ["node"])
+        return work.keep(classes.select(F.col("node").alias("doc_id"), "class_id", "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One whole row for each class of `jaccard_join`: that of its least doc_id."""
+    """One whole row for each class of `jaccard_join`: that of its least doc_id.
+
+    No links are counted, so a flood of near copies of one text is linear work, however far apart
+    the copies lie from each other.
+    """
     with Workspace(docs.sparkSession) as work:
-        classes = _classes(docs, settings, work)
-        firsts = work.keep(classes.where("doc_id = class_id").select("doc_id", "digest"))
+        _, sets, cells = _search(docs, settings, work)
+        others = connected_components(cells.spanning(), work).where("node != component")
+        firsts = work.keep(sets.join(others, "node", "left_anti").select("node", "digest"))
     # As an inequality the digest stays out of the join key, so both steps share one shuffle.
-    stays = (docs["doc_id"] == firsts["doc_id"]) & (_digest() <= firsts["digest"])
+    stays = (docs["doc_id"] == firsts["node"]) & (_digest() <= firsts["digest"])
     return docs.join(firsts, stays, "left_semi").dropDuplicates(["doc_id"])
 
 
@@ -110,7 +127,10 @@ def _digest() -> Column:
     return F.unhex(F.md5(text_bytes()))
 
 
-def _classes(docs: DataFrame, settings: JoinSettings, work: Workspace) -> DataFrame:
+def _search(
+    docs: DataFrame, settings: JoinSettings, work: Workspace
+) -> tuple[DataFrame, DataFrame, CellLinks]:
+    """The documents (node, digest), the distinct texts (digest, node, copies), and their cells."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("node"),
         _digest().alias("digest"),
@@ -121,18 +141,9 @@ def _classes(docs: DataFrame, settings: JoinSettings, work: Workspace) -> DataFr
         members.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
     cells = _likely_partners(texts, sets, settings, work)
-    partners = _cell_members(texts, sets, cells, work)
-    links = count_links(partners, settings.words, settings.threshold, settings.bucket_size, work)
-    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(links.select("node", "other"), work)
-    per_set = work.store(
-        sets.join(totals.join(components, "node"), "node", "left").select(
-            "digest",
-            F.coalesce("component", "node").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    return members.withColumnRenamed("node", "doc_id").join(per_set, "digest")
+    partners = work.store(_cell_members(texts, sets, cells, work))
+    links = CellLinks(partners, settings.words, settings.threshold, settings.bucket_size, work)
+    return members, sets, links
 
 
 def _likely_partners(
@@ -158,9 +169,9 @@ def _likely_partners(
     # Runs find much the same cells, so each joins the first cell that it overlaps.
     cells = work.store(reduce(DataFrame.union, found).distinct())
     overlaps = cells.withColumn("first", F.min("cell").over(Window.partitionBy("node")))
-    firsts = overlaps.groupBy("cell").agg(F.min("first").alias("first"))
-    merged = cells.join(work.store(firsts), "cell").select("first", "node")
-    return work.store(merged.distinct().toDF("cell", "node"))
+    firsts = overlaps.groupBy("cell").agg(F.min("first").alias("first"), F.count("*").alias("size"))
+    merged = salted_join(cells, work.store(firsts), ["cell"], "size", ["node"])
+    return work.store(merged.select("first", "node").distinct().toDF("cell", "node"))
 
 
 def _embed(words: int, orders: np.ndarray, text: bytes) -> tuple:
@@ -178,12 +189,14 @@ def _follow_paths(
     small, cohesive = [], []
     while True:
         sizes = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("cell"))
-        buckets = work.store(paths.join(work.store(sizes.where("size > 1")), "path"))
+        sizes = work.store(sizes.where("size > 1"))
+        buckets = work.store(salted_join(paths, sizes, ["path"], "size", ["node"]))
         small.append(buckets.where(is_small))
         if buckets.where(~is_small).isEmpty():
             break
         large = buckets.where(~is_small).join(embedded.drop("roots"), "node")
-        large = work.store(large.join(work.store(_mean_similarity(large)), "path", "left"))
+        means = work.store(_mean_similarity(large))
+        large = work.store(salted_join(large, means, ["path", "size"], "size", ["node"], "left"))
         # Splitting such a bucket would multiply its pairs about as fast as it separates them.
         stays = F.coalesce("similarity", F.lit(0.0)) >= _COHESIVE * settings.threshold
         cohesive.append(large.where(stays).select("cell", "node"))
@@ -221,7 +234,8 @@ def _mean_similarity(buckets: DataFrame) -> DataFrame:
             yield *key, pairs.mean() / _COORDINATES
 
     drawn = buckets.where(F.pmod(F.xxhash64("node", "path"), F.col("size")) < _WITNESSES)
-    return map_groups(drawn, ["path"], ["sketch"], estimate, "path long, similarity double")
+    schema = "path long, size long, similarity double"
+    return map_groups(drawn, ["path", "size"], ["sketch"], estimate, schema)
 
 
 def _brute_force_bucket(least_agreement: int, _: tuple, rows: list[tuple]) -> Iterator[tuple]:
@@ -236,10 +250,10 @@ def _brute_force_bucket(least_agreement: int, _: tuple, rows: list[tuple]) -> It
 def _cell_members(
     texts: DataFrame, sets: DataFrame, cells: DataFrame, work: Workspace
 ) -> DataFrame:
-    """Each set in each of its cells, with its text and what else `count_links` needs."""
+    """Each set in each of its cells, with its text and what else `CellLinks` needs."""
     sizes = work.store(cells.groupBy("cell").agg(F.count("*").alias("size")))
     places = (
-        cells.join(sizes, "cell")
+        salted_join(cells, sizes, ["cell"], "size", ["node"])
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("cell", "size"))).alias("places"))
     )
