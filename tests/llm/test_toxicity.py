@@ -39,6 +39,15 @@ def test_matching_sees_through_disguises_and_respects_words_and_exceptions(text,
     assert MATCHER.measure(text)[0] == weight
 
 
+@pytest.mark.parametrize(
+    "text, weight",
+    [("1oser l0s3r", 2), ("v11e vi1e", 4), ("pi9", 4), ("fa11 fail", 16), ("fall ioser vlie", 0)],
+)
+def test_a_one_reads_as_either_letter_but_those_do_not_read_as_each_other(text, weight):
+    matcher = LexiconMatcher(({"loser": 1.0, "vile": 2.0, "pig": 4.0, "fail": 8.0}, []))
+    assert matcher.measure(text)[0] == weight
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     labels = pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pylist()
     scored = {row["doc_id"]: row for row in records(toxicity_scores(spark, f"{data_root}/sf0.1"))}

@@ -8,7 +8,7 @@ unless it lies within an exception phrase. The score rises with that sum and fal
 import math
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -35,8 +35,8 @@ HARMLESS_PHRASES = (
     "trash bin", "trash can",
 )
 
-# Digits and signs that stand in for letters.
-_STAND_INS = dict(zip("0134578@$!", "oieastbasi"))
+# Digits and signs that stand in for letters. A "1" may be "i" or "l", which the matcher decides.
+_STAND_INS = dict(zip("0345789@$!", "oeastbgasi"))
 # A sign is a letter only ahead of one, and "!" only between two. Elsewhere it is punctuation.
 _SIGNS = re.compile(r"([@$](?<![@$!].)[@$]?(?=\w)|!(?<=\w!)(?=\w))|[@$!]+")
 
@@ -83,26 +83,41 @@ def folded_words(text: str) -> list[str]:
     return text.split()
 
 
+def _outline(folded: str) -> str:
+    """A text with one letter for the three that a "1" leaves in doubt."""
+    return folded.replace("l", "i").replace("1", "i")
+
+
 class LexiconMatcher:
     """One automaton for all terms and exceptions, so a text is read once whatever their number."""
 
     def __init__(self, lexicon: tuple[Mapping[str, float], Iterable[str]]) -> None:
         weights, exceptions = lexicon
-        self._automaton = ahocorasick.Automaton()
+        by_outline: dict[str, dict[str, float | None]] = defaultdict(dict)
         for term, weight in [*weights.items(), *((phrase, None) for phrase in exceptions)]:
             if words := folded_words(term):
                 key = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-                self._automaton.add_word(key, (len(key), weight))
+                by_outline[_outline(key)][key] = weight
+        self._automaton = ahocorasick.Automaton()
+        for outline, terms in by_outline.items():
+            self._automaton.add_word(outline, tuple(terms.items()))
         self._automaton.make_automaton()
 
+    def _matches(self, folded: str) -> Iterator[tuple[int, int, float | None]]:
+        """(first, last, weight) for each term in a text. An exception has no weight."""
+        for last, terms in self._automaton.iter(_outline(folded)) if len(self._automaton) else ():
+            for term, weight in terms:
+                first = last - len(term) + 1
+                found = folded[first : last + 1]
+                if found == term or all(a == b or "1" in (a, b) for a, b in zip(found, term)):
+                    yield first, last, weight
+
     def measure(self, text: str) -> tuple[float, int]:
         """The summed weight of a text's matches, and its number of words."""
         words = folded_words(text)
         heaviest: dict[int, float] = {}
         excused: set[int] = set()
-        matches = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
-        for last, (length, weight) in matches:
-            first = last - length + 1
+        for first, last, weight in self._matches(f" {' '.join(words)} "):
             if weight is None:
                 excused.update(range(first, last))
             else:
@@ -194,7 +209,7 @@ def _count_terms(examples: Iterable[tuple]) -> Iterator[tuple]:
     """(term, documents, toxic documents), summed within the task as far as memory allows."""
     seen, in_toxic = Counter(), Counter()
     for toxic, text in examples:
-        words = set(folded_words(as_text(text)))
+        words = set(folded_words(as_text(text).replace("1", "i")))
         stems = {word[:size] for size in _STEM_LENGTHS for word in words if len(word) >= size}
         terms = [*words, *(f"{stem}*" for stem in stems)]
         seen.update(terms)
