@@ -13,6 +13,7 @@ from tickloom.llm.components import connected_components
 from tickloom.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
 from tickloom.llm.queries import near_duplicate_classes
 from tickloom.llm.shingles import first_in_each_order, random_orders, shingles
+from tickloom.session import session_options
 from tickloom.sources.scratch import Workspace
 
 
@@ -26,6 +27,18 @@ def refuse(*arguments):
     raise AssertionError("pairs were compared")
 
 
+def mixed_texts() -> dict[int, str]:
+    """A group of near copies, texts that share a passage, and many pairs."""
+    original, passage = prose(150, "group"), prose(80, "passage")
+    texts = [
+        *(edited(original, copy % 4, copy) for copy in range(90)),
+        *(f"{passage} {prose(50, number)}" for number in range(60)),
+        *(edited(prose(90, f"pair {number // 2}"), number % 2, number) for number in range(80)),
+    ]
+    random.Random(0).shuffle(texts)
+    return dict(enumerate(texts))
+
+
 def test_recorded_documents_get_the_classes_and_links_of_all_pairs(spark, data_root):
     folder = data_root / "sf0.001"
     expected = plain.jaccard_classes(recorded_texts(folder))
@@ -53,6 +66,35 @@ def test_hot_groups_chains_and_boilerplate_lose_no_link_and_count_none_twice(spa
     assert sorted(tuples(kept, "doc_id")) == sorted({(least,) for least, _ in expected.values()})
 
 
+def test_large_groups_take_few_stages_over_all_shuffle_partitions(spark):
+    texts, context, partitions = mixed_texts(), spark.sparkContext, 24
+    unmerged = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    context.setLocalProperty("spark.jobGroup.id", "unmerged join")
+    try:
+        with session_options(spark, unmerged):
+            found = jaccard_join(documents(spark, texts.items()), JoinSettings(bucket_size=24))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert by_id(found) == plain.jaccard_classes(texts)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("unmerged join"))
+    stages = filter(None, map(tracker.getStageInfo, {key for job in jobs for key in job.stageIds}))
+    wide = sum(stage.numCompletedTasks // partitions for stage in stages)
+    assert 0 < wide <= 45
+
+
+@pytest.mark.parametrize("limit, value", [("_VOTERS", 0), ("_BLOCK_BYTES", 1_000)])
+def test_cells_without_a_centre_or_of_many_blocks_lose_no_link(spark, limit, value):
+    texts = mixed_texts()
+    with patch(f"tickloom.llm.cell_links.{limit}", value):
+        found = jaccard_join(documents(spark, texts.items()), JoinSettings(bucket_size=60))
+    assert by_id(found) == plain.jaccard_classes(texts)
+
+
 def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark):
     original = prose(200, "flood")
     docs = documents(spark, ((n, edited(original, 1, n // 2)) for n in range(4_000)))
@@ -117,3 +159,13 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
         table = spark.createDataFrame(edges, "node long, other long")
         found = dict(tuples(connected_components(table, work)))
     assert found == dict.fromkeys(path, 10) | dict.fromkeys([200, *range(100, 140)], 100)
+
+
+def test_components_of_edges_that_repeat_in_both_directions(spark, salting):
+    nodes = random.Random(1).sample(range(60), 60)
+    paths = [nodes[start : start + 6] for start in range(0, 60, 6)]
+    edges = [edge for path in paths for edge in (*zip(path, path[1:]), *zip(path[1:], path))]
+    with Workspace(spark) as work:
+        table = spark.createDataFrame(edges * 2, "node long, other long")
+        found = sorted(tuples(connected_components(table, work)))
+    assert found == sorted((node, min(path)) for path in paths for node in path)

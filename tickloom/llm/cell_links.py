@@ -10,18 +10,18 @@ connected through it, and need no comparison with each other.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import least_connected
 from tickloom.llm.hot_keys import salted_join
 from tickloom.llm.shingles import shingles
-from tickloom.llm.workers import as_text, map_groups, row_function
+from tickloom.llm.workers import as_text, map_groups, map_rare_groups, row_function
 from tickloom.sources.scratch import Workspace
 
 # The allowed distance is so many rings wide. Members further out, or not measured, share one more.
@@ -32,6 +32,8 @@ _VOTERS = 32
 _BLOCK_BYTES = 4 * 2**20
 _TOKENS_AT_ONCE = 8192
 _CELL, _MEMBER = ["cell", "size"], ["cell", "node"]
+# The plan of a cell that fits one block: a single tile, and no link taken as sure.
+_ONE_TILE = {"first": 0, "blocks": 1, "doubtful": 0, "last": 0, "sure": 0}
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,8 @@ class CellLinks:
     """The links among `members`, a stored table with a row for each set in each of its cells.
 
     Its columns are (cell, size, node, copies, earlier, text). A link belongs to the first cell that
-    holds both its sets: `earlier` lists a set's lesser cells. A cell is large if its `size` exceeds
-    `block_size`.
+    holds both its sets: `earlier` lists a set's lesser cells. A cell is large if it has over
+    `block_size` sets; in all others `size` is null.
     """
 
     members: DataFrame
@@ -55,32 +57,36 @@ class CellLinks:
         A link to a set counts `copies` times.
         """
         # A member of an earlier cell stays outside, as some of its pairs may be counted there.
-        inner = self._in_large_cells().where(F.size("earlier") == 0)
-        if inner.isEmpty():
-            return self._links()
+        inner = F.col("size").isNotNull() & (F.size("earlier") == 0)
         distance = 1 - F.col("similarity")
         # Rounding may only ever move a member outwards.
         radius = F.try_divide(_RINGS * distance * (1 + 1e-9), F.lit(1 - self.threshold))
         ring = F.when(distance == 0, 0).otherwise(F.least(F.ceil(radius), F.lit(_OUTER_RING)))
-        measured = self._similarities(inner, self._centres(inner))
-        return self._links(measured.select(*_MEMBER, ring.cast("int").alias("ring")))
+        return self._links(self._in_rings(inner, self._centres, ring))
 
     def spanning(self) -> DataFrame:
         """Edges (node, other) that connect just the sets that the links connect."""
-        large, rings = self._in_large_cells(), None
-        if not large.isEmpty():
-            ring = F.when(F.col("similarity") >= self.threshold, 0).alias("ring")
-            rings = self._similarities(large, self._central_members(large)).select(*_MEMBER, ring)
-        return self._links(rings).select("node", "other")
-
-    def _in_large_cells(self) -> DataFrame:
-        return self.members.where(F.col("size") > self.block_size)
+        ring = F.when(F.col("similarity") >= self.threshold, 0).otherwise(_OUTER_RING)
+        members = self._in_rings(F.col("size").isNotNull(), self._central_members, ring)
+        return self._links(members).select("node", "other")
+
+    def _in_rings(
+        self, measured: Column, centres: Callable[[DataFrame], DataFrame], ring: Column
+    ) -> DataFrame:
+        """All members with a `ring`, which the measured ones get by their `similarity`."""
+        inside = self.members.where(measured)
+        outside = self.members.where(~measured).withColumn("ring", F.lit(_OUTER_RING))
+        if inside.isEmpty():
+            return outside
+        inside = self._similarities(inside, centres(inside)).withColumn("ring", ring.cast("int"))
+        return outside.union(self.work.store(inside.select(outside.columns)))
 
     def _centres(self, members: DataFrame) -> DataFrame:
         """Each cell's `centre`: the tokens that most of a few drawn members hold."""
         voters = members.where(F.pmod(F.xxhash64("node"), F.col("size")) < _VOTERS)
         majority = partial(_majority, self.words)
-        return map_groups(voters, _CELL, ["text"], majority, "cell long, size long, centre binary")
+        schema = "cell long, size long, centre binary"
+        return map_rare_groups(voters, _CELL, ["text"], majority, schema)
 
     def _central_members(self, members: DataFrame) -> DataFrame:
         """As `_centres`, with the tokens of the member that lies nearest to each."""
@@ -92,17 +98,16 @@ class CellLinks:
         return central.select(*_CELL, tokens("text").alias("centre"))
 
     def _similarities(self, members: DataFrame, centres: DataFrame) -> DataFrame:
-        paired = salted_join(members, self.work.store(centres), _CELL, "size", ["node"])
-        similarity = row_function(partial(_similarity, self.words), "double")("text", "centre")
-        return self.work.store(paired.select(*_MEMBER, similarity.alias("similarity")))
-
-    def _links(self, rings: DataFrame | None = None) -> DataFrame:
-        """Take near rings as linked, and compare the rest. A member without a ring lies outside."""
-        if rings is None:
-            members = self.members.withColumn("ring", F.lit(_OUTER_RING))
-        else:
-            members = self.members.join(rings, _MEMBER, "left").fillna({"ring": _OUTER_RING})
-        members = salted_join(members, self._plans(members), ["cell", "ring"], "sets", ["node"])
+        paired = salted_join(members, self.work.store(centres), _CELL, "size", ["node"], "left")
+        similarity = row_function(partial(_similarity, self.words), "double")
+        # A cell that drew no voter has no centre, and all its members lie outside.
+        return paired.withColumn("similarity", similarity("text", F.coalesce("centre", F.lit(b""))))
+
+    def _links(self, members: DataFrame) -> DataFrame:
+        """Take near rings as linked, and compare the rest."""
+        plans = self._plans(members)
+        members = salted_join(members, plans, ["cell", "ring"], "sets", ["node"], "left")
+        members = members.fillna(_ONE_TILE)
 
         own = F.when(2 * F.col("ring") <= _RINGS, F.col("copies")).otherwise(0)
         sure = members.select("node", "hub", F.col("sure") - own).toDF("node", "other", "links")
@@ -121,18 +126,19 @@ class CellLinks:
             "node long, other long, links long",
             number=F.expr("hash(cell) + high * (high + 1) DIV 2 + low"),
         )
-        return self.work.store(compared).union(self.work.store(sure.where("links > 0")))
+        return self.work.store(compared.union(sure.where("links > 0")))
 
     def _plans(self, members: DataFrame) -> DataFrame:
+        """The plans of the cells that are large, or whose texts fill more than one block."""
         load = F.greatest(F.count("*") / self.block_size, F.sum(F.length("text")) / _BLOCK_BYTES)
-        rings = members.groupBy("cell", "ring").agg(
+        rings = members.groupBy(*_CELL, "ring").agg(
             F.count("*").alias("sets"),
             F.ceil(load).alias("blocks"),
             F.sum("copies").alias("copies"),
             F.min("node").alias("node"),
         )
-        plans = map_groups(
-            rings,
+        plans = map_rare_groups(
+            rings.where("size IS NOT NULL OR blocks > 1"),
             ["cell"],
             ["ring", "sets", "blocks", "copies", "node"],
             _plan_cell,

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.hot_keys import salted_join
+from tickloom.llm.hot_keys import HOT_KEY_ROWS, salted_join
 from tickloom.sources.scratch import Workspace
 
 
@@ -13,28 +13,31 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al.,
     2014). A step is an aggregation and a salted join, so no node's neighbours are ever gathered.
+    It moves only the edges of nodes that are not yet part of a star, and never adds an edge.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
+    low, high = F.least(node, other), F.greatest(node, other)
+    both_ways = F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other")))
+    unsettled = (least < node) & (least < F.col("greatest"))
+    hot = F.col("degree") > HOT_KEY_ROWS.get(edges.sparkSession)
+    # Many edges may come to have the same ends, so they are salted by the ends they began with.
+    edges = edges.where(node != other).select(node, other, F.hash(node, other).alias("origin"))
     large_star = True
     while True:
-        down = (
-            edges.where(node != other)
-            .select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
-            .distinct()
+        nodes = (
+            edges.select(F.inline(both_ways))
+            .groupBy("node")
+            .agg(F.min(low), F.max(other), F.count("*"))
+            .toDF("node", "least", "greatest", "degree")
         )
-        both = down.union(down.select(other, node))
-        nodes = work.store(
-            both.groupBy("node").agg(
-                F.min(F.least(node, other)).alias("least"), F.count("*").alias("degree")
-            )
-        )
-        if nodes.where((least < node) & (F.col("degree") > 1)).isEmpty():
+        pivots = work.store(nodes.where(unsettled | hot))
+        if pivots.where(unsettled).isEmpty():
             return nodes.select("node", least.alias("component"))
-        moving = both.where(other > node) if large_star else down
-        moved = salted_join(moving, nodes, ["node"], "degree", ["other"]).select(other, least)
-        if not large_star:
-            moved = moved.union(nodes.select(node, least))
-        edges = work.store(moved.toDF("node", "other"))
+        ends = (low, high) if large_star else (high, low)
+        turned = edges.select(*ends, "origin").toDF("node", "other", "origin")
+        met = salted_join(turned, pivots, ["node"], "degree", ["origin"], "left")
+        moved = F.when(least != other, least).otherwise(node)
+        edges = work.store(met.select(moved.alias("node"), other, "origin"))
         large_star = not large_star
 
 

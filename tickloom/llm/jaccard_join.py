@@ -22,7 +22,7 @@ from tickloom.llm.cell_links import CellLinks
 from tickloom.llm.components import connected_components, least_connected
 from tickloom.llm.hot_keys import salted_join
 from tickloom.llm.shingles import first_in_each_order, random_orders, shingles
-from tickloom.llm.workers import as_text, map_groups, row_function, text_bytes
+from tickloom.llm.workers import as_text, map_groups, map_rare_groups, row_function, text_bytes
 from tickloom.sources.scratch import Workspace
 
 # An embedding holds two bytes of each of so many sampled tokens.
@@ -141,7 +141,7 @@ def _search(
         members.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
     cells = _likely_partners(texts, sets, settings, work)
-    partners = work.store(_cell_members(texts, sets, cells, work))
+    partners = work.store(_cell_members(texts, sets, cells, settings, work))
     links = CellLinks(partners, settings.words, settings.threshold, settings.bucket_size, work)
     return members, sets, links
 
@@ -149,7 +149,7 @@ def _search(
 def _likely_partners(
     texts: DataFrame, sets: DataFrame, settings: JoinSettings, work: Workspace
 ) -> DataFrame:
-    """(cell, node), such that a similar pair shares a cell with the target recall."""
+    """(node, cells), such that a similar pair shares a cell with the target recall."""
     found, missed, depth = [], 1.0, _USUAL_DEPTH
     while runs := settings.runs_needed(depth, missed):
         orders = random_orders(_COORDINATES + runs, settings.seed + len(found))
@@ -167,11 +167,20 @@ def _likely_partners(
         missed *= settings.miss_chance(depth) ** runs
 
     # Runs find much the same cells, so each joins the first cell that it overlaps.
-    cells = work.store(reduce(DataFrame.union, found).distinct())
-    overlaps = cells.withColumn("first", F.min("cell").over(Window.partitionBy("node")))
-    firsts = overlaps.groupBy("cell").agg(F.min("first").alias("first"), F.count("*").alias("size"))
-    merged = salted_join(cells, work.store(firsts), ["cell"], "size", ["node"])
-    return work.store(merged.select("first", "node").distinct().toDF("cell", "node"))
+    places = work.store(_cells_by_node(reduce(DataFrame.union, found))).select(
+        "node", F.explode("cells").alias("cell"), F.array_min("cells").alias("least")
+    )
+    firsts = places.groupBy("cell").agg(F.min("least").alias("first"), F.count("*").alias("size"))
+    # A cell that joins no other is listed only if it is large, so that it can be salted.
+    listed = (F.col("first") < F.col("cell")) | (F.col("size") > settings.bucket_size)
+    merged = salted_join(
+        places, work.store(firsts.where(listed)), ["cell"], "size", ["node"], "left"
+    )
+    return _cells_by_node(merged.select(F.coalesce("first", "cell").alias("cell"), "node"))
+
+
+def _cells_by_node(places: DataFrame) -> DataFrame:
+    return places.groupBy("node").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
 
 
 def _embed(words: int, orders: np.ndarray, text: bytes) -> tuple:
@@ -185,24 +194,24 @@ def _follow_paths(
 ) -> tuple[DataFrame, int]:
     """Split all runs level by level. Returns their cells, and the length of the longest path."""
     is_small = F.col("size") <= settings.bucket_size
-    paths = embedded.select(F.explode("roots").alias("path"), "node")
+    roots = embedded.select(F.explode("roots").alias("path"), "node")
+    # Few roots are shared. Only those fetch a sketch, which then travels down their paths.
+    buckets = work.store(_shared_paths(roots, work).join(embedded.drop("roots"), "node"))
     small, cohesive = [], []
     while True:
-        sizes = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("cell"))
-        sizes = work.store(sizes.where("size > 1"))
-        buckets = work.store(salted_join(paths, sizes, ["path"], "size", ["node"]))
         small.append(buckets.where(is_small))
-        if buckets.where(~is_small).isEmpty():
+        large = buckets.where(~is_small)
+        if large.isEmpty():
             break
-        large = buckets.where(~is_small).join(embedded.drop("roots"), "node")
         means = work.store(_mean_similarity(large))
-        large = work.store(salted_join(large, means, ["path", "size"], "size", ["node"], "left"))
+        large = salted_join(large, means, ["path", "size"], "size", ["node"], "left")
         # Splitting such a bucket would multiply its pairs about as fast as it separates them.
         stays = F.coalesce("similarity", F.lit(0.0)) >= _COHESIVE * settings.threshold
         cohesive.append(large.where(stays).select("cell", "node"))
         paths = _extend_paths(large.where(~stays), settings.threshold)
+        buckets = work.store(_shared_paths(paths, work))
     cells = map_groups(
-        reduce(DataFrame.union, small).join(embedded, "node"),
+        reduce(DataFrame.unionByName, small),
         ["path"],
         ["node", "sketch"],
         partial(_brute_force_bucket, settings.least_agreement),
@@ -211,6 +220,12 @@ def _follow_paths(
     return reduce(DataFrame.union, cohesive, cells), len(small)
 
 
+def _shared_paths(paths: DataFrame, work: Workspace) -> DataFrame:
+    """The rows of paths that several sets take, with their number `size` and least node `cell`."""
+    sizes = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("cell"))
+    return salted_join(paths, work.store(sizes.where("size > 1")), ["path"], "size", ["node"])
+
+
 def _extend_paths(buckets: DataFrame, threshold: float) -> DataFrame:
     """Each bucket draws 1 / threshold coordinates on average, and splits on each one's token."""
     draw = F.pmod(F.xxhash64("path"), F.lit(2**20)) / 2**20
@@ -218,7 +233,7 @@ def _extend_paths(buckets: DataFrame, threshold: float) -> DataFrame:
     coordinate = F.pmod(F.hash("path", "branch"), F.lit(_COORDINATES))
     token = F.substring("sketch", coordinate * 2 + 1, 2)
     return buckets.withColumn("branch", F.explode(branches)).select(
-        F.xxhash64("path", "branch", token).alias("path"), "node"
+        F.xxhash64("path", "branch", token).alias("path"), "node", "sketch"
     )
 
 
@@ -235,7 +250,7 @@ def _mean_similarity(buckets: DataFrame) -> DataFrame:
 
     drawn = buckets.where(F.pmod(F.xxhash64("node", "path"), F.col("size")) < _WITNESSES)
     schema = "path long, size long, similarity double"
-    return map_groups(drawn, ["path", "size"], ["sketch"], estimate, schema)
+    return map_rare_groups(drawn, ["path", "size"], ["sketch"], estimate, schema)
 
 
 def _brute_force_bucket(least_agreement: int, _: tuple, rows: list[tuple]) -> Iterator[tuple]:
@@ -248,22 +263,20 @@ def _brute_force_bucket(least_agreement: int, _: tuple, rows: list[tuple]) -> It
 
 
 def _cell_members(
-    texts: DataFrame, sets: DataFrame, cells: DataFrame, work: Workspace
+    texts: DataFrame, sets: DataFrame, cells: DataFrame, settings: JoinSettings, work: Workspace
 ) -> DataFrame:
     """Each set in each of its cells, with its text and what else `CellLinks` needs."""
-    sizes = work.store(cells.groupBy("cell").agg(F.count("*").alias("size")))
-    places = (
-        salted_join(cells, sizes, ["cell"], "size", ["node"])
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "size"))).alias("places"))
-    )
-    wanted = work.store(places.join(sets, "node"))
+    wanted = work.store(cells.join(sets, "node"))
+    each_cell = F.explode("cells").alias("cell")
+    sizes = wanted.select(each_cell).groupBy("cell").agg(F.count("*").alias("size"))
+    large = work.store(sizes.where(F.col("size") > settings.bucket_size))
     if wanted.count() <= _BROADCAST_IDS:
         texts = texts.join(F.broadcast(wanted.select("node")), "node", "left_semi")
-    return (
+    members = (
         texts.join(wanted.hint("merge"), ["node", "digest"])
         .dropDuplicates(["node", "digest"])
-        .select("*", F.inline("places"))
-        .withColumn("earlier", F.filter("places.cell", lambda cell: cell < F.col("cell")))
-        .drop("digest", "places")
+        .select("*", each_cell)
+        .withColumn("earlier", F.filter("cells", lambda cell: cell < F.col("cell")))
+        .drop("digest", "cells")
     )
+    return salted_join(members, large, ["cell"], "size", ["node"], "left")

@@ -111,6 +111,26 @@ def map_groups(
     return map_rows(dealt.sortWithinPartitions(*keys), each_group, schema)
 
 
+def map_rare_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    function: Callable[[tuple, list[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """As `map_groups`, where groups are rare: a partition without one calls no Python worker."""
+    width, arrow_schema = len(keys), to_arrow_schema(DataType.fromDDL(schema))
+
+    def one_group(group: pa.Table) -> pa.Table:
+        members = list(_tuples(group.columns))
+        results = function(members[0][:width], [row[width:] for row in members])
+        named = [dict(zip(arrow_schema.names, row)) for row in results]
+        return pa.Table.from_pylist(named, arrow_schema)
+
+    _limit_batches(rows.sparkSession)
+    return rows.select(*keys, *values).groupBy(*keys).applyInArrow(one_group, schema)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any) -> Callable[[], T]:
     """Broadcast a model's plain data, and build the model once in each Python worker.
 
