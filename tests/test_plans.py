@@ -5,11 +5,12 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.samples import subscription, write
+from tests.compare import assert_rows, tuples
+from tests.samples import subscription, tick, write
 from tickloom import queries
-from tickloom.operators import slices
+from tickloom.operators import series, slices
 from tickloom.operators.feed import subscribed
-from tickloom.operators.indicators import with_indicators
+from tickloom.operators.indicators import SECOND, second_summaries, with_indicators
 from tickloom.plans.store.quality import find_spikes
 from tickloom.schemas import SUBSCRIPTIONS
 from tickloom.session import SLICE_ROWS, session_options
@@ -82,6 +83,35 @@ def test_the_sample_that_cuts_are_chosen_from_does_not_grow_with_the_input(spark
     assert 90 < len(cuts) < 110 and cuts[-1][0] > 0.95 * rows
 
 
+@pytest.mark.parametrize("crowd", [0, 400])
+def test_ticks_are_sliced_for_their_summaries_only_if_a_second_is_crowded(spark, capsys, crowd):
+    ticks = spark.range(2_000).selectExpr(
+        "id AS seq",
+        "IF(id % 7 = 0, NULL, 'A') AS symbol",
+        f"IF(id < {crowd}, 300, id DIV 3) AS {SECOND}",
+        f"timestamp_seconds({SECOND}) AS timestamp",
+        "IF(id % 11 = 0, NULL, double(id * id % 13)) AS last",
+    )
+    with session_options(spark, {SLICE_ROWS.key: "30"}):
+        summaries = second_summaries(ticks)
+    summaries.explain()
+    plan = capsys.readouterr().out
+    if crowd:
+        assert "windowspecdefinition(_slice" in plan
+    else:
+        assert (plan.count("Range"), plan.count("Exchange")) == (1, 1)
+    assert_rows(tuples(summaries), tuples(second_summaries(ticks)))
+
+
+def test_an_indicator_stream_computes_no_summary_just_to_sample_it(spark, tmp_path):
+    write(tmp_path / "ticks.parquet", [tick(n, "A", n * 7, n % 5) for n in range(200)])
+    with patch.object(series, "choose_cuts", wraps=slices.choose_cuts) as sampling:
+        with patch("tickloom.streaming.indicators.IndicatorStream.finish"):
+            queries.stream_indicators(spark, str(tmp_path))
+    sampled = [call.args[0] for call in sampling.call_args_list]
+    assert sampled and not any("price_sum" in rows.columns for rows in sampled)
+
+
 @pytest.mark.parametrize("join", ["indicators", "subscriptions"])
 def test_joins_let_spark_split_a_hot_key(spark, capsys, join):
     ticks = spark.range(0, 30_000, 1, 8).selectExpr(

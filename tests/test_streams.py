@@ -11,7 +11,8 @@ from pyspark.sql import Row
 
 from tests import brute_force as brute
 from tests.compare import assert_rows, records, tuples
-from tests.samples import NAN, WORKED_TICKS, at, framed, subscription, tick, write
+from tests.samples import NAN, WORKED_TICKS, at, frame, framed, subscription, tick, write
+from tickloom.operators.indicators import join_seconds, with_indicators
 from tickloom.schemas import INDICATOR_FIELDS, SNAPSHOT_NUMBERS, SUBSCRIPTIONS, TICK_FIELDS
 from tickloom.session import REPLAY_BYTES_PER_CORE, session_options
 from tickloom.sources.streams import stream_counter
@@ -104,6 +105,27 @@ def test_indicators_wait_until_final_and_survive_a_crash_and_an_early_finish(dep
     assert_rows(tuples(result, "seq", *INDICATOR_FIELDS), expected)
 
 
+def test_streamed_indicators_equal_the_batch_on_nulls_copies_and_silences(spark, deploy, slicing):
+    twice, too_late = tick(3, "A", 1.5, 7), tick(9, None, 100, 1)
+    first = [tick(1, "A", 0, 5), tick(2, "A", 1, NAN), twice, twice, tick(4, None, 1, 3)]
+    first += [tick(5, "A", None, 1), tick(6, None, 900, 2), tick(7, "B", 0, None)]
+    second = [tick(8, "A", 1.2, 9), too_late, tick(10, "A", 5_000, 6), tick(11, None, 899, 4)]
+    stream = deploy(IndicatorStream)
+    for batch in (first, [], second):
+        stream.feed(*batch)
+    expected = with_indicators(frame(spark, [row for row in first + second if row != too_late]))
+    columns = "seq", "symbol", "last", *INDICATOR_FIELDS
+    assert_rows(tuples(stream.job.finish(), *columns), tuples(expected, *columns))
+
+
+def test_a_finish_joins_only_the_ticks_of_open_seconds(deploy):
+    stream = deploy(IndicatorStream)
+    stream.feed(*(tick(n, "A", n * 100, 1) for n in range(10)), tick(10, "silent", 300, 1))
+    with patch("tickloom.streaming.indicators.join_seconds", wraps=join_seconds) as join:
+        assert stream.job.finish().count() == 11
+    assert sorted(tuples(join.call_args.args[0], "seq")) == [(8,), (9,), (10,)]
+
+
 def test_the_board_publishes_what_a_batch_touched_and_nothing_for_an_empty_one(deploy, receiver):
     send, received = receiver
     board = deploy(IndicatorBoard, sender=send, symbols=["A", "B"])

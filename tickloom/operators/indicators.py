stream_indicators: stop rebuilding per-second summaries

Symptom: A large batch of stream_indicators read each tick about twelve times and shuffled ten times its input size.
Evidence: On 1.4 million ticks, the summaries were built once just to be sampled, 1.1 million seed rows were shuffled for seconds that no slice divides, the summaries were ordered by symbol twice, and the finish shuffled 2.1 million rows to emit 965.
Fix: Choose slices from the batch's ticks, slice only crowded seconds, take the prior close in the pass that finds each symbol's newest time, and narrow the state and pending ticks before the finish shuffles them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1743 -> 1339 s, shuffle 8.37 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 11.23 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 13560 -> 7068 s, shuffle 67.44 -> 36.24 GB, spill 3.92 -> 2.64 GB, read 102.67 -> 100.25 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 2189 -> 1073 s, shuffle 7.97 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 11.23 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import fall, relative_strength, rise
 from tickloom.operators.frames import Frame, with_frames
 from tickloom.operators.keyed import greatest_per_key, join_on
-from tickloom.operators.series import Running, previous, scan
+from tickloom.operators.series import Running, previous, scan, scanner
 from tickloom.operators.ticks import dated
 from tickloom.schemas import EVENT_ORDER, INDICATOR_FIELDS, TRADE_FIELDS
 
@@ -100,7 +100,7 @@ def second_summaries(ticks: DataFrame) -> DataFrame:
     So a straggler changes only its own second's row. `link_seconds` adds the moves between rows.
     """
     keys = [SECOND, "symbol"]
-    moves = scan(ticks, keys, EVENT_ORDER, delta_last=previous("last"))
+    moves = scan(ticks, keys, [SECOND, *EVENT_ORDER], delta_last=previous("last"))
     return greatest_per_key(
         moves.withColumn("delta_last", F.col("last") - F.col("delta_last")),
         keys,
@@ -112,12 +112,21 @@ def second_summaries(ticks: DataFrame) -> DataFrame:
     ).drop("delta_last")
 
 
+def with_prior_close(summaries: DataFrame, ticks: DataFrame, **measures: Running) -> DataFrame:
+    """Add `prior_close`, the price that closed the summary before, and any other measures.
+
+    Slices are chosen from the `ticks` behind the summaries, so sampling computes no summary.
+    """
+    places = ticks.withColumn(SECOND, F.unix_seconds("timestamp"))
+    along = scanner(places, ["symbol"], [SECOND], apart=EVENT_ORDER)
+    return along(summaries, prior_close=previous("last"), **measures)
+
+
 def link_seconds(summaries: DataFrame) -> DataFrame:
-    """Count in the `gains` and `losses` of each summary the move from the second before it."""
-    linked = scan(summaries, ["symbol"], [SECOND], previous=previous("last"))
-    move = F.col("opening") - F.col("previous")
+    """Count in the `gains` and `losses` of each summary the move from its `prior_close`."""
+    move = F.col("opening") - F.col("prior_close")
     totals = {"gains": F.col("gains") + rise(move), "losses": F.col("losses") + fall(move)}
-    return linked.withColumns(totals).drop("previous")
+    return summaries.withColumns(totals).drop("prior_close")
 
 
 def join_seconds(ticks: DataFrame, seconds: DataFrame) -> DataFrame:

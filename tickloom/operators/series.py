@@ -109,6 +109,8 @@ def scan(
     """Add one column per measure, accumulated along each key's rows in ascending `order`.
 
     `order` names non-null number, boolean or timestamp columns that tell a key's rows apart.
+    Where most series are short, let it lead with a key that is a number. Only the series that
+    share a crowded value of that key are then sliced.
 
     The input is sampled at once and read again by the result, twice if it needs slicing. So
     materialise an input that is costly to compute.
@@ -116,9 +118,14 @@ def scan(
     return scanner(rows, keys, order)(rows, **measures)
 
 
-def scanner(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Callable[..., DataFrame]:
-    """`scan` as a function of (rows, **measures), for several passes that share one sampling."""
-    return partial(_scan, keys, order, choose_cuts(rows, keys, order))
+def scanner(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], apart: Sequence[str] = ()
+) -> Callable[..., DataFrame]:
+    """`scan` as a function of (rows, **measures), for several passes that share one sampling.
+
+    The sampled rows may be finer than the scanned ones, if the columns `apart` tell them apart.
+    """
+    return partial(_scan, keys, order, choose_cuts(rows, [*keys, *apart], order))
 
 
 def _scan(
@@ -128,10 +135,12 @@ def _scan(
     if not cuts:
         return _accumulate(rows, keys, order, measures)
 
-    rows = with_slice(rows, order, cuts)
+    rows = divided = with_slice(rows, order, cuts)
+    if order[0] in keys:
+        divided = rows.where(F.col(order[0]).isin({cut[0] for cut in cuts}))
     # A seed's ordering columns are null, which sorts it ahead of its slice.
     seeded = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(
-        _seeds(rows, keys, order, measures), allowMissingColumns=True
+        _seeds(divided, keys, order, measures), allowMissingColumns=True
     )
     return _accumulate(seeded, [SLICE, *keys], order, measures).where(_IS_ROW).drop(_IS_ROW, SLICE)
 

@@ -7,6 +7,7 @@ input.
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -23,6 +24,8 @@ SLICE = "_slice"
 # Together these bound what is collected. Inputs too large for this many slices get larger slices.
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
+# A key is crowded above this share of a slice, which leaves room for the error of the sample.
+_CROWDED_SHARE = 0.25
 
 _longest_series: ContextVar[float] = ContextVar("longest_series", default=math.inf)
 
@@ -48,6 +51,8 @@ def choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> l
 
     Each has only as many leading columns as it takes to tell them apart. The sample steers how
     work is divided, never what is computed.
+
+    An `order` that leads with one of the keys is cut only within the crowded values of that key.
     """
     slice_rows = SLICE_ROWS.get(rows.sparkSession)
     if _longest_series.get() <= slice_rows:
@@ -64,6 +69,9 @@ def choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> l
         ordered = F.sort_array(F.collect_list("place"))
         gathered = sample.where(F.col("draw") < rate).agg(ordered).first()[0]
     cuts = list(dict.fromkeys(map(tuple, gathered[stride::stride])))
+    if order[0] in keys:
+        drawn = Counter(place[0] for place in gathered)
+        return [cut for cut in cuts if drawn[cut[0]] > stride * _CROWDED_SHARE]
     for width in range(1, len(order)):
         if len({cut[:width] for cut in cuts}) == len(cuts):
             return [cut[:width] for cut in cuts]

@@ -293,10 +293,11 @@ class KeyedTable:
         self.keys = keys
         home = f"{path}/{_KEYED_BY}={'-'.join(keys)}"
         self.changes = EpochLog(
-            spark, home, schema, retain, merge_every, lambda rows, epoch_id: self._newest(rows)
+            spark, home, schema, retain, merge_every, lambda rows, epoch_id: self.newest(rows)
         )
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def newest(self, changes: DataFrame) -> DataFrame:
+        """Of rows from `changes`, those that each key's latest upsert among them wrote."""
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(EPOCH)))
         return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
@@ -317,10 +318,10 @@ class KeyedTable:
             return None
         if touched is not None:
             changes = join_on(changes, touched.select(*self.keys), self.keys, "left_semi")
-        return self._newest(changes).drop(EPOCH)
+        return self.newest(changes).drop(EPOCH)
 
     def read(self) -> DataFrame:
-        return self._newest(self.changes.read()).drop(EPOCH)
+        return self.newest(self.changes.read()).drop(EPOCH)
 
 
 StoredTable = Table | PartitionedTable | RollingTable | EpochLog | KeyedTable

@@ -17,12 +17,13 @@ from tickloom.operators.indicators import (
     join_seconds,
     link_seconds,
     second_summaries,
+    with_prior_close,
 )
 from tickloom.operators.keyed import greatest_per_key, join_on, look_up, nearby
 from tickloom.operators.lateness import LATENESS_SECONDS
 from tickloom.operators.parsing import with_tick_fields
 from tickloom.operators.records import as_records
-from tickloom.operators.series import scan, series_max
+from tickloom.operators.series import series_max
 from tickloom.operators.slices import series_of_at_most
 from tickloom.operators.ticks import dated, identified
 from tickloom.schemas import (
@@ -46,6 +47,7 @@ from tickloom.streaming.replay import in_scratch, replay
 
 _RECORD_FIELDS = (*TICK_FIELDS, *INDICATOR_FIELDS)
 _SECOND_KEY = (SECOND, "symbol")
+_SLOT_KEY = ("slot", "symbol")
 
 
 class _SecondsJob(GatedJob):
@@ -95,15 +97,16 @@ class _SecondsJob(GatedJob):
 
         changed = second_summaries(self.counted(ticks.select(SECOND, *self.summarised)))
         changed = changed.withColumns({"slot": F.col(SECOND), "was_open": F.lit(True)})
-        current = greatest_per_key(following(held, changed), ["symbol", "slot"], [SECOND, FRESH])
+        current = greatest_per_key(following(held, changed), _SLOT_KEY, [SECOND, FRESH])
         whole_series = {NEWEST: series_max("timestamp"), "touched": series_max(FRESH)}
-        seconds = scan(current, ["symbol"], [SECOND], **whole_series)
+        seconds = with_prior_close(current, batch, **whole_series)
         self.emit(self.held.upsert(seconds, epoch_id), epoch_id)
 
     def _carried(self, held: DataFrame) -> DataFrame:
         """One summary per `slot` stays. The seconds before all frames share the null slot."""
         second = F.col(SECOND)
         framed = self.is_open(second + self.lengths.longest)
+        held = held.drop("prior_close")
         return held.withColumns({"slot": F.when(framed, second), "was_open": self.is_open(second)})
 
 
@@ -143,10 +146,12 @@ class IndicatorStream(_SecondsJob):
 
     def finish(self) -> DataFrame:
         still_open = self.is_open(F.col(SECOND))
-        recent = greatest_per_key(self._carried(self.held.read()), ["symbol", "slot"], [SECOND])
+        # A large batch leaves all its seconds behind, so they are reduced before any shuffle.
+        changes = self._carried(self.held.changes.read())
+        recent = self.held.newest(greatest_per_key(changes, ["symbol", EPOCH, "slot"], [SECOND]))
         with cached(recent) as seconds, series_of_at_most(self.lateness + self.lengths.longest):
-            ticks = nearby(self.pending.read(), seconds.where(still_open), SECOND)
-            self.table.draft(self._rows(seconds, still_open, ticks))
+            ticks = look_up(self.pending.read(), seconds.where(still_open), _SECOND_KEY)
+            self.table.draft(self._rows(with_prior_close(seconds, seconds), still_open, ticks))
         return self.result()
 
     def result(self) -> DataFrame:
