@@ -2,14 +2,17 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_rows, assert_tables, tuples
-from tests.samples import WORKED_TICKS, at, frame, framed, read, tick, write
+from tests.samples import NAN, WORKED_TICKS, at, frame, framed, read, tick, write
 from tickloom.catalogue import JOBS, QUERIES, STREAMS
 from tickloom.cli import build_parser, main
+from tickloom.operators import slices
 from tickloom.operators.bars import close_bars
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.ticks import priced
@@ -19,7 +22,7 @@ from tickloom.plans.store.upkeep import compact_ticks, merge_lines
 from tickloom.schemas import FEED_FRAMES, INDICATOR_FIELDS, NUMBERED_TICK, TICKS
 from tickloom.sources.arrival import is_unnumbered
 from tickloom.sources.streams import stream_lines, stream_socket
-from tickloom.sources.tables import PartitionedTable, Table, read_table
+from tickloom.sources.tables import PartitionedTable, Table, read_table, read_unrepaired
 
 
 def test_a_backfill_replaces_its_own_date_and_looks_back_across_days(spark, tmp_path):
@@ -85,6 +88,40 @@ def test_repaired_indicators_equal_a_full_recomputation(spark, tmp_path):
         assert_rows(tuples(read_table(spark, output)), expected)
 
 
+def test_a_first_repair_samples_the_ticks_once_and_copies_them_once(spark, tmp_path):
+    rows = [*(tick(n, "A", n * 100, n % 3) for n in range(20)), tick(20, "A", 50, 9)]
+    ticks, parquet = write(tmp_path / "ticks.parquet", rows), DataFrameWriter.parquet
+    with (
+        patch.object(slices, "cached", wraps=slices.cached) as samples,
+        patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=parquet) as steps,
+    ):
+        repair_indicators(spark, ticks, f"{tmp_path}/indicators")
+    assert sum("seq" in call.args[0].columns for call in samples.call_args_list) == 1
+    stored = [spark.read.parquet(call.args[1]) for call in steps.call_args_list]
+    assert sum("bid" in step.columns for step in stored) == 1
+
+
+def test_a_repair_takes_nulls_and_repeated_numbers_as_they_come(spark, tmp_path, slicing):
+    in_time = [tick(1, "A", 0, 4), tick(2, "A", 500, NAN), tick(3, None, 500, 1)]
+    in_time += [tick(4, "B", 0, 2)] * 2
+    late = [tick(5, "A", 10, 9)] * 2 + [tick(6, None, 0, 7)]
+    numbered_like_a_late_one, undated = tick(5, "B", 1, 8), tick(7, "A", None, 1)
+    ticks = write(tmp_path / "ticks.parquet", [*in_time, *late, numbered_like_a_late_one, undated])
+    rewritten = repair_indicators(spark, ticks, output := f"{tmp_path}/indicators")
+    assert rewritten.columns == [*NUMBERED_TICK.names, "late", *INDICATOR_FIELDS, "tick_date"]
+    expected = [(2, False, None), *[(5, True, 8)] * 4]
+    assert_rows(tuples(rewritten, "seq", "late", "ma30s"), expected)
+    built = with_indicators(frame(spark, in_time, NUMBERED_TICK))
+    assert_rows(tuples(read_unrepaired(spark, output)), tuples(built))
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_a_repair_without_late_ticks_only_builds_the_table(spark, tmp_path, count):
+    ticks = write(tmp_path / "ticks.parquet", [tick(n, "A", n, 1) for n in range(count)])
+    assert repair_indicators(spark, ticks, f"{tmp_path}/indicators").count() == 0
+    assert read_table(spark, f"{tmp_path}/indicators").count() == count
+
+
 def test_a_repair_computes_only_the_surroundings_of_a_late_tick(spark):
     ticks = frame(spark, [tick(n, "AB"[n // 50], n * 1_000, 1) for n in range(100)])
     context = around_late_ticks(ticks, ticks.where("seq = 20"), 120)

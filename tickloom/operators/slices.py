@@ -9,7 +9,7 @@ import json
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from tickloom.session import SLICE_ROWS
 from tickloom.sources.scratch import cached
 
 SLICE = "_slice"
+_DRAW = "_draw"
 
 # Together these bound what is collected. Inputs too large for this many slices get larger slices.
 _MAX_SLICES = 16_384
@@ -28,6 +29,7 @@ _SAMPLES_PER_SLICE = 16
 _CROWDED_SHARE = 0.25
 
 _longest_series: ContextVar[float] = ContextVar("longest_series", default=math.inf)
+_shared_sample: ContextVar[DataFrame | None] = ContextVar("shared_sample", default=None)
 
 
 @contextmanager
@@ -40,6 +42,36 @@ def series_of_at_most(rows: int) -> Iterator[None]:
         _longest_series.reset(token)
 
 
+@contextmanager
+def sampled_once(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Iterator[None]:
+    """Let one sample of the rows give the cuts of every ordering by those columns in a block.
+
+    Whatever the block orders by them should be these rows or a part of them.
+    """
+    with _sample(rows, keys, columns) as sample:
+        token = _shared_sample.set(sample)
+        try:
+            yield
+        finally:
+            _shared_sample.reset(token)
+
+
+def _rows_per_draw(rows: DataFrame) -> int:
+    return max(1, SLICE_ROWS.get(rows.sparkSession) // _SAMPLES_PER_SLICE)
+
+
+def _sample(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> AbstractContextManager[DataFrame]:
+    """The `order` columns of a few rows for each slice, kept for the length of a block."""
+    shared = _shared_sample.get()
+    if shared is not None and set(order) <= set(shared.columns):
+        return nullcontext(shared)
+    draw = F.pmod(F.xxhash64(*keys, *order), F.lit(2**53)) / 2**53
+    drawn = rows.select(*order, draw.alias(_DRAW))
+    return cached(drawn.where(F.col(_DRAW) < 1 / _rows_per_draw(rows)))
+
+
 def _coordinates(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     """A row's place in the ordering, with times as plain numbers."""
     times = {field.name for field in rows.schema if field.dataType == TimestampType()}
@@ -57,17 +89,16 @@ def choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> l
     slice_rows = SLICE_ROWS.get(rows.sparkSession)
     if _longest_series.get() <= slice_rows:
         return []
-    one_in = max(1, slice_rows // _SAMPLES_PER_SLICE)
-    stride, draw = slice_rows // one_in, F.pmod(F.xxhash64(*keys, *order), F.lit(2**53)) / 2**53
-    places = rows.select(F.struct(*_coordinates(rows, order)).alias("place"), draw.alias("draw"))
-    with cached(places.where(F.col("draw") < 1 / one_in)) as sample:
+    one_in = _rows_per_draw(rows)
+    stride = slice_rows // one_in
+    with _sample(rows, keys, order) as sample:
         size = sample.count()
         if size <= stride:
             return []
         # The tasks thin their own share, so what is gathered does not grow with the input.
         rate = min(1, _MAX_SLICES * stride / size) / one_in
-        ordered = F.sort_array(F.collect_list("place"))
-        gathered = sample.where(F.col("draw") < rate).agg(ordered).first()[0]
+        ordered = F.sort_array(F.collect_list(F.struct(*_coordinates(rows, order))))
+        gathered = sample.where(F.col(_DRAW) < rate).agg(ordered).first()[0]
     cuts = list(dict.fromkeys(map(tuple, gathered[stride::stride])))
     if order[0] in keys:
         drawn = Counter(place[0] for place in gathered)

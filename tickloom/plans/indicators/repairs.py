@@ -29,10 +29,11 @@ from tickloom.operators.indicators import (
 from tickloom.operators.keyed import look_up
 from tickloom.operators.lateness import LATENESS_SECONDS, flag_late, is_late, with_lag
 from tickloom.operators.series import before, latest, previous, running_count, scan
+from tickloom.operators.slices import sampled_once
 from tickloom.operators.ticks import dated, identified
-from tickloom.schemas import INDICATOR_FIELDS, NUMBERED_TICK, TRADE, TRADE_FIELDS
+from tickloom.schemas import EVENT_ORDER, INDICATOR_FIELDS, NUMBERED_TICK, TRADE, TRADE_FIELDS
 from tickloom.sources.recordings import read_recording, recording_path
-from tickloom.sources.scratch import materialise, scratch_path
+from tickloom.sources.scratch import materialise, materialise_split, scratch_path
 from tickloom.sources.tables import (
     EpochLog,
     Table,
@@ -96,12 +97,16 @@ def merge_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def around_late_ticks(ticks: DataFrame, late: DataFrame, seconds: int) -> DataFrame:
+def around_late_ticks(
+    ticks: DataFrame, late: DataFrame, seconds: int, with_rest: bool = False
+) -> DataFrame:
     """The ticks that it takes to recompute all frames of so many seconds that `late` disturbs.
 
     Time is cut into blocks one frame long, and each symbol's occupied ones are numbered. A late
     tick's successor lies at most one block on, and the frames that hold it end in the next. Frames
     also reach one block back, and their first move starts from the block before that.
+
+    These ticks are marked `near`. With `with_rest`, all others come along, marked as not near.
     """
     block, key = floor_time("timestamp", seconds + 1).alias("block"), ["block", "symbol"]
 
@@ -115,7 +120,12 @@ def around_late_ticks(ticks: DataFrame, late: DataFrame, seconds: int) -> DataFr
     occupied = materialise(both.groupBy(*key).agg(F.bool_or("late").alias("late")))
     numbered = scan(occupied, ["symbol"], ["block"], number=running_count())
     needed = materialise(with_frames(numbered, ["symbol"], "number", is_near, 2, 2).where("near"))
-    return ticks.select("*", block).join(needed, key, "left_semi").select(*ticks.columns)
+    placed = ticks.select("*", block)
+    if with_rest:
+        marked = placed.join(needed.select(*key, "near"), key, "left").fillna({"near": False})
+    else:
+        marked = placed.join(needed, key, "left_semi").withColumn("near", F.lit(True))
+    return marked.select(*ticks.columns, "near")
 
 
 def disturbed_indicators(ticks: DataFrame, lengths: FrameLengths = DEFAULT_FRAMES) -> DataFrame:
@@ -149,14 +159,17 @@ def repair_indicators(
     exist yet is first built from the ticks that came in time. Only rewritten rows are returned.
     """
     history = dated(read_table(spark, ticks, NUMBERED_TICK))
-    late = materialise(with_lag(history.select(*TRADE_FIELDS)).where(is_late(lateness)))
-    if not holds_rows(spark, output):
-        in_time = materialise(history.join(late, "seq", "left_anti"))
-        Table(spark, output).replace(with_indicators(in_time, lengths))
-
-    flags = late.select("seq", F.lit(True).alias("late"))
-    context = around_late_ticks(history, late, lengths.longest).join(flags, "seq", "left")
-    rows = disturbed_indicators(materialise(context.fillna({"late": False})), lengths)
+    is_new = not holds_rows(spark, output)
+    with sampled_once(history, ["symbol"], EVENT_ORDER):
+        late = materialise(with_lag(history.select(*TRADE_FIELDS)).where(is_late(lateness)))
+        flags = late.select("seq", F.lit(True).alias("late"))
+        marked = around_late_ticks(history, late, lengths.longest, with_rest=is_new)
+        flagged = marked.join(flags, "seq", "left").fillna({"late": False})
+        context, rest = materialise_split(flagged, "near")
+        if is_new:
+            in_time = context.unionByName(rest).where("NOT late").drop("late")
+            Table(spark, output).replace(with_indicators(in_time, lengths))
+        rows = disturbed_indicators(context, lengths)
     return repairs_of(spark, output, ["seq"]).upsert(with_tick_date(rows))
 
 

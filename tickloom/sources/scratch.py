@@ -16,6 +16,8 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 # Everything that this process writes to the shared folder goes under one new name.
 _OWN_FOLDER = f"tickloom-{uuid.uuid4().hex}"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task sorts its rows by folder once it has this many files open, and a split needs only two.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @cache
@@ -59,6 +61,21 @@ def materialise(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def materialise_split(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    """Compute rows once, as two tables: those where a non-null `flag` is true, and the others."""
+    spark, unflagged = rows.sparkSession, rows.drop(flag)
+    folder = Folder(spark, scratch_path(spark, "split"))
+    with session_options(spark, _WRITE_UNSORTED):
+        rows.write.partitionBy(flag).parquet(folder.path)
+
+    def side(name: str) -> DataFrame:
+        if not folder.find(name):
+            return unflagged.limit(0)
+        return spark.read.schema(unflagged.schema).parquet(f"{folder.path}/{name}")
+
+    return side(f"{flag}=true"), side(f"{flag}=false")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block reads them. Any that are lost are recomputed."""
