@@ -186,6 +186,29 @@ def test_repeats_are_recognised_after_a_restart_with_one_row_held_per_symbol(dep
     assert tuples(stream.job.held.read(), "seq") == [(4,)]
 
 
+def test_a_repeat_filter_looks_up_its_state_once_in_a_batch_and_then_lets_it_go(deploy, capsys):
+    stream, admit = deploy(RepeatFilter), RepeatFilter.admit
+    stream.feed(tick(1, "A", 0, 1))
+
+    def explained(job, held, batch):
+        held.explain()
+        return admit(job, held, batch)
+
+    with patch.object(RepeatFilter, "admit", autospec=True, side_effect=explained) as gate:
+        stream.feed(tick(2, "A", 1, 1))
+    assert "InMemoryTableScan" in capsys.readouterr().out.partition("Join")[0]
+    assert not gate.call_args.args[1].storageLevel.useMemory
+
+
+def test_repeats_are_judged_alike_on_nulls_copies_and_empty_batches(deploy, slicing):
+    stream = deploy(RepeatFilter)
+    stream.feed(*[tick(1, "A", 500, None)] * 2, tick(2, None, 0, 1), tick(3, "A", None, 1))
+    stream.feed()
+    resent, too_late = tick(4, "A", 500, None), tick(5, "A", 379, 1)
+    stream.feed(resent, too_late, tick(6, "A", 380, 1), *[tick(7, "B", 0, NAN)] * 2)
+    assert stream.stored("seq") == [(1,), (6,), (7,)]
+
+
 def test_a_winner_is_sent_at_once_and_followed_only_by_a_better_one(deploy, receiver):
     send, received = receiver
     publisher = deploy(TickPublisher, sender=send)

@@ -1,5 +1,7 @@
 """Removing ticks that the feed sent again, so that they don't weigh twice in the averages."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.indicators import predecessors
@@ -8,6 +10,7 @@ from tickloom.operators.lateness import LATENESS_SECONDS
 from tickloom.operators.ticks import identified
 from tickloom.schemas import NUMBERED_TICK, TICK_NUMBERS
 from tickloom.sources.recordings import recording_path
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import EPOCH, EpochLog
 from tickloom.streaming.gate import GatedJob
 from tickloom.streaming.job import CARRIED_FIRST, FRESH, following
@@ -34,13 +37,15 @@ class RepeatFilter(GatedJob):
         return identified(stream.select(*NUMBERED_TICK.names))
 
     def advance(self, held: DataFrame | None, batch: DataFrame, epoch_id: int) -> None:
-        ticks = self.admit(held, batch).where(FRESH).select(*NUMBERED_TICK.names)
-        passed = self.table.before(epoch_id)
-        if passed is not None:
-            passed = look_up(passed.drop(EPOCH), batch, _CONTENT[:2])
-        firsts = top_per_key(following(passed, ticks), _CONTENT, CARRIED_FIRST, 1, "copy")
-        self.table.append(firsts.where(FRESH).select(*NUMBERED_TICK.names), epoch_id)
-        self.held.upsert(predecessors(following(held, batch)), epoch_id)
+        # Several steps read this one row per symbol, which takes a join with the whole batch.
+        with nullcontext() if held is None else cached(held):
+            ticks = self.admit(held, batch).where(FRESH).select(*NUMBERED_TICK.names)
+            passed = self.table.before(epoch_id)
+            if passed is not None:
+                passed = look_up(passed.drop(EPOCH), batch, _CONTENT[:2])
+            firsts = top_per_key(following(passed, ticks), _CONTENT, CARRIED_FIRST, 1, "copy")
+            self.table.append(firsts.where(FRESH).select(*NUMBERED_TICK.names), epoch_id)
+            self.held.upsert(predecessors(following(held, batch)), epoch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(EPOCH)
